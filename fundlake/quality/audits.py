@@ -96,7 +96,8 @@ def orphans(models: Models) -> DataFrame:
         .agg(F.expr("bool_or(is_current) AS is_current"))
     )
     return (
-        used.groupBy("model", "kind", "identifier")
+        used.where("identifier IS NOT NULL")
+        .groupBy("model", "kind", "identifier")
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr("min(day) AS first_date"),

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlake.operators.frames import from_rows
 from fundlake.storage import files
 
 RAW_SCHEMA = "payload string, loaded_at timestamp_ntz"
@@ -51,6 +52,11 @@ class RawTables:
         return spread_if_small(rows, files.size_in_bytes(self.spark, self.path(table)))
 
 
+def no_rows(spark: SparkSession) -> DataFrame:
+    """An empty raw table, from which the schema of any model can be derived."""
+    return from_rows(spark, [], RAW_SCHEMA)
+
+
 def spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
     """Deal a small raw table out over the cores; leave a large one in its file splits.
 

@@ -49,6 +49,10 @@ class Table:
         commit = self.last_commit()
         return commit is not None and batch_id in commit.batches
 
+    def is_empty(self) -> bool:
+        """Whether the table has no partitions yet."""
+        return not self._existing().folders
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now; later writes don't affect the frame."""
         commit = self._existing()

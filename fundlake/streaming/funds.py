@@ -1,0 +1,44 @@
+"""The fund dimension, kept live from a stream of master records."""
+
+from pyspark.sql import DataFrame
+
+from fundlake.incremental.upsert import DEFAULT_BUCKETS, by_hash, upsert
+from fundlake.models import bronze
+from fundlake.models.funds import current_funds, dim_funds
+from fundlake.plans.warehouse import Warehouse
+from fundlake.sources.raw import no_rows
+from fundlake.storage.scratch import Scratch
+
+
+class LiveFunds:
+    """``live/dim_funds``, following renames and ticker takeovers.
+
+    A fund that loses its ticker to another has no row in the dimension, but gets one back when the
+    winner moves on. So each fund's current record is kept beside it, in ``live/current_funds``.
+    """
+
+    def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS):
+        records = bronze.FUNDS.stage(no_rows(warehouse.spark))
+        self.funds = warehouse.table("live", "current_funds")
+        self.funds.create(records.schema, by_hash("cnpj", buckets))
+        self.table = warehouse.table("live", "dim_funds")
+        self.table.create(dim_funds(records).schema, by_hash("ticker", buckets))
+
+    def apply(self, raw: DataFrame, batch_id: int) -> None:
+        def newest_records(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            return current_funds(stored.unionByName(arrived))
+
+        def reassign(stored: DataFrame, tickers: DataFrame) -> DataFrame:
+            holders = dim_funds(self.funds.read().join(tickers, "ticker", "semi"))
+            return stored.join(tickers, "ticker", "anti").unionByName(holders)
+
+        with Scratch(self.table.spark) as scratch:
+            arrived = scratch.materialize(current_funds(bronze.FUNDS.stage(raw)))
+            upsert(self.funds, arrived, batch_id, newest_records)
+            # A ticker can change hands only if one of these funds claims it or holds it now.
+            held = self.table.read().join(arrived, "cnpj", "semi")
+            contested = arrived.select("ticker").union(held.select("ticker")).distinct()
+            upsert(self.table, contested, batch_id, reassign)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
