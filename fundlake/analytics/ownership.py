@@ -127,7 +127,7 @@ def ticker_ownership_conflicts(spark: SparkSession, source_dir: str) -> DataFram
 def quote_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attribute each quote to the fund that held its ticker on that day."""
     models = open_models(spark, source_dir)
-    return attribute_quotes(models["stage_quotes"], ticker_claims(models["stage_ticker_history"]))
+    return attribute_quotes(models["closing_quotes"], ticker_claims(models["stage_ticker_history"]))
 
 
 def fund_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def fund_daily_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 def carried_daily_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value every fund on every market day with its last known price."""
     models = open_models(spark, source_dir)
-    return carried_prices(models["listings"], models["stage_quotes"])
+    return carried_prices(models["listings"], models["closing_quotes"])
 
 
 def point_in_time_price_to_book(spark: SparkSession, source_dir: str) -> DataFrame:

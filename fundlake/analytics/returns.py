@@ -10,6 +10,7 @@ from fundlake.models.distributions import daily_payments
 from fundlake.operators.joins import spread_join
 from fundlake.plans.lineage import Models
 from fundlake.plans.warehouse import open_models
+from fundlake.storage.scratch import materialize
 
 # A month's growth outside these limits is more likely a data error than a market move.
 REGULAR_GROWTH = (0.6, 1.7)
@@ -91,7 +92,7 @@ def segment_index(returns: DataFrame, months: DataFrame, funds: DataFrame) -> Da
 
 def market_betas(returns: DataFrame) -> DataFrame:
     """How each fund's regular months follow the plain mean of all funds in those months."""
-    regular = returns.where("is_regular").select("cnpj", "month_start", "total_growth")
+    regular = materialize(returns.where("is_regular").select("cnpj", "month_start", "total_growth"))
     market = regular.groupBy("month_start").agg(F.expr("avg(total_growth) AS market_growth"))
     correlation = quotient("covariance", "fund_spread * market_spread")
     # The market has one row per calendar month, which bounds the broadcast.

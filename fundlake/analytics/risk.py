@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import TOLERANCE, quotient, zero_if_noise
+from fundlake.models.splits import split_periods
+from fundlake.operators.joins import last_on_or_before
 from fundlake.plans.warehouse import open_models
 
 ROLLING_DAYS = 90
@@ -14,6 +16,9 @@ ROLLING_DAYS = 90
 # A price that moves by more than these factors from one quote to the next is suspect.
 JUMP_DOWN, JUMP_UP = 0.55, 1.8
 
+# A price explains a split if it moves by the stated factor, give or take this one.
+SPLIT_LEEWAY = 1.3
+
 # Adjusted prices this close to each other, relatively, count as equal.
 _SAME_PRICE = 1e-12
 
@@ -95,6 +100,37 @@ def price_jumps(prices: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def judge_splits(prices: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each fund's split days, with the stated factor held against the move in the quoted price.
+
+    ``verdict`` is confirmed if they agree, repeated if they would with the notices counted once,
+    inverted if they would with the factor turned round, contradicted if not, and unpriced without
+    a quote on both sides.
+    """
+    next_close = f"lead(close_price) OVER ({_BY_DATE})"
+    moves = prices.selectExpr(
+        "cnpj", "date", f"{quotient(next_close, 'close_price')} AS market_factor"
+    )
+    days = split_periods(splits).withColumnRenamed("split_date", "date")
+
+    def explains(power: str) -> str:
+        return f"abs(ln(market_factor) - {power} * ln(day_factor)) < ln({SPLIT_LEEWAY})"
+
+    return last_on_or_before(days, moves, ["cnpj"]).selectExpr(
+        "cnpj",
+        "date AS split_date",
+        "notices",
+        "day_factor AS stated_factor",
+        "period_factor AS cumulative_split_factor",
+        "market_factor",
+        f"""CASE WHEN market_factor IS NULL THEN 'unpriced'
+                 WHEN {explains("1")} THEN 'confirmed'
+                 WHEN {explains("1 / notices")} THEN 'repeated'
+                 WHEN {explains("-1 / notices")} THEN 'inverted'
+                 ELSE 'contradicted' END AS verdict""",
+    )
+
+
 def rolling_risk_liquidity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each fund's trailing 90-day trading frequency, volume, price and volatility."""
     return rolling_statistics(open_models(spark, source_dir)["daily_prices"])
@@ -109,3 +145,9 @@ def unexplained_price_jumps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find jumps that point to missing or wrong splits, wrong units or reused tickers."""
     models = open_models(spark, source_dir)
     return price_jumps(models["daily_prices"], models["stage_splits"])
+
+
+def split_notice_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check every recorded split against the market, to find repeated and inverted notices."""
+    models = open_models(spark, source_dir)
+    return judge_splits(models["daily_prices"], models["stage_splits"])

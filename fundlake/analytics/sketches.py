@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.payload import read_fields
-from fundlake.models.bronze import quote_keys
+from fundlake.models import bronze
 from fundlake.operators.frames import union_all
 from fundlake.plans.warehouse import open_models
 from fundlake.sources import fields
@@ -23,7 +23,7 @@ FLOOD_ONE_IN = 500
 
 # The metrics that get percentiles: the model that holds each, and the date of its rows.
 _METRICS = {
-    "financial_volume": ("fact_daily_quotes", "date"),
+    "financial_volume": ("closing_quotes", "date"),
     "distribution_yield": ("fact_distributions", "base_date"),
     "price_to_book_ratio": ("fund_monthly_history", "month_start"),
 }
@@ -91,6 +91,7 @@ def flooding_tickers(raw_quotes: DataFrame) -> DataFrame:
 def approx_metric_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate percentiles of volume, yield and price to book, for dashboard bands and limits."""
     models = open_models(spark, source_dir)
+    models.share("closing_quotes", "current_funds", "stage_ticker_history", "stage_distributions")
     return yearly_percentiles(
         union_all(
             models[model].selectExpr(
@@ -103,7 +104,8 @@ def approx_metric_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_active_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate how many distinct tickers and ticker-days the raw quote feed covers."""
-    return feed_coverage(quote_keys(RawTables(spark, source_dir)["raw_quotes"]))
+    raw_quotes = RawTables(spark, source_dir)["raw_quotes"]
+    return feed_coverage(bronze.QUOTES.only("ticker", "date").stage(raw_quotes))
 
 
 def approx_heavy_tickers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ _TIME_PATTERN = literal(rf"^({_ISO_DAY}(?:[T ]{_ISO_CLOCK}|\z))(?:{_ZONE})?\z")
 # The spellings of "false", in lower case.
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
-_END_MARK = "end of payload"
+_END_MARK = "end_of_payload"
 
 
 @dataclass(frozen=True)
@@ -108,8 +108,9 @@ def parse_records(raw: DataFrame, record_type: str, keep: Sequence[str] = ()) ->
     ignores whatever follows the first value, so the payload is parsed as the first element of an
     array whose second element must be an end mark.
     """
-    wrapped = f"""try_parse_json(concat('[', payload, ',"{_END_MARK}"]')) AS wrapped"""
-    record = f"""CASE WHEN try_variant_get(wrapped, '$[1]', 'string') = '{_END_MARK}'
+    wrapped = f"""try_parse_json(concat('[', payload, ',{{"{_END_MARK}":true}}]')) AS wrapped"""
+    record = f"""CASE WHEN try_variant_get(wrapped, '$[1].{_END_MARK}') IS NOT NULL
+                       AND try_variant_get(wrapped, '$[2]') IS NULL
                       THEN try_variant_get(wrapped, '$[0]', {literal(record_type)}) END AS record"""
     return raw.selectExpr(*keep, wrapped).selectExpr(*keep, record)
 

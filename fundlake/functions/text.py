@@ -6,6 +6,11 @@ def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def identifier(name: str) -> str:
+    """``name`` as a quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def matches(value: str, pattern: str) -> str:
     """Whether the whole of ``value`` matches; unlike with ``$``, a final line break counts."""
     whole = rf"\A(?:{pattern})\z"

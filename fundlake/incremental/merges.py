@@ -6,20 +6,20 @@ reprices a month, a rename can remove a distribution. So each batch is handled i
 1. Its rows are typed and appended to a log per feed. No payload is ever parsed again.
 2. From the batch, the *scope* is worked out: per fund, the span of dates that it can affect.
 3. The rows in scope are rebuilt from the logs by the very functions that a full refresh uses, and
-   replace the stored ones. Only the months that hold such rows are rewritten.
+   replace the stored ones. Only the quarters that hold such rows are rewritten.
 
 Every table records the batch together with its rows, so a batch that was stopped halfway is simply
 delivered again.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.incremental.upsert import by_month
-from fundlake.models import bronze, reports
+from fundlake.incremental.upsert import by_period
+from fundlake.models import bronze
 from fundlake.operators.frames import in_parallel, union_all
 from fundlake.operators.joins import spread_join
 from fundlake.plans.lineage import Models, RawInput
@@ -35,15 +35,16 @@ class MergeRules:
     """How one gold table follows its feeds.
 
     Its rows stem from those of the bronze model ``origin``, which have the same ``cnpj`` and ``day``.
-    ``reach`` gives, for a new row of each bronze model, the first and last ``day`` it can affect.
+    ``reach`` gives, for a new row of each feed, the first and last ``day`` it can affect.
+    ``quotes_needed`` says which quotes can price the rows from ``first_day`` to ``last_day``.
     """
 
     model: str
-    build: Callable[[Models], DataFrame]
     origin: str
     day: str
     key: tuple[str, ...]
     reach: Mapping[str, tuple[str, str]]
+    quotes_needed: str = "false"
 
 
 def _only(day: str) -> tuple[str, str]:
@@ -52,7 +53,6 @@ def _only(day: str) -> tuple[str, str]:
 
 DISTRIBUTIONS = MergeRules(
     "fact_distributions",
-    lambda models: models["fact_distributions"],
     origin="stage_distributions",
     day="base_date",
     key=("distribution_key",),
@@ -61,13 +61,13 @@ DISTRIBUTIONS = MergeRules(
         "stage_funds": _ALL_TIME,
         "stage_ticker_history": _ALL_TIME,
         "stage_splits": (_EARLIEST, "split_date"),
-        "stage_quotes": ("first_quote", _LATEST),
+        "closing_quotes": ("first_quote", _LATEST),
     },
+    quotes_needed="date <= last_day",
 )
 
 MONTHLY_HISTORY = MergeRules(
     "fund_monthly_history",
-    lambda models: models["fund_monthly_history"],
     origin="stage_monthly_reports",
     day="month_start",
     key=("cnpj", "month_start"),
@@ -75,13 +75,13 @@ MONTHLY_HISTORY = MergeRules(
         "stage_monthly_reports": _only("month_start"),
         "stage_funds": _ALL_TIME,
         "stage_ticker_history": _ALL_TIME,
-        "stage_quotes": ("trunc(first_quote, 'month')", "last_quote"),
+        "closing_quotes": ("trunc(first_quote, 'month')", "last_quote"),
     },
+    quotes_needed="trunc(date, 'month') BETWEEN first_day AND last_day",
 )
 
 QUARTERLY_HISTORY = MergeRules(
     "fund_quarterly_history",
-    lambda models: reports.fund_quarterly_history(models["quarterly_results"]),
     origin="stage_quarterly_reports",
     day="quarter_start",
     key=("cnpj", "quarter_start"),
@@ -121,34 +121,30 @@ class ModelMerge:
         known = {name: log.read() for name, log in self.logs.items()}
         if self.table.last_commit() is None:
             rows = self._build(known).selectExpr("*", f"int({batch_id}) AS inserted_batch")
-            self.table.create(rows.schema, by_month(self.rules.day))
+            self.table.create(rows.schema, by_period(self.rules.day, "quarter"))
             self.table.replace_partitions((), rows, batch_id)
             return
         with Scratch(self.spark) as scratch:
             scope = scratch.materialize(self.scope_of(batch_id))
             inputs = self._narrow(known, scope)
-            months = self.table.partitions_of(inputs[self.rules.origin])
-            stored = self.table.read(months)
+            quarters = self.table.partitions_of(inputs[self.rules.origin])
+            stored = self.table.read(quarters)
             rebuilt = self._keep_insertion(self._build(inputs), stored, batch_id)
             untouched = self._match(stored, scope, "anti")
-            self.table.replace_partitions(months, untouched.unionByName(rebuilt), batch_id)
+            self.table.replace_partitions(quarters, untouched.unionByName(rebuilt), batch_id)
 
     def scope_of(self, batch_id: int) -> DataFrame:
         """The ``cnpj``, ``first_day`` and ``last_day`` that a logged batch can affect."""
         spans = []
         for name, (first, last) in self.rules.reach.items():
             arrived = self.logs[name].read({str(batch_id)})
-            if name == "stage_quotes":
+            if name == "closing_quotes":
                 quoted = arrived.groupBy("ticker").agg(
                     F.expr("min(date) AS first_quote"), F.expr("max(date) AS last_quote")
                 )
                 arrived = spread_join(self._tickers_ever(), quoted, ["ticker"], spread_by="cnpj")
             spans.append(arrived.selectExpr("cnpj", f"{first} AS first_day", f"{last} AS last_day"))
-        return (
-            union_all(spans)
-            .groupBy("cnpj")
-            .agg(F.expr("min(first_day) AS first_day"), F.expr("max(last_day) AS last_day"))
-        )
+        return _widest_span(union_all(spans), "cnpj")
 
     def _tickers_ever(self) -> DataFrame:
         """Every pair of fund and ticker in any record, which includes all that can price a fund."""
@@ -163,9 +159,10 @@ class ModelMerge:
         for name, log in known.items():
             if name == self.rules.origin:
                 inputs[name] = self._match(log, scope, "semi")
-            elif name == "stage_quotes":
-                tickers = self._tickers_ever().join(scope, "cnpj", "semi").select("ticker")
-                inputs[name] = log.join(tickers.distinct(), "ticker", "semi")
+            elif name == "closing_quotes":
+                tickers = _widest_span(self._tickers_ever().join(scope, "cnpj"), "ticker")
+                needed = self.rules.quotes_needed
+                inputs[name] = spread_join(log, tickers, ["ticker"], "date", "semi", needed)
             else:
                 inputs[name] = log.join(scope, "cnpj", "semi")
         return inputs
@@ -177,9 +174,10 @@ class ModelMerge:
 
     def _build(self, inputs: Mapping[str, DataFrame]) -> DataFrame:
         models = Models({}, **inputs)
-        if "stage_quotes" in models:
-            models["stage_quotes"] = bronze.newest_quotes(models["stage_quotes"])
-        return self.rules.build(models)
+        if "closing_quotes" in models:
+            versions = models["closing_quotes"]
+            models["closing_quotes"] = bronze.newest_quotes(versions, bronze.CLOSE_VERSION)
+        return models[self.rules.model]
 
     def _keep_insertion(self, rebuilt: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
         # Compared as a struct, a key with a null cnpj finds its stored row like any other.
@@ -188,3 +186,9 @@ class ModelMerge:
         return rebuilt.join(earlier, F.expr(f"{key} = stored_key"), "left").selectExpr(
             *rebuilt.columns, f"coalesce(inserted_batch, int({batch_id})) AS inserted_batch"
         )
+
+
+def _widest_span(spans: DataFrame, key: str) -> DataFrame:
+    return spans.groupBy(key).agg(
+        F.expr("min(first_day) AS first_day"), F.expr("max(last_day) AS last_day")
+    )

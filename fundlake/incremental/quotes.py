@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.incremental.upsert import by_month, upsert
+from fundlake.incremental.upsert import by_period, merge_partitions, upsert
 from fundlake.models import bronze
 from fundlake.models.prices import fact_daily_quotes
 from fundlake.operators.ranking import as_struct
@@ -19,32 +19,38 @@ class QuoteMerge:
     """
 
     def __init__(self, warehouse: Warehouse, area: str = "incremental"):
-        schema = _as_fact(bronze.QUOTES.stage(no_rows(warehouse.spark)), 0).schema
-        self.table = warehouse.table(area, "fact_daily_quotes").create(schema, by_month("date"))
+        quotes = bronze.QUOTES.stage(no_rows(warehouse.spark))
+        schema = fact_daily_quotes(_of_batch(quotes, 0)).schema
+        self.table = warehouse.table(area, "fact_daily_quotes")
+        self.table.create(schema, by_period("date", "month"))
 
     def apply(self, raw_quotes: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw quotes. A batch id that has been applied before is ignored."""
-        self.apply_staged(bronze.QUOTES.stage(raw_quotes), batch_id)
+        arrived = _of_batch(bronze.QUOTES.stage(raw_quotes), batch_id)
+        # The first load, by far the largest, has no partitions to look up and is read only once.
+        write = merge_partitions if self.table.is_empty() else upsert
+        write(self.table, arrived, batch_id, _merge)
 
     def apply_staged(self, versions: DataFrame, batch_id: int) -> None:
-        """Merge typed quotes, which may hold several versions of a day."""
-        upsert(self.table, _as_fact(versions, batch_id).drop("quote_key"), batch_id, _merge)
+        """Merge quotes that are already typed and stored, with any number of versions per day."""
+        merge_partitions(self.table, _of_batch(versions, batch_id), batch_id, _merge)
 
 
-def _as_fact(quotes: DataFrame, batch_id: int) -> DataFrame:
-    return fact_daily_quotes(quotes).selectExpr(
+def _of_batch(quotes: DataFrame, batch_id: int) -> DataFrame:
+    return quotes.selectExpr(
         "*", f"int({batch_id}) AS inserted_batch", f"int({batch_id}) AS changed_batch"
     )
 
 
 def _merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    versions = stored.drop("quote_key").selectExpr("*", "true AS is_stored").unionByName(
+    versions = stored.selectExpr(*arrived.columns, "true AS is_stored").unionByName(
         arrived.selectExpr("*", "false AS is_stored")
     )
+    stored_wins_ties = as_struct(*bronze.QUOTE_VERSION, "is_stored", "changed_batch")
     merged = (
         versions.groupBy(*bronze.QUOTE_KEY)
         .agg(
-            F.expr(f"max({as_struct(*bronze.QUOTE_VERSION, 'is_stored', 'changed_batch')}) AS best"),
+            F.expr(f"max({stored_wins_ties}) AS best"),
             F.expr("max_by(inserted_batch, is_stored) AS inserted_batch"),
         )
         .selectExpr("*", "best.*")

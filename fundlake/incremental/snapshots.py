@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.definitions import definition
 from fundlake.models import bronze
-from fundlake.models.indicators import fund_indicators
 from fundlake.models.reports import MONTHLY_VERSION
 from fundlake.operators.frames import in_parallel, union_all
 from fundlake.operators.ranking import newest
@@ -57,7 +56,7 @@ def _arrivals(raw: RawInput, dates: Sequence[date]) -> dict[str, DataFrame]:
     def loaded(table: str) -> DataFrame:
         return raw[table].where(f"loaded_at < TIMESTAMP_NTZ '{dates[-1]}'")
 
-    quotes = bronze.QUOTES.stage(loaded("raw_quotes"), known_from)
+    quotes = bronze.CLOSES.stage(loaded("raw_quotes"), known_from)
     filings = bronze.stage_monthly_reports(
         loaded("raw_fii_monthly_reports"), loaded("raw_fiagro_monthly_reports"), known_from
     )
@@ -69,7 +68,7 @@ def _arrivals(raw: RawInput, dates: Sequence[date]) -> dict[str, DataFrame]:
             loaded("raw_ticker_history"), known_from
         ),
         # The dashboard shows only the last quote and filing, so one per date is all it can need.
-        "stage_quotes": newest(quotes, ["ticker", "known_from"], ["date", *bronze.QUOTE_VERSION]),
+        "closing_quotes": newest(quotes, ["ticker", "known_from"], ["date", *bronze.CLOSE_VERSION]),
         "stage_monthly_reports": newest(
             filings, ["cnpj", "known_from"], ["month_start", *MONTHLY_VERSION]
         ),
@@ -81,13 +80,8 @@ def _snapshot(staged: dict[str, DataFrame], day: date) -> DataFrame:
         name: rows.where(f"known_from <= DATE '{day}'").drop("known_from")
         for name, rows in staged.items()
     }
-    models = Models({}, **known)
-    dashboard = fund_indicators(
-        models["dim_funds"],
-        bronze.newest_quotes(models["stage_quotes"]),
-        models["adjusted_distributions"],
-        models["monthly_reports"],
-    )
+    known["closing_quotes"] = bronze.newest_quotes(known["closing_quotes"], bronze.CLOSE_VERSION)
+    dashboard = Models({}, **known)["fund_indicators"]
     return dashboard.selectExpr(f"DATE '{day}' AS snapshot_date", "*")
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from fundlake.storage.scratch import Scratch
 from fundlake.storage.table import Table
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 DEFAULT_BUCKETS = 8
 
 
-def by_month(day: str) -> str:
-    """Partitions for facts, of which a batch mostly brings recent ones."""
-    return f"trunc({day}, 'month')"
+def by_period(day: str, unit: str) -> str:
+    """Partitions by month or quarter, for facts of which a batch mostly brings recent ones."""
+    return f"trunc({day}, '{unit}')"
 
 
 def by_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> str:
@@ -20,22 +22,18 @@ def by_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> str:
     return f"pmod(xxhash64({key}), {buckets})"
 
 
-def upsert(
-    table: Table,
-    changes: DataFrame,
-    batch_id: int,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
+def merge_partitions(table: Table, changes: DataFrame, batch_id: int, merge: Merge) -> None:
     """Replace the partitions that ``changes`` touch with ``merge(their rows, changes)``.
 
     Other partitions are neither read nor written. A batch that the table already has is ignored.
     """
-    if table.has_batch(batch_id):
-        return
-    if table.is_empty():
-        table.replace_partitions((), merge(table.read(), changes), batch_id)
-        return
-    with Scratch(table.spark) as scratch:
-        changes = scratch.materialize(changes)
-        touched = table.partitions_of(changes)
+    if not table.has_batch(batch_id):
+        touched = set() if table.is_empty() else table.partitions_of(changes)
         table.replace_partitions(touched, merge(table.read(touched), changes), batch_id)
+
+
+def upsert(table: Table, changes: DataFrame, batch_id: int, merge: Merge) -> None:
+    """``merge_partitions`` for changes that are not stored yet, which it computes only once."""
+    if not table.has_batch(batch_id):
+        with Scratch(table.spark) as scratch:
+            merge_partitions(table, scratch.materialize(changes), batch_id, merge)

@@ -36,6 +36,8 @@ _ALL = (
     validation.check_gold_layer,
     validation.gold_quarantine,
     validation.column_name_audit,
+    validation.check_failure_records,
+    validation.warehouse_catalog,
     rejects.staging_rejects,
     rejects.distribution_reconciliation,
     profiling.payload_schema_drift,
@@ -59,6 +61,7 @@ _ALL = (
     risk.unexplained_price_jumps,
     risk.rolling_risk_liquidity,
     risk.max_drawdown,
+    risk.split_notice_audit,
     returns.monthly_total_return,
     returns.segment_return_index,
     returns.fund_market_beta,

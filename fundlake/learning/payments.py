@@ -126,9 +126,7 @@ def distribution_cut_risk(
 
 def _examples(spark: SparkSession, source_dir: str) -> DataFrame:
     models = open_models(spark, source_dir)
-    return materialize(
-        payment_examples(models["adjusted_distributions"], models["quarterly_reports"])
-    )
+    return payment_examples(models["adjusted_distributions"], models["quarterly_reports"])
 
 
 def _if_plausible(change: str) -> str:
@@ -137,7 +135,7 @@ def _if_plausible(change: str) -> str:
 
 def _split(examples: DataFrame, label: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
     assembler = VectorAssembler(inputCols=list(SIGNALS), outputCol="features")
-    labelled = assembler.transform(examples).selectExpr("*", f"{label} AS label")
+    labelled = assembler.transform(materialize(examples)).selectExpr("*", f"{label} AS label")
     is_past = f"quarter_start < DATE '{cutoff}'"
     return labelled.where(f"{is_past} AND label IS NOT NULL"), labelled.where(f"NOT {is_past}")
 

@@ -12,7 +12,6 @@ from fundlake.functions.text import literal
 from fundlake.operators.joins import spread_join
 from fundlake.operators.ranking import best_row
 from fundlake.plans.warehouse import open_models
-from fundlake.storage.scratch import materialize
 
 # A stable quarter of the labelled funds is kept out of training, to measure the model by.
 _HELD_OUT = "left(md5(cnpj), 1) IN ('0', '1', '2', '3')"
@@ -62,4 +61,6 @@ def predict_segments(funds: DataFrame) -> DataFrame:
 
 def segment_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict the segment of funds whose master record lacks one."""
-    return predict_segments(materialize(open_models(spark, source_dir)["current_funds"]))
+    models = open_models(spark, source_dir)
+    models.share("current_funds")
+    return predict_segments(models["current_funds"])

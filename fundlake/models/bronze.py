@@ -43,6 +43,10 @@ class Feed:
         """Screen raw rows and keep those that pass. Old versions and repeats stay."""
         return self.accepted(self.screen(raw), *extra)
 
+    def only(self, *names: str) -> "Feed":
+        """The same feed typing just some fields, which must include those it rejects by."""
+        return Feed({name: self.fields[name] for name in names}, self.rejects, names)
+
 
 _SENDER_TIMES = ("created_at", "updated_at")
 _STATUS_OR_ACTIVE = {"document_status": "coalesce(document_status, 'A')"}
@@ -93,16 +97,10 @@ QUOTES = Feed(
 QUOTE_KEY = ("ticker", "date")
 
 # Which version of a day's quote wins. It covers every column, so the winner is never arbitrary.
-QUOTE_VERSION = (
-    "updated_at",
-    "created_at",
-    "financial_volume",
-    "trade_count",
-    "close_price",
-    "open_price",
-    "high_price",
-    "low_price",
-)
+CLOSE_VERSION = ("updated_at", "created_at", "financial_volume", "trade_count", "close_price")
+QUOTE_VERSION = (*CLOSE_VERSION, "open_price", "high_price", "low_price")
+
+CLOSES = QUOTES.only(*QUOTE_KEY, *CLOSE_VERSION)
 
 DISTRIBUTIONS = Feed(
     fields.DISTRIBUTIONS,
@@ -180,9 +178,12 @@ QUARTERLY_REPORTS = Feed(
 )
 
 
-def newest_quotes(versions: DataFrame) -> DataFrame:
+def newest_quotes(versions: DataFrame, version: Sequence[str] = QUOTE_VERSION) -> DataFrame:
     """The winning version of each ticker and day."""
-    return newest(versions, QUOTE_KEY, QUOTE_VERSION)
+    # Joins would push this filter down for some readers only. Stated here, it keeps the plan the
+    # same for all of them, so that they share one shuffle instead of each parsing the feed.
+    keyed = versions.where("ticker IS NOT NULL AND date IS NOT NULL")
+    return newest(keyed, QUOTE_KEY, version)
 
 
 def stage_quotes(raw_quotes: DataFrame) -> DataFrame:
@@ -190,10 +191,14 @@ def stage_quotes(raw_quotes: DataFrame) -> DataFrame:
     return newest_quotes(QUOTES.stage(raw_quotes))
 
 
-def quote_keys(raw_quotes: DataFrame, *extra: str) -> DataFrame:
-    """Ticker, date and ``extra`` fields of every stageable quote, without typing the prices."""
-    wanted = {name: fields.QUOTES[name] for name in (*QUOTE_KEY, *extra)}
-    return Feed(wanted, QUOTES.rejects, tuple(wanted)).stage(raw_quotes)
+def closing_quotes(raw_quotes: DataFrame) -> DataFrame:
+    """The staged quotes without open, high and low, which saves a quarter of the work."""
+    return newest_quotes(CLOSES.stage(raw_quotes), CLOSE_VERSION)
+
+
+def quoted_days(raw_quotes: DataFrame) -> DataFrame:
+    """Just the ticker and date of the staged quotes."""
+    return QUOTES.only(*QUOTE_KEY).stage(raw_quotes).distinct()
 
 
 def stage_monthly_reports(raw_fii: DataFrame, raw_fiagro: DataFrame, *extra: str) -> DataFrame:

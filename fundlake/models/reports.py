@@ -21,7 +21,7 @@ QUARTERLY_VERSION = (*_FILING_VERSION, "ffo", "net_income", "net_worth", "ticker
 
 def latest_monthly_reports(reports: DataFrame) -> DataFrame:
     """One filing per fund and month. Filings without a cnpj count as one fund."""
-    return newest(reports, MONTH_KEY, MONTHLY_VERSION)
+    return newest(reports, MONTH_KEY, MONTHLY_VERSION).drop("created_at", "updated_at")
 
 
 def latest_quarterly_reports(reports: DataFrame) -> DataFrame:

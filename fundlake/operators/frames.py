@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def replicate(frame: DataFrame, copies: int, number: str) -> DataFrame:
+    """Each row ``copies`` times, numbered from 0 in the column ``number``.
+
+    Catalyst's size estimate counts the rows that an unpivot adds, but not those of an explode. So
+    these copies are broadcast only if all of them together are below the threshold.
+    """
+    numbers = [F.expr(f"{copy} AS _{copy}") for copy in range(copies)]
+    return frame.unpivot(frame.columns, numbers, "_label", number).drop("_label")
+
+
 def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows, such as a run summary, as a DataFrame that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

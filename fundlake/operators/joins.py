@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+from fundlake.operators.frames import replicate
+
+# A power of two.
+SALTS = 8
 
 
 def spread_join(
@@ -23,17 +26,16 @@ def spread_join(
     rows to the same place. Adaptive execution cannot split a skewed partition when one side is
     already partitioned by the key, as the output of a window or an aggregate is; with the salt
     both sides are shuffled, and it can go on to split what is still too large. Nothing is hinted:
-    Spark broadcasts the lookup only if it measures below the session's threshold.
+    Spark broadcasts the copies only if they are below the session's threshold.
 
     ``how`` is inner, left, semi or anti.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     equal = "<=>" if null_safe else "="
     same_key = " AND ".join(f"{key} {equal} {other}" for key, other in renamed.items())
-    salted = facts.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
-    copies = lookup.withColumnsRenamed(renamed).selectExpr(
-        "*", f"explode(sequence(0, {SALTS - 1})) AS _copy"
-    )
+    # Unlike pmod, a mask is never null, so the join pushes no filter into plans that others share.
+    salted = facts.selectExpr("*", f"hash({spread_by}) & {SALTS - 1} AS _salt")
+    copies = replicate(lookup.withColumnsRenamed(renamed), SALTS, "_copy")
     joined = salted.join(copies, F.expr(f"{same_key} AND _salt = _copy AND ({condition})"), how)
     return joined.drop("_salt", "_copy", *renamed.values())
 

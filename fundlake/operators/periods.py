@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.frames import replicate
+
 # Day numbers of the years 1 to 9999 fit in this many bits, with room for the two open ends.
 _BITS = 22
 OPEN_START = 1
 OPEN_END = 2**_BITS - 2
 _DAY_ZERO = "date_sub(DATE '0001-01-01', 2)"
-_BLOCK_SIZES = f"explode(sequence(0, {_BITS - 1})) AS _level"
 
 
 def day_number(day: str) -> str:
@@ -49,7 +50,7 @@ def period_blocks(periods: DataFrame) -> DataFrame:
     """One row per period and ``block`` of its tiling."""
     # The blocks of one size that fit into the period are numbered from _low to _high - 1. Pairs of
     # them make up blocks of the next size, which leaves at most one over at each end.
-    fitting = periods.selectExpr("*", _BLOCK_SIZES).selectExpr(
+    fitting = replicate(periods, _BITS, "_level").selectExpr(
         "*",
         "shiftright(first_day - 1, _level) + 1 AS _low",
         "shiftright(last_day + 1, _level) AS _high",
@@ -66,7 +67,7 @@ def period_blocks(periods: DataFrame) -> DataFrame:
 def day_blocks(rows: DataFrame, day: str) -> DataFrame:
     """One row per row and ``block`` that contains the day number ``day``."""
     index = f"shiftright({day}, _level)"
-    return rows.selectExpr("*", _BLOCK_SIZES).selectExpr(*rows.columns, _block(index))
+    return replicate(rows, _BITS, "_level").selectExpr(*rows.columns, _block(index))
 
 
 def _block(index: str) -> str:

@@ -1,12 +1,14 @@
 """Which models there are, and what each is built from."""
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from fundlake.models import bronze, distributions, funds, indicators, prices, reports
+from fundlake.operators.frames import in_parallel
 from fundlake.sources.raw import RAW_TABLES, RawTables
+from fundlake.storage.scratch import materialize
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
@@ -15,13 +17,20 @@ RawInput = RawTables | Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Model:
-    """A function and the raw tables or models it takes, in order."""
+    """A function and the raw tables or models it takes, in order.
+
+    ``shortcuts`` names, for a parent, a cheaper step with all that this model uses of it. It is taken
+    unless the parent is at hand anyway.
+    """
 
     layer: str | None
     build: Callable[..., DataFrame]
     parents: tuple[str, ...]
+    shortcuts: Mapping[str, str] = field(default_factory=dict)
 
 
+_CLOSES_SUFFICE = {"stage_quotes": "closing_quotes"}
+
 # The published models, parents first.
 MODELS = {
     "stage_funds": Model(BRONZE, bronze.FUNDS.stage, ("raw_funds",)),
@@ -48,16 +57,19 @@ MODELS = {
             "stage_quotes",
             "stage_ticker_history",
         ),
+        _CLOSES_SUFFICE,
     ),
     "monthly_metrics": Model(
         SILVER,
         reports.monthly_metrics,
         ("current_funds", "stage_monthly_reports", "stage_quotes", "stage_ticker_history"),
+        _CLOSES_SUFFICE,
     ),
     "quarterly_ffo": Model(
         SILVER,
         reports.quarterly_ffo,
         ("stage_quarterly_reports", "distribution_yields", "monthly_metrics"),
+        {"distribution_yields": "adjusted_distributions", "monthly_metrics": "monthly_reports"},
     ),
     "dim_funds": Model(GOLD, funds.dim_funds, ("current_funds",)),
     "fact_daily_quotes": Model(GOLD, prices.fact_daily_quotes, ("stage_quotes",)),
@@ -68,12 +80,19 @@ MODELS = {
         GOLD,
         indicators.fund_indicators,
         ("dim_funds", "fact_daily_quotes", "fact_distributions", "monthly_metrics"),
+        {
+            "fact_daily_quotes": "closing_quotes",
+            "fact_distributions": "adjusted_distributions",
+            "monthly_metrics": "monthly_reports",
+        },
     ),
 }
 
 # Steps that analyses share but the warehouse doesn't publish. With them, a job that needs amounts
 # or filings but no prices never opens the quotes.
 STEPS = {
+    "quoted_days": Model(None, bronze.quoted_days, ("raw_quotes",)),
+    "closing_quotes": Model(None, bronze.closing_quotes, ("raw_quotes",)),
     "fund_tickers": Model(None, funds.fund_tickers, ("current_funds", "stage_ticker_history")),
     "listings": Model(None, funds.current_listings, ("current_funds", "stage_ticker_history")),
     "resolved_distributions": Model(
@@ -89,12 +108,17 @@ STEPS = {
     "quarterly_reports": Model(
         None, reports.latest_quarterly_reports, ("stage_quarterly_reports",)
     ),
-    "quarterly_results": Model(
-        None,
-        reports.quarterly_ffo,
-        ("stage_quarterly_reports", "adjusted_distributions", "monthly_reports"),
+    "daily_prices": Model(
+        None, prices.daily_prices, ("listings", "closing_quotes", "stage_splits")
     ),
-    "daily_prices": Model(None, prices.daily_prices, ("listings", "stage_quotes", "stage_splits")),
+}
+
+# Steps for which a published model can stand in, having the same rows and all their figures.
+_STAND_INS = {
+    "quoted_days": "stage_quotes",
+    "closing_quotes": "stage_quotes",
+    "adjusted_distributions": "distribution_yields",
+    "monthly_reports": "monthly_metrics",
 }
 
 
@@ -111,11 +135,24 @@ class Models(dict[str, DataFrame]):
     def __missing__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
             self[name] = self.raw[name]
+        elif _STAND_INS.get(name) in self:
+            self[name] = self[_STAND_INS[name]]
         else:
             model = MODELS.get(name) or STEPS[name]
-            self[name] = model.build(*(self[parent] for parent in model.parents))
+            inputs = [
+                parent if parent in self else model.shortcuts.get(parent, parent)
+                for parent in model.parents
+            ]
+            self[name] = model.build(*(self[source] for source in inputs))
         return self[name]
 
+    def share(self, *names: str) -> None:
+        """Compute models that several readers will need just once, unless they are at hand."""
+        lazy = [name for name in names if name not in self and _STAND_INS.get(name) not in self]
+        if frames := [self[name] for name in lazy]:
+            stored = in_parallel(frames[0].sparkSession, materialize, frames)
+            self.update(zip(lazy, stored, strict=True))
+
 
 def in_layer(layer: str) -> list[str]:
     return [name for name, model in MODELS.items() if model.layer == layer]

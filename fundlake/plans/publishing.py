@@ -7,7 +7,7 @@ makes a trial run in scratch space.
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.plans import runs
-from fundlake.plans.lineage import Models
+from fundlake.plans.lineage import MODELS, Models, ancestors
 from fundlake.plans.warehouse import Warehouse, open_models
 from fundlake.quality import suite
 from fundlake.sources.raw import RawTables
@@ -113,8 +113,6 @@ def fund_quarterly_history(
     """Publish each fund's quarterly FFO, net income, net worth, distributions and payout."""
     release = _Release(spark, source_dir, target_dir)
     release.publish("stage_monthly_reports")
-    # The quarterly figures involve no prices, so on its own this job need not open the quotes.
-    release.models["quarterly_ffo"] = release.models["quarterly_results"]
     release.publish("quarterly_ffo")
     history = release.publish("fund_quarterly_history")
     filled = suite.check_net_worth_filled(history, release.models["monthly_reports"])
@@ -125,8 +123,13 @@ def fund_quarterly_history(
 def fund_indicators(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish the dashboard: latest price, net worth, holders, price to book and yield."""
-    return _Release(spark, source_dir, target_dir).publish_checked("fund_indicators")
+    """Publish the dashboard: latest price, net worth, holders, price to book and yield.
+
+    The dimension, facts and monthly metrics behind it are published too, so that they agree with it.
+    """
+    release = _Release(spark, source_dir, target_dir)
+    release.publish_ancestors("fund_indicators")
+    return release.publish_checked("fund_indicators")
 
 
 def fund_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,6 +153,10 @@ class _Release:
         self.models[model] = self.warehouse.publish(model, self.models[model])
         return self.models[model]
 
+    def publish_ancestors(self, model: str) -> None:
+        runs.refresh(self.models.raw, self.warehouse, ancestors(model))
+        self.models.update({parent: self.warehouse.read(parent) for parent in MODELS[model].parents})
+
     def report(self, model: str, *further: suite.CheckResult) -> None:
         """Save the results of a published model's checks in ``reports/<model>_checks``."""
         results = [*suite.check_model(model, self.models[model]), *further]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlake.functions.text import identifier
 from fundlake.plans.lineage import LAYERS, MODELS, Models
 from fundlake.sources.raw import RawTables
 from fundlake.storage import files
@@ -10,11 +11,18 @@ from fundlake.storage.table import Table
 
 
 class Warehouse:
-    """The tables under ``location``. Without one, a trial warehouse is made in scratch space."""
+    """The tables under ``location``. Without one, a trial warehouse is made in scratch space.
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
+    With a ``database_prefix``, which may be empty, publishing also points the catalog view
+    ``<prefix><layer>.<model>`` at the new rows, so that other sessions and BI tools find them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str | None = None, database_prefix: str | None = None
+    ):
         self.spark = spark
         self.location = location or Scratch(spark).folder
+        self.database_prefix = database_prefix
 
     def table(self, area: str, name: str) -> Table:
         """A table in a layer or in another area, such as ``reports`` or ``quarantine``."""
@@ -33,6 +41,8 @@ class Warehouse:
         """
         stored = self.model_table(model).overwrite(frame, **tags)
         stored.createOrReplaceTempView(view_name(model))
+        if self.database_prefix is not None:
+            self._expose_in_catalog(model)
         return stored
 
     def published(self) -> dict[str, DataFrame]:
@@ -47,6 +57,13 @@ class Warehouse:
         for model, frame in self.published().items():
             frame.createOrReplaceTempView(view_name(model))
 
+    def _expose_in_catalog(self, model: str) -> None:
+        database = identifier(f"{self.database_prefix}{MODELS[model].layer}")
+        (folder,) = self.model_table(model).locations()
+        rows = f"SELECT * FROM parquet.{identifier(files.absolute(self.spark, folder))}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{model} AS {rows}")
+
 
 def view_name(model: str) -> str:
     return f"{MODELS[model].layer}_{model}"

@@ -16,6 +16,7 @@ from fundlake.plans.lineage import BRONZE, Models, in_layer
 from fundlake.plans.warehouse import open_models
 from fundlake.quality.declared import IDENTIFIER_FORMATS
 from fundlake.quality.suite import compare_net_worth
+from fundlake.storage.scratch import materialize
 
 # The models that point to a fund: the identifier they use, and the date of their rows.
 _REFERENCES = {
@@ -53,8 +54,9 @@ def malformed_values(frames: Mapping[str, DataFrame]) -> DataFrame:
 def repeated_keys(models: Models) -> DataFrame:
     """The business keys that occur more than once before any deduplication."""
     notices = models["stage_distributions"].where("cnpj IS NOT NULL")
+    versions = bronze.QUOTES.only("ticker", "date", "updated_at").stage(models["raw_quotes"])
     datasets = {
-        "quotes": (bronze.quote_keys(models["raw_quotes"], "updated_at"), "ticker", "date"),
+        "quotes": (versions, "ticker", "date"),
         "funds": (models["stage_funds"], "cnpj", "ticker"),
         "ticker_history": (models["stage_ticker_history"], "cnpj", "ticker"),
         "splits": (models["stage_splits"], "cnpj", "split_date"),
@@ -81,7 +83,7 @@ def repeated_keys(models: Models) -> DataFrame:
 def orphans(models: Models) -> DataFrame:
     """Per model, the identifiers that lead to no current fund, and whether any record knows them."""
     used = union_all(
-        models[model].selectExpr(
+        _identified_rows(models, model).selectExpr(
             f"'{model}' AS model", f"'{column}' AS kind", f"{column} AS identifier", f"{day} AS day"
         )
         for model, (column, day) in _REFERENCES.items()
@@ -145,7 +147,7 @@ def restatements(filings: DataFrame) -> DataFrame:
 
 def reporting_gaps(filings: DataFrame, funds: DataFrame) -> DataFrame:
     """Each current fund's runs of months without a filing, up to the latest month anyone filed."""
-    filed = filings.select(*reports.MONTH_KEY).distinct()
+    filed = materialize(filings.select(*reports.MONTH_KEY).distinct())
     latest_month = filed.selectExpr("max(month_start)").scalar()
     next_filed = "lead(month_start) OVER (PARTITION BY cnpj ORDER BY month_start)"
     return (
@@ -169,7 +171,7 @@ def reporting_gaps(filings: DataFrame, funds: DataFrame) -> DataFrame:
 def malformed_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the staged tickers and registry numbers that break the declared formats."""
     models = open_models(spark, source_dir)
-    return malformed_values({name: models[name] for name in in_layer(BRONZE)})
+    return malformed_values({name: _identified_rows(models, name) for name in in_layer(BRONZE)})
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -202,3 +204,8 @@ def quarterly_fill_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     else:
         quarters = reports.filled_quarterly_reports(models["stage_quarterly_reports"], months)
     return compare_net_worth(quarters, months)
+
+
+def _identified_rows(models: Models, model: str) -> DataFrame:
+    """A bronze model's rows with their identifiers and date, sparing the typing of quoted prices."""
+    return models["quoted_days" if model == "stage_quotes" else model]

@@ -112,7 +112,20 @@ def with_failed_checks(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
         for check in checks
         if check.violation
     )
-    return frame.selectExpr("*", f"array_compact(array({verdicts})) AS failed_checks")
+    typed = f"cast(array({verdicts}) AS array<struct<check_name: string, subject: string>>)"
+    return frame.selectExpr("*", f"array_compact({typed}) AS failed_checks")
+
+
+def failure_records(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per failure: ``check_name``, ``subject``, and the row or repeated key as JSON."""
+    _, failing = split_by_checks(frame, checks)
+    record = f"to_json(struct({', '.join(frame.columns)})) AS record"
+    repeated = (
+        failing_rows(frame, check).selectExpr(*check.labels, "to_json(struct(*)) AS record")
+        for check in checks
+        if not check.violation
+    )
+    return union_all([failing.selectExpr("inline(failed_checks)", record), *repeated])
 
 
 def split_by_checks(frame: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, DataFrame]:

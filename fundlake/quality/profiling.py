@@ -22,6 +22,7 @@ _NUMERIC_SOURCES = (
 )
 _OUTCOMES = ("absent", "json_null", "invalid", "parsed")
 
+_LEVELS_PER_PASS = 6
 _MEMBERS = "map<string, variant>"
 _JSON_TYPE = """CASE left(schema_of_variant(value), 4)
     WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array' WHEN 'STRI' THEN 'string'
@@ -36,37 +37,46 @@ def all_sources(raw: RawInput) -> DataFrame:
 def key_paths(rows: DataFrame) -> DataFrame:
     """Every key path and JSON type per source: how often it occurs, and when it was loaded.
 
-    Objects are entered to any depth, arrays are not. The payloads are read once; each further pass
-    takes only the objects that the one before it found.
+    Objects are entered to any depth, arrays are not. The payloads are read once, several levels
+    deep; only objects below that are set aside for another pass.
     """
     scratch = Scratch(rows.sparkSession)
-    objects = payload.parse_records(rows, _MEMBERS, keep=["source", "loaded_at"]).selectExpr(
+    members = payload.parse_records(rows, _MEMBERS, keep=["source", "loaded_at"]).selectExpr(
         "source",
-        "'' AS prefix",
-        "record",
         "1L AS occurrences",
         "loaded_at AS first_loaded_at",
         "loaded_at AS last_loaded_at",
+        "string(NULL) AS path",
+        "record AS children",
     )
-    levels = []
+    passes = []
     while True:
-        members = (
-            objects.selectExpr("*", "explode_outer(record)")
-            .where("key IS NOT NULL")
-            .selectExpr("*", "concat(prefix, key) AS path", f"{_JSON_TYPE} AS json_type")
-            .selectExpr("*", "if(json_type = 'object', string(value), NULL) AS nested")
+        members = members.selectExpr("*", "cast(NULL AS variant) AS value")
+        for _ in range(_LEVELS_PER_PASS):
+            members = _open_objects(members)
+        typed = members.where("value IS NOT NULL").selectExpr(
+            "*", f"{_JSON_TYPE} AS json_type", "nvl2(children, string(value), NULL) AS unopened"
         )
-        levels.append(scratch.materialize(_tally(members, "nested")))
-        found = levels[-1].where("nested IS NOT NULL")
-        if found.isEmpty():
-            return _tally(union_all(levels))
-        objects = found.selectExpr(
-            "* EXCEPT (path, json_type, nested)",
-            "concat(path, '.') AS prefix",
-            f"cast(parse_json(nested) AS {_MEMBERS}) AS record",
+        passes.append(scratch.materialize(_tally(typed, "unopened")))
+        deeper = passes[-1].where("unopened IS NOT NULL")
+        if deeper.isEmpty():
+            return _tally(union_all(passes))
+        members = deeper.selectExpr(
+            "* EXCEPT (json_type, unopened)", f"cast(parse_json(unopened) AS {_MEMBERS}) AS children"
         )
 
 
+def _open_objects(members: DataFrame) -> DataFrame:
+    """Keep every member, and add a row for each of its ``children``, which are then done with."""
+    itself = "array(struct(string(NULL) AS key, value))"
+    family = f"nvl2(children, concat({itself}, map_entries(children)), {itself})"
+    return members.selectExpr("* EXCEPT (value, children)", f"inline({family})").selectExpr(
+        "* EXCEPT (path, key)",
+        "coalesce(concat(path, '.', key), path, key) AS path",
+        f"nvl2(key, try_cast(value AS {_MEMBERS}), NULL) AS children",
+    )
+
+
 def _tally(members: DataFrame, *further_keys: str) -> DataFrame:
     return members.groupBy("source", "path", "json_type", *further_keys).agg(
         F.expr("sum(occurrences) AS occurrences"),

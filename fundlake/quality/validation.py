@@ -12,7 +12,7 @@ from fundlake.plans import runs
 from fundlake.plans.lineage import BRONZE, GOLD, MODELS, SILVER, in_layer
 from fundlake.plans.warehouse import Warehouse, open_models
 from fundlake.quality import suite
-from fundlake.quality.checks import split_by_checks
+from fundlake.quality.checks import failure_records, split_by_checks
 from fundlake.quality.declared import CHECKS
 from fundlake.sources.raw import RAW_TABLES, RawTables
 
@@ -44,6 +44,31 @@ def quarantine_gold(warehouse: Warehouse) -> DataFrame:
     return union_all(in_parallel(warehouse.spark, split, in_layer(GOLD)))
 
 
+def store_failures(warehouse: Warehouse) -> DataFrame:
+    """Save what fails each declared check of any model in ``reports/failures``."""
+    failures = union_all(
+        failure_records(frame, CHECKS[model]).selectExpr(f"'{model}' AS model", "*")
+        for model, frame in warehouse.published().items()
+    )
+    return warehouse.table("reports", "failures").overwrite(failures)
+
+
+def describe_model(model: str, frame: DataFrame) -> DataFrame:
+    """Per column of a model: its type, declared checks, nulls and extremes, from one scan."""
+    columns = []
+    for position, (name, data_type) in enumerate(frame.dtypes, start=1):
+        checks = ",".join(sorted({check.name for check in CHECKS[model] if name in check.columns}))
+        columns.append(
+            f"""struct({position} AS position, '{name}' AS column_name, '{data_type}' AS data_type,
+                       '{checks}' AS checks, count(*) AS row_count,
+                       count(*) - count({name}) AS null_count,
+                       string(min({name})) AS min_value, string(max({name})) AS max_value)"""
+        )
+    return frame.selectExpr(f"array({', '.join(columns)}) AS columns").selectExpr(
+        f"'{MODELS[model].layer}' AS layer", f"'{model}' AS model", "inline_outer(columns)"
+    )
+
+
 def top_level_keys(raw: DataFrame) -> DataFrame:
     """The distinct top-level keys of a raw table's readable payloads, as ``column_name``."""
     records = parse_records(raw, "map<string, variant>")
@@ -84,6 +109,22 @@ def gold_quarantine(
     return quarantine_gold(_built(spark, source_dir, target_dir))
 
 
+def check_failure_records(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Keep the rows and repeated keys behind every failed check, in all three layers."""
+    return store_failures(_built(spark, source_dir, target_dir))
+
+
+def warehouse_catalog(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Document every published column: its type, checks, nulls and range of values."""
+    warehouse = _built(spark, source_dir, target_dir)
+    catalog = union_all(describe_model(*published) for published in warehouse.published().items())
+    return warehouse.table("reports", "catalog").overwrite(catalog)
+
+
 def column_name_audit(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:

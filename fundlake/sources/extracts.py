@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.functions.payload import read_fields
 from fundlake.operators.frames import from_rows, in_parallel
-from fundlake.sources.raw import RAW_SCHEMA, RAW_TABLES, RawTables
+from fundlake.sources.raw import RAW_TABLES, RawTables
 from fundlake.storage.scratch import Scratch
 from fundlake.storage.table import Table
 
@@ -39,12 +39,10 @@ def load_extracts(
     landed = (loaded_at or datetime.now(UTC).replace(tzinfo=None)).isoformat()
 
     def load(source: str) -> tuple[str, int, int, int]:
-        location = RawTables(spark, raw_dir).path(source)
         lines = spark.read.text(f"{extract_dir}/{source}", recursiveFileLookup=True).selectExpr(
             "value AS payload", f"TIMESTAMP_NTZ '{landed}' AS loaded_at"
         )
         with Scratch(spark) as scratch:
-            # Every file is read to its end before the table is touched, and each line parsed once.
             judged = scratch.materialize(judge_lines(lines))
             quarantined = Table(spark, f"{raw_dir}/quarantine/{source}").overwrite(
                 judged.where("verdict = 'unreadable'").selectExpr(
@@ -52,8 +50,7 @@ def load_extracts(
                 )
             )
             readable = judged.where("verdict = 'readable'").drop("verdict")
-            readable.write.parquet(location, mode="overwrite")
-            loaded = spark.read.schema(RAW_SCHEMA).parquet(location)
+            loaded = RawTables(spark, raw_dir).managed(source).overwrite(readable)
             blank = judged.where("verdict = 'blank'")
             return source, blank.count(), quarantined.count(), loaded.count()
 

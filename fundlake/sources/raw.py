@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators.frames import from_rows
 from fundlake.storage import files
+from fundlake.storage.table import Table
 
 RAW_SCHEMA = "payload string, loaded_at timestamp_ntz"
 
@@ -22,34 +23,43 @@ RAW_TABLES = (
 )
 
 _SMALL_TABLE_BYTES = 32 * 2**20
-_BYTES_PER_PARSING_TASK = 2**19
+_BYTES_PER_PARSING_TASK = 2**18
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """The raw tables in a folder, each a Parquet file or directory named ``<table>.parquet``."""
+    """The raw tables in a folder.
+
+    Each is the table that ``load_extracts`` keeps under ``raw/<table>`` or, if there is none, a
+    Parquet file or directory named ``<table>.parquet``.
+    """
 
     spark: SparkSession
     folder: str
     since: date | None = None
     before: date | None = None
 
-    def path(self, table: str) -> str:
+    def managed(self, table: str) -> Table:
+        """Where the loader keeps a raw table."""
         if table not in RAW_TABLES:
             raise KeyError(f"unknown raw table {table!r}")
-        return f"{self.folder}/{table}.parquet"
+        return Table(self.spark, f"{self.folder}/raw/{table}")
 
     def loaded(self, since: date | None = None, before: date | None = None) -> "RawTables":
         """The rows that landed in a half-open period. The bounds are pushed into the scan."""
         return replace(self, since=since, before=before)
 
     def __getitem__(self, table: str) -> DataFrame:
-        rows = self.spark.read.schema(RAW_SCHEMA).parquet(self.path(table))
+        if self.managed(table).last_commit():
+            rows = self.managed(table).read()
+        else:
+            rows = self.spark.read.schema(RAW_SCHEMA).parquet(f"{self.folder}/{table}.parquet")
+        stored_bytes = files.size_in_bytes(rows)
         if self.since:
             rows = rows.where(f"loaded_at >= TIMESTAMP_NTZ '{self.since.isoformat()}'")
         if self.before:
             rows = rows.where(f"loaded_at < TIMESTAMP_NTZ '{self.before.isoformat()}'")
-        return spread_if_small(rows, files.size_in_bytes(self.spark, self.path(table)))
+        return spread_if_small(rows, stored_bytes)
 
 
 def no_rows(spark: SparkSession) -> DataFrame:

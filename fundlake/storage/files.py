@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, location: str):
@@ -12,14 +12,15 @@ def locate(spark: SparkSession, location: str):
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, which means the same in any session."""
     system, path = locate(spark, location)
-    return system.exists(path)
+    return system.makeQualified(path).toString()
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    system, path = locate(spark, location)
-    return system.getContentSummary(path).getLength()
+def size_in_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, from the listing that Spark has already made."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def matching(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:

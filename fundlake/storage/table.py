@@ -57,13 +57,13 @@ class Table:
         """The table, or some of its partitions, as it is now; later writes don't affect the frame."""
         commit = self._existing()
         schema = StructType.fromJson(commit.schema)
-        folders = [
-            f"{self.location}/{folder}"
-            for partition, folder in commit.folders.items()
-            if partitions is None or partition in partitions
-        ]
+        folders = self._locations(commit, partitions)
         return self.spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
 
+    def locations(self) -> list[str]:
+        """The folders of plain Parquet files that now make up the table, for other readers."""
+        return self._locations(self._existing(), None)
+
     def create(self, schema: StructType, partition_by: str | None = None) -> "Table":
         """Start an empty table unless there is one.
 
@@ -130,6 +130,13 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.location}")
         return commit
 
+    def _locations(self, commit: Commit, partitions: Collection[str] | None) -> list[str]:
+        return [
+            f"{self.location}/{folder}"
+            for partition, folder in commit.folders.items()
+            if partitions is None or partition in partitions
+        ]
+
     def _write(self, frame: DataFrame, *subfolders: str) -> str:
         folder = f"data/{uuid4().hex}"
         frame.write.parquet(f"{self.location}/{folder}", partitionBy=list(subfolders) or None)

@@ -6,7 +6,7 @@ The static data is computed once, when the table is opened, and kept in scratch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.incremental.upsert import DEFAULT_BUCKETS, by_hash, by_month, upsert
+from fundlake.incremental.upsert import DEFAULT_BUCKETS, by_hash, by_period, upsert
 from fundlake.models import bronze, distributions
 from fundlake.models.indicators import fund_indicators
 from fundlake.operators.frames import in_parallel
@@ -26,13 +26,13 @@ class LiveDistributions:
     def __init__(self, warehouse: Warehouse, static: Models):
         needed = [
             static["listings"],
-            static["stage_quotes"].select("ticker", "date", "close_price"),
+            static["closing_quotes"].select("ticker", "date", "close_price"),
             static["stage_splits"],
         ]
         self._listings, self._quotes, self._splits = in_parallel(warehouse.spark, materialize, needed)
         schema = self._priced(self._notices(no_rows(warehouse.spark))).schema
         self.table = warehouse.table("live", "distribution_yields")
-        self.table.create(schema, by_month("base_date"))
+        self.table.create(schema, by_period("base_date", "quarter"))
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         def newest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ class LiveDistributions:
 class LiveIndicators:
     """``live/fund_indicators``: the dashboard, repriced whenever a fund's last quote changes.
 
-    It starts with every fund of the dimension and no prices. A row also keeps its last quote whole,
-    to judge revisions by.
+    It starts with every fund of the dimension and no prices. A row also keeps the version of its
+    last quote, to judge revisions by.
     """
 
     def __init__(self, warehouse: Warehouse, static: Models, buckets: int = DEFAULT_BUCKETS):
@@ -87,8 +87,8 @@ class LiveIndicators:
         return self.table.read().drop("last_quote")
 
     def _last_quotes(self, raw: DataFrame) -> DataFrame:
-        last_quote = f"max({as_struct('date', *bronze.QUOTE_VERSION)}) AS last_quote"
-        return bronze.QUOTES.stage(raw).groupBy("ticker").agg(F.expr(last_quote))
+        last_quote = f"max({as_struct('date', *bronze.CLOSE_VERSION)}) AS last_quote"
+        return bronze.CLOSES.stage(raw).groupBy("ticker").agg(F.expr(last_quote))
 
     def _dashboard(self, funds: DataFrame, last_quotes: DataFrame) -> DataFrame:
         quotes = last_quotes.selectExpr("ticker", "last_quote.*")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fundlake.incremental.upsert import DEFAULT_BUCKETS, by_hash, upsert
+from fundlake.incremental.upsert import DEFAULT_BUCKETS, by_hash, merge_partitions
 from fundlake.models import bronze
 from fundlake.models.funds import current_funds, dim_funds
 from fundlake.plans.warehouse import Warehouse
@@ -34,11 +34,11 @@ class LiveFunds:
 
         with Scratch(self.table.spark) as scratch:
             arrived = scratch.materialize(current_funds(bronze.FUNDS.stage(raw)))
-            upsert(self.funds, arrived, batch_id, newest_records)
+            merge_partitions(self.funds, arrived, batch_id, newest_records)
             # A ticker can change hands only if one of these funds claims it or holds it now.
             held = self.table.read().join(arrived, "cnpj", "semi")
             contested = arrived.select("ticker").union(held.select("ticker")).distinct()
-            upsert(self.table, contested, batch_id, reassign)
+            merge_partitions(self.table, contested, batch_id, reassign)
 
     def read(self) -> DataFrame:
         return self.table.read()
