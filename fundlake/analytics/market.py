@@ -52,7 +52,7 @@ def rollup(months: DataFrame, funds: DataFrame) -> DataFrame:
 def yield_leaders(indicators: DataFrame, places: int = LEADERS_PER_SEGMENT) -> DataFrame:
     """The highest yields of each segment, beside its size and exact median yield."""
     shown = ("ticker", "cnpj", "dividend_yield_12m", "price_to_book_ratio")
-    paying = materialize(indicators.where("dividend_yield_12m IS NOT NULL").select("segment", *shown))
+    paying = materialize(indicators.select("segment", *shown).dropna(subset="dividend_yield_12m"))
     # Rounding keeps the order of a floating-point sum from deciding between equal yields.
     leaders = top_rows(paying, ["segment"], ["round(dividend_yield_12m, 9) DESC", "ticker"], places)
     segments = medians(paying, ["segment"], "dividend_yield_12m").selectExpr(

@@ -37,24 +37,19 @@ def ticker_claims(ticker_history: DataFrame) -> DataFrame:
 def conflicts(claims: DataFrame) -> DataFrame:
     """The pairs of funds that claim a ticker on the same day, with the first and last such day.
 
-    Two periods overlap exactly if one starts within the other, and the join finds only those. So the
-    work follows the number of conflicts, not the square of the funds that ever had the ticker.
+    Two periods overlap exactly if one starts within the other, and the join finds only those. So
+    the work follows the number of conflicts, not the square of the funds that ever had the ticker.
     """
     held = merge_periods(claims.where("ticker != ''"), ["ticker", "cnpj"])
     holders = period_blocks(held).selectExpr(
         "ticker", "block", "cnpj AS holder", "last_day AS held_until"
     )
-    overlaps = spread_join(
-        day_blocks(held, "first_day"), holders, ["ticker", "block"], "cnpj", "inner", "cnpj != holder"
-    )
-    return (
-        overlaps.groupBy(
-            "ticker", F.expr("least(cnpj, holder) AS cnpj_a"), F.expr("greatest(cnpj, holder) AS cnpj_b")
-        )
-        .agg(
-            F.expr(f"{day_of('min(first_day)')} AS overlap_from"),
-            F.expr(f"{day_of('max(least(last_day, held_until))')} AS overlap_to"),
-        )
+    starts = day_blocks(held, "first_day")
+    overlaps = spread_join(starts, holders, ["ticker", "block"], "cnpj", condition="cnpj != holder")
+    pair = F.expr("least(cnpj, holder) AS cnpj_a"), F.expr("greatest(cnpj, holder) AS cnpj_b")
+    return overlaps.groupBy("ticker", *pair).agg(
+        F.expr(f"{day_of('min(first_day)')} AS overlap_from"),
+        F.expr(f"{day_of('max(least(last_day, held_until))')} AS overlap_to"),
     )
 
 
@@ -92,8 +87,8 @@ def attribute_quotes(quotes: DataFrame, claims: DataFrame) -> DataFrame:
 def identity_groups(records: DataFrame, ticker_history: DataFrame) -> DataFrame:
     """Each fund with the group that shared tickers link it to, directly or along chains.
 
-    A ticker links its funds to the smallest of them rather than to each other. Malformed identifiers
-    link nothing.
+    A ticker links its funds to the smallest of them rather than to each other. Malformed
+    identifiers link nothing.
     """
     well_formed = " AND ".join(matches(name, regex) for name, regex in IDENTIFIER_FORMATS.items())
     pairs = (

@@ -32,7 +32,8 @@ def monthly_returns(prices: DataFrame, distributions: DataFrame) -> DataFrame:
     month_ends = prices.groupBy("cnpj", F.expr("trunc(date, 'month')")).agg(
         F.expr("max(date) AS end_date"), F.expr("max_by(adjusted_close, date) AS end_price")
     )
-    timeline = month_ends.selectExpr("cnpj", "end_date AS day", "end_date", "end_price").unionByName(
+    ends = month_ends.selectExpr("cnpj", "end_date AS day", "end_date", "end_price")
+    timeline = ends.unionByName(
         daily_payments(distributions).selectExpr("cnpj", "date_add(base_date, 1) AS day", "paid"),
         allowMissingColumns=True,
     )
@@ -122,8 +123,8 @@ def market_betas(returns: DataFrame) -> DataFrame:
 def internal_returns(prices: DataFrame, distributions: DataFrame) -> DataFrame:
     """The yearly growth from buying each fund on its first quoted day and holding it to its last.
 
-    Receipts are summed per day before they are gathered, so the calendar bounds a fund's list. Their
-    present value falls as the rate rises, which lets bisection find the one rate that fits.
+    Receipts are summed per day before they are gathered, so the calendar bounds a fund's list.
+    Their present value falls as the rate rises, which lets bisection find the one rate that fits.
     """
     holdings = (
         prices.groupBy("cnpj")

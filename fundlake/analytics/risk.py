@@ -54,7 +54,7 @@ def rolling_statistics(prices: DataFrame, days: int = ROLLING_DAYS) -> DataFrame
 
 
 def drawdowns(prices: DataFrame) -> DataFrame:
-    """Each fund's deepest fall from an earlier peak: when it began, bottomed out and was made up."""
+    """Each fund's deepest fall from a peak: when it began, bottomed out and was made up."""
     whole_history = "OVER (PARTITION BY cnpj)"
     at_bottom = _reaches("trough_ratio", "depth")
     at_peak = _reaches("adjusted_close", "peak_price")

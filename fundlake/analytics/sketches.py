@@ -30,7 +30,7 @@ _METRICS = {
 
 
 def yearly_percentiles(values: DataFrame) -> DataFrame:
-    """From rows of ``metric``, ``day`` and ``value``: estimated percentiles per year and overall."""
+    """Estimated percentiles of each ``metric``'s ``value``, per year of ``day`` and overall."""
     fractions = ", ".join(f"{percent / 100}D" for percent in PERCENTS)
     percents = ", ".join(map(str, PERCENTS))
     return (
@@ -49,8 +49,8 @@ def yearly_percentiles(values: DataFrame) -> DataFrame:
 def feed_coverage(quotes: DataFrame) -> DataFrame:
     """Rows, and estimated distinct tickers and ticker-days, per month, per year and overall.
 
-    Months are sketched and merged into the longer periods. A merged theta sketch depends only on the
-    set of values, so neither repeats nor the order of rows move an estimate.
+    Months are sketched and merged into the longer periods. A merged theta sketch depends only on
+    the set of values, so neither repeats nor the order of rows move an estimate.
     """
     counted = {"tickers": "xxhash64(ticker)", "ticker_days": "xxhash64(ticker, date)"}
     months = quotes.groupBy(F.expr("left(string(date), 7) AS month")).agg(
@@ -76,8 +76,8 @@ def feed_coverage(quotes: DataFrame) -> DataFrame:
 def flooding_tickers(raw_quotes: DataFrame) -> DataFrame:
     """The tickers with at least 0.2% of the feed's rows.
 
-    Counts are combined within each task, which costs little beside the parsing, so the estimates can
-    afford to be exact.
+    Counts are combined within each task, which costs little beside the parsing, so the estimates
+    can afford to be exact.
     """
     tickers = read_fields(raw_quotes, {"ticker": fields.QUOTES["ticker"]})
     counts = tickers.where("ticker IS NOT NULL").groupBy("ticker").count()

@@ -6,7 +6,8 @@ WITH RECURSIVE passes AS (
     SELECT distribution_key, cnpj, base_date, adjusted_amount, removed_in_round + 1,
            if(abs(distance) > 3 * spread + 1e-6, if(distance > 0, 'high', 'low'), NULL) AS verdict
     FROM (
-        SELECT *, ln(adjusted_amount) - avg(ln(adjusted_amount)) OVER (PARTITION BY cnpj) AS distance,
+        SELECT *, ln(adjusted_amount) - avg(ln(adjusted_amount)) OVER (PARTITION BY cnpj)
+                   AS distance,
                stddev_pop(ln(adjusted_amount)) OVER (PARTITION BY cnpj) AS spread
         FROM passes WHERE direction IS NULL
     )

@@ -17,7 +17,8 @@ WITH RECURSIVE holdings AS (
     UNION ALL
     SELECT cnpj, step + 1, if(gain >= 0, middle, low), if(gain >= 0, high, middle)
     FROM (
-        SELECT brackets.*, (low + high) / 2 AS middle, sum(cash / pow((low + high) / 2, years)) AS gain
+        SELECT brackets.*, (low + high) / 2 AS middle,
+               sum(cash / pow((low + high) / 2, years)) AS gain
         FROM brackets JOIN flows USING (cnpj) WHERE step < 60 GROUP BY ALL
     )
 )

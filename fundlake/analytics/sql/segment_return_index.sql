@@ -1,4 +1,5 @@
-SELECT *, 100 * product(weighted_growth) OVER (PARTITION BY segment ORDER BY month_start) AS index_level
+SELECT *, 100 * product(weighted_growth) OVER (PARTITION BY segment ORDER BY month_start)
+           AS index_level
 FROM (
     SELECT segment, r.month_start, count(*) AS members,
            weighted_avg(total_growth, net_worth::DOUBLE) AS weighted_growth

@@ -90,7 +90,8 @@ def _run(options: Namespace) -> None:
     else:
         result = job(spark, options.source)
         if options.target:
-            result = Warehouse(spark, options.target).table("reports", options.job).overwrite(result)
+            report = Warehouse(spark, options.target).table("reports", options.job)
+            result = report.overwrite(result)
     _show(result)
 
 
@@ -124,7 +125,8 @@ def _stream(options: Namespace) -> None:
 
 def _open(options: Namespace) -> tuple[RawTables, Warehouse]:
     spark = build_session()
-    return RawTables(spark, options.source), Warehouse(spark, options.target)
+    warehouse = Warehouse(spark, options.target, getattr(options, "database_prefix", None))
+    return RawTables(spark, options.source), warehouse
 
 
 def _selection(options: Namespace) -> list[str]:
@@ -156,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, source, target)
     refresh = add("refresh", _refresh, source, target, selection)
     refresh.add_argument("--run-id", help="give a stopped run's id again to resume it")
-    add("build", _build, source, target, selection)
+    for publisher in (refresh, add("build", _build, source, target, selection)):
+        publisher.add_argument("--database-prefix", help="also keep <prefix><layer>.<model> views")
     add("test", _test, target)
 
     run = add("run", _run, source)

@@ -1,14 +1,14 @@
 """What the jobs return, stated a second time in plain DuckDB SQL.
 
-Each package keeps these definitions in its ``sql`` folder, one file per result. They are written for
-clarity, with no thought of scale, and the tests hold the Spark jobs to them. A definition reads the
-raw tables and other definitions by name.
+Each package keeps these definitions in its ``sql`` folder, one file per result. They are written
+for clarity, with no thought of scale, and the tests hold the Spark jobs to them. A definition reads
+the raw tables and other definitions by name.
 """
 
 import re
 from collections.abc import Mapping
 from functools import cache
-from pathlib import Path
+from importlib import resources
 
 from fundlake.sources.field_definitions import FIELDS_SQL
 
@@ -16,8 +16,12 @@ from fundlake.sources.field_definitions import FIELDS_SQL
 @cache
 def definitions() -> Mapping[str, str]:
     """Every definition by name."""
-    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
-    return {**FIELDS_SQL, **{file.stem: file.read_text(encoding="utf-8") for file in files}}
+    found = dict(FIELDS_SQL)
+    for package in resources.files("fundlake").iterdir():
+        if (package / "sql").is_dir():
+            for file in (package / "sql").iterdir():
+                found[file.name.removesuffix(".sql")] = file.read_text(encoding="utf-8")
+    return found
 
 
 def requirements(sql: str) -> list[str]:

@@ -12,7 +12,7 @@ def start_of_day(day: str) -> str:
 
 
 def start_of_hour(moment: str) -> str:
-    """The clock hour of a zoneless timestamp; ``date_trunc`` would pass through the session zone."""
+    """The clock hour of a zoneless timestamp; ``date_trunc`` would apply the session zone."""
     return f"({start_of_day(f'date({moment})')} + make_dt_interval(0, hour({moment})))"
 
 
@@ -22,5 +22,5 @@ def seconds_between(earlier: str, later: str) -> str:
 
 
 def in_trailing_months(day: str, anchor: str, months: int) -> str:
-    """Whether ``day`` lies in the calendar months that end with ``anchor``, the first day excluded."""
+    """Whether ``day`` is ``anchor`` or less than so many calendar months before it."""
     return f"({day} > add_months({anchor}, {-months}) AND {day} <= {anchor})"

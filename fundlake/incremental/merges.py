@@ -34,8 +34,8 @@ _ALL_TIME = (_EARLIEST, _LATEST)
 class MergeRules:
     """How one gold table follows its feeds.
 
-    Its rows stem from those of the bronze model ``origin``, which have the same ``cnpj`` and ``day``.
-    ``reach`` gives, for a new row of each feed, the first and last ``day`` it can affect.
+    Its rows stem from those of the bronze model ``origin``, which have the same ``cnpj`` and
+    ``day``. ``reach`` gives, for a new row of each feed, the first and last ``day`` it can affect.
     ``quotes_needed`` says which quotes can price the rows from ``first_day`` to ``last_day``.
     """
 
@@ -99,8 +99,8 @@ QUARTERLY_HISTORY = MergeRules(
 class ModelMerge:
     """``incremental/<model>``, partitioned by month.
 
-    After each batch it equals a full refresh over all batches so far. ``inserted_batch`` is the batch
-    since which a row has been in the table without a break.
+    After each batch it equals a full refresh over all batches so far. ``inserted_batch`` is the
+    batch since which a row has been in the table without a break.
     """
 
     def __init__(self, warehouse: Warehouse, rules: MergeRules):

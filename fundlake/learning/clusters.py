@@ -30,7 +30,8 @@ def standardised_traits(indicators: DataFrame) -> DataFrame:
         )
     )
     moments = ", ".join(
-        f"struct(avg({trait}) AS mean, stddev_pop({trait}) AS spread) AS {trait}" for trait in TRAITS
+        f"struct(avg({trait}) AS mean, stddev_pop({trait}) AS spread) AS {trait}"
+        for trait in TRAITS
     )
     scaled = (
         f"""if(overall.{trait}.spread < {_CONSTANT_BELOW}, 0D,

@@ -12,7 +12,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundlake.analytics.payouts import is_cut
 from fundlake.functions.dates import month_number
@@ -23,7 +22,7 @@ from fundlake.storage.scratch import materialize
 
 DEFAULT_CUTOFF = date(2024, 7, 1)
 
-SIGNALS = ("ffo_change", "ffo_headroom", "income_headroom", "payment_change")
+SIGNALS = ("ffo_change", "ffo_headroom", "income_headroom", "payment_change", "lacks_ffo")
 
 # A logarithmic change beyond this, about a doubling or halving, is taken for a unit or split error.
 _PLAUSIBLE_CHANGE = 0.7
@@ -35,7 +34,8 @@ _RIDGE = 1e-3
 def payment_examples(distributions: DataFrame, quarters: DataFrame) -> DataFrame:
     """One row per fund and quarter that has a typical payment, as has the quarter before it.
 
-    The typical payment is the median positive amount. ``quarters`` are the latest quarterly filings.
+    The typical payment is the median positive amount. ``quarters`` are the latest quarterly
+    filings.
     """
     amounts = distributions.where("adjusted_amount > 0").selectExpr(
         "cnpj", "trunc(base_date, 'quarter') AS quarter_start", "adjusted_amount"
@@ -52,9 +52,10 @@ def payment_examples(distributions: DataFrame, quarters: DataFrame) -> DataFrame
     in_order = "PARTITION BY cnpj ORDER BY month"
     quarter_before = f"OVER ({in_order} RANGE BETWEEN 3 PRECEDING AND 3 PRECEDING)"
     quarter_after = f"OVER ({in_order} RANGE BETWEEN 3 FOLLOWING AND 3 FOLLOWING)"
+    past_year = f"OVER ({in_order} RANGE 9 PRECEDING)"
 
     def headroom(result: str) -> str:
-        usual_cover = f"percentile(earlier_{result} - paid, 0.5) OVER ({in_order} RANGE 9 PRECEDING)"
+        usual_cover = f"percentile(earlier_{result} - paid, 0.5) {past_year}"
         return _if_plausible(f"{result} - paid - {usual_cover}")
 
     # Each row is the last known quarter; the only thing it takes from the next one is the outcome.
@@ -79,6 +80,7 @@ def payment_examples(distributions: DataFrame, quarters: DataFrame) -> DataFrame
         "coalesce(ffo_headroom, ffo_change, 0) AS ffo_headroom",
         f"if({without_ffo}, coalesce(income_headroom, 0), 0) AS income_headroom",
         "coalesce(payment_change, 0) AS payment_change",
+        f"double({without_ffo}) AS lacks_ffo",
     )
 
 
@@ -87,7 +89,8 @@ def forecast_payments(examples: DataFrame, cutoff: date) -> DataFrame:
     change = _if_plausible("ln(actual_amount) - ln(previous_amount)")
     training, held_out = _split(examples, change, cutoff)
     if _varies(training):
-        scored = LinearRegression(solver="normal", regParam=_RIDGE).fit(training).transform(held_out)
+        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
+        scored = model.transform(held_out)
     else:
         scored = held_out.withColumn("prediction", _mean_label(training, default=0.0))
     return scored.selectExpr(
@@ -120,7 +123,7 @@ def distribution_forecast(
 def distribution_cut_risk(
     spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Estimate the probability that a fund cuts its typical payment by over a tenth next quarter."""
+    """Estimate the chance that a fund cuts its typical payment by over a tenth next quarter."""
     return cut_probabilities(_examples(spark, source_dir), cutoff)
 
 

@@ -8,7 +8,7 @@ from fundlake.functions.text import hash_key
 from fundlake.models.funds import current_listings
 from fundlake.models.prices import prices_as_of
 from fundlake.models.splits import split_adjusted, with_split_factor
-from fundlake.operators.joins import spread_join
+from fundlake.operators.joins import adaptive_join, spread_join
 from fundlake.operators.ranking import newest
 
 # What makes two notices versions of the same distribution. It is null without a cnpj.
@@ -79,7 +79,7 @@ def resolved_distributions(notices: DataFrame, listings: DataFrame) -> DataFrame
 
 def with_adjusted_amount(distributions: DataFrame, splits: DataFrame) -> DataFrame:
     """Add the amount in today's shares, and the split factor that leads to it."""
-    return with_split_factor(distributions, splits, "base_date").selectExpr(
+    return with_split_factor(distributions, splits, "base_date", "distribution_key").selectExpr(
         "*", f"{split_adjusted('amount')} AS adjusted_amount"
     )
 
@@ -107,11 +107,9 @@ def with_yield(
     )
     plausible_yield = f"""CASE WHEN adjusted_amount <= base_close_price
                                THEN {ratio("adjusted_amount", "base_close_price")} END"""
-    return (
-        with_adjusted_amount(distributions, splits)
-        .join(base_prices, ["cnpj", "base_date"], "left")
-        .selectExpr("*", f"{plausible_yield} AS distribution_yield")
-    )
+    adjusted = with_adjusted_amount(distributions, splits)
+    priced = adaptive_join(adjusted, base_prices, ["cnpj", "base_date"], "left")
+    return priced.selectExpr("*", f"{plausible_yield} AS distribution_yield")
 
 
 def distribution_yields(

@@ -65,6 +65,6 @@ def daily_prices(listings: DataFrame, quotes: DataFrame, splits: DataFrame) -> D
     )
     candidates = spread_join(traded, listings, ["ticker"], spread_by="date")
     chosen = preferred_quote(candidates, "date", "ticker", "close_price", "financial_volume")
-    return with_split_factor(chosen, splits, "date").selectExpr(
+    return with_split_factor(chosen, splits, "date", spread_by="date").selectExpr(
         "*", f"{split_adjusted('close_price')} AS adjusted_close"
     )

@@ -82,7 +82,8 @@ def quarterly_ffo(reports: DataFrame, distributions: DataFrame, months: DataFram
     ``distribution_to_ffo_ratio`` divides a sum per share by FFO as reported, which is a total.
     ``analytics.payouts.cash_payouts`` compares the two in like units.
     """
-    paid = distributions.groupBy("cnpj", F.expr("trunc(base_date, 'quarter') AS quarter_start")).agg(
+    quarter = F.expr("trunc(base_date, 'quarter') AS quarter_start")
+    paid = distributions.groupBy("cnpj", quarter).agg(
         F.expr("sum(adjusted_amount) AS distributions_per_share")
     )
     return (

@@ -22,15 +22,15 @@ def split_periods(splits: DataFrame) -> DataFrame:
     )
 
 
-def with_split_factor(rows: DataFrame, splits: DataFrame, day: str) -> DataFrame:
+def with_split_factor(rows: DataFrame, splits: DataFrame, day: str, spread_by: str) -> DataFrame:
     """Add ``cumulative_split_factor``: the product of the fund's splits on or after ``day``.
 
     The products are formed once per split, so a row meets at most one period and nothing has to be
-    aggregated after the join.
+    aggregated after the join. ``spread_by`` is a column that tells the rows of one fund apart.
     """
     periods = split_periods(splits).drop("notices", "day_factor")
     within = f"{day} <= split_date AND coalesce({day} > previous_split_date, true)"
-    return spread_join(rows, periods, ["cnpj"], day, "left", within).selectExpr(
+    return spread_join(rows, periods, ["cnpj"], spread_by, "left", within).selectExpr(
         *rows.columns, "coalesce(period_factor, 1D) AS cumulative_split_factor"
     )
 

@@ -8,6 +8,7 @@ only ever aggregated, never collected, so a node may have any number of them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import adaptive_join
 from fundlake.storage.scratch import Scratch
 
 
@@ -37,10 +38,8 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 def _with_least_neighbour(links: DataFrame, end: str) -> DataFrame:
     """Add ``lowest``: the least of the node at one end of the link and that node's neighbours."""
-    least = links.groupBy(F.expr("node AS hub")).agg(F.expr("min(other) AS lowest"))
-    # The null-safe condition gives both sides a shuffle of their own, which adaptive execution needs
-    # in order to split the links of a node that has very many.
-    return links.join(least, F.expr(f"{end} <=> hub"), "left").selectExpr(
+    least = links.groupBy(F.expr(f"node AS {end}")).agg(F.expr("min(other) AS lowest"))
+    return adaptive_join(links, least, [end], "left").selectExpr(
         "node", "other", f"coalesce(lowest, {end}) AS lowest"
     )
 
@@ -51,7 +50,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Each node keeps its link to its least neighbour, and hands its other lesser ones over to it."""
+    """Each node keeps its least neighbour, and hands its other lesser ones over to it."""
     return _with_least_neighbour(links, "node").selectExpr(
         "if(other = lowest, node, other) AS node", "lowest AS other"
     )

@@ -1,4 +1,9 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Joins that stay balanced when one key holds much of a table.
+
+Adaptive execution splits a skewed partition only if both sides of the join come straight from a
+shuffle. A lookup made by a window or an aggregate is already partitioned by its key and gets none,
+so a plain join to it leaves a hot key in one task.
+"""
 
 from collections.abc import Sequence
 
@@ -23,10 +28,8 @@ def spread_join(
     """Join a much smaller ``lookup`` on ``keys`` and ``condition``, splitting every key by a salt.
 
     The salt is a hash of the ``spread_by`` expression of ``facts``, so a retried task sends its
-    rows to the same place. Adaptive execution cannot split a skewed partition when one side is
-    already partitioned by the key, as the output of a window or an aggregate is; with the salt
-    both sides are shuffled, and it can go on to split what is still too large. Nothing is hinted:
-    Spark broadcasts the copies only if they are below the session's threshold.
+    rows to the same place. Adaptive execution goes on to split what is still too large. Nothing is
+    hinted: Spark broadcasts the copies only if they are below the session's threshold.
 
     ``how`` is inner, left, semi or anti.
     """
@@ -40,6 +43,19 @@ def spread_join(
     return joined.drop("_salt", "_copy", *renamed.values())
 
 
+def adaptive_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a ``lookup`` too large to copy, such that adaptive execution can split any hot key.
+
+    The keys are compared as one struct, by which neither side can be partitioned already. Null keys
+    therefore match each other.
+    """
+    key = f"struct({', '.join(keys)}) AS _key"
+    keyed_lookup = lookup.selectExpr("*", key).drop(*keys)
+    return facts.selectExpr("*", key).join(keyed_lookup, "_key", how).drop("_key")
+
+
 def last_on_or_before(
     probes: DataFrame, facts: DataFrame, keys: Sequence[str], day: str = "date"
 ) -> DataFrame:

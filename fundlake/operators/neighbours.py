@@ -4,8 +4,8 @@ The vectors are sorted along several Z-order curves, each through a different ra
 space, and a vector is compared only with those in its own stretch of each curve. See Zhang, Li and
 Jestes, "Efficient Parallel kNN Joins for Large Data in MapReduce" (EDBT 2012).
 
-Stretches are cut by rank, not by region. So the work is linear in the number of vectors, and a crowd
-of equal vectors is split like any other part of the curve.
+Stretches are cut by rank, not by region. So the work is linear in the number of vectors, and a
+crowd of equal vectors is split like any other part of the curve.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,29 +28,28 @@ _SIMILARITY_PLACES = 12
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int, curves: int = 24, stretch: int = 1024
+    points: DataFrame, count: int, curves: int = 16, stretch: int = 1024
 ) -> DataFrame:
     """For each string ``id`` with a unit ``vector``, the ``count`` most similar others.
 
-    Returns ``id``, ``neighbour``, ``similarity`` (the true dot product) and ``place``. More or longer
-    stretches find more of the true neighbours.
+    Returns ``id``, ``neighbour``, ``similarity`` (the true dot product) and ``place``. More or
+    longer stretches find more of the true neighbours.
     """
     points = materialize(points)
     cores = points.sparkSession.sparkContext.defaultParallelism
     # With few points there are no more tasks than curves, so some curve is not cut between tasks.
     tasks = max(min(cores, curves), points.count() * curves // _ROWS_PER_TASK)
     along_curves = ("curve", "position", "id")
-    return top_rows(
-        points.mapInPandas(_placer(curves), "id string, vector array<double>, curve int, position long")
+    placed = "id string, vector array<double>, curve int, position long"
+    candidates = (
+        points.mapInPandas(_placer(curves), placed)
         .repartitionByRange(tasks, *along_curves)
         .sortWithinPartitions(*along_curves)
         .mapInPandas(_searcher(count, stretch), "id string, neighbour string, similarity double")
         .groupBy("id", "neighbour")
-        .agg(F.expr(f"round(max(similarity), {_SIMILARITY_PLACES}) AS similarity")),
-        ["id"],
-        ["similarity DESC", "neighbour"],
-        count,
+        .agg(F.expr(f"round(max(similarity), {_SIMILARITY_PLACES}) AS similarity"))
     )
+    return top_rows(candidates, ["id"], ["similarity DESC", "neighbour"], count)
 
 
 def _placer(curves: int) -> Callable[[Batches], Batches]:

@@ -35,7 +35,8 @@ def day_of(number: str) -> str:
 def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the fewest periods that cover the same days."""
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY first_day"
-    covered_until = f"max(last_day) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    covered_until = f"max(last_day) OVER ({in_order} {earlier})"
     return (
         periods.groupBy(*keys, "first_day")
         .agg(F.expr("max(last_day) AS last_day"))

@@ -6,9 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from fundlake.models import bronze, distributions, funds, indicators, prices, reports
-from fundlake.operators.frames import in_parallel
 from fundlake.sources.raw import RAW_TABLES, RawTables
-from fundlake.storage.scratch import materialize
+from fundlake.storage.scratch import materialize_all
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
@@ -19,8 +18,8 @@ RawInput = RawTables | Mapping[str, DataFrame]
 class Model:
     """A function and the raw tables or models it takes, in order.
 
-    ``shortcuts`` names, for a parent, a cheaper step with all that this model uses of it. It is taken
-    unless the parent is at hand anyway.
+    ``shortcuts`` names, for a parent, a cheaper step with all that this model uses of it. It is
+    taken unless the parent is at hand anyway.
     """
 
     layer: str | None
@@ -149,9 +148,7 @@ class Models(dict[str, DataFrame]):
     def share(self, *names: str) -> None:
         """Compute models that several readers will need just once, unless they are at hand."""
         lazy = [name for name in names if name not in self and _STAND_INS.get(name) not in self]
-        if frames := [self[name] for name in lazy]:
-            stored = in_parallel(frames[0].sparkSession, materialize, frames)
-            self.update(zip(lazy, stored, strict=True))
+        self.update(zip(lazy, materialize_all([self[name] for name in lazy]), strict=True))
 
 
 def in_layer(layer: str) -> list[str]:

@@ -125,7 +125,8 @@ def fund_indicators(
 ) -> DataFrame:
     """Publish the dashboard: latest price, net worth, holders, price to book and yield.
 
-    The dimension, facts and monthly metrics behind it are published too, so that they agree with it.
+    The dimension, facts and monthly metrics behind it are published too, so that they agree with
+    it.
     """
     release = _Release(spark, source_dir, target_dir)
     release.publish_ancestors("fund_indicators")
@@ -155,7 +156,8 @@ class _Release:
 
     def publish_ancestors(self, model: str) -> None:
         runs.refresh(self.models.raw, self.warehouse, ancestors(model))
-        self.models.update({parent: self.warehouse.read(parent) for parent in MODELS[model].parents})
+        for parent in MODELS[model].parents:
+            self.models[parent] = self.warehouse.read(parent)
 
     def report(self, model: str, *further: suite.CheckResult) -> None:
         """Save the results of a published model's checks in ``reports/<model>_checks``."""

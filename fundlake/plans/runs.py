@@ -35,9 +35,10 @@ def refresh(
 ) -> list[str]:
     """Build and publish the selected models; no check blocks or drops anything.
 
-    Bronze and silver models that the selection needs are rebuilt with it, while gold parents outside
-    it are read as they are stored. A run with a ``run_id`` can be resumed: called again with the
-    same id, it skips the tables that it has finished. Returns the models that were written.
+    Bronze and silver models that the selection needs are rebuilt with it, while gold parents
+    outside it are read as they are stored. A run with a ``run_id`` can be resumed: called again
+    with the same id, it skips the tables that it has finished. Returns the models that were
+    written.
     """
     names, stored_parents = _with_requirements(selection)
     finished = finished_in(warehouse, run_id) if run_id else {}

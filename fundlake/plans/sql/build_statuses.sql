@@ -12,14 +12,16 @@ WITH RECURSIVE lineage (model, parents) AS (VALUES
     ('fund_quarterly_history', ['quarterly_ffo']),
     ('fund_indicators', ['dim_funds', 'fact_daily_quotes', 'fact_distributions', 'monthly_metrics'])
 ), verdicts AS (
-    SELECT model, count(*) FILTER (failures > 0) AS failed FROM declared_check_failures GROUP BY model
+    SELECT model, count(*) FILTER (failures > 0) AS failed FROM declared_check_failures
+    GROUP BY model
 ), stopped (model, is_skipped) AS (
     SELECT model, false FROM verdicts WHERE failed > 0
     UNION
     SELECT lineage.model, true FROM stopped JOIN lineage ON list_contains(parents, stopped.model)
 )
 SELECT model,
-       CASE WHEN is_skipped THEN 'skipped' WHEN failed > 0 THEN 'failed' ELSE 'passed' END AS status,
+       CASE WHEN is_skipped THEN 'skipped' WHEN failed > 0 THEN 'failed' ELSE 'passed' END
+           AS status,
        if(is_skipped, NULL, row_count) AS row_count,
        if(is_skipped, NULL, failed) AS failed_checks
 FROM model_row_counts

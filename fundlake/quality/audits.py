@@ -81,7 +81,7 @@ def repeated_keys(models: Models) -> DataFrame:
 
 
 def orphans(models: Models) -> DataFrame:
-    """Per model, the identifiers that lead to no current fund, and whether any record knows them."""
+    """Per model, the identifiers that lead to no current fund, and whether they are known."""
     used = union_all(
         _identified_rows(models, model).selectExpr(
             f"'{model}' AS model", f"'{column}' AS kind", f"{column} AS identifier", f"{day} AS day"
@@ -119,7 +119,7 @@ def orphans(models: Models) -> DataFrame:
 
 
 def restatements(filings: DataFrame) -> DataFrame:
-    """The months filed with more than one net worth, from monthly filings with their ``loaded_at``."""
+    """The months filed with more than one net worth, from filings with their ``loaded_at``."""
     values = (
         filings.where("cnpj IS NOT NULL")
         .groupBy(*reports.MONTH_KEY, "net_worth")
@@ -207,5 +207,5 @@ def quarterly_fill_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _identified_rows(models: Models, model: str) -> DataFrame:
-    """A bronze model's rows with their identifiers and date, sparing the typing of quoted prices."""
+    """A bronze model's rows with their identifiers and date, without typing any prices."""
     return models["quoted_days" if model == "stage_quotes" else model]

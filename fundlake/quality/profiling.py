@@ -24,9 +24,13 @@ _OUTCOMES = ("absent", "json_null", "invalid", "parsed")
 
 _LEVELS_PER_PASS = 6
 _MEMBERS = "map<string, variant>"
-_JSON_TYPE = """CASE left(schema_of_variant(value), 4)
-    WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array' WHEN 'STRI' THEN 'string'
-    WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
+_JSON_TYPE = f"""CASE
+    WHEN try_cast(value AS {_MEMBERS}) IS NOT NULL THEN 'object'
+    WHEN try_cast(value AS array<variant>) IS NOT NULL THEN 'array'
+    ELSE coalesce(
+        map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')[schema_of_variant(value)],
+        'number')
+END"""
 
 
 def all_sources(raw: RawInput) -> DataFrame:
@@ -62,7 +66,8 @@ def key_paths(rows: DataFrame) -> DataFrame:
         if deeper.isEmpty():
             return _tally(union_all(passes))
         members = deeper.selectExpr(
-            "* EXCEPT (json_type, unopened)", f"cast(parse_json(unopened) AS {_MEMBERS}) AS children"
+            "* EXCEPT (json_type, unopened)",
+            f"cast(parse_json(unopened) AS {_MEMBERS}) AS children",
         )
 
 
@@ -120,7 +125,6 @@ def freshness(rows: DataFrame) -> DataFrame:
     )
     lags = Scratch(rows.sparkSession).materialize(lags)
     placeholders = from_rows(rows.sparkSession, zip(RAW_TABLES), "source string")
-    behind = seconds_between("last_loaded_at", "max(last_loaded_at) OVER ()")
     return (
         with_cumulative_weight(lags, ["source"], "lag", weight="if(lag IS NULL, 0, row_count)")
         .unionByName(placeholders, allowMissingColumns=True)
@@ -134,12 +138,13 @@ def freshness(rows: DataFrame) -> DataFrame:
             F.expr(f"{percentile('lag', 99)} AS p99_lag"),
             F.expr("max(lag) AS max_lag"),
         )
+        .withColumn("newest_load", lags.selectExpr("max(last_loaded_at)").scalar())
         .selectExpr(
             "source",
             "row_count",
             "last_loaded_at",
-            f"{behind} AS seconds_behind",
-            "* EXCEPT (source, row_count, last_loaded_at)",
+            f"{seconds_between('last_loaded_at', 'newest_load')} AS seconds_behind",
+            "* EXCEPT (source, row_count, last_loaded_at, newest_load)",
         )
     )
 

@@ -77,4 +77,5 @@ SELECT 'stage_quarterly_reports' AS model, is_row, unnest(map_entries(MAP {
     'pattern cnpj': cnpj NOT SIMILAR TO '[0-9]{14}',
     'not_null quarter_start': quarter_start IS NULL
 })) AS verdict
-FROM (SELECT *, true AS is_row FROM stage_quarterly_reports UNION ALL BY NAME SELECT false AS is_row)
+FROM (SELECT *, true AS is_row FROM stage_quarterly_reports
+      UNION ALL BY NAME SELECT false AS is_row)

@@ -23,7 +23,8 @@ WITH described (table_name, column_name) AS (
     UNION ALL SELECT 'fund_indicators', column_name FROM (DESCRIBE FROM fund_indicators)
 )
 SELECT *, list_has_any(string_split(lower(column_name), '_'), [
-    'patrimonio', 'liquido', 'numero', 'cotistas', 'cotas', 'valor', 'data', 'pagamento', 'negociacao'
+    'patrimonio', 'liquido', 'numero', 'cotistas', 'cotas', 'valor', 'data',
+    'pagamento', 'negociacao'
 ]) AS denied
 FROM (
     SELECT layer, table_name, column_name FROM described JOIN model_row_counts ON model = table_name

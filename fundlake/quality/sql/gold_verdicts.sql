@@ -63,7 +63,8 @@ SELECT 'fund_monthly_history' AS model, monthly_history_key AS row_key,
        is_row, unnest(map_entries(MAP {
     'not_null monthly_history_key': monthly_history_key IS NULL,
     'unique monthly_history_key':
-        row_number() OVER (PARTITION BY monthly_history_key) = 2 AND monthly_history_key IS NOT NULL,
+        row_number() OVER (PARTITION BY monthly_history_key) = 2
+          AND monthly_history_key IS NOT NULL,
     'not_null ticker': ticker IS NULL,
     'pattern ticker': ticker NOT SIMILAR TO '[A-Z0-9]{4,8}',
     'not_null month_start': month_start IS NULL,
@@ -77,7 +78,8 @@ SELECT 'fund_quarterly_history' AS model, quarterly_history_key AS row_key,
        is_row, unnest(map_entries(MAP {
     'not_null quarterly_history_key': quarterly_history_key IS NULL,
     'unique quarterly_history_key':
-        row_number() OVER (PARTITION BY quarterly_history_key) = 2 AND quarterly_history_key IS NOT NULL,
+        row_number() OVER (PARTITION BY quarterly_history_key) = 2
+          AND quarterly_history_key IS NOT NULL,
     'not_null ticker': ticker IS NULL,
     'pattern ticker': ticker NOT SIMILAR TO '[A-Z0-9]{4,8}',
     'not_null quarter_start': quarter_start IS NULL,

@@ -1,7 +1,7 @@
 """Jobs that apply the declared checks to the warehouse.
 
-Those that take a ``target_dir`` build the warehouse there first. To check one that is already built,
-call ``suite.check_warehouse`` or ``quarantine_gold``.
+Those that take a ``target_dir`` build the warehouse there first. To check one that is already
+built, call ``suite.check_warehouse`` or ``quarantine_gold``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +75,9 @@ def top_level_keys(raw: DataFrame) -> DataFrame:
     return records.selectExpr("explode(map_keys(record)) AS column_name").distinct()
 
 
-def warehouse_test(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def warehouse_test(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Run every check on a freshly built warehouse and summarise the results per model."""
     warehouse = _built(spark, source_dir, target_dir)
     return suite.summarise(suite.check_warehouse(warehouse).results)

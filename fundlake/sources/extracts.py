@@ -32,9 +32,9 @@ def load_extracts(
 ) -> DataFrame:
     """Replace each raw table in ``raw_dir`` with the files under ``extract_dir/<table>``.
 
-    Lines are stored as they came, repeats included. Blank ones are skipped and unreadable ones go to
-    ``raw_dir/quarantine/<table>``. All rows get one ``loaded_at``, by default the time of the call in
-    UTC. Returns the counts per source, as read back.
+    Lines are stored as they came, repeats included. Blank ones are skipped and unreadable ones go
+    to ``raw_dir/quarantine/<table>``. All rows get one ``loaded_at``, by default the time of the
+    call in UTC. Returns the counts per source, as read back.
     """
     landed = (loaded_at or datetime.now(UTC).replace(tzinfo=None)).isoformat()
 

@@ -56,5 +56,6 @@ FROM (
 
 
 FIELDS_SQL = {
-    table.replace("raw_", "typed_"): _fields_sql(table, fields) for table, fields in BY_TABLE.items()
+    table.replace("raw_", "typed_"): _fields_sql(table, fields)
+    for table, fields in BY_TABLE.items()
 }

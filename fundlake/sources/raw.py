@@ -54,12 +54,11 @@ class RawTables:
             rows = self.managed(table).read()
         else:
             rows = self.spark.read.schema(RAW_SCHEMA).parquet(f"{self.folder}/{table}.parquet")
-        stored_bytes = files.size_in_bytes(rows)
         if self.since:
             rows = rows.where(f"loaded_at >= TIMESTAMP_NTZ '{self.since.isoformat()}'")
         if self.before:
             rows = rows.where(f"loaded_at < TIMESTAMP_NTZ '{self.before.isoformat()}'")
-        return spread_if_small(rows, stored_bytes)
+        return spread_if_small(rows)
 
 
 def no_rows(spark: SparkSession) -> DataFrame:
@@ -67,12 +66,13 @@ def no_rows(spark: SparkSession) -> DataFrame:
     return from_rows(spark, [], RAW_SCHEMA)
 
 
-def spread_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
+def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a small raw table out over the cores; leave a large one in its file splits.
 
     Spark reads a few megabytes in one or two tasks, but typing a payload costs about twenty times
     as much as moving it.
     """
+    stored_bytes = files.size_in_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, stored_bytes // _BYTES_PER_PARSING_TASK)
     return rows.repartition(tasks) if tasks > 1 and stored_bytes <= _SMALL_TABLE_BYTES else rows

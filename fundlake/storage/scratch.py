@@ -4,10 +4,12 @@ Intermediate results are written there instead of being cached, so they outlive
 """
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlake.operators.frames import in_parallel
 from fundlake.storage import files
 
 
@@ -44,6 +46,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Scratch(frame.sparkSession).materialize(frame)
 
 
+def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
+    """``materialize`` several frames side by side."""
+    return in_parallel(frames[0].sparkSession, materialize, frames) if frames else []
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

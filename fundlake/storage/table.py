@@ -54,7 +54,7 @@ class Table:
         return not self._existing().folders
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as it is now; later writes don't affect the frame."""
+        """The table, or some of its partitions, as it is now, unaffected by later writes."""
         commit = self._existing()
         schema = StructType.fromJson(commit.schema)
         folders = self._locations(commit, partitions)
@@ -75,7 +75,7 @@ class Table:
         return self
 
     def overwrite(self, frame: DataFrame, subfolders: Sequence[str] = (), **tags) -> DataFrame:
-        """Replace the content and return it as read back, laid out by any ``subfolders`` columns."""
+        """Replace the content, laid out by any ``subfolders`` columns, and read it back."""
         previous = self.last_commit()
         folder = self._write(frame, *subfolders)
         self._commit(Commit(frame.schema.jsonValue(), folders={"": folder}, tags=tags), previous)

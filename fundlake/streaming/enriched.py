@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from fundlake.incremental.upsert import DEFAULT_BUCKETS, by_hash, by_period, upsert
 from fundlake.models import bronze, distributions
 from fundlake.models.indicators import fund_indicators
-from fundlake.operators.frames import in_parallel
 from fundlake.operators.ranking import as_struct, newest
 from fundlake.plans.lineage import Models
 from fundlake.plans.warehouse import Warehouse
 from fundlake.sources.raw import no_rows
-from fundlake.storage.scratch import materialize
+from fundlake.storage.scratch import materialize_all
 
 
 class LiveDistributions:
@@ -29,7 +28,7 @@ class LiveDistributions:
             static["closing_quotes"].select("ticker", "date", "close_price"),
             static["stage_splits"],
         ]
-        self._listings, self._quotes, self._splits = in_parallel(warehouse.spark, materialize, needed)
+        self._listings, self._quotes, self._splits = materialize_all(needed)
         schema = self._priced(self._notices(no_rows(warehouse.spark))).schema
         self.table = warehouse.table("live", "distribution_yields")
         self.table.create(schema, by_period("base_date", "quarter"))
@@ -42,7 +41,8 @@ class LiveDistributions:
         upsert(self.table, self._notices(raw), batch_id, newest_versions)
 
     def read(self) -> DataFrame:
-        return distributions.fact_distributions(self.table.read().where("current_ticker IS NOT NULL"))
+        owned = self.table.read().where("current_ticker IS NOT NULL")
+        return distributions.fact_distributions(owned)
 
     def _notices(self, raw: DataFrame) -> DataFrame:
         notices = distributions.newest_notices(bronze.DISTRIBUTIONS.stage(raw))
@@ -62,12 +62,13 @@ class LiveIndicators:
     """
 
     def __init__(self, warehouse: Warehouse, static: Models, buckets: int = DEFAULT_BUCKETS):
+        payments = static["adjusted_distributions"]
         needed = [
             static["dim_funds"],
-            static["adjusted_distributions"].select("current_ticker", "base_date", "adjusted_amount"),
+            payments.select("current_ticker", "base_date", "adjusted_amount"),
             newest(static["monthly_reports"], ["cnpj"], ["month_start"]),
         ]
-        self._funds, self._payments, self._reports = in_parallel(warehouse.spark, materialize, needed)
+        self._funds, self._payments, self._reports = materialize_all(needed)
         unpriced = self._dashboard(self._funds, self._last_quotes(no_rows(warehouse.spark)))
         self.table = warehouse.table("live", "fund_indicators")
         if self.table.create(unpriced.schema, by_hash("ticker", buckets)).is_empty():
@@ -93,4 +94,5 @@ class LiveIndicators:
     def _dashboard(self, funds: DataFrame, last_quotes: DataFrame) -> DataFrame:
         quotes = last_quotes.selectExpr("ticker", "last_quote.*")
         indicators = fund_indicators(funds, quotes, self._payments, self._reports)
-        return indicators.join(last_quotes, "ticker", "left").select(*indicators.columns, "last_quote")
+        with_quote = indicators.join(last_quotes, "ticker", "left")
+        return with_quote.select(*indicators.columns, "last_quote")

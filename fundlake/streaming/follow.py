@@ -5,9 +5,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlake.sources.raw import RAW_SCHEMA
+from fundlake.sources.raw import RAW_SCHEMA, spread_if_small
 from fundlake.storage.table import Table
 
+# By default Spark would silently skip a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 class LiveTable(Protocol):
     """A stored result that absorbs raw rows batch by batch.
@@ -33,14 +36,15 @@ def follow(
     """Stream the Parquet files under ``landing_dir`` into a live table.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped; without one it
-    ends when it has caught up. Progress is saved beside the table, and the next call resumes from it.
+    ends when it has caught up. Progress is saved beside the table, and the next call resumes from
+    it.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         live.table.spark.readStream.schema(RAW_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
         .parquet(landing_dir)
-        .writeStream.foreachBatch(live.apply)
+        .writeStream.foreachBatch(lambda raw, batch_id: live.apply(spread_if_small(raw), batch_id))
         .option("checkpointLocation", f"{live.table.location}/progress")
         .trigger(**trigger)
         .start()

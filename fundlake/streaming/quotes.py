@@ -18,7 +18,7 @@ LATE_AFTER_DAYS = 3
 
 
 class LiveQuotes:
-    """``live/fact_daily_quotes``, with the rows that staging drops in ``quarantine/live_quotes``."""
+    """``live/fact_daily_quotes``, with its rejected rows in ``quarantine/live_quotes``."""
 
     def __init__(self, warehouse: Warehouse):
         self._merge = QuoteMerge(warehouse, area="live")
@@ -41,20 +41,22 @@ class LiveQuotes:
 class PriceBoard:
     """``live/price_board``: each ticker's last two closes and the change between them.
 
-    A row also keeps the versions of those two, to judge revisions by. No other day can ever return to
-    the board, so that is all the state it needs.
+    A row also keeps the versions of those two, to judge revisions by. No other day can ever return
+    to the board, so that is all the state it needs.
     """
 
     def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS):
         schema = board(bronze.closing_quotes(no_rows(warehouse.spark))).schema
-        self.table = warehouse.table("live", "price_board").create(schema, by_hash("ticker", buckets))
+        self.table = warehouse.table("live", "price_board")
+        self.table.create(schema, by_hash("ticker", buckets))
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             versions = stored.selectExpr("inline(recent_quotes)").unionByName(arrived)
             return board(bronze.newest_quotes(versions, bronze.CLOSE_VERSION))
 
-        upsert(self.table, _last_two_days(bronze.closing_quotes(raw)).drop("place"), batch_id, merge)
+        recent = _last_two_days(bronze.closing_quotes(raw)).drop("place")
+        upsert(self.table, recent, batch_id, merge)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("recent_quotes")

@@ -203,7 +203,7 @@ class _Market:
         payloads = [self.spell(table, record) for record in records]
         payloads += _UNREADABLE + payloads[::10]
         self.chance.shuffle(payloads)
-        times = [datetime(2023, 5, 1), datetime(2024, 3, 10, 2, 30, 0, 500), datetime(2025, 3, 5, 9)]
+        times = [datetime(2023, 5, 1), datetime(2024, 3, 10, 2, 30, 0, 500), datetime(2025, 3, 5)]
         times += [datetime(2024, month, 1) for month in (1, 3, 7, 8, 10)]
         return [(payload, self.pick(times)) for payload in payloads]
 

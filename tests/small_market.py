@@ -12,7 +12,8 @@ def quote(ticker, day, close, **more):
 
 
 def notice(name, day, amount, ticker="AAAA11", cnpj=ALPHA, **more):
-    return {"doc_id": name, "cnpj": cnpj, "ticker": ticker, "data_base": day, "valor": amount, **more}
+    payer = {"cnpj": cnpj, "ticker": ticker}
+    return {"doc_id": name, **payer, "data_base": day, "valor": amount, **more}
 
 
 def filing(period, cnpj=ALPHA, **figures):

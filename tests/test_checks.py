@@ -7,7 +7,7 @@ from fundlake.plans.lineage import LAYERS, Models, in_layer
 from fundlake.quality import checks, suite
 from fundlake.quality.declared import CHECKS
 from tests.small_market import SMALL_MARKET
-from tests.support import raw_frames, rows_of, values_of
+from tests.support import raw_frames, values_of
 
 SCHEMA = "id int, code string, low int, high int"
 ROWS = [
@@ -53,7 +53,8 @@ def test_nulls_repeat_freely_in_one_column_but_collide_in_a_combination(frame):
 def test_counts_and_records_agree_with_the_failing_rows(frame):
     failures = [len(ids) for _, ids in FAILING_IDS] + [1, 0, 1]
     expected = sorted(
-        (check.name, check.subject, count) for check, count in zip(ALL_CHECKS, failures, strict=True)
+        (check.name, check.subject, count)
+        for check, count in zip(ALL_CHECKS, failures, strict=True)
     )
     records = checks.failure_records(frame, ALL_CHECKS)
     assert values_of(checks.count_failures(frame, ALL_CHECKS)) == expected
@@ -73,9 +74,11 @@ def test_each_row_is_either_passed_or_set_aside_with_its_reasons(frame):
     chosen = [checks.non_negative("low"), checks.in_range("high", 0, 2), checks.unique("code")]
     passing, failing = checks.split_by_checks(frame, chosen)
     assert values_of(passing, "id") == list(zip([1, 3, 4, 5, 6]))
-    assert [row["failed_checks"] for row in rows_of(failing)] == [
-        [{"check_name": "non_negative", "subject": "low"}, {"check_name": "range", "subject": "high"}]
+    assert values_of(failing, "id", "inline(failed_checks)") == [
+        (2, "non_negative", "low"),
+        (2, "range", "high"),
     ]
+    assert failing.count() == 1
     assert checks.split_by_checks(frame, UNIQUENESS)[1].isEmpty()
 
 

@@ -45,4 +45,5 @@ def test_job_matches_its_definition(request, results, job, tables):
 
 
 def test_snapshots_match_the_dashboard_over_the_rows_loaded_by_then(spark, messy_dir):
-    assert_same_rows(JOBS["indicator_snapshots"](spark, messy_dir), sql_rows(messy_dir, SNAPSHOTS_SQL))
+    snapshots = JOBS["indicator_snapshots"](spark, messy_dir)
+    assert_same_rows(snapshots, sql_rows(messy_dir, SNAPSHOTS_SQL))

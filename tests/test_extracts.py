@@ -26,7 +26,7 @@ def load(spark, tmp_path):
     return lambda *sources: load_extracts(spark, str(folder.parent), str(tmp_path), sources, LANDED)
 
 
-def test_lines_are_loaded_unchanged_or_quarantined_and_a_reload_replaces_them(spark, tmp_path, load):
+def test_lines_are_loaded_or_quarantined_and_a_reload_replaces_them(spark, tmp_path, load):
     for _ in range(2):
         assert values_of(load("raw_quotes")) == [("raw_quotes", 2, len(UNREADABLE), len(READABLE))]
     raw = RawTables(spark, str(tmp_path))

@@ -1,6 +1,6 @@
-import hashlib
 from datetime import datetime
 from decimal import Decimal
+from hashlib import md5
 
 import pytest
 
@@ -25,7 +25,7 @@ LARGEST = "9999999999999999999999999999.9999999999"
         (numbers.positive_ratio("-1", "4"), None),
         (numbers.zero_if_noise("-1e-12"), 0),
         (split_adjusted("3", "NULL"), 3),
-        (text.hash_key("'Ã'", "DATE '2024-04-01'"), hashlib.md5("Ã|2024-04-01".encode()).hexdigest()),
+        (text.hash_key("'Ã'", "DATE '2024-04-01'"), md5("Ã|2024-04-01".encode()).hexdigest()),
         (text.hash_key("NULL", "'x'"), None),
         (text.literal("it's a \\ here"), "it's a \\ here"),
         (text.matches("'ABCD\\n'", "[A-Z]+"), False),

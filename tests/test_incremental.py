@@ -30,7 +30,9 @@ def test_merged_table_equals_a_full_build(spark, messy_dir, rules):
     committed = merge.table.last_commit()
     merge.apply(raw.loaded(since=cut), 2)
     assert merge.table.last_commit() == committed
-    assert_same_rows(merge.table.read().drop("inserted_batch"), defined_rows(messy_dir, rules.model))
+    assert_same_rows(
+        merge.table.read().drop("inserted_batch"), defined_rows(messy_dir, rules.model)
+    )
 
 
 def test_other_feeds_restate_remove_and_readmit_a_distribution(spark):
@@ -38,9 +40,13 @@ def test_other_feeds_restate_remove_and_readmit_a_distribution(spark):
 
     def after(batch_id, **batch):
         merge.apply(raw_frames(spark, **batch), batch_id)
-        return values_of(merge.table.read(), "adjusted_amount", "base_close_price", "inserted_batch")
+        stored = merge.table.read()
+        return values_of(stored, "adjusted_amount", "base_close_price", "inserted_batch")
 
-    first = {"raw_funds": [fund(ALPHA, "AAAA11")], "raw_distributions": [notice("a", "2024-03-15", 2)]}
+    first = {
+        "raw_funds": [fund(ALPHA, "AAAA11")],
+        "raw_distributions": [notice("a", "2024-03-15", 2)],
+    }
     split = {"cnpj": ALPHA, "split_date": "2024-03-15", "factor": 0.5}
     assert after(1, **first) == [(2, None, 1)]
     assert after(2, raw_quotes=[quote("AAAA11", "2022-01-03", 90)]) == [(2, 90, 1)]

@@ -58,7 +58,9 @@ def test_cut_risk_ranks_cuts_first_and_is_calibrated(spark, market_dir):
 
 def test_examples_pair_the_median_payments_of_neighbouring_quarters(spark, messy_dir):
     models = open_models(spark, messy_dir)
-    examples = payments.payment_examples(models["adjusted_distributions"], models["quarterly_reports"])
+    examples = payments.payment_examples(
+        models["adjusted_distributions"], models["quarterly_reports"]
+    )
     assert_same_rows(examples.drop(*payments.SIGNALS), defined_rows(messy_dir, "payment_examples"))
 
 
@@ -119,9 +121,8 @@ def test_held_out_labels_are_never_learned(spark):
         for cnpj in cnpjs
     ]
     funds = from_rows(spark, [*rows, ("blank", None, None, None, None, " ")], schema)
-    assert values_of(segments.predict_segments(funds)) == sorted(
-        [("blank", None, "seen"), *((cnpj, "hidden", "seen") for cnpj in filter(is_held_out, cnpjs))]
-    )
+    held_out = [(cnpj, "hidden", "seen") for cnpj in sorted(filter(is_held_out, cnpjs))]
+    assert values_of(segments.predict_segments(funds)) == [*held_out, ("blank", None, "seen")]
     untrained = segments.predict_segments(funds.where("cnpj = 'blank'"))
     assert values_of(untrained) == [("blank", None, None)]
 
@@ -150,7 +151,8 @@ def test_factors_are_the_principal_components(spark, market_dir, growth):
 def test_components_without_variance_give_no_rows(spark, levels, components):
     rows = [(str(index), [level] * 12) for index, level in enumerate(levels)]
     profiles = from_rows(spark, rows, "cnpj string, growth array<double>")
-    assert values_of(comovement.principal_components(profiles), "component") == list(zip(components))
+    scores = comovement.principal_components(profiles)
+    assert values_of(scores, "component") == list(zip(components))
 
 
 def test_peer_groups_are_tight_and_distances_are_from_their_means(spark, market_dir):
@@ -159,8 +161,9 @@ def test_peer_groups_are_tight_and_distances_are_from_their_means(spark, market_
     logs = np.log(traits[(traits > 0).all(axis=1)]).sort_index()
     points = (logs - logs.mean()) / logs.std(ddof=0)
 
-    result = table_of(clusters.fund_peer_clusters(spark, market_dir)).set_index("ticker").sort_index()
+    grouped = clusters.fund_peer_clusters(spark, market_dir)
 
+    result = table_of(grouped).set_index("ticker").sort_index()
     means = points.groupby(result.cluster_id).mean()
     distances = np.linalg.norm(points.values[:, None] - means.values, axis=2)
     assert list(result.index) == list(points.index) and list(means.index) == [0, 1, 2, 3, 4]
@@ -171,7 +174,8 @@ def test_peer_groups_are_tight_and_distances_are_from_their_means(spark, market_
 
 @pytest.mark.parametrize("different", [1, 3, 5])
 def test_a_few_different_funds_each_get_their_own_group(spark, different):
-    schema = "ticker string, cnpj string, " + ", ".join(f"{name} double" for name in clusters.TRAITS)
+    traits = ", ".join(f"{name} double" for name in clusters.TRAITS)
+    schema = f"ticker string, cnpj string, {traits}"
     rows = [(str(index), "1", 1.0 + index % different, 7.0, 7.0, 7.0) for index in range(20)]
     groups = table_of(clusters.peer_groups(from_rows(spark, rows, schema)))
     assert groups.cluster_id.nunique() == different

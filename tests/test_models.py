@@ -88,8 +88,8 @@ def test_ffo_is_the_net_result_without_one_off_items_to_the_last_place(spark):
         "recursos_liquidez": {"resultado_venda_aplicacoes": {"financeiro": "0.0000000003"}},
     }
     report = filing("2024-02-01", ffo=None, data={"demonstracoes_contabil_financ": statement})
-    staged = Models(raw_frames(spark, raw_fii_quarterly_reports=[report]))["stage_quarterly_reports"]
-    assert values_of(staged, "ffo", "net_income") == [
+    models = Models(raw_frames(spark, raw_fii_quarterly_reports=[report]))
+    assert values_of(models["stage_quarterly_reports"], "ffo", "net_income") == [
         (Decimal("119.9999999998"), Decimal("100.0000000001"))
     ]
 

@@ -99,7 +99,12 @@ def test_first_number_falls_through_anything_but_a_number(spark):
 
 
 def test_number_outcomes(spark):
-    cases = {"{}": "absent", '{"a": null}': "json_null", '{"a": ""}': "invalid", '{"a": 0}': "parsed"}
+    cases = {
+        "{}": "absent",
+        '{"a": null}': "json_null",
+        '{"a": ""}': "invalid",
+        '{"a": 0}': "parsed",
+    }
     assert read(spark, payload.number_outcome("a"), cases) == cases
 
 

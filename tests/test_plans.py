@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from fundlake.jobs import JOBS
-from fundlake.operators.joins import SALTS, spread_join
+from fundlake.operators.joins import SALTS, adaptive_join, spread_join
 from fundlake.plans.lineage import GOLD, in_layer
 from fundlake.plans.warehouse import open_models
 from fundlake.sources.raw import RawTables, spread_if_small
@@ -67,9 +67,11 @@ def test_a_load_period_reaches_the_scan(static_session, plan_of, messy_dir):
 
 
 def test_only_a_small_raw_table_is_spread_before_parsing(static_session, plan_of):
-    rows = static_session.range(10)
-    assert "Exchange" not in plan_of(spread_if_small(rows, stored_bytes=2**30))
-    assert "Exchange" not in plan_of(spread_if_small(rows, stored_bytes=2**10))
+    def is_spread(size):
+        return "Exchange" in plan_of(spread_if_small(static_session.range(size // 8)))
+
+    has_cores = static_session.sparkContext.defaultParallelism > 1
+    assert [is_spread(size) for size in (2**10, 2**23, 2**30)] == [False, has_cores, False]
 
 
 def test_salted_copies_count_against_the_broadcast_threshold(static_session, plan_of):
@@ -82,3 +84,16 @@ def test_salted_copies_count_against_the_broadcast_threshold(static_session, pla
 
     assert "Broadcast" not in plan(lookup_rows * bytes_per_row * (SALTS - 1))
     assert "Broadcast" in plan(lookup_rows * bytes_per_row * SALTS * 2)
+
+
+def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    facts = session.range(0, 100_000, 1, 8).selectExpr("id", "if(id % 10 < 8, 0, id) AS key")
+
+    joined = adaptive_join(facts, facts.groupBy("key").count(), ["key"], "left")
+
+    assert joined.toArrow().num_rows == 100_000
+    assert "skew=true" in plan_of(joined)

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, defined_rows, raw_frames, rows_of, v
 
 
 def market_with(spark, **more):
-    return raw_frames(spark, **{name: rows + more.get(name, []) for name, rows in SMALL_MARKET.items()})
+    tables = {name: rows + more.get(name, []) for name, rows in SMALL_MARKET.items()}
+    return raw_frames(spark, **tables)
 
 
 def commit_numbers(warehouse):

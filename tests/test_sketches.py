@@ -1,7 +1,7 @@
 """The estimates against exact counts and sorted values."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 from fundlake.analytics import sketches
 from tests.support import defined_rows, raw_frame, values_of
@@ -56,7 +56,8 @@ def test_coverage_beyond_the_sketch_size_ignores_repeats_and_order(spark):
 
 def test_flooding_tickers_count_every_row_with_a_ticker(spark):
     rare = [{"ticker": f"R{number}"} for number in range(698)]
-    rows = [*rare, *[{"symbol": "hot"}, {"ticker": "HOT"}] * 150, *[{"ticker": "HOT "}] * 2, {}, None]
+    hot = [{"symbol": "hot"}, {"ticker": "HOT"}] * 150 + [{"ticker": "HOT "}] * 2
+    rows = [*rare, *hot, {}, None]
     assert values_of(sketches.flooding_tickers(raw_frame(spark, *rows))) == [
         ("HOT", 300, 1000),
         ("HOT ", 2, 1000),

@@ -78,7 +78,9 @@ def test_live_quotes_quarantine_each_rejected_row_once(spark, tmp_path, messy_di
     live = stream_with_a_crash(tmp_path, "raw_quotes", lambda: LiveQuotes(warehouse))
     rejects = defined_rows(messy_dir, "staging_rejects")
     assert_same_rows(live.read(), defined_rows(messy_dir, "fact_daily_quotes"))
-    assert_same_rows(live.quarantine.read(), [row for row in rejects if row["source"] == "raw_quotes"])
+    assert_same_rows(
+        live.quarantine.read(), [row for row in rejects if row["source"] == "raw_quotes"]
+    )
 
 
 def test_a_ticker_returns_to_the_fund_that_had_lost_it(spark):
