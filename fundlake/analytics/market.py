@@ -117,22 +117,25 @@ def growth(months: DataFrame) -> DataFrame:
 
 
 def segment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Summarise the market month by month: in total, by fund type and by segment."""
+    """Total the funds' size and holders per month, by segment, by type and overall.
+
+    Each total comes with the exact median price to book of its funds.
+    """
     models = open_models(spark, source_dir)
     return rollup(models["monthly_metrics"], models["current_funds"])
 
 
 def segment_yield_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Screen for the ten highest-yielding funds of each segment."""
+    """Shortlist the ten best yields per segment, with the median to judge them by."""
     return yield_leaders(open_models(spark, source_dir)["fund_indicators"])
 
 
 def administrator_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank administrators each month by the net worth they served at that time."""
+    """Divide each month's net worth among the administrators of that time, and rank them."""
     models = open_models(spark, source_dir)
     return administrator_shares(models["monthly_reports"], models["stage_funds"])
 
 
 def fund_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show each fund's growth in net worth and holders over one month and one year."""
+    """Relate each month's net worth and holders to the month and the year before."""
     return growth(open_models(spark, source_dir)["monthly_reports"])

@@ -115,17 +115,20 @@ def identity_groups(records: DataFrame, ticker_history: DataFrame) -> DataFrame:
 
 
 def ticker_ownership_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find pairs of funds that claim the same ticker at the same time."""
+    """Report where the ticker history gives one ticker to two funds on the same days.
+
+    Quotes of those days cannot be assigned with certainty.
+    """
     return conflicts(ticker_claims(open_models(spark, source_dir)["stage_ticker_history"]))
 
 
 def quote_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Attribute each quote to the fund that held its ticker on that day."""
+    """Label every quote with the fund that its ticker stood for on that date."""
     models = open_models(spark, source_dir)
     return attribute_quotes(models["closing_quotes"], ticker_claims(models["stage_ticker_history"]))
 
 
 def fund_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group the funds whose price histories can contaminate each other through shared tickers."""
+    """Bundle the funds that tickers connect, as their price series may mix."""
     models = open_models(spark, source_dir)
     return identity_groups(models["stage_funds"], models["stage_ticker_history"])

@@ -197,24 +197,27 @@ def outliers(distributions: DataFrame) -> DataFrame:
 
 
 def daily_trailing_yield(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Chart each fund's twelve-month dividend yield for every day on which it traded."""
+    """Divide a year's payments by the price on each trading day, both in today's shares."""
     models = open_models(spark, source_dir)
     return trailing_yields(models["daily_prices"], models["adjusted_distributions"])
 
 
 def ex_date_price_drop(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure how much of each distribution the market takes out of the price."""
+    """Compare each payment with the fall in price after its base date.
+
+    A ratio far from 1 hints at a wrong amount or date, or at a thin market.
+    """
     models = open_models(spark, source_dir)
     return price_drops(models["daily_prices"], models["adjusted_distributions"])
 
 
 def payout_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find each fund's unbroken runs of monthly payments, and how often it cut them."""
+    """Show how long funds paid month after month, and how many cuts they made meanwhile."""
     return streaks(open_models(spark, source_dir)["adjusted_distributions"])
 
 
 def trailing_cash_payout(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare the cash each fund paid with its FFO over four quarters, in like units."""
+    """Tell whether a fund earns what it pays, from a year's total cash and FFO."""
     models = open_models(spark, source_dir)
     return cash_payouts(
         models["quarterly_reports"], models["resolved_distributions"], models["monthly_reports"]
@@ -222,5 +225,5 @@ def trailing_cash_payout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distribution_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flag the distribution amounts that are implausible for their fund."""
+    """Pick out the payments that are far from all of their fund's others."""
     return outliers(open_models(spark, source_dir)["adjusted_distributions"])

@@ -94,22 +94,31 @@ def bars(quotes: DataFrame) -> DataFrame:
 
 
 def fund_daily_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each fund one continuous, split-adjusted price history across its ticker changes."""
+    """Stitch each fund's tickers into one price series in today's shares.
+
+    Most other analyses start from it.
+    """
     return open_models(spark, source_dir)["daily_prices"]
 
 
 def carried_daily_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Value every fund on every market day with its last known price."""
+    """Fill the days on which a fund did not trade with its last price, and say how old it is.
+
+    Portfolios need a value on every market day, while many funds trade rarely.
+    """
     models = open_models(spark, source_dir)
     return carried_prices(models["listings"], models["closing_quotes"])
 
 
 def point_in_time_price_to_book(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute daily price to book from only the reports that had arrived by then, for backtests."""
+    """Value each trading day against the book value that was known that morning.
+
+    A backtest on it cannot profit from filings or restatements that came later.
+    """
     models = open_models(spark, source_dir)
     return price_to_book_as_known(models["daily_prices"], models["monthly_arrivals"])
 
 
 def price_bars(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll daily quotes up into weekly, monthly and quarterly bars for charts."""
+    """Condense each ticker's quotes into candles per week, month and quarter."""
     return bars(open_models(spark, source_dir)["stage_quotes"])

@@ -177,22 +177,22 @@ def _growth_that_repays_cost() -> str:
 
 
 def monthly_total_return(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute each fund's monthly and cumulative return with distributions reinvested."""
+    """Chain each fund's monthly price changes and payments into a total return."""
     return total_returns(open_models(spark, source_dir))
 
 
 def segment_return_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build a monthly total-return index per segment, weighted by net worth."""
+    """Track each segment's total return as an index, in which larger funds weigh more."""
     models = open_models(spark, source_dir)
     return segment_index(total_returns(models), models["monthly_reports"], models["current_funds"])
 
 
 def fund_market_beta(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate how strongly each fund's monthly return follows the whole market."""
+    """Regress each fund's monthly growth on the market's, as a measure of shared risk."""
     return market_betas(total_returns(open_models(spark, source_dir)))
 
 
 def fund_internal_return(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Solve for each fund's yearly internal rate of return over its whole quoted life."""
+    """Express each fund's whole quoted life, payments included, as one yearly growth rate."""
     models = open_models(spark, source_dir)
     return internal_returns(models["daily_prices"], models["adjusted_distributions"])

@@ -132,22 +132,25 @@ def judge_splits(prices: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def rolling_risk_liquidity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each fund's trailing 90-day trading frequency, volume, price and volatility."""
+    """Track how often, how heavily and how steadily each fund traded over 90 days."""
     return rolling_statistics(open_models(spark, source_dir)["daily_prices"])
 
 
 def max_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find each fund's worst fall from a previous peak, and when it recovered."""
+    """Measure the most that a holder of each fund could have lost, and for how long."""
     return drawdowns(open_models(spark, source_dir)["daily_prices"])
 
 
 def unexplained_price_jumps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find jumps that point to missing or wrong splits, wrong units or reused tickers."""
+    """Flag the sudden price moves that no recorded split accounts for.
+
+    They usually mean a missing or wrong split notice, a unit error or a reused ticker.
+    """
     models = open_models(spark, source_dir)
     return price_jumps(models["daily_prices"], models["stage_splits"])
 
 
 def split_notice_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check every recorded split against the market, to find repeated and inverted notices."""
+    """Hold every recorded split against the market, to find repeated and inverted notices."""
     models = open_models(spark, source_dir)
     return judge_splits(models["daily_prices"], models["stage_splits"])

@@ -89,7 +89,7 @@ def flooding_tickers(raw_quotes: DataFrame) -> DataFrame:
 
 
 def approx_metric_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate percentiles of volume, yield and price to book, for dashboard bands and limits."""
+    """Sketch the spread of volume, yield and price to book, to set bands and limits by."""
     models = open_models(spark, source_dir)
     models.share("closing_quotes", "current_funds", "stage_ticker_history", "stage_distributions")
     return yearly_percentiles(
@@ -103,11 +103,11 @@ def approx_metric_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_active_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate how many distinct tickers and ticker-days the raw quote feed covers."""
+    """Sketch the breadth of the quote feed per month and year, to notice when it shrinks."""
     raw_quotes = RawTables(spark, source_dir)["raw_quotes"]
     return feed_coverage(bronze.QUOTES.only("ticker", "date").stage(raw_quotes))
 
 
 def approx_heavy_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the tickers that flood the raw quote feed."""
+    """Name the tickers that make up an outsize share of the raw quote rows."""
     return flooding_tickers(RawTables(spark, source_dir)["raw_quotes"])

@@ -28,6 +28,9 @@ def attribute_versions(records: DataFrame) -> DataFrame:
 def fund_attribute_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish when each ticker, name, administrator, manager, segment and status held."""
+    """Publish each fund's attributes as numbered versions with the period that each held.
+
+    With it, past figures can be grouped by what a fund was at the time.
+    """
     history = attribute_versions(open_models(spark, source_dir)["stage_funds"])
     return Warehouse(spark, target_dir).table("history", "fund_attributes").overwrite(history)

@@ -97,7 +97,7 @@ QUARTERLY_HISTORY = MergeRules(
 
 
 class ModelMerge:
-    """``incremental/<model>``, partitioned by month.
+    """``incremental/<model>``, partitioned by quarter.
 
     After each batch it equals a full refresh over all batches so far. ``inserted_batch`` is the
     batch since which a row has been in the table without a break.

@@ -91,7 +91,7 @@ def indicator_snapshots(
     target_dir: str | None = None,
     dates: Sequence[date] = DEFAULT_DATES,
 ) -> DataFrame:
-    """Backfill the dashboard for past dates, using only what had been loaded by then."""
+    """Store what the dashboard showed on past dates, free of anything learned later."""
     table = Warehouse(spark, target_dir).table("history", "indicator_snapshots")
     backfill(RawTables(spark, source_dir), table, dates)
     return table.read()

@@ -121,7 +121,7 @@ def anomaly_scores(quotes: DataFrame) -> DataFrame:
 
 
 def quote_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every quote for how suspicious its prices, volume and trade count are together."""
+    """Rate how far each quote lies from ordinary trading, to find errors that pass the checks."""
     return anomaly_scores(open_models(spark, source_dir)["stage_quotes"])
 
 

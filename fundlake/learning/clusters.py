@@ -69,5 +69,5 @@ def peer_groups(indicators: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
 
 
 def fund_peer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sort funds into five peer groups by size, holders, price to book and yield."""
+    """Form five groups of comparable funds from the figures on the dashboard."""
     return peer_groups(open_models(spark, source_dir)["fund_indicators"])

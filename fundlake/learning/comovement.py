@@ -76,11 +76,11 @@ def principal_components(profiles: DataFrame, factors: int = FACTORS) -> DataFra
 def approx_similar_funds(
     spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Find, for each fund, the five whose monthly returns in a year moved most like its own."""
+    """Suggest five look-alikes per fund, by the correlation of a year's monthly returns."""
     return most_correlated(return_profiles(total_returns(open_models(spark, source_dir)), year))
 
 
 def return_factors(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Extract the three main patterns in a year's monthly returns and each fund's exposure."""
+    """Describe each fund's year by its scores on three patterns that all funds share."""
     returns = total_returns(open_models(spark, source_dir))
     return principal_components(return_profiles(returns, year))

@@ -116,14 +116,20 @@ def cut_probabilities(examples: DataFrame, cutoff: date) -> DataFrame:
 def distribution_forecast(
     spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Forecast each fund's typical payment, one quarter ahead, from ``cutoff`` on."""
+    """Predict each fund's median payment one quarter ahead, beside what it turned out to be.
+
+    The model learns from the quarters before ``cutoff`` and predicts the others.
+    """
     return forecast_payments(_examples(spark, source_dir), cutoff)
 
 
 def distribution_cut_risk(
     spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Estimate the chance that a fund cuts its typical payment by over a tenth next quarter."""
+    """Give the odds that a fund's median payment falls by over a tenth in the next quarter.
+
+    The model learns from the quarters before ``cutoff`` and scores the others.
+    """
     return cut_probabilities(_examples(spark, source_dir), cutoff)
 
 

@@ -60,7 +60,7 @@ def predict_segments(funds: DataFrame) -> DataFrame:
 
 
 def segment_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict the segment of funds whose master record lacks one."""
+    """Guess the missing segments, and those of some held-out funds to measure the guesses by."""
     models = open_models(spark, source_dir)
     models.share("current_funds")
     return predict_segments(models["current_funds"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import ratio
 from fundlake.functions.text import hash_key
-from fundlake.models.funds import current_listings
+from fundlake.models.funds import current_listings, fund_tickers
 from fundlake.models.prices import prices_as_of
 from fundlake.models.splits import split_adjusted, with_split_factor
 from fundlake.operators.joins import adaptive_join, spread_join
@@ -94,21 +94,22 @@ def daily_payments(adjusted: DataFrame) -> DataFrame:
     )
 
 
-def with_yield(
-    distributions: DataFrame, tickers: DataFrame, quotes: DataFrame, splits: DataFrame
-) -> DataFrame:
-    """Add the adjusted amount, the price at the base date and the yield.
+def base_prices(notices: DataFrame, tickers: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The last known price of each fund on each base date that its notices name."""
+    base_days = notices.selectExpr("cnpj", "base_date AS date")
+    return prices_as_of(base_days, tickers, quotes).withColumnsRenamed(
+        {"date": "base_date", "close_price": "base_close_price"}
+    )
+
+
+def with_yield(adjusted: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the ``base_prices`` and the yield.
 
     An amount above the price is taken for a data error and has no yield.
     """
-    base_days = distributions.selectExpr("cnpj", "base_date AS date")
-    base_prices = prices_as_of(base_days, tickers, quotes).withColumnsRenamed(
-        {"date": "base_date", "close_price": "base_close_price"}
-    )
     plausible_yield = f"""CASE WHEN adjusted_amount <= base_close_price
                                THEN {ratio("adjusted_amount", "base_close_price")} END"""
-    adjusted = with_adjusted_amount(distributions, splits)
-    priced = adaptive_join(adjusted, base_prices, ["cnpj", "base_date"], "left")
+    priced = adaptive_join(adjusted, prices, ["cnpj", "base_date"], "left")
     return priced.selectExpr("*", f"{plausible_yield} AS distribution_yield")
 
 
@@ -120,9 +121,10 @@ def distribution_yields(
     ticker_history: DataFrame,
 ) -> DataFrame:
     """Every resolved distribution, adjusted for later splits and priced at its base date."""
-    listings = current_listings(funds, ticker_history)
-    resolved = resolved_distributions(notices, listings)
-    return with_yield(resolved, listings, quotes, splits).selectExpr(*YIELD_COLUMNS)
+    resolved = resolved_distributions(notices, current_listings(funds, ticker_history))
+    # All versions of a notice share their fund and base date, so pricing need not wait for them.
+    prices = base_prices(notices, fund_tickers(funds, ticker_history), quotes)
+    return with_yield(with_adjusted_amount(resolved, splits), prices).selectExpr(*YIELD_COLUMNS)
 
 
 def fact_distributions(yields: DataFrame) -> DataFrame:

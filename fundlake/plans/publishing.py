@@ -16,7 +16,11 @@ from fundlake.sources.raw import RawTables
 def warehouse_refresh(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Build and publish all bronze, silver and gold models, and count their rows."""
+    """Turn the raw tables into all 17 published models, and count the rows of each.
+
+    This is the nightly job. It replaces what was published before, and no check holds anything
+    back.
+    """
     warehouse = Warehouse(spark, target_dir)
     runs.refresh(RawTables(spark, source_dir), warehouse)
     return runs.row_counts(warehouse)
@@ -25,75 +29,80 @@ def warehouse_refresh(
 def warehouse_build(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Build and check model by model; a failed check holds back everything downstream."""
+    """Publish model by model, going on only from models that pass their checks.
+
+    Use it where stale tables are better than wrong ones. Each model comes back as passed, failed or
+    skipped; ``runs.build`` also gives the run's overall verdict.
+    """
     return runs.build(RawTables(spark, source_dir), Warehouse(spark, target_dir)).results
 
 
 def stage_funds(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish every version of the fund master records, typed and standardised."""
+    """Publish every version of the fund master records under standard names and types."""
     return _Release(spark, source_dir, target_dir).publish("stage_funds")
 
 
 def stage_quotes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish the newest version of each ticker's daily quote, with high and low repaired."""
+    """Publish one typed quote per ticker and day, its range widened to cover open and close."""
     return _Release(spark, source_dir, target_dir).publish("stage_quotes")
 
 
 def stage_distributions(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish the valid, active distribution notices."""
+    """Publish the payment notices that are complete, plausible and not withdrawn."""
     return _Release(spark, source_dir, target_dir).publish("stage_distributions")
 
 
 def stage_splits(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish the split notices, each with one positive factor."""
+    """Publish the split notices, with the factor worked out however it was stated."""
     return _Release(spark, source_dir, target_dir).publish("stage_splits")
 
 
 def stage_ticker_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish the records of which tickers each fund has had."""
+    """Publish each fund's past and present tickers, with their validity dates as sent."""
     return _Release(spark, source_dir, target_dir).publish("stage_ticker_history")
 
 
 def stage_monthly_reports(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish both kinds of monthly filing as one table, with book value per share."""
+    """Publish the valid FII and FIAGRO monthly filings together, with book value per share."""
     return _Release(spark, source_dir, target_dir).publish("stage_monthly_reports")
 
 
 def stage_quarterly_reports(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish the quarterly filings, deriving FFO from the income statement where needed."""
+    """Publish the valid quarterly filings, taking FFO from the income statement if needed."""
     return _Release(spark, source_dir, target_dir).publish("stage_quarterly_reports")
 
 
 def current_funds(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish each fund's newest active master record."""
+    """Publish the master record that now stands for each active fund."""
     return _Release(spark, source_dir, target_dir).publish("current_funds")
 
 
 def dim_funds(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish the fund dimension: one current fund per ticker."""
+    """Publish the fund dimension, in which a contested ticker goes to the newest record."""
     return _Release(spark, source_dir, target_dir).publish_checked("dim_funds")
 
 
 def fact_daily_quotes(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish one keyed quote per ticker and day."""
+    """Publish the daily quotes under a surrogate key, unadjusted and unfiltered."""
     return _Release(spark, source_dir, target_dir).publish_checked("fact_daily_quotes")
 
 
 def fact_distributions(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish the split-adjusted distributions with their base-date price and yield."""
+    """Publish each payment in today's shares, beside its base-date price and its yield."""
     release = _Release(spark, source_dir, target_dir)
+    release.models.share("current_funds", "stage_ticker_history", "stage_distributions")
     release.publish("distribution_yields")
     return release.publish_checked("fact_distributions")
 
@@ -101,7 +110,7 @@ def fact_distributions(
 def fund_monthly_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish each fund's monthly net worth, holders, month-end price and price to book."""
+    """Publish the standing filing of each fund and month, valued at the month's last price."""
     release = _Release(spark, source_dir, target_dir)
     release.publish("monthly_metrics")
     return release.publish_checked("fund_monthly_history")
@@ -110,9 +119,9 @@ def fund_monthly_history(
 def fund_quarterly_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish each fund's quarterly FFO, net income, net worth, distributions and payout."""
+    """Publish the standing results of each fund and quarter, beside what it paid out."""
     release = _Release(spark, source_dir, target_dir)
-    release.publish("stage_monthly_reports")
+    release.models.share("monthly_reports")
     release.publish("quarterly_ffo")
     history = release.publish("fund_quarterly_history")
     filled = suite.check_net_worth_filled(history, release.models["monthly_reports"])
@@ -123,7 +132,7 @@ def fund_quarterly_history(
 def fund_indicators(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish the dashboard: latest price, net worth, holders, price to book and yield.
+    """Publish the dashboard: where each fund stands in price, size, valuation and yield.
 
     The dimension, facts and monthly metrics behind it are published too, so that they agree with
     it.
@@ -134,12 +143,12 @@ def fund_indicators(
 
 
 def fund_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every ticker under which a fund's prices may be found, the current one first."""
+    """Map each fund to all tickers that can price it, with priority 1 for the current one."""
     return open_models(spark, source_dir)["fund_tickers"]
 
 
 def resolved_distributions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the newest version of each distribution, tied to the current fund that pays it."""
+    """Reduce the notices to one per payment, keeping those that a current fund owns."""
     return open_models(spark, source_dir)["resolved_distributions"]
 
 

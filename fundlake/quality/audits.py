@@ -169,34 +169,40 @@ def reporting_gaps(filings: DataFrame, funds: DataFrame) -> DataFrame:
 
 
 def malformed_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the staged tickers and registry numbers that break the declared formats."""
+    """Name the ill-formed tickers and cnpjs behind the failures of the pattern checks."""
     models = open_models(spark, source_dir)
     return malformed_values({name: _identified_rows(models, name) for name in in_layer(BRONZE)})
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find repeated business keys, such as split notices that would be applied twice."""
+    """Count the versions of each business key that was delivered more than once.
+
+    Most are resolved later, but a repeated split is applied every time.
+    """
     return repeated_keys(open_models(spark, source_dir))
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find quotes, distributions, splits and reports that point to no current fund."""
+    """Name the tickers and cnpjs that have data but no current fund to attach it to.
+
+    Known ones mostly belong to closed funds; unknown ones point to a missing master record.
+    """
     return orphans(open_models(spark, source_dir))
 
 
 def report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how far restated monthly net worth has moved from the figure first received."""
+    """Trace the months filed with several net worths, from the first figure to the final."""
     return restatements(open_models(spark, source_dir)["monthly_arrivals"])
 
 
 def missing_monthly_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the runs of months for which a current fund has no valid report."""
+    """Find the stretches in which a current fund did not file, and whether they go on."""
     models = open_models(spark, source_dir)
     return reporting_gaps(models["stage_monthly_reports"], models["current_funds"])
 
 
 def quarterly_fill_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Verify that quarterly net worth is filled wherever a month supplies it, and compare them."""
+    """Set each quarter's net worth beside its last monthly figure, flagging unfilled ones."""
     models = open_models(spark, source_dir)
     months = models["monthly_reports"]
     if "fund_quarterly_history" in models:

@@ -150,16 +150,22 @@ def freshness(rows: DataFrame) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Discover every key path and value type in the payloads, and when each came and went."""
+    """Inventory the keys and JSON types that senders use, with when each was in use.
+
+    A new spelling or type shows up here before it shows up as missing values in a model.
+    """
     return key_paths(all_sources(RawTables(spark, source_dir)))
 
 
 def lost_numeric_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure how many prices and amounts the tolerant parsing silently turns into null."""
+    """Count, per number field, the values that were sent but came out as null.
+
+    Parsing never raises, so this is the only place where those losses can be seen.
+    """
     raw = RawTables(spark, source_dir)
     return union_all(number_outcomes(raw[source], source) for source in _NUMERIC_SOURCES)
 
 
 def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report how recent each raw table is and how late its rows arrive."""
+    """Show which feeds have fallen behind, and how long their rows take to land."""
     return freshness(all_sources(RawTables(spark, source_dir)))

@@ -68,7 +68,10 @@ def reconcile_notices(raw_notices: DataFrame, funds: DataFrame, listings: DataFr
 def staging_rejects(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine every raw row that staging drops, by source and reason, for senders to repair."""
+    """Quarantine the raw rows that never reach bronze, each with its first fault.
+
+    The payloads are kept unchanged, to be handed back to their senders.
+    """
     raw = RawTables(spark, source_dir)
     rejects = union_all(
         rejected_rows(feed.screen(raw[source]), source) for source, feed in FEEDS.items()
@@ -78,7 +81,10 @@ def staging_rejects(
 
 
 def distribution_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Account for every raw distribution notice: published, or lost at which step."""
+    """Balance raw notices against published payments, month by month and step by step.
+
+    It shows that nothing vanishes unexplained, and which step loses most.
+    """
     models = open_models(spark, source_dir)
     return reconcile_notices(
         models["raw_distributions"], models["current_funds"], models["listings"]

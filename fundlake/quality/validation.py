@@ -78,13 +78,13 @@ def top_level_keys(raw: DataFrame) -> DataFrame:
 def warehouse_test(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Run every check on a freshly built warehouse and summarise the results per model."""
+    """Build the warehouse, put it through all 133 checks, and give a verdict per model."""
     warehouse = _built(spark, source_dir, target_dir)
     return suite.summarise(suite.check_warehouse(warehouse).results)
 
 
 def check_bronze_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the failures of each check on the staged models."""
+    """Tell how often each declared check fails on the typed rows, to judge the senders by."""
     models = open_models(spark, source_dir)
     frames = {name: models[name] for name in in_layer(BRONZE)}
     return suite.results_frame(spark, suite.check_models(spark, frames))
@@ -93,28 +93,31 @@ def check_bronze_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_silver_layer(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Count the failures of each check on the silver models."""
+    """Tell how often each declared check fails once the business rules are applied."""
     return _check_layer(spark, source_dir, target_dir, SILVER)
 
 
 def check_gold_layer(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Count the failures of each check on the gold tables."""
+    """Tell how often each declared check fails in the tables that dashboards read."""
     return _check_layer(spark, source_dir, target_dir, GOLD)
 
 
 def gold_quarantine(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Set aside the gold rows that fail a check, with the reasons, and publish the rest."""
+    """Split each gold table into clean rows and quarantined ones, and list what those fail.
+
+    Dashboards can then read the clean tables, without one bad row blocking a whole table.
+    """
     return quarantine_gold(_built(spark, source_dir, target_dir))
 
 
 def check_failure_records(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Keep the rows and repeated keys behind every failed check, in all three layers."""
+    """Keep the rows and repeated keys behind every failed check, so that it can be traced."""
     return store_failures(_built(spark, source_dir, target_dir))
 
 
@@ -130,7 +133,10 @@ def warehouse_catalog(
 def column_name_audit(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Show which model columns and raw keys carry names from the Portuguese source systems."""
+    """List all model columns and raw keys, marking names that contain a Portuguese word.
+
+    Raw keys may have such names; a model column that does has escaped standardising.
+    """
     raw = RawTables(spark, source_dir)
     columns = suite.model_columns(spark, _built(spark, source_dir, target_dir).published())
     keys = (

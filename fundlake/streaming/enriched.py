@@ -51,7 +51,10 @@ class LiveDistributions:
     def _priced(self, notices: DataFrame) -> DataFrame:
         listings = self._listings.join(notices.select("cnpj").distinct(), "cnpj", "semi")
         quotes = self._quotes.join(listings.select("ticker").distinct(), "ticker", "semi")
-        return distributions.with_yield(notices, listings, quotes, self._splits)
+        return distributions.with_yield(
+            distributions.with_adjusted_amount(notices, self._splits),
+            distributions.base_prices(notices, listings, quotes),
+        )
 
 
 class LiveIndicators:
