@@ -9,6 +9,7 @@ from fundlake.functions.dates import in_trailing_months, month_number
 from fundlake.functions.numbers import TOLERANCE, quotient, ratio, zero_if_noise
 from fundlake.models.distributions import daily_payments
 from fundlake.models.reports import MONTH_KEY, QUARTER_KEY
+from fundlake.models.splits import split_adjusted, with_split_factor
 from fundlake.operators.frames import union_all
 from fundlake.operators.joins import last_on_or_before, spread_join
 from fundlake.plans.warehouse import open_models
@@ -69,6 +70,24 @@ def trailing_yields(prices: DataFrame, distributions: DataFrame) -> DataFrame:
     )
 
 
+def comparable_yields(yields: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each priced distribution's yield as published, and with the price in today's shares too."""
+    priced = yields.where("base_close_price > 0").drop("cumulative_split_factor")
+    return (
+        with_split_factor(priced, splits, "quote_date", spread_by="distribution_key")
+        .selectExpr("*", f"{split_adjusted('base_close_price')} AS adjusted_price")
+        .selectExpr(
+            "distribution_key",
+            "cnpj",
+            "base_date",
+            "adjusted_amount",
+            "adjusted_price",
+            "distribution_yield AS published_yield",
+            f"{quotient('adjusted_amount', 'adjusted_price')} AS like_for_like_yield",
+        )
+    )
+
+
 def price_drops(prices: DataFrame, distributions: DataFrame) -> DataFrame:
     """Per fund and base date, the share of the payment by which the next price was lower."""
     following = "OVER (PARTITION BY cnpj ORDER BY date)"
@@ -202,6 +221,17 @@ def daily_trailing_yield(spark: SparkSession, source_dir: str) -> DataFrame:
     return trailing_yields(models["daily_prices"], models["adjusted_distributions"])
 
 
+def like_for_like_yields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restate each payment's yield so that later splits don't move it.
+
+    The published yield adjusts the amount but not the price, so a ten-for-one split shrinks all of
+    a fund's earlier yields tenfold.
+    """
+    models = open_models(spark, source_dir)
+    models.share("current_funds", "stage_ticker_history", "stage_distributions")
+    return comparable_yields(models["distribution_yields"], models["stage_splits"])
+
+
 def ex_date_price_drop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare each payment with the fall in price after its base date.
 

@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.definitions import definition
 from fundlake.models import bronze
 from fundlake.models.reports import MONTHLY_VERSION
 from fundlake.operators.frames import in_parallel, union_all
@@ -24,12 +23,6 @@ DEFAULT_DATES = (
     date(2025, 1, 1),
 )
 
-# What the default dates give, in DuckDB SQL; see ``fundlake.definitions``.
-SNAPSHOTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT DATE '{day}' AS snapshot_date, * FROM ({definition('fund_indicators', str(day))})"
-    for day in DEFAULT_DATES
-)
-
 
 def backfill(raw: RawInput, table: Table, dates: Sequence[date]) -> None:
     """Store the dashboard for each date, from only the rows loaded before that day began.

@@ -67,6 +67,7 @@ _ALL = (
     returns.fund_market_beta,
     returns.fund_internal_return,
     payouts.daily_trailing_yield,
+    payouts.like_for_like_yields,
     payouts.ex_date_price_drop,
     payouts.payout_streaks,
     payouts.trailing_cash_payout,

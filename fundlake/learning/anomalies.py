@@ -19,6 +19,7 @@ from fundlake.plans.warehouse import open_models
 from fundlake.storage.scratch import materialize
 
 SIGNALS = ("price_spike", "day_range", "intraday_move", "volume", "trades")
+_SHOWN = ("ticker", "date", "close_price", "financial_volume", "trade_count")
 
 # In standard deviations: left out of learning, and flagged when scoring.
 SUSPICIOUS_FROM = 6
@@ -40,11 +41,11 @@ def quote_signals(quotes: DataFrame) -> DataFrame:
     """The signals of each quote, as logarithmic differences; null where a figure is missing.
 
     ``price_spike`` is measured against the nearer of the two neighbouring closes. A split, after
-    which the price stays at its new level, is therefore no spike.
+    which the price stays at its new level, is therefore no spike. Prices wander with the square
+    root of time, so each step is divided by that, and thin trading is no spike either.
     """
     logs = quotes.selectExpr(
-        "ticker",
-        "date",
+        *_SHOWN,
         *(
             f"ln(if({name}_price <= 0, {_LEAST_PRICE}, {name}_price)) AS {name}"
             for name in ("open", "high", "low", "close")
@@ -52,14 +53,15 @@ def quote_signals(quotes: DataFrame) -> DataFrame:
         "signum(financial_volume) * log1p(abs(financial_volume)) AS volume",
         "signum(trade_count) * log1p(abs(trade_count)) AS trades",
     )
-    by_date = "OVER (PARTITION BY ticker ORDER BY date)"
-    return logs.selectExpr(
-        "*",
-        f"close - lag(close) IGNORE NULLS {by_date} AS step_in",
-        f"close - lead(close) IGNORE NULLS {by_date} AS step_out",
-    ).selectExpr(
-        "ticker",
-        "date",
+
+    def step(neighbour: str) -> str:
+        by_date = "IGNORE NULLS OVER (PARTITION BY ticker ORDER BY date)"
+        days = f"abs(datediff(date, {neighbour}(nvl2(close, date, NULL)) {by_date}))"
+        return f"(close - {neighbour}(close) {by_date}) / sqrt({days})"
+
+    steps = logs.selectExpr("*", f"{step('lag')} AS step_in", f"{step('lead')} AS step_out")
+    return steps.selectExpr(
+        *_SHOWN,
         "if(abs(step_out) < abs(step_in), step_out, coalesce(step_in, step_out)) AS price_spike",
         "high - low AS day_range",
         "close - open AS intraday_move",
@@ -101,12 +103,11 @@ def score_quotes(signals: DataFrame, normal: Normal) -> DataFrame:
     )
     precisions = _precision_by_presence(signals.sparkSession, normal.covariance)
     return (
-        signals.selectExpr("ticker", "date", *deviations, f"{present} AS present")
+        signals.selectExpr(*_SHOWN, *deviations, f"{present} AS present")
         .join(F.broadcast(precisions), "present")
         .selectExpr("*", f"sqrt({squared}) AS anomaly_score")
         .selectExpr(
-            "ticker",
-            "date",
+            *_SHOWN,
             "anomaly_score",
             f"anomaly_score >= {SUSPICIOUS_FROM} AS is_suspicious",
             f"if(anomaly_score > 0, greatest({standing_out}).name, NULL) AS main_signal",

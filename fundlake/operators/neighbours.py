@@ -47,7 +47,7 @@ def nearest_neighbours(
         .sortWithinPartitions(*along_curves)
         .mapInPandas(_searcher(count, stretch), "id string, neighbour string, similarity double")
         .groupBy("id", "neighbour")
-        .agg(F.expr(f"round(max(similarity), {_SIMILARITY_PLACES}) AS similarity"))
+        .agg(F.expr("max(similarity) AS similarity"))
     )
     return top_rows(candidates, ["id"], ["similarity DESC", "neighbour"], count)
 
@@ -97,10 +97,13 @@ def _searcher(count: int, stretch: int) -> Callable[[Batches], Batches]:
             matches = min(count, len(rows) - 1)
             if matches < 1:
                 continue
-            ids, vectors = rows["id"].to_numpy(), np.stack(rows["vector"])
-            similarity = vectors @ vectors.T
+            by_id = rows.sort_values("id")
+            ids, vectors = by_id["id"].to_numpy(), np.stack(by_id["vector"])
+            similarity = (vectors @ vectors.T).round(_SIMILARITY_PLACES)
             np.fill_diagonal(similarity, -np.inf)
-            best = np.argpartition(similarity, -matches)[:, -matches:]
+            # A handicap below the last decimal place lets the smaller id win a tie.
+            handicap = np.linspace(0, 0.9 * 10**-_SIMILARITY_PLACES, len(ids))
+            best = np.argpartition(similarity - handicap, -matches)[:, -matches:]
             yield pd.DataFrame(
                 {
                     "id": np.repeat(ids, matches),

@@ -5,6 +5,7 @@ models read it. They are still derived anew by every run that needs them; only g
 carried over from earlier runs.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
@@ -17,6 +18,8 @@ from fundlake.plans.lineage import GOLD, MODELS, Models, RawInput, ancestors, se
 from fundlake.plans.warehouse import Warehouse
 from fundlake.quality.suite import CheckResult, Outcome, check_model, results_frame
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 
@@ -82,7 +85,10 @@ def build(raw: RawInput, warehouse: Warehouse, selection: Iterable[str] = MODELS
     warehouse.table("reports", "build_checks").overwrite(results_frame(spark, details))
     schema = "model string, status string, row_count bigint, failed_checks bigint"
     saved = warehouse.table("reports", "build").overwrite(from_rows(spark, runs, schema))
-    return Outcome(saved, any(run.status == "failed" for run in runs))
+    failed_models = [run.model for run in runs if run.status == "failed"]
+    if failed_models:
+        log.warning("the build failed its checks in %s", ", ".join(failed_models))
+    return Outcome(saved, bool(failed_models))
 
 
 def finished_in(warehouse: Warehouse, run_id: str) -> dict[str, int]:

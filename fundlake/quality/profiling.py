@@ -99,7 +99,7 @@ def number_outcomes(rows: DataFrame, source: str) -> DataFrame:
     for name, field in fields.BY_TABLE[source].items():
         if field.kind == "number":
             probes[name] = payload.number_outcome(*field.keys)
-            probes[f"{name}_fallback"] = payload.first_number(*field.keys)
+            probes[f"{name}_fallback"] = payload.first_number(*field.keys[1:])
             counts = ", ".join(f"count_if({name} = '{kind}') AS {kind}" for kind in _OUTCOMES)
             recoverable = f"count_if({name} != 'parsed' AND {name}_fallback IS NOT NULL)"
             summaries.append(f"struct('{name}' AS field, {counts}, {recoverable} AS recoverable)")

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fundlake.definitions import definitions
-from fundlake.incremental.snapshots import SNAPSHOTS_SQL
+from fundlake.incremental.snapshot_definition import SNAPSHOTS_SQL
 from fundlake.jobs import JOBS
 from tests.support import assert_same_rows, defined_rows, rows_of, sql_rows
 

@@ -171,3 +171,8 @@ def test_neighbours_are_mostly_the_true_ones_although_a_third_of_the_vectors_are
 def test_few_vectors_get_all_the_others_as_neighbours(spark, count):
     _, found = neighbours_of(spark, np.random.default_rng(1).normal(size=(count, 12)))
     assert len(found) == count * (count - 1)
+
+
+def test_equally_similar_neighbours_come_by_smallest_id(spark):
+    _, found = neighbours_of(spark, np.ones((10, 12)))
+    assert found[found.id == 3].sort_values("place").neighbour.tolist() == [0, 1, 2, 4, 5]

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from fundlake.analytics.returns import monthly_total_return
-from fundlake.plans import runs
+from fundlake.plans import maintenance, runs
 from fundlake.plans.lineage import GOLD, MODELS, descendants, in_layer
 from fundlake.plans.publishing import dim_funds
 from fundlake.plans.warehouse import Warehouse
@@ -13,7 +13,14 @@ from fundlake.quality import suite, validation
 from fundlake.sources.raw import RawTables
 from fundlake.storage import files
 from tests.small_market import ALPHA, BETA, SMALL_MARKET, fund, notice, quote
-from tests.support import assert_same_rows, defined_rows, raw_frames, rows_of, values_of
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    raw_frames,
+    rows_of,
+    values_of,
+    write_raw_tables,
+)
 
 
 def market_with(spark, **more):
@@ -103,6 +110,21 @@ def test_a_rebuild_combines_fresh_models_with_the_gold_tables_it_leaves_alone(sp
     ]
 
 
+def test_resume_and_rebuild_report_on_the_gold_tables(spark, tmp_path):
+    source, target = write_raw_tables(tmp_path / "raw", **SMALL_MARKET), str(tmp_path / "lake")
+    runs.refresh(RawTables(spark, source), Warehouse(spark, target), ["dim_funds"], "monday")
+
+    resumed = maintenance.warehouse_resume(spark, source, target, "monday")
+    assert values_of(resumed.where("written_in_attempt != 2")) == [("dim_funds", 1, 2)]
+
+    resent = write_raw_tables(tmp_path / "resent", raw_quotes=[quote("AAAA11", "2024-07-31", 120)])
+    report = maintenance.warehouse_rebuild_selected(spark, resent, target, "fact_daily_quotes")
+    assert values_of(report.where("rebuilt OR rows_before != rows_after")) == [
+        ("fact_daily_quotes", True, 4, 1, date(2024, 7, 31)),
+        ("fund_indicators", True, 2, 2, date(2024, 7, 31)),
+    ]
+
+
 def test_published_models_are_queryable_by_layer_and_name(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), database_prefix="trial_")
     for ticker in ("OLDA11", "AAAA11"):
