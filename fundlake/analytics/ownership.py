@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.text import matches
 from fundlake.operators.components import component_roots
-from fundlake.operators.joins import last_on_or_before, spread_join
+from fundlake.operators.joins import adaptive_join, last_on_or_before, spread_join
 from fundlake.operators.periods import (
     OPEN_END,
     OPEN_START,
@@ -40,12 +40,20 @@ def conflicts(claims: DataFrame) -> DataFrame:
     Two periods overlap exactly if one starts within the other, and the join finds only those. So
     the work follows the number of conflicts, not the square of the funds that ever had the ticker.
     """
-    held = merge_periods(claims.where("ticker != ''"), ["ticker", "cnpj"])
+    claims = materialize(claims.where("ticker != ''"))
+    shared = claims.groupBy("ticker").agg(F.expr("min(cnpj) < max(cnpj) AS shared")).where("shared")
+    held = merge_periods(adaptive_join(claims, shared, ["ticker"], "semi"), ["ticker", "cnpj"])
     holders = period_blocks(held).selectExpr(
         "ticker", "block", "cnpj AS holder", "last_day AS held_until"
     )
-    starts = day_blocks(held, "first_day")
-    overlaps = spread_join(starts, holders, ["ticker", "block"], "cnpj", condition="cnpj != holder")
+    overlaps = spread_join(
+        day_blocks(held, "first_day"),
+        holders,
+        ["ticker", "block"],
+        spread_by="cnpj",
+        condition="cnpj != holder",
+        fans_out=True,
+    )
     pair = F.expr("least(cnpj, holder) AS cnpj_a"), F.expr("greatest(cnpj, holder) AS cnpj_b")
     return overlaps.groupBy("ticker", *pair).agg(
         F.expr(f"{day_of('min(first_day)')} AS overlap_from"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fundlake.incremental.upsert import by_period
 from fundlake.models import bronze
 from fundlake.operators.frames import in_parallel, union_all
-from fundlake.operators.joins import spread_join
+from fundlake.operators.joins import adaptive_join, spread_join
 from fundlake.plans.lineage import Models, RawInput
 from fundlake.plans.warehouse import Warehouse
 from fundlake.storage.scratch import Scratch
@@ -180,10 +180,8 @@ class ModelMerge:
         return models[self.rules.model]
 
     def _keep_insertion(self, rebuilt: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
-        # Compared as a struct, a key with a null cnpj finds its stored row like any other.
-        key = f"struct({', '.join(self.rules.key)})"
-        earlier = stored.selectExpr(f"{key} AS stored_key", "inserted_batch")
-        return rebuilt.join(earlier, F.expr(f"{key} = stored_key"), "left").selectExpr(
+        earlier = stored.select(*self.rules.key, "inserted_batch")
+        return adaptive_join(rebuilt, earlier, self.rules.key, "left").selectExpr(
             *rebuilt.columns, f"coalesce(inserted_batch, int({batch_id})) AS inserted_batch"
         )
 

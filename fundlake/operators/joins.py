@@ -23,7 +23,9 @@ def spread_join(
     spread_by: str,
     how: str = "inner",
     condition: str = "true",
+    *,
     null_safe: bool = False,
+    fans_out: bool = False,
 ) -> DataFrame:
     """Join a much smaller ``lookup`` on ``keys`` and ``condition``, splitting every key by a salt.
 
@@ -31,7 +33,8 @@ def spread_join(
     rows to the same place. Adaptive execution goes on to split what is still too large. Nothing is
     hinted: Spark broadcasts the copies only if they are below the session's threshold.
 
-    ``how`` is inner, left, semi or anti.
+    ``how`` is inner, left, semi or anti. Say that a join ``fans_out`` if small inputs can give a
+    large result; adaptive execution, which sizes tasks by their input, then cannot merge its tasks.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     equal = "<=>" if null_safe else "="
@@ -39,6 +42,10 @@ def spread_join(
     # Unlike pmod, a mask is never null, so the join pushes no filter into plans that others share.
     salted = facts.selectExpr("*", f"hash({spread_by}) & {SALTS - 1} AS _salt")
     copies = replicate(lookup.withColumnsRenamed(renamed), SALTS, "_copy")
+    if fans_out:
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = salted.repartition(tasks, *keys, "_salt")
+        copies = copies.repartition(tasks, *renamed.values(), "_copy")
     joined = salted.join(copies, F.expr(f"{same_key} AND _salt = _copy AND ({condition})"), how)
     return joined.drop("_salt", "_copy", *renamed.values())
 

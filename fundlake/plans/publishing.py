@@ -1,7 +1,8 @@
 """Jobs that publish the warehouse, or one model of it.
 
 Each reads the raw tables in ``source_dir`` and writes under ``target_dir``. Without a target it
-makes a trial run in scratch space.
+makes a trial run in scratch space. A job for one gold table also saves the results of that table's
+checks in ``checks/<model>``, and drops no row for them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,7 +126,7 @@ def fund_quarterly_history(
     release.publish("quarterly_ffo")
     history = release.publish("fund_quarterly_history")
     filled = suite.check_net_worth_filled(history, release.models["monthly_reports"])
-    release.report("fund_quarterly_history", filled)
+    suite.report_model(release.warehouse, "fund_quarterly_history", filled)
     return history
 
 
@@ -168,13 +169,7 @@ class _Release:
         for parent in MODELS[model].parents:
             self.models[parent] = self.warehouse.read(parent)
 
-    def report(self, model: str, *further: suite.CheckResult) -> None:
-        """Save the results of a published model's checks in ``reports/<model>_checks``."""
-        results = [*suite.check_model(model, self.models[model]), *further]
-        frame = suite.results_frame(self.warehouse.spark, results)
-        self.warehouse.table("reports", f"{model}_checks").overwrite(frame)
-
     def publish_checked(self, model: str) -> DataFrame:
         stored = self.publish(model)
-        self.report(model)
+        suite.report_model(self.warehouse, model)
         return stored

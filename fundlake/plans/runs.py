@@ -14,9 +14,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators.frames import from_rows, union_all
-from fundlake.plans.lineage import GOLD, MODELS, Models, RawInput, ancestors, select
+from fundlake.plans.lineage import GOLD, MODELS, Models, RawInput, ancestors, in_layer, select
 from fundlake.plans.warehouse import Warehouse
-from fundlake.quality.suite import CheckResult, Outcome, check_model, results_frame
+from fundlake.quality.suite import Outcome, report_model
 
 log = logging.getLogger(__name__)
 
@@ -65,24 +65,20 @@ def build(raw: RawInput, warehouse: Warehouse, selection: Iterable[str] = MODELS
     """Build and check model by model, saving the results in ``reports/build``.
 
     A model that fails a check stays built, but everything downstream of it is skipped and keeps its
-    former table. Independent branches go on.
+    former table. Independent branches go on. ``checks/<model>`` says which checks failed.
     """
     spark = warehouse.spark
     names, stored_parents = _with_requirements(selection)
     models = Models(raw, **{name: warehouse.read(name) for name in stored_parents})
-    checks: dict[str, list[CheckResult]] = {}
 
     def publish_and_check(name: str, upstream: list[ModelRun]) -> ModelRun:
         if any(run.status != "passed" for run in upstream):
             return ModelRun(name, "skipped")
         models[name] = warehouse.publish(name, models[name])
-        checks[name] = check_model(name, models[name])
-        failed = sum(result.failures > 0 for result in checks[name])
+        failed = report_model(warehouse, name).where("failures > 0").count()
         return ModelRun(name, "failed" if failed else "passed", models[name].count(), failed)
 
     runs = _after_ancestors(spark, names, publish_and_check)
-    details = [result for results in checks.values() for result in results]
-    warehouse.table("reports", "build_checks").overwrite(results_frame(spark, details))
     schema = "model string, status string, row_count bigint, failed_checks bigint"
     saved = warehouse.table("reports", "build").overwrite(from_rows(spark, runs, schema))
     failed_models = [run.model for run in runs if run.status == "failed"]
@@ -116,8 +112,9 @@ def _with_requirements(selection: Iterable[str]) -> tuple[list[str], set[str]]:
     wanted, stored = set(select(selection)), set()
     for name in reversed(MODELS):
         if name in wanted:
-            for parent in MODELS.keys() & set(MODELS[name].parents) - wanted:
-                (stored if MODELS[parent].layer == GOLD else wanted).add(parent)
+            missing = set(MODELS[name].parents).intersection(MODELS) - wanted
+            stored |= missing.intersection(in_layer(GOLD))
+            wanted |= missing - stored
     return select(wanted), stored
 
 

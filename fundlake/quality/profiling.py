@@ -10,7 +10,7 @@ from fundlake.operators.order_statistics import percentile, with_cumulative_weig
 from fundlake.plans.lineage import RawInput
 from fundlake.sources import fields
 from fundlake.sources.raw import RAW_TABLES, RawTables
-from fundlake.storage.scratch import Scratch
+from fundlake.storage.scratch import Scratch, materialize
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
@@ -118,12 +118,12 @@ def freshness(rows: DataFrame) -> DataFrame:
     newest of them, not with the clock.
     """
     sent = {"updated_at": fields.SENDER_TIMES["updated_at"]}
-    lags = (
+    lags = materialize(
         payload.read_fields(rows, sent, keep=["source", "loaded_at"])
         .groupBy("source", F.expr(f"{seconds_between('updated_at', 'loaded_at')} AS lag"))
         .agg(F.expr("count(*) AS row_count"), F.expr("max(loaded_at) AS last_loaded_at"))
     )
-    lags = Scratch(rows.sparkSession).materialize(lags)
+    # An empty table still gets its row.
     placeholders = from_rows(rows.sparkSession, zip(RAW_TABLES), "source string")
     return (
         with_cumulative_weight(lags, ["source"], "lag", weight="if(lag IS NULL, 0, row_count)")

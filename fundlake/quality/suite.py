@@ -1,8 +1,7 @@
 """Running the declared checks on the warehouse."""
 
-import logging
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +9,12 @@ from pyspark.sql import functions as F
 from fundlake.functions.numbers import exact_difference
 from fundlake.functions.text import literal
 from fundlake.models.reports import QUARTER_KEY, quarter_end_net_worth
-from fundlake.operators.frames import from_rows, in_parallel
+from fundlake.operators.frames import from_rows, union_all
 from fundlake.plans.lineage import MODELS
 from fundlake.plans.warehouse import Warehouse
-from fundlake.quality.checks import count_failures
+from fundlake.quality.checks import Check, count_failures
 from fundlake.quality.declared import CHECKS
 
-log = logging.getLogger(__name__)
-
 # Words of the Portuguese source systems that must not appear in a model's column names.
 DENIED_WORDS = (
     "patrimonio",
@@ -32,14 +29,6 @@ DENIED_WORDS = (
 )
 
 
-@dataclass(frozen=True)
-class CheckResult:
-    model: str
-    check_name: str
-    subject: str
-    failures: int
-
-
 @dataclass(frozen=True)
 class Outcome:
     """The saved results of a run, and whether any check failed in it."""
@@ -48,41 +37,34 @@ class Outcome:
     failed: bool
 
 
-def check_model(model: str, frame: DataFrame) -> list[CheckResult]:
-    """Run one model's declared checks and log those that fail."""
-    results = [CheckResult(model, *row) for row in count_failures(frame, CHECKS[model]).collect()]
-    for result in results:
-        if result.failures:
-            log.info("check failed: %s", result)
-    return results
-
-
-def check_models(spark: SparkSession, frames: Mapping[str, DataFrame]) -> list[CheckResult]:
-    """Run the declared checks of several models side by side."""
-    per_model = in_parallel(spark, lambda model: check_model(model, frames[model]), list(frames))
-    return [result for results in per_model for result in results]
+def check_models(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per declared check of the given models, with its number of ``failures``."""
+    return union_all(
+        count_failures(frame, CHECKS[model]).selectExpr(f"'{model}' AS model", "*")
+        for model, frame in frames.items()
+    )
 
 
-def results_frame(spark: SparkSession, results: list[CheckResult]) -> DataFrame:
-    schema = "model string, check_name string, subject string, failures bigint"
-    return from_rows(spark, map(astuple, results), schema)
+def report_model(warehouse: Warehouse, model: str, *further: DataFrame) -> DataFrame:
+    """Save a published model's check results, and any further ones, in ``checks/<model>``."""
+    results = union_all([check_models({model: warehouse.read(model)}), *further])
+    return warehouse.table("checks", model).overwrite(results)
 
 
 def check_warehouse(warehouse: Warehouse) -> Outcome:
     """Run every check on a built warehouse and save one row per check in ``reports/checks``.
 
-    Besides the declared checks, these are the filling of quarterly net worth and the column names.
+    Besides the declared checks, these are the filling of quarterly net worth and, under the name
+    ``catalog``, the column names.
     """
-    spark = warehouse.spark
     frames = {model: warehouse.read(model) for model in MODELS}
-    names = with_denied(model_columns(spark, frames))
     results = [
-        *check_models(spark, frames),
+        check_models(frames),
         check_net_worth_filled(frames["fund_quarterly_history"], frames["monthly_metrics"]),
-        CheckResult("catalog", "denied_names", "column_name", names.where("denied").count()),
+        check_column_names(warehouse.spark, frames),
     ]
-    saved = warehouse.table("reports", "checks").overwrite(results_frame(spark, results))
-    return Outcome(saved, any(result.failures for result in results))
+    saved = warehouse.table("reports", "checks").overwrite(union_all(results))
+    return Outcome(saved, not saved.where("failures > 0").isEmpty())
 
 
 def summarise(results: DataFrame) -> DataFrame:
@@ -107,10 +89,18 @@ def compare_net_worth(quarters: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
-def check_net_worth_filled(quarters: DataFrame, months: DataFrame) -> CheckResult:
+def check_net_worth_filled(quarters: DataFrame, months: DataFrame) -> DataFrame:
     """Count the quarters that lack a net worth although one of their months states one."""
-    unfilled = compare_net_worth(quarters, months).where("violated").count()
-    return CheckResult("fund_quarterly_history", "filled_from_month", "net_worth", unfilled)
+    check = Check("filled_from_month", ("net_worth",), "violated")
+    counted = count_failures(compare_net_worth(quarters, months), [check])
+    return counted.selectExpr("'fund_quarterly_history' AS model", "*")
+
+
+def check_column_names(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the columns of the given models whose names contain a denied word."""
+    check = Check("denied_words", ("column_name",), "denied")
+    counted = count_failures(with_denied(model_columns(spark, frames)), [check])
+    return counted.selectExpr("'catalog' AS model", "*")
 
 
 def model_columns(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -86,8 +86,7 @@ def warehouse_test(
 def check_bronze_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell how often each declared check fails on the typed rows, to judge the senders by."""
     models = open_models(spark, source_dir)
-    frames = {name: models[name] for name in in_layer(BRONZE)}
-    return suite.results_frame(spark, suite.check_models(spark, frames))
+    return suite.check_models({name: models[name] for name in in_layer(BRONZE)})
 
 
 def check_silver_layer(
@@ -158,5 +157,4 @@ def _check_layer(
     spark: SparkSession, source_dir: str, target_dir: str | None, layer: str
 ) -> DataFrame:
     warehouse = _built(spark, source_dir, target_dir, layer)
-    frames = {name: warehouse.read(name) for name in in_layer(layer)}
-    return suite.results_frame(spark, suite.check_models(spark, frames))
+    return suite.check_models({name: warehouse.read(name) for name in in_layer(layer)})

@@ -80,8 +80,8 @@ class LiveIndicators:
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         def reprice(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             shown = stored.selectExpr("ticker", "last_quote AS shown_quote")
-            moved = arrived.join(shown, "ticker").where("(last_quote <= shown_quote) IS NOT TRUE")
-            moved = moved.drop("shown_quote")
+            is_newer = "shown_quote IS NULL OR last_quote > shown_quote"
+            moved = arrived.join(shown, "ticker").where(is_newer).drop("shown_quote")
             repriced = self._dashboard(self._funds.join(moved, "ticker", "semi"), moved)
             return stored.join(moved, "ticker", "anti").unionByName(repriced)
 

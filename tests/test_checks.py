@@ -96,5 +96,5 @@ def test_denied_words_are_whole_parts_of_a_name(spark):
 def test_a_quarter_left_without_its_monthly_net_worth_is_found(spark):
     models = Models(raw_frames(spark, **SMALL_MARKET))
     months = models["monthly_reports"]
-    assert suite.check_net_worth_filled(models["quarterly_reports"], months).failures == 1
-    assert suite.check_net_worth_filled(models["quarterly_ffo"], months).failures == 0
+    assert suite.check_net_worth_filled(models["quarterly_reports"], months).first().failures == 1
+    assert suite.check_net_worth_filled(models["quarterly_ffo"], months).first().failures == 0

@@ -42,8 +42,10 @@ def test_spread_join_equals_a_plain_join(spark, chance, how, null_safe):
     lookup = from_rows(spark, [("hot", 5), ("hot", 20), ("a", 0), (None, 0)], "key string, low int")
     condition = f"key {'<=>' if null_safe else '='} other AND value >= low"
     plain = facts.join(lookup.withColumnRenamed("key", "other"), F.expr(condition), how)
-    spread = spread_join(facts, lookup, ["key"], "value", how, "value >= low", null_safe)
-    assert_same_rows(spread, plain.drop("other"))
+    for fans_out in (False, True):
+        options = {"null_safe": null_safe, "fans_out": fans_out}
+        spread = spread_join(facts, lookup, ["key"], "value", how, "value >= low", **options)
+        assert_same_rows(spread, plain.drop("other"))
 
 
 def test_as_of_join_takes_the_latest_fact_even_if_its_value_is_null(spark, chance):

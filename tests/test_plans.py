@@ -19,7 +19,6 @@ LAZY_JOBS = [
     "point_in_time_price_to_book",
     "quote_ownership",
     "segment_return_index",
-    "ticker_ownership_conflicts",
     "unexplained_price_jumps",
 ]
 
@@ -97,3 +96,9 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, plan_of):
 
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_conflicts_are_joined_by_block_in_a_fixed_number_of_tasks(spark, plan_of, messy_dir):
+    plan = plan_of(JOBS["ticker_ownership_conflicts"](spark, messy_dir))
+    assert len(re.findall(r"hashpartitioning\(.*block.*REPARTITION_BY_NUM", plan)) == 2
+    assert not re.search("parseJson|CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)

@@ -144,7 +144,7 @@ def test_a_gold_job_reports_its_checks_without_dropping_rows(spark, warehouse, m
         row for row in defined_rows(messy_dir, "gold_check_failures") if row["model"] == "dim_funds"
     ]
     assert any(row["failures"] for row in expected)
-    assert_same_rows(warehouse.table("reports", "dim_funds_checks").read(), expected)
+    assert_same_rows(warehouse.table("checks", "dim_funds").read(), expected)
     assert_same_rows(published, defined_rows(messy_dir, "dim_funds"))
 
 
