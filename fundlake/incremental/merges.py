@@ -126,7 +126,7 @@ class ModelMerge:
             return
         with Scratch(self.spark) as scratch:
             scope = scratch.materialize(self.scope_of(batch_id))
-            inputs = self._narrow(known, scope)
+            inputs = self._narrow(known, scope, scratch)
             quarters = self.table.partitions_of(inputs[self.rules.origin])
             stored = self.table.read(quarters)
             rebuilt = self._keep_insertion(self._build(inputs), stored, batch_id)
@@ -134,7 +134,17 @@ class ModelMerge:
             self.table.replace_partitions(quarters, untouched.unionByName(rebuilt), batch_id)
 
     def scope_of(self, batch_id: int) -> DataFrame:
-        """The ``cnpj``, ``first_day`` and ``last_day`` that a logged batch can affect."""
+        """Per ``cnpj``, the ``first_day`` and ``last_day`` of the rows a logged batch can affect.
+
+        A day's quotes reach every fund that traded, but few of those have a row that they price.
+        Leaving the others out keeps their quote histories from being shuffled.
+        """
+        day = self.rules.day
+        reached = self._match(self.logs[self.rules.origin].read(), self._reach_of(batch_id), "semi")
+        days = reached.selectExpr("cnpj", f"{day} AS first_day", f"{day} AS last_day")
+        return _widest_span(days, "cnpj")
+
+    def _reach_of(self, batch_id: int) -> DataFrame:
         spans = []
         for name, (first, last) in self.rules.reach.items():
             arrived = self.logs[name].read({str(batch_id)})
@@ -153,7 +163,9 @@ class ModelMerge:
             for name in ("stage_funds", "stage_ticker_history")
         )
 
-    def _narrow(self, known: Mapping[str, DataFrame], scope: DataFrame) -> dict[str, DataFrame]:
+    def _narrow(
+        self, known: Mapping[str, DataFrame], scope: DataFrame, scratch: Scratch
+    ) -> dict[str, DataFrame]:
         """Cut the logs down to what the rows in scope are built from."""
         inputs = {}
         for name, log in known.items():
@@ -161,6 +173,8 @@ class ModelMerge:
                 inputs[name] = self._match(log, scope, "semi")
             elif name == "closing_quotes":
                 tickers = _widest_span(self._tickers_ever().join(scope, "cnpj"), "ticker")
+                # Stored, a short list is known to be short, and filters the log without a shuffle.
+                tickers = scratch.materialize(tickers)
                 needed = self.rules.quotes_needed
                 inputs[name] = spread_join(log, tickers, ["ticker"], "date", "semi", needed)
             else:

@@ -1,7 +1,7 @@
 """Jobs that apply the declared checks to the warehouse.
 
-Those that take a ``target_dir`` build the warehouse there first. To check one that is already
-built, call ``suite.check_warehouse`` or ``quarantine_gold``.
+Those that take a ``target_dir`` examine the warehouse there as it is. Only models that it lacks are
+built first, from the raw tables in ``source_dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +78,7 @@ def top_level_keys(raw: DataFrame) -> DataFrame:
 def warehouse_test(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Build the warehouse, put it through all 133 checks, and give a verdict per model."""
+    """Put the warehouse through all 133 checks, and give a verdict per model."""
     warehouse = _built(spark, source_dir, target_dir)
     return suite.summarise(suite.check_warehouse(warehouse).results)
 
@@ -149,7 +149,8 @@ def _built(
     spark: SparkSession, source_dir: str, target_dir: str | None, layer: str | None = None
 ) -> Warehouse:
     warehouse = Warehouse(spark, target_dir)
-    runs.refresh(RawTables(spark, source_dir), warehouse, in_layer(layer) if layer else MODELS)
+    missing = set(in_layer(layer) if layer else MODELS) - warehouse.published().keys()
+    runs.refresh(RawTables(spark, source_dir), warehouse, missing)
     return warehouse
 
 

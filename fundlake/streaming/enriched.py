@@ -13,7 +13,7 @@ from fundlake.operators.ranking import as_struct, newest
 from fundlake.plans.lineage import Models
 from fundlake.plans.warehouse import Warehouse
 from fundlake.sources.raw import no_rows
-from fundlake.storage.scratch import materialize_all
+from fundlake.storage.scratch import Scratch, materialize_all
 
 
 class LiveDistributions:
@@ -29,16 +29,20 @@ class LiveDistributions:
             static["stage_splits"],
         ]
         self._listings, self._quotes, self._splits = materialize_all(needed)
-        schema = self._priced(self._notices(no_rows(warehouse.spark))).schema
+        schema = self._priced(self._notices(no_rows(warehouse.spark)), self._listings).schema
         self.table = warehouse.table("live", "distribution_yields")
         self.table.create(schema, by_period("base_date", "quarter"))
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         def newest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            versions = stored.unionByName(self._priced(arrived))
+            # Stored, a short list is known to be short, and filters the quotes without a shuffle.
+            payers = arrived.select("cnpj").distinct()
+            listings = scratch.materialize(self._listings.join(payers, "cnpj", "semi"))
+            versions = stored.unionByName(self._priced(arrived, listings))
             return newest(versions, ["distribution_key"], distributions.NOTICE_VERSION)
 
-        upsert(self.table, self._notices(raw), batch_id, newest_versions)
+        with Scratch(self.table.spark) as scratch:
+            upsert(self.table, self._notices(raw), batch_id, newest_versions)
 
     def read(self) -> DataFrame:
         owned = self.table.read().where("current_ticker IS NOT NULL")
@@ -48,8 +52,7 @@ class LiveDistributions:
         notices = distributions.newest_notices(bronze.DISTRIBUTIONS.stage(raw))
         return distributions.with_owner(notices, self._listings, "left")
 
-    def _priced(self, notices: DataFrame) -> DataFrame:
-        listings = self._listings.join(notices.select("cnpj").distinct(), "cnpj", "semi")
+    def _priced(self, notices: DataFrame, listings: DataFrame) -> DataFrame:
         quotes = self._quotes.join(listings.select("ticker").distinct(), "ticker", "semi")
         return distributions.with_yield(
             distributions.with_adjusted_amount(notices, self._splits),

@@ -55,6 +55,14 @@ def test_other_feeds_restate_remove_and_readmit_a_distribution(spark):
     assert after(5, raw_ticker_history=[fund(ALPHA, "AAAA11")]) == [(1, 90, 5)]
 
 
+def test_a_quote_puts_only_the_distributions_from_its_date_on_in_scope(spark):
+    merge = merges.ModelMerge(Warehouse(spark), merges.DISTRIBUTIONS)
+    merge.apply(raw_frames(spark, **SMALL_MARKET), 1)
+    quotes = [quote("AAAA11", "2024-04-20", 105), quote("BBBC11", "2024-04-20", 9)]
+    merge.apply(raw_frames(spark, raw_quotes=quotes), 2)
+    assert values_of(merge.scope_of(2)) == [(ALPHA, date(2024, 5, 2), date(2024, 5, 2))]
+
+
 def test_a_stopped_batch_is_redelivered_and_rewrites_only_its_own_quarter(spark, monkeypatch):
     merge = merges.ModelMerge(Warehouse(spark), merges.MONTHLY_HISTORY)
     merge.apply(raw_frames(spark, **SMALL_MARKET), 1)

@@ -148,8 +148,12 @@ def test_a_gold_job_reports_its_checks_without_dropping_rows(spark, warehouse, m
     assert_same_rows(published, defined_rows(messy_dir, "dim_funds"))
 
 
-def test_checking_a_warehouse_saves_every_result_and_changes_no_model(messy_warehouse):
+def test_checking_a_warehouse_saves_every_result_and_changes_no_model(
+    spark, messy_warehouse, messy_dir, empty_dir
+):
     before = commit_numbers(messy_warehouse)
+    summary = validation.warehouse_test(spark, empty_dir, messy_warehouse.location)
+    assert_same_rows(summary, defined_rows(messy_dir, "check_summary"))
     assert suite.check_warehouse(messy_warehouse).failed
     assert messy_warehouse.table("reports", "checks").read().count() == 133
     assert commit_numbers(messy_warehouse) == before
@@ -163,17 +167,19 @@ def test_every_gold_row_is_either_clean_or_quarantined(messy_warehouse):
         assert_same_rows(clean.unionByName(set_aside), messy_warehouse.read(model))
 
 
-def test_there_is_one_stored_record_per_failure(messy_warehouse, messy_dir):
-    stored = validation.store_failures(messy_warehouse).groupBy("model", "check_name", "subject")
+def test_there_is_one_stored_record_per_failure(spark, messy_warehouse, messy_dir):
+    records = validation.check_failure_records(spark, messy_dir, messy_warehouse.location)
+    stored = records.groupBy("model", "check_name", "subject")
     assert_same_rows(
         stored.count().withColumnRenamed("count", "failures"),
         [row for row in defined_rows(messy_dir, "declared_check_failures") if row["failures"]],
     )
 
 
-def test_the_catalog_describes_each_column(messy_warehouse):
+def test_the_catalog_describes_each_column(spark, messy_warehouse, messy_dir):
     history = messy_warehouse.read("fund_monthly_history")
-    described = rows_of(validation.describe_model("fund_monthly_history", history))
+    catalog = validation.warehouse_catalog(spark, messy_dir, messy_warehouse.location)
+    described = rows_of(catalog.where("model = 'fund_monthly_history'").orderBy("position"))
     keys = [row["monthly_history_key"] for row in rows_of(history)]
     assert [(row["column_name"], row["data_type"]) for row in described] == history.dtypes
     assert described[0] == {
