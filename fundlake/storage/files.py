@@ -18,6 +18,11 @@ def absolute(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
 def size_in_bytes(scan: DataFrame) -> int:
     """The size of the files behind a plain scan, from the listing that Spark has already made."""
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
@@ -41,12 +46,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, content: str) -> None:
+    create(spark, location, content.encode())
+
+
+def create(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. It must not exist yet."""
     system, path = locate(spark, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
