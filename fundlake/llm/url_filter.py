@@ -68,8 +68,11 @@ def judge(pages: DataFrame, rules: DataFrame, links: DataFrame, *, url: str = "u
     return adaptive_join(rows, verdicts, ["url"], "left").select("row.*", *_RESULTS)
 
 
-def _host(url: Column) -> Column:
-    return _lower_ascii(F.regexp_extract(url, _URL_PARTS, 1))
+def _parts(url: Column) -> tuple[Column, Column, Column]:
+    """The host, the path, and the query with its question mark."""
+    url = F.coalesce(url, F.lit(""))
+    host, path, query = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3))
+    return _lower_ascii(host), path, query
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -78,8 +81,8 @@ def _lower_ascii(text: Column) -> Column:
 
 def _address(url: Column) -> Column:
     """What a URL names, whatever its scheme and fragment; null if it has no host."""
-    path, query = (F.regexp_extract(url, _URL_PARTS, group) for group in (2, 3))
-    return F.concat(F.nullif(_host(url), F.lit("")), F.when(path == "", "/").otherwise(path), query)
+    host, path, query = _parts(url)
+    return F.concat(F.nullif(host, F.lit("")), F.when(path == "", "/").otherwise(path), query)
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -90,9 +93,8 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
         "action",
     )
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    urls = urls.select(
-        "url", _host(urls.url).alias("host"), F.regexp_extract("url", _URL_PARTS, 2).alias("path")
-    )
+    host, path, _ = _parts(urls.url)
+    urls = urls.withColumns({"host": host, "path": path})
     suffixes = [F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)]
     fitting = (
         urls.withColumn("domain", F.explode(F.array_distinct(F.array(*suffixes))))
