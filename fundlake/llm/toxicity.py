@@ -12,7 +12,7 @@ Learning" (NIPS 2002).
 """
 
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, compress
 from random import Random
 from string import ascii_lowercase
 
@@ -44,6 +44,10 @@ _SLICE_SIZE = 1 << 22
 _PASSES = 3
 # The log odds ratio from which a word marks its sentence as toxic before any fit.
 _TELLING_ENOUGH = 4.0
+# A sentence without words lies on the clean margin.
+_BIAS = -1.0
+# The worst of ten times as many clean sentences weighs about this share more.
+_LENGTH_ALLOWANCE = 0.1
 # On the margin, a sentence gets a score of 0.05 or 0.95.
 _STEEPNESS = 3.0
 
@@ -52,11 +56,10 @@ _STEEPNESS = 3.0
 class ToxicityModel:
     landmarks: Landmarks
     coefficients: np.ndarray
-    bias: float
     _memo: Memo = field(default_factory=lambda: Memo(_REMEMBERED_WORDS), repr=False)
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """The margin of each text's worst sentence; -1 if it has no word."""
+        """The margin of each text's worst sentence, allowing for its length; -1 if it has no word."""
         sentences = Sentences.of(texts)
         words = sentences.vocabulary
 
@@ -64,8 +67,8 @@ class ToxicityModel:
             return self.landmarks.project([words[at] for at in missing], self.coefficients).tolist()
 
         sums = sentences.sums(np.array(self._memo.get(words, weigh)))
-        worst = reduce_runs(sums, sentences.texts, np.maximum) + self.bias
-        return np.where(np.diff(sentences.texts) > 0, worst, -1.0)
+        by_chance = 1 + _LENGTH_ALLOWANCE * np.log10(np.maximum(np.diff(sentences.texts), 1))
+        return reduce_runs(sums, sentences.texts, np.maximum) / by_chance + _BIAS
 
 
 @dataclass(frozen=True)
@@ -149,7 +152,7 @@ def fit(
     sentences = Sentences.of(texts)
     usable = _unlike_earlier(sentences)
     if not (toxic & usable).any() or not (~toxic & usable).any():
-        return ToxicityModel(Landmarks(kernel, []), np.empty(0), -1.0)
+        return ToxicityModel(Landmarks(kernel, []), np.empty(0))
     in_toxic, in_clean = (_texts_with(sentences, usable & side) for side in (toxic, ~toxic))
     prior = (toxic & usable).sum() / usable.sum()
     telling = np.log((in_toxic + prior) / prior) - np.log((in_clean + 1 - prior) / (1 - prior))
@@ -168,7 +171,7 @@ def fit(
         model = _fit_sentences(basis, sentences.spelled(examples), toxic[owner[examples]], cost)
         if remaining:
             weights = basis.project(sentences.vocabulary, model.coefficients)
-            suspicion = sentences.sums(weights) + model.bias
+            suspicion = sentences.sums(weights) + _BIAS
             # Any toxic sentence may stand for its text, or milder insults would never be learned.
             np.minimum(suspicion, 0, out=suspicion, where=toxic[owner])
             mistaken = weights * np.log1p(in_clean)
@@ -257,17 +260,22 @@ def _texts_with(sentences: Sentences, among: np.ndarray) -> np.ndarray:
 def _fit_sentences(
     basis: Landmarks, examples: list[list[str]], toxic: np.ndarray, cost: float
 ) -> ToxicityModel:
-    """Fit on the sentences and a garbled copy of each, so that such copies clear the margin too."""
+    """Fit on the sentences, and on variants of them whose labels follow from theirs.
+
+    Garbling doesn't change a label. Any part of a clean sentence is clean, so that the mere lack of
+    friendly words never counts against a text.
+    """
     random = Random(0)
-    examples = examples + [[_garbled(word, random) for word in words] for words in examples]
+    garbled = [[_garbled(word, random) for word in words] for words in examples]
+    parts = [random.sample(words, (len(words) + 1) // 2) for words in compress(examples, ~toxic)]
     whitening = basis.whitening()
     features = []
-    for part in batched(examples, 16):
-        by_word = basis.similarities([word for words in part for word in words])
-        features.append(np.add.reduceat(by_word, bounds_of(list(map(len, part)))[:-1]) @ whitening)
-    signs = np.tile(np.where(toxic, 1, -1), 2)
-    weights, bias = _support_vector_machine(np.concatenate(features), signs, cost)
-    return ToxicityModel(basis, whitening @ weights, bias)
+    for group in batched(examples + garbled + parts, 16):
+        by_word = basis.similarities([word for words in group for word in words])
+        features.append(np.add.reduceat(by_word, bounds_of(list(map(len, group)))[:-1]) @ whitening)
+    labels = np.concatenate([toxic, toxic, np.zeros(len(parts), bool)])
+    weights = _support_vector_machine(np.concatenate(features), labels, cost)
+    return ToxicityModel(basis, whitening @ weights)
 
 
 def _garbled(word: str, random: Random) -> str:
@@ -275,24 +283,28 @@ def _garbled(word: str, random: Random) -> str:
     return word[:place] + random.choice(ascii_lowercase) + word[place:]
 
 
-def _support_vector_machine(
-    features: np.ndarray, signs: np.ndarray, cost: float
-) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the squared hinge loss, by Newton steps.
+def _support_vector_machine(features: np.ndarray, toxic: np.ndarray, cost: float) -> np.ndarray:
+    """The weights that minimise the squared hinge loss, by Newton steps.
 
     See Chapelle, "Training a Support Vector Machine in the Primal" (Neural Computation 2007).
     """
-    signed = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
+    signs = np.where(toxic, 1, -1)
+
+    def shortfalls(weights):
+        return 1 - signs * (features @ weights + _BIAS)
 
     def loss(weights):
-        return weights @ weights / cost + (np.maximum(1 - signed @ weights, 0) ** 2).sum()
+        return weights @ weights / cost + (np.maximum(shortfalls(weights), 0) ** 2).sum()
 
-    weights = np.zeros(signed.shape[1])
+    weights = np.zeros(features.shape[1])
     while True:
-        support = signed[signed @ weights < 1]
+        is_support = shortfalls(weights) >= 0
+        support = features[is_support]
         curvature = support.T @ support + np.eye(len(weights)) / cost
-        step = np.linalg.solve(curvature, support.sum(axis=0)) - weights
-        best = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
-        if loss(best) > loss(weights) * (1 - 1e-6):
-            return weights[:-1], float(weights[-1])
-        weights = best
+        step = np.linalg.solve(curvature, (signs[is_support] - _BIAS) @ support) - weights
+        enough = loss(weights) * (1 - 1e-6)
+        trials = (weights + step / 2**halvings for halvings in range(10))
+        better = next((trial for trial in trials if loss(trial) < enough), None)
+        if better is None:
+            return weights
+        weights = better
