@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Typing a payload costs far more than reading it, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Let equal stages of different queries and micro-batches share one compiled class.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

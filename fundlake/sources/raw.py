@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators.frames import from_rows
-from fundlake.storage import files
 from fundlake.storage.table import Table
 
 RAW_SCHEMA = "payload string, loaded_at timestamp_ntz"
@@ -22,9 +21,6 @@ RAW_TABLES = (
     "raw_fii_quarterly_reports",
 )
 
-_SMALL_TABLE_BYTES = 32 * 2**20
-_BYTES_PER_PARSING_TASK = 2**18
-
 
 @dataclass(frozen=True)
 class RawTables:
@@ -58,21 +54,9 @@ class RawTables:
             rows = rows.where(f"loaded_at >= TIMESTAMP_NTZ '{self.since.isoformat()}'")
         if self.before:
             rows = rows.where(f"loaded_at < TIMESTAMP_NTZ '{self.before.isoformat()}'")
-        return spread_if_small(rows)
+        return rows
 
 
 def no_rows(spark: SparkSession) -> DataFrame:
     """An empty raw table, from which the schema of any model can be derived."""
     return from_rows(spark, [], RAW_SCHEMA)
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small raw table out over the cores; leave a large one in its file splits.
-
-    Spark reads a few megabytes in one or two tasks, but typing a payload costs about twenty times
-    as much as moving it.
-    """
-    stored_bytes = files.size_in_bytes(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, stored_bytes // _BYTES_PER_PARSING_TASK)
-    return rows.repartition(tasks) if tasks > 1 and stored_bytes <= _SMALL_TABLE_BYTES else rows

@@ -9,7 +9,7 @@ from fundlake.jobs import JOBS
 from fundlake.operators.joins import SALTS, adaptive_join, spread_join
 from fundlake.plans.lineage import GOLD, in_layer
 from fundlake.plans.warehouse import open_models
-from fundlake.sources.raw import RawTables, spread_if_small
+from fundlake.sources.raw import RawTables
 
 LAZY_JOBS = [
     "carried_daily_prices",
@@ -53,8 +53,10 @@ def test_quotes_are_parsed_once_and_all_joins_have_keys(static_session, plan_of,
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
 
 
-def test_versions_are_reduced_before_the_only_shuffle(static_session, plan_of, messy_dir):
-    plan = plan_of(open_models(static_session, messy_dir)["fact_daily_quotes"])
+@pytest.mark.parametrize("tables", ["messy_dir", "large_sample_dir"])
+def test_versions_are_reduced_before_the_only_shuffle(static_session, plan_of, request, tables):
+    folder = request.getfixturevalue(tables)
+    plan = plan_of(open_models(static_session, folder)["fact_daily_quotes"])
     assert plan.count("Exchange") == 1
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
     assert "ReadSchema: struct<payload:string>" in plan
@@ -65,14 +67,6 @@ def test_a_load_period_reaches_the_scan(static_session, plan_of, messy_dir):
     assert "GreaterThanOrEqual(loaded_at" in plan_of(recent["raw_quotes"])
 
 
-def test_only_a_small_raw_table_is_spread_before_parsing(static_session, plan_of):
-    def is_spread(size):
-        return "Exchange" in plan_of(spread_if_small(static_session.range(size // 8)))
-
-    has_cores = static_session.sparkContext.defaultParallelism > 1
-    assert [is_spread(size) for size in (2**10, 2**23, 2**30)] == [False, has_cores, False]
-
-
 def test_salted_copies_count_against_the_broadcast_threshold(static_session, plan_of):
     lookup_rows, bytes_per_row = 10_000, 8
     facts = static_session.range(10**9).selectExpr("id AS day", "id % 5 AS id")
