@@ -9,16 +9,23 @@ DECIMAL = f"decimal({PRECISION},{SCALE})"
 # Differences between doubles that are smaller than this are taken for rounding noise.
 TOLERANCE = 1e-9
 
-# The exponent is kept short because rounding 1e-999999999 would stall a task.
-_NUMERAL = literal(r"^ *+([+-]?[\d.]++(?:[eE][+-]?0*\d{1,4})?) *\z")
+_PLAIN_NUMERAL = literal(r"^ *+([+-]?[\d.]++) *\z")
+_WITH_EXPONENT = literal(r"^ *+([+-]?[\d.,]++)[eE]([+-]?\d++) *\z")
 
 
 def to_decimal(value: str, precision: int = PRECISION, scale: int = SCALE) -> str:
     """Text with a decimal point or comma as a decimal, rounded half up; null if it is no numeral.
 
-    A comma is always the decimal mark: ``1,234`` is 1.234 and ``1.234,56`` is null.
+    A comma is always the decimal mark: ``1,234`` is 1.234 and ``1.234,56`` is null. So is a value
+    that is too large; one that is too small is 0.
     """
-    numeral = f"regexp_extract(replace({value}, ',', '.'), {_NUMERAL})"
+    mantissa, exponent = (f"regexp_extract({value}, {_WITH_EXPONENT}, {part})" for part in (1, 2))
+    # Moving the point further than this changes no result, but would stall a task on 1e-999999999.
+    reach = f"if({mantissa} RLIKE '[1-9]', length({value}) + {precision}, 0)"
+    shift = f"int(greatest(-{reach}, least({reach}, try_cast({exponent} AS double))))"
+    plain = f"regexp_extract(replace({value}, ',', '.'), {_PLAIN_NUMERAL})"
+    shifted = f"concat(replace({mantissa}, ',', '.'), 'e', {shift})"
+    numeral = f"if(contains({value}, 'e') OR contains({value}, 'E'), {shifted}, {plain})"
     return f"try_cast({numeral} AS decimal({precision},{scale}))"
 
 

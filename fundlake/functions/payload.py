@@ -16,6 +16,7 @@ first_number   next key     next key   next key
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -31,7 +32,16 @@ _TIME_PATTERN = literal(rf"^({_ISO_DAY}(?:[T ]{_ISO_CLOCK}|\z))(?:{_ZONE})?\z")
 # The spellings of "false", in lower case.
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
-_END_MARK = "end_of_payload"
+# Drawn anew by each process, so that no payload can forge it.
+_END_MARK = f"end_{uuid4().hex}"
+
+# Spark's parser reads a bare number as a double if it has an exponent or over 38 digits. The first
+# pattern is a quick test for one; the second finds each, stepping over strings and other numbers.
+_MAY_LOSE_DIGITS = literal(r"(?<![\w.])[\d.]++(?:(?<=[\d.]{39})|[eE][+-]?\d++)\s*+[,}]")
+_INEXACT = r"-?(?=[\d.]{39}|[\d.]++[eE])(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
+_NEXT_INEXACT = literal(
+    rf"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_INEXACT})[-\d.]++)*+)({_INEXACT})"""
+)
 
 
 @dataclass(frozen=True)
@@ -101,14 +111,16 @@ def number_outcome(*keys: str) -> Field:
     return Field("number_outcome", keys, outcome, "variant")
 
 
-def parse_records(raw: DataFrame, record_type: str, keep: Sequence[str] = ()) -> DataFrame:
+def parse_records(
+    raw: DataFrame, record_type: str, keep: Sequence[str] = (), payload: str = "payload"
+) -> DataFrame:
     """Turn ``payload`` into ``record``, a struct or map that is null if the payload is unreadable.
 
     A readable payload is exactly one JSON object in which no object repeats a key. Spark's parser
     ignores whatever follows the first value, so the payload is parsed as the first element of an
     array whose second element must be an end mark.
     """
-    wrapped = f"""try_parse_json(concat('[', payload, ',{{"{_END_MARK}":true}}]')) AS wrapped"""
+    wrapped = f"""try_parse_json(concat('[', {payload}, ',{{"{_END_MARK}":true}}]')) AS wrapped"""
     record = f"""CASE WHEN try_variant_get(wrapped, '$[1].{_END_MARK}') IS NOT NULL
                        AND try_variant_get(wrapped, '$[2]') IS NULL
                       THEN try_variant_get(wrapped, '$[0]', {literal(record_type)}) END AS record"""
@@ -118,9 +130,12 @@ def parse_records(raw: DataFrame, record_type: str, keep: Sequence[str] = ()) ->
 def read_fields(raw: DataFrame, fields: Mapping[str, Field], keep: Sequence[str] = ()) -> DataFrame:
     """One row per raw row: the ``keep`` columns, ``readable`` and one column per field.
 
-    Each payload is parsed once and walked once, however many keys the fields have.
+    Each payload is parsed once and walked once, however many keys the fields have. Bare numbers
+    that would pass through a double are first put in quotes, which keeps all their digits.
     """
-    typed = parse_records(raw, _record_type(fields.values()), keep).selectExpr(
+    exact = f"""if(payload RLIKE {_MAY_LOSE_DIGITS},
+                   regexp_replace(payload, {_NEXT_INEXACT}, '$1"$2"'), payload)"""
+    typed = parse_records(raw, _record_type(fields.values()), keep, exact).selectExpr(
         *keep,
         "record IS NOT NULL AS readable",
         *(f"{field.sql} AS {name}" for name, field in fields.items()),

@@ -31,6 +31,7 @@ def test_a_readable_payload_is_exactly_one_object_without_repeated_keys(spark):
         '{"a": 1}{"a": 2}',
         '{"a": 1}, {"a": 2}',
         '{"a": 1}]',
+        '{"a": 1},{"end_of_payload":true}] junk',
         '{"a": 1, "a": 2}',
         '{"a": 1, "b": [{"x": 1, "x": 2}]}',
     ]
@@ -81,7 +82,18 @@ def test_numerals(spark):
         ),
         '"1e-40"': Decimal(0),
         "1e28": None,
-        '"1e-999999999"': None,
+        '"1e-10000"': Decimal(0),
+        '"1e-999999999"': Decimal(0),
+        f"1e-{'9' * 400}": Decimal(0),
+        '"0,0e99999"': Decimal(0),
+        '"1e99999"': None,
+        f'"0.{"0" * 12_000}5e12001"': Decimal(5),
+        "1.2345678901234567891e9": Decimal("1234567890.1234567891"),
+        f"-1234567890.1234567891{'1' * 30} ": Decimal("-1234567890.1234567891"),
+        '2e0, "b": "\\":1e1,", "c": [{"d": -1E+2}]': Decimal(2),
+        "01e2": None,
+        '"e5"': None,
+        '"1e"': None,
         '"1.234,56"': None,
         '"NaN"': None,
         '"١٢"': None,
