@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.text import matches
 from fundlake.operators.components import component_roots
-from fundlake.operators.joins import adaptive_join, last_on_or_before, spread_join
+from fundlake.operators.joins import adaptive_join, last_on_or_before, tiled_join
 from fundlake.operators.periods import (
     OPEN_END,
     OPEN_START,
@@ -34,26 +34,28 @@ def ticker_claims(ticker_history: DataFrame) -> DataFrame:
     )
 
 
-def conflicts(claims: DataFrame) -> DataFrame:
-    """The pairs of funds that claim a ticker on the same day, with the first and last such day.
+def overlapping_claims(claims: DataFrame) -> DataFrame:
+    """Each period in which a fund, ``cnpj``, claims a ticker beside an earlier ``holder``.
 
     Two periods overlap exactly if one starts within the other, and the join finds only those. So
     the work follows the number of conflicts, not the square of the funds that ever had the ticker.
     """
     claims = materialize(claims.where("ticker != ''"))
     shared = claims.groupBy("ticker").agg(F.expr("min(cnpj) < max(cnpj) AS shared")).where("shared")
-    held = merge_periods(adaptive_join(claims, shared, ["ticker"], "semi"), ["ticker", "cnpj"])
+    contested = adaptive_join(claims, shared, ["ticker"], "semi")
+    held = materialize(merge_periods(contested, ["ticker", "cnpj"]))
     holders = period_blocks(held).selectExpr(
-        "ticker", "block", "cnpj AS holder", "last_day AS held_until"
+        "ticker", "block", "cnpj AS holder", "first_day AS held_from", "last_day AS held_until"
     )
-    overlaps = spread_join(
-        day_blocks(held, "first_day"),
-        holders,
-        ["ticker", "block"],
-        spread_by="cnpj",
-        condition="cnpj != holder",
-        fans_out=True,
+    # Periods that start together each start within the other, and only one of them reports it.
+    return tiled_join(day_blocks(held, "first_day"), holders, ["ticker", "block"]).where(
+        "first_day > held_from OR cnpj > holder"
     )
+
+
+def conflicts(claims: DataFrame) -> DataFrame:
+    """The pairs of funds that claim a ticker on the same day, with the first and last such day."""
+    overlaps = overlapping_claims(claims)
     pair = F.expr("least(cnpj, holder) AS cnpj_a"), F.expr("greatest(cnpj, holder) AS cnpj_b")
     return overlaps.groupBy("ticker", *pair).agg(
         F.expr(f"{day_of('min(first_day)')} AS overlap_from"),
@@ -107,7 +109,7 @@ def identity_groups(records: DataFrame, ticker_history: DataFrame) -> DataFrame:
     )
     first_holders = pairs.groupBy("ticker").agg(F.expr("min(cnpj) AS other"))
     links = materialize(
-        spread_join(pairs, first_holders, ["ticker"], "cnpj").selectExpr("cnpj AS node", "other")
+        adaptive_join(pairs, first_holders, ["ticker"]).selectExpr("cnpj AS node", "other")
     )
     # A ticker is counted at its smallest fund, which is the one that it links to itself.
     members = (
@@ -119,7 +121,7 @@ def identity_groups(records: DataFrame, ticker_history: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_id").agg(
         F.expr("count(*) AS group_funds"), F.expr("sum(tickers) AS group_tickers")
     )
-    return spread_join(members.drop("tickers"), sizes, ["group_id"], "cnpj")
+    return adaptive_join(members.drop("tickers"), sizes, ["group_id"])
 
 
 def ticker_ownership_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ claimed by two funds at once.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.operators.joins import spread_join
+from fundlake.operators.joins import adaptive_join
 from fundlake.operators.ranking import best_row, greatest_first
 
 _NEWEST_FIRST = greatest_first("updated_at", "created_at")
@@ -50,4 +50,4 @@ def fund_tickers(funds: DataFrame, ticker_history: DataFrame) -> DataFrame:
 def current_listings(funds: DataFrame, ticker_history: DataFrame) -> DataFrame:
     """The ``fund_tickers`` of current funds only, each with the fund's current ticker and type."""
     owners = funds.selectExpr("cnpj", "ticker AS current_ticker", "fund_type")
-    return spread_join(fund_tickers(funds, ticker_history), owners, ["cnpj"], spread_by="ticker")
+    return adaptive_join(fund_tickers(funds, ticker_history), owners, ["cnpj"])

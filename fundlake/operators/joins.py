@@ -25,7 +25,6 @@ def spread_join(
     condition: str = "true",
     *,
     null_safe: bool = False,
-    fans_out: bool = False,
 ) -> DataFrame:
     """Join a much smaller ``lookup`` on ``keys`` and ``condition``, splitting every key by a salt.
 
@@ -33,8 +32,7 @@ def spread_join(
     rows to the same place. Adaptive execution goes on to split what is still too large. Nothing is
     hinted: Spark broadcasts the copies only if they are below the session's threshold.
 
-    ``how`` is inner, left, semi or anti. Say that a join ``fans_out`` if small inputs can give a
-    large result; adaptive execution, which sizes tasks by their input, then cannot merge its tasks.
+    ``how`` is inner, left, semi or anti.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     equal = "<=>" if null_safe else "="
@@ -42,10 +40,6 @@ def spread_join(
     # Unlike pmod, a mask is never null, so the join pushes no filter into plans that others share.
     salted = facts.selectExpr("*", f"hash({spread_by}) & {SALTS - 1} AS _salt")
     copies = replicate(lookup.withColumnsRenamed(renamed), SALTS, "_copy")
-    if fans_out:
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salted = salted.repartition(tasks, *keys, "_salt")
-        copies = copies.repartition(tasks, *renamed.values(), "_copy")
     joined = salted.join(copies, F.expr(f"{same_key} AND _salt = _copy AND ({condition})"), how)
     return joined.drop("_salt", "_copy", *renamed.values())
 
@@ -63,6 +57,35 @@ def adaptive_join(
     return facts.selectExpr("*", key).join(keyed_lookup, "_key", how).drop("_key")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 64
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Each side of a key is cut into stripes of about ``tile_rows`` rows, and every two stripes meet
+    in a tile of their own. So a key's result spreads over as many tasks as its size calls for, and
+    small keys are not copied at all. The number of tasks is fixed, because adaptive execution would
+    size them by their small input.
+    """
+
+    def stripes(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS {name}"))
+
+    grids = stripes(left, "_rows").join(stripes(right, "_columns"), list(keys))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(side: DataFrame, own: str, across: str) -> DataFrame:
+        placed = adaptive_join(side, grids, keys).selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({', '.join(side.columns)}), {own}s) AS {own}",
+            f"explode(sequence(0, {across}s - 1)) AS {across}",
+        )
+        return placed.repartition(tasks, *keys, "_row", "_column")
+
+    tiles = tiled(left, "_row", "_column"), tiled(right, "_column", "_row")
+    return DataFrame.join(*tiles, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
 def last_on_or_before(
     probes: DataFrame, facts: DataFrame, keys: Sequence[str], day: str = "date"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import periods
 from fundlake.operators.components import component_roots
 from fundlake.operators.frames import from_rows
-from fundlake.operators.joins import last_on_or_before, spread_join
+from fundlake.operators.joins import last_on_or_before, spread_join, tiled_join
 from fundlake.operators.moments import mean_and_covariance
 from fundlake.operators.neighbours import nearest_neighbours
 from fundlake.operators.order_statistics import medians, with_rank
@@ -42,10 +42,14 @@ def test_spread_join_equals_a_plain_join(spark, chance, how, null_safe):
     lookup = from_rows(spark, [("hot", 5), ("hot", 20), ("a", 0), (None, 0)], "key string, low int")
     condition = f"key {'<=>' if null_safe else '='} other AND value >= low"
     plain = facts.join(lookup.withColumnRenamed("key", "other"), F.expr(condition), how)
-    for fans_out in (False, True):
-        options = {"null_safe": null_safe, "fans_out": fans_out}
-        spread = spread_join(facts, lookup, ["key"], "value", how, "value >= low", **options)
-        assert_same_rows(spread, plain.drop("other"))
+    spread = spread_join(facts, lookup, ["key"], "value", how, "value >= low", null_safe=null_safe)
+    assert_same_rows(spread, plain.drop("other"))
+
+
+def test_a_tiled_join_equals_a_plain_one(spark):
+    left = spark.range(200).selectExpr("if(id < 150, 0, id % 7) AS key", "id div 2 AS one")
+    right = spark.range(90).selectExpr("if(id < 40, 0, id % 11) AS key", "id AS other")
+    assert_same_rows(tiled_join(left, right, ["key"], tile_rows=8), left.join(right, "key"))
 
 
 def test_as_of_join_takes_the_latest_fact_even_if_its_value_is_null(spark, chance):

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from fundlake.analytics.ownership import overlapping_claims
 from fundlake.jobs import JOBS
 from fundlake.operators.joins import SALTS, adaptive_join, spread_join
 from fundlake.plans.lineage import GOLD, in_layer
@@ -96,3 +97,15 @@ def test_conflicts_are_joined_by_block_in_a_fixed_number_of_tasks(spark, plan_of
     plan = plan_of(JOBS["ticker_ownership_conflicts"](spark, messy_dir))
     assert len(re.findall(r"hashpartitioning\(.*block.*REPARTITION_BY_NUM", plan)) == 2
     assert not re.search("parseJson|CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+
+
+def test_the_conflicts_of_one_hot_ticker_spread_over_most_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    claims = session.range(1000).selectExpr(
+        "'HOTT11' AS ticker", "string(id) AS cnpj", "700000 AS first_day", "700400 AS last_day"
+    )
+    by_task = overlapping_claims(claims).selectExpr("spark_partition_id() AS task").groupBy("task")
+    sizes = [row["count"] for row in by_task.count().collect()]
+    assert sum(sizes) == 1000 * 999 // 2
+    assert len(sizes) > 56 and max(sizes) < sum(sizes) / 16
