@@ -101,20 +101,28 @@ def price_jumps(prices: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def judge_splits(prices: DataFrame, splits: DataFrame) -> DataFrame:
-    """Each fund's split days, with the stated factor held against the move in the quoted price.
+    """Each fund's split days, with the stated factors held against the move in the quoted price.
 
-    ``verdict`` is confirmed if they agree, repeated if they would with the notices counted once,
-    inverted if they would with the factor turned round, contradicted if not, and unpriced without
-    a quote on both sides.
+    All splits between the same two quotes are judged together, by their ``combined_factor``.
+    ``verdict`` is confirmed if that agrees with the move, repeated if it would with each day's
+    notices counted once, inverted if it would when also turned round, contradicted if not, and
+    unpriced without a quote on both sides.
     """
     next_close = f"lead(close_price) OVER ({_BY_DATE})"
     moves = prices.selectExpr(
-        "cnpj", "date", f"{quotient(next_close, 'close_price')} AS market_factor"
+        "cnpj",
+        "date",
+        "date AS quoted_before",
+        f"lead(date) OVER ({_BY_DATE}) AS quoted_after",
+        f"{quotient(next_close, 'close_price')} AS market_factor",
     )
     days = split_periods(splits).withColumnRenamed("split_date", "date")
 
+    def combined(power: str) -> str:
+        return f"sum({power} * ln(day_factor)) OVER (PARTITION BY cnpj, quoted_before)"
+
     def explains(power: str) -> str:
-        return f"abs(ln(market_factor) - {power} * ln(day_factor)) < ln({SPLIT_LEEWAY})"
+        return f"abs(ln(market_factor) - {combined(power)}) < ln({SPLIT_LEEWAY})"
 
     return last_on_or_before(days, moves, ["cnpj"]).selectExpr(
         "cnpj",
@@ -122,6 +130,9 @@ def judge_splits(prices: DataFrame, splits: DataFrame) -> DataFrame:
         "notices",
         "day_factor AS stated_factor",
         "period_factor AS cumulative_split_factor",
+        "nvl2(market_factor, quoted_before, NULL) AS quote_date_before",
+        "quoted_after AS quote_date_after",
+        f"nvl2(market_factor, exp({combined('1')}), NULL) AS combined_factor",
         "market_factor",
         f"""CASE WHEN market_factor IS NULL THEN 'unpriced'
                  WHEN {explains("1")} THEN 'confirmed'

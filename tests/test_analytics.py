@@ -96,6 +96,25 @@ def test_only_a_wrongly_recorded_split_leaves_a_price_jump(spark, factors, verdi
     assert values_of(yields, "round(like_for_like_yield, 12)") == [(0.01,)]
 
 
+def test_two_splits_between_the_same_quotes_are_confirmed_together(spark):
+    factors = {"2024-03-04": 5, "2024-03-20": 0.5, "2024-04-01": 2}
+    raw = raw_frames(
+        spark,
+        raw_funds=[fund(ALPHA, "AAAA11")],
+        raw_quotes=[quote("AAAA11", "2024-03-01", 100), quote("AAAA11", "2024-04-01", 255)],
+        raw_splits=[{"cnpj": ALPHA, "split_date": day, "factor": factors[day]} for day in factors],
+    )
+    models = Models(raw)
+    judged = risk.judge_splits(models["daily_prices"], models["stage_splits"])
+    shown = ("round(combined_factor, 9)", "quote_date_before", "quote_date_after", "verdict")
+    together = (2.5, date(2024, 3, 1), date(2024, 4, 1), "confirmed")
+    assert values_of(judged, "stated_factor", *shown) == [
+        (0.5, *together),
+        (2, None, None, None, "unpriced"),
+        (5, *together),
+    ]
+
+
 def test_a_ticker_handed_along_a_chain_conflicts_only_on_the_days_of_handover(spark):
     days = [date(2020, 1, 1) + timedelta(3 * number) for number in range(501)]
     history = from_rows(
