@@ -24,7 +24,8 @@ DEFAULT_CUTOFF = date(2024, 7, 1)
 
 SIGNALS = ("ffo_change", "ffo_headroom", "income_headroom", "payment_change", "lacks_ffo")
 
-# A logarithmic change beyond this, about a doubling or halving, is taken for a unit or split error.
+# A signal beyond this logarithmic change, about a doubling or halving, points to a unit or split
+# error. It is treated as missing; the example itself stays.
 _PLAUSIBLE_CHANGE = 0.7
 
 # A slight ridge keeps a fit stable when a signal is constant or the examples are few.
@@ -85,11 +86,13 @@ def payment_examples(distributions: DataFrame, quarters: DataFrame) -> DataFrame
 
 
 def forecast_payments(examples: DataFrame, cutoff: date) -> DataFrame:
-    """Learn the change in payment from the quarters before ``cutoff``, and predict the others."""
-    change = _if_plausible("ln(actual_amount) - ln(previous_amount)")
-    training, held_out = _split(examples, change, cutoff)
+    """Learn the change in payment from all examples before ``cutoff``, and predict the others.
+
+    The loss is Huber's, so that amounts in the wrong unit pull no harder than any other large miss.
+    """
+    training, held_out = _split(examples, "ln(actual_amount) - ln(previous_amount)", cutoff)
     if _varies(training):
-        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
+        model = LinearRegression(loss="huber", regParam=_RIDGE, tol=1e-4).fit(training)
         scored = model.transform(held_out)
     else:
         scored = held_out.withColumn("prediction", _mean_label(training, default=0.0))
@@ -146,7 +149,7 @@ def _split(examples: DataFrame, label: str, cutoff: date) -> tuple[DataFrame, Da
     assembler = VectorAssembler(inputCols=list(SIGNALS), outputCol="features")
     labelled = assembler.transform(materialize(examples)).selectExpr("*", f"{label} AS label")
     is_past = f"quarter_start < DATE '{cutoff}'"
-    return labelled.where(f"{is_past} AND label IS NOT NULL"), labelled.where(f"NOT {is_past}")
+    return labelled.where(is_past), labelled.where(f"NOT {is_past}")
 
 
 def _varies(training: DataFrame) -> bool:
