@@ -13,7 +13,7 @@ from fundlake.sources.raw import RawTables
 
 FEEDS = {
     "raw_funds": bronze.FUNDS,
-    "raw_quotes": bronze.QUOTES,
+    "raw_quotes": bronze.QUOTES.only(*bronze.QUOTE_KEY),
     "raw_distributions": bronze.DISTRIBUTIONS,
     "raw_splits": bronze.SPLITS,
     "raw_ticker_history": bronze.TICKER_HISTORY,
