@@ -39,13 +39,13 @@ def windows(values: np.ndarray, width: int) -> list[np.ndarray]:
     return [values[shift : shift + count] for shift in range(width)]
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct key, and for every key the number of its distinct one."""
-    encoded = pa.array(keys).dictionary_encode()
-    numbers = encoded.indices.to_numpy().astype(np.intp)
-    positions = np.empty(len(encoded.dictionary), np.intp)
-    positions[numbers] = np.arange(len(keys))
-    return positions, numbers
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct hash, and for every hash the number of its distinct one."""
+    examples = _equal_positions(hashes.view(np.uint64))
+    positions = np.flatnonzero(examples == np.arange(len(hashes)))
+    numbers = np.empty(len(hashes), np.intp)
+    numbers[positions] = np.arange(len(positions))
+    return positions, numbers[examples]
 
 
 def bounds_of(lengths: Sequence[int]) -> np.ndarray:
@@ -92,3 +92,18 @@ def byte_runs(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def list_runs(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The elements of an Arrow list array, and their bounds. A null list is empty."""
     return lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _equal_positions(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, a position on which all its equals agree.
+
+    All hashes claim a slot of a table at once. Those that lose it to a different hash try again.
+    """
+    bits = len(hashes).bit_length() + 1
+    slots = (hashes >> 64 - bits).view(np.int64)
+    table = np.empty(1 << bits, np.uint32)
+    table[slots] = np.arange(len(hashes), dtype=np.uint32)
+    positions = table[slots].astype(np.intp)
+    if len(lost := np.flatnonzero(hashes[positions] != hashes)):
+        positions[lost] = lost[_equal_positions(mix(hashes[lost]))]
+    return positions
