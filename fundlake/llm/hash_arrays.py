@@ -9,7 +9,8 @@ import pyarrow as pa
 from fundlake.llm import task_files
 from fundlake.llm.arrays import bounds_of, distinct, mix, tuple_hashes
 
-_STORED_PER_BUCKET = 6
+_STORED_PER_BUCKET = 8
+_RARE = 255
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,7 @@ class HashIndex:
     """Hashes sorted into buckets by their upper half, with a directory of where each bucket begins.
 
     The bucket already tells much of a hash, so ``keys`` may keep only the lower half. A lookup then
-    goes wrong about once in a billion, however large the array.
+    goes wrong about twice in a billion, however large the array.
     """
 
     directory: np.ndarray
@@ -39,16 +40,16 @@ class HashIndex:
         """The position of each hash, or -1."""
         buckets = _buckets(hashes, len(self.directory) - 1)
         starts, ends = self.directory.take(buckets), self.directory[1:].take(buckets)
-        keys = hashes.astype(self.keys.dtype, copy=False)
+        filled = np.flatnonzero(starts < ends)
+        sought = hashes[filled].astype(self.keys.dtype, copy=False)
+        places, last = starts[filled].astype(np.intp), ends[filled].astype(np.intp) - 1
+        # A binary search within all buckets at once.
+        for bit in reversed(range(int((last - places).max(initial=0)).bit_length())):
+            probes = np.minimum(places + (1 << bit), last)
+            probes *= self.keys[probes] <= sought
+            np.maximum(places, probes, out=places)
         found = np.full(len(hashes), -1)
-        pending = np.flatnonzero(starts < ends)
-        probes = starts[pending].astype(np.intp)
-        while len(pending):
-            stored, sought = self.keys[probes], keys[pending]
-            probes += 1
-            found[pending] = probes * (stored == sought) - 1
-            unsettled = np.flatnonzero((stored < sought) & (probes < ends[pending]))
-            pending, probes = pending[unsettled], probes[unsettled]
+        found[filled] = (places + 1) * (self.keys[places] == sought) - 1
         return found
 
 
@@ -56,8 +57,9 @@ class HashIndex:
 class HashTable:
     """A map from hashes to ``width`` counts, in one file for each of its shards.
 
-    A file holds a ``HashIndex``, the distinct rows of counts, and for each key the number of its
-    row. Workers map the files, so those on one machine share a single copy of the pages they use.
+    A file holds a ``HashIndex`` and one byte for each key, which names one of the commonest rows of
+    counts. The few ``rare`` keys with other counts have their own rows after those. Workers map the
+    files, so those on one machine share a single copy of the pages they use.
     """
 
     folder: str
@@ -69,11 +71,17 @@ class HashTable:
         """Store all keys of one shard. ``counts`` has a column for each."""
         index, order = HashIndex.build(hashes, _STORED_PER_BUCKET, key_type)
         examples, numbers = distinct(tuple_hashes(counts))
+        common = np.argsort(-np.bincount(numbers), kind="stable")[:_RARE]
+        codes = np.full(len(examples), _RARE, np.uint8)
+        codes[common] = np.arange(len(common))
+        codes = codes[numbers][order]
+        rare = np.flatnonzero(codes == _RARE)
         arrays = {
             "directory": index.directory,
             "keys": index.keys,
-            "numbers": _narrow(numbers[order]),
-            "counts": _narrow(counts[:, examples].T.ravel()),
+            "codes": codes,
+            "rare": rare.astype(np.uint32),
+            "counts": _narrow(counts[:, np.append(examples[common], order[rare])].T.ravel()),
         }
         record = pa.record_batch(
             {name: pa.ListArray.from_arrays([0, len(data)], data) for name, data in arrays.items()}
@@ -82,30 +90,45 @@ class HashTable:
             with pa.ipc.new_file(stream, record.schema) as writer:
                 writer.write(record)
 
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """A column of counts for each hash; zeros where it is unknown."""
+    def lookup(self, hashes: np.ndarray, repeats: bool = False) -> np.ndarray:
+        """A column of counts for each hash; zeros where it is unknown.
+
+        Where most hashes are ``repeats``, it pays to look each up only once.
+        """
+        if repeats:
+            examples, numbers = distinct(hashes)
+            return self.lookup(hashes[examples]).take(numbers, axis=1)
         order, bounds = by_shard(hashes, self.shards)
         hashes = hashes[order]
-        rows = np.zeros((len(hashes), self.width), np.int64)
-        for shard, (start, end) in enumerate(pairwise(bounds)):
-            if start < end:
-                index, numbers, counts = self._open(shard)
-                found = index.find(hashes[start:end])
-                known = np.flatnonzero(found >= 0)
-                rows[start + known] = counts.take(numbers[found[known]], axis=0)
+        parts = [np.empty((0, self.width), np.uint8)] + [
+            self._lookup_in(shard, hashes[start:end])
+            for shard, (start, end) in enumerate(pairwise(bounds))
+            if start < end
+        ]
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return rows.take(places, axis=0).T
-
-    def _open(self, shard: int) -> tuple[HashIndex, np.ndarray, np.ndarray]:
+        return np.concatenate(parts).take(places, axis=0).T.astype(np.int64, order="C")
+
+    def _lookup_in(self, shard: int, hashes: np.ndarray) -> np.ndarray:
+        directory, keys, codes, rare, counts = self._open(shard)
+        if not len(keys):
+            return np.zeros((len(hashes), self.width), counts.dtype)
+        found = HashIndex(directory, keys).find(hashes)
+        numbers = codes[found].astype(np.intp)
+        own = np.flatnonzero(numbers == _RARE)
+        numbers[own] += np.searchsorted(rare, (found[own] % len(keys)).astype(rare.dtype))
+        rows = counts.reshape(-1, self.width).take(numbers, axis=0)
+        rows[np.flatnonzero(found < 0)] = 0
+        return rows
+
+    def _open(self, shard: int) -> list[np.ndarray]:
         if shard in self._mapped:
             return self._mapped[shard]
         record = pa.ipc.open_file(task_files.mapped(self._location(shard))).get_batch(0)
-        directory, keys, numbers, counts = (data.values.to_numpy() for data in record.columns)
-        content = HashIndex(directory, keys), numbers, counts.reshape(-1, self.width)
+        arrays = [data.values.to_numpy() for data in record.columns]
         if task_files.is_mounted(self.folder):
-            self._mapped[shard] = content
-        return content
+            self._mapped[shard] = arrays
+        return arrays
 
     def _location(self, shard: int) -> str:
         return f"{self.folder}/{shard:06d}.arrow"

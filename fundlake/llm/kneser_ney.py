@@ -11,7 +11,7 @@ Several models can be counted together if they use different symbols: a symbol b
 ``symbol % models``.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -57,7 +57,7 @@ class KneserNey:
         probability = (1 / (unigrams[:, 1:].sum(axis=1) + 1))[model]
         context = np.stack([*unigrams.T[:3], unigrams[:, 3:].sum(axis=1)]).take(model, axis=1)
         for length, table in enumerate(self._tables, 1):
-            counts = table.lookup(tuple_hashes(windows(symbols, length)))
+            counts = table.lookup(tuple_hashes(windows(symbols, length)), repeats=length == 1)
             first = self.order - length
             discounts = np.array([_discounts(row) for row in self.figures[length - 1]]).T
             count, total = counts[0, first:], context[0]
@@ -119,7 +119,7 @@ def _tables(folder: str, shards: int, order: int) -> list[HashTable]:
 
 def _store(
     table: HashTable, length: int, order: int, models: int, shard: int, counts: np.ndarray
-) -> tuple[list[int], np.ndarray | None]:
+) -> tuple[list[int], Iterable[np.ndarray]]:
     """Write one shard of an order, and work out what it adds to the order below."""
     grams, count = counts[:length], counts[length]
     table.write(shard, tuple_hashes(grams), counts[length:], np.uint32)
@@ -129,16 +129,14 @@ def _store(
     cells = model * _FIGURES + np.minimum(count, _FIGURES - 1)
     figures[length - 1] = np.bincount(cells, minlength=models * _FIGURES).reshape(models, -1)
     figures[length - 1, :, 0] = np.bincount(model, count, models)
-    if length == 1:
-        return figures.ravel().tolist(), None
-
-    suffixes = tallies.tally(grams[1:], [count > 0])
-    prefixes = tallies.tally(grams[:-1], [count, count == 1, count == 2, count > 2])
-    cut = suffixes.shape[1]
-    shorter = np.zeros((length - 1 + _COUNTS, cut + prefixes.shape[1]), np.int64)
-    shorter[:length, :cut] = suffixes
-    shorter[: length - 1, cut:], shorter[length:, cut:] = np.split(prefixes, [length - 1])
-    return figures.ravel().tolist(), shorter
+    return figures.ravel().tolist(), _shorter(grams, count) if length > 1 else ()
+
+
+def _shorter(grams: np.ndarray, count: np.ndarray) -> Iterator[np.ndarray]:
+    """What n-grams add to the counts of their suffixes, and to those of their prefixes."""
+    yield np.pad(tallies.tally(grams[1:], [count > 0]), [(0, _COUNTS - 1), (0, 0)])
+    followers = tallies.tally(grams[:-1], [count, count == 1, count == 2, count > 2])
+    yield np.insert(followers, len(grams) - 1, 0, axis=0)
 
 
 def _discounts(figures: list[int]) -> tuple[float, ...]:

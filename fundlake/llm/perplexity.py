@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm import kneser_ney, tallies, task_files
-from fundlake.llm.arrays import distinct, reduce_runs, tuple_hashes
+from fundlake.llm.arrays import reduce_runs, tuple_hashes
 from fundlake.llm.hash_arrays import HashTable
 from fundlake.llm.kneser_ney import KneserNey
 from fundlake.llm.words import Words
@@ -44,9 +44,8 @@ class Vocabulary:
     def lookup(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The symbol and the training count of each token, and the bounds of the texts."""
         tokens, bounds = _tokens(texts)
-        examples, numbers = distinct(tokens)
-        symbols, counts = self._table.lookup(tuple_hashes([tokens[examples]]))
-        return np.maximum(symbols, _UNKNOWN)[numbers], counts[numbers], bounds
+        symbols, counts = self._table.lookup(tuple_hashes([tokens]), repeats=True)
+        return np.maximum(symbols, _UNKNOWN), counts, bounds
 
     @cached_property
     def _table(self) -> HashTable:
@@ -137,7 +136,7 @@ def _count_tokens(texts: DataFrame, folder: str, tokens_per_shard: int) -> Vocab
         # Frequent tokens get small symbols, which makes the n-grams compress well.
         symbols = np.arange(len(tokens)) * table.shards + shard + _UNKNOWN + 1
         table.write(shard, tuple_hashes([tokens]), np.stack([symbols, counts]), np.uint64)
-        return [int(counts.sum()), len(tokens)], None
+        return [int(counts.sum()), len(tokens)], ()
 
     messages = tallies.scatter(texts, count, 1, table.shards)
     figures = tallies.collect_figures(tallies.gather(messages, store, 1, 2, table.shards))

@@ -53,7 +53,7 @@ def scatter(
 
 def gather(
     messages: DataFrame,
-    finish: Callable[[int, np.ndarray], tuple[list[int], np.ndarray | None]],
+    finish: Callable[[int, np.ndarray], tuple[list[int], Iterable[np.ndarray]]],
     width: int,
     height: int,
     shards: int,
@@ -61,7 +61,7 @@ def gather(
     """Sum the blocks of each shard into a tally of ``height`` rows, and hand it to ``finish``.
 
     That gets the shard's number too, and is called for empty shards as well. It returns figures for
-    ``collect_figures``, and may return a tally with keys one shorter for another ``gather``.
+    ``collect_figures``, and any tallies with keys one shorter for another ``gather``.
     """
 
     def finished(batches):
@@ -79,8 +79,8 @@ def gather(
         figures, onward = finish(shard, total)
         reports.append(figures)
         yield [shard] * len(reports), [None] * len(reports), reports
-        if onward is not None:
-            yield _blocks(onward, width - 1, shards)
+        for shorter in onward:
+            yield _blocks(shorter, width - 1, shards)
 
     roll_call = messages.sparkSession.range(0, shards, 1, 1).selectExpr("int(id) AS shard")
     addressed = messages.unionByName(roll_call, allowMissingColumns=True)
@@ -113,10 +113,10 @@ def _sum(parts: list[np.ndarray], width: int) -> np.ndarray:
 def _blocks(counts: np.ndarray, width: int, shards: int) -> tuple[list, list, list]:
     ascending = np.argsort(counts[0])
     order, bounds = by_shard(tuple_hashes(counts[:width])[ascending], shards)
-    order = ascending[order]
+    counts = counts.take(ascending[order], axis=1)
     compressor = zstandard.ZstdCompressor(level=1)
     blocks = {
-        shard: _pack(counts.take(order[start:end], axis=1), compressor)
+        shard: _pack(counts[:, start:end], compressor)
         for shard, (start, end) in enumerate(pairwise(bounds))
         if start < end
     }
