@@ -8,34 +8,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fundlake.incremental import merges
+from fundlake.incremental.change_feed import WarehouseMerge
+from fundlake.incremental.funds import LiveFunds
+from fundlake.incremental.merges import MERGE_RULES, ModelMerge
 from fundlake.incremental.quotes import QuoteMerge
 from fundlake.incremental.snapshots import indicator_snapshots
+from fundlake.incremental.upsert import DEFAULT_BUCKETS
 from fundlake.jobs import JOBS
 from fundlake.plans import runs
 from fundlake.plans.lineage import MODELS, select
 from fundlake.plans.warehouse import Warehouse, open_models
-from fundlake.quality import suite
+from fundlake.quality import inspection, screening
 from fundlake.session import build_session
 from fundlake.sources.extracts import load_extracts
 from fundlake.sources.raw import RawTables
 from fundlake.streaming.enriched import LiveDistributions, LiveIndicators
 from fundlake.streaming.follow import follow
-from fundlake.streaming.funds import LiveFunds
 from fundlake.streaming.quotes import FeedHealth, LiveQuotes, PriceBoard
 
 _SHOWN_ROWS = 40
 
-_MERGE_RULES = {
-    rules.model: rules
-    for rules in (merges.DISTRIBUTIONS, merges.MONTHLY_HISTORY, merges.QUARTERLY_HISTORY)
-}
-_PLAIN_STREAMS = {
-    "fact_daily_quotes": LiveQuotes,
-    "price_board": PriceBoard,
-    "feed_health": FeedHealth,
-    "dim_funds": LiveFunds,
-}
+_DATED_STREAMS = {"fact_daily_quotes": LiveQuotes, "feed_health": FeedHealth}
+_BUCKETED_STREAMS = {"price_board": PriceBoard, "dim_funds": LiveFunds}
 _ENRICHED_STREAMS = {"fact_distributions": LiveDistributions, "fund_indicators": LiveIndicators}
 
 
@@ -68,17 +62,24 @@ def _refresh(options: Namespace) -> None:
     _show(runs.row_counts(warehouse, _selection(options)))
 
 
+def _resume(options: Namespace) -> None:
+    """Finish a refresh that was stopped, without redoing its finished tables."""
+    for model in runs.resume(*_open(options)):
+        print(model)
+
+
 def _build(options: Namespace) -> bool:
     """Build and check model by model, skipping what lies downstream of a failure."""
-    outcome = runs.build(*_open(options), _selection(options))
+    build = screening.screened_build if options.screen else runs.build
+    outcome = build(*_open(options), _selection(options))
     _show(outcome.results)
     return outcome.failed
 
 
 def _test(options: Namespace) -> bool:
-    """Run all checks on a built warehouse."""
-    outcome = suite.check_warehouse(Warehouse(build_session(), options.target))
-    _show(suite.summarise(outcome.results))
+    """Check the models that a warehouse has, and list those absent or stale. Changes no model."""
+    outcome = inspection.inspect(Warehouse(build_session(), options.target), _selection(options))
+    _show(outcome.results)
     return outcome.failed
 
 
@@ -96,11 +97,14 @@ def _run(options: Namespace) -> None:
 
 
 def _merge(options: Namespace) -> None:
-    """Merge the raw rows loaded in a period into an incrementally kept table."""
+    """Merge the raw rows loaded in a period into one incrementally kept table, or into all."""
     raw, warehouse = _open(options)
     batch = raw.loaded(options.since, options.before)
-    if options.table in _MERGE_RULES:
-        merges.ModelMerge(warehouse, _MERGE_RULES[options.table]).apply(batch, options.batch_id)
+    if options.table == "all":
+        WarehouseMerge(warehouse, options.buckets).apply(batch, options.batch_id)
+    elif options.table in MERGE_RULES:
+        merge = ModelMerge(warehouse, MERGE_RULES[options.table], options.buckets)
+        merge.apply(batch, options.batch_id)
     else:
         QuoteMerge(warehouse).apply(batch["raw_quotes"], options.batch_id)
 
@@ -117,9 +121,11 @@ def _stream(options: Namespace) -> None:
     warehouse = Warehouse(build_session(), options.target)
     if options.table in _ENRICHED_STREAMS:
         static = open_models(warehouse.spark, options.static)
-        live = _ENRICHED_STREAMS[options.table](warehouse, static)
+        live = _ENRICHED_STREAMS[options.table](warehouse, static, options.buckets)
+    elif options.table in _BUCKETED_STREAMS:
+        live = _BUCKETED_STREAMS[options.table](warehouse, options.buckets)
     else:
-        live = _PLAIN_STREAMS[options.table](warehouse)
+        live = _DATED_STREAMS[options.table](warehouse)
     follow(options.source, live, options.interval).awaitTermination()
 
 
@@ -157,17 +163,19 @@ def _parser() -> argparse.ArgumentParser:
     add("jobs", _list_jobs)
     add("load", _load, source, target)
     refresh = add("refresh", _refresh, source, target, selection)
-    refresh.add_argument("--run-id", help="give a stopped run's id again to resume it")
-    for publisher in (refresh, add("build", _build, source, target, selection)):
+    refresh.add_argument("--run-id", help="a name under which a retry skips the finished tables")
+    build = add("build", _build, source, target, selection)
+    build.add_argument("--screen", action="store_true", help="first quarantine failing raw rows")
+    for publisher in (refresh, build, add("resume", _resume, source, target)):
         publisher.add_argument("--database-prefix", help="also keep <prefix><layer>.<model> views")
-    add("test", _test, target)
+    add("test", _test, target, selection)
 
     run = add("run", _run, source)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--target", help="the folder to write")
 
     merge = add("merge", _merge, source, target)
-    merge.add_argument("table", choices=["fact_daily_quotes", *_MERGE_RULES])
+    merge.add_argument("table", choices=["all", "fact_daily_quotes", *MERGE_RULES])
     merge.add_argument("--batch-id", type=int, required=True)
     merge.add_argument("--since", type=date.fromisoformat, help="the first day of loads")
     merge.add_argument("--before", type=date.fromisoformat, help="the day after the last")
@@ -176,7 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="DATE")
 
     stream = add("stream", _stream, source, target)
-    stream.add_argument("table", choices=[*_PLAIN_STREAMS, *_ENRICHED_STREAMS])
+    stream.add_argument("table", choices=[*_DATED_STREAMS, *_BUCKETED_STREAMS, *_ENRICHED_STREAMS])
     stream.add_argument("--static", help="raw tables or a warehouse with the other feeds")
     stream.add_argument("--interval", help="such as '1 minute'; by default, stop when caught up")
+    for keeper in (merge, stream):
+        keeper.add_argument(
+            "--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of new undated tables"
+        )
     return parser

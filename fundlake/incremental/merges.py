@@ -3,48 +3,52 @@
 Rows of these tables depend on several feeds: a split restates a fund's past amounts, a late quote
 reprices a month, a rename can remove a distribution. So each batch is handled in three steps:
 
-1. Its rows are typed and appended to a log per feed. No payload is ever parsed again.
-2. From the batch, the *scope* is worked out: per fund, the span of dates that it can affect.
-3. The rows in scope are rebuilt from the logs by the very functions that a full refresh uses, and
-   replace the stored ones. Only the quarters that hold such rows are rewritten.
+1. The shared ``Feeds`` take in those of its rows that are news; repeats and old versions end here.
+2. From the news, the *scope* is worked out: per fund, the span of dates that they can affect.
+3. The rows in scope are rebuilt by the very functions that a full refresh uses, from only their own
+   funds and months. Those that come out different are written.
 
 Every table records the batch together with its rows, so a batch that was stopped halfway is simply
 delivered again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.incremental.upsert import by_period
-from fundlake.models import bronze
+from fundlake.incremental.feeds import Feeds
+from fundlake.incremental.quotes import Closes
+from fundlake.incremental.upsert import DEFAULT_BUCKETS, by_period, catch_up_with, matching
 from fundlake.operators.frames import in_parallel, union_all
 from fundlake.operators.joins import adaptive_join, spread_join
-from fundlake.plans.lineage import Models, RawInput
+from fundlake.plans.lineage import Models
 from fundlake.plans.warehouse import Warehouse
+from fundlake.sources.raw import RawInput
 from fundlake.storage.scratch import Scratch
+from fundlake.storage.table import Table
 
 _EARLIEST, _LATEST = "DATE '0001-01-01'", "DATE '9999-12-31'"
-_ALL_TIME = (_EARLIEST, _LATEST)
+# The tables that say under which tickers a fund is priced and paid, for all time.
+_LISTINGS = dict.fromkeys(("current_funds", "stage_ticker_history"), (_EARLIEST, _LATEST))
 
 
 @dataclass(frozen=True)
 class MergeRules:
     """How one gold table follows its feeds.
 
-    Its rows stem from those of the bronze model ``origin``, which have the same ``cnpj`` and
-    ``day``. ``reach`` gives, for a new row of each feed, the first and last ``day`` it can affect.
-    ``quotes_needed`` says which quotes can price the rows from ``first_day`` to ``last_day``.
+    Its rows stem from those of the feed ``origin``, which have the same key, ``cnpj`` and ``day``,
+    and each covers so many calendar ``months``. ``reach`` gives, for a new row of each feed, the
+    first and last ``day`` it can affect. ``quotes`` picks the quotes that can price a row.
     """
 
     model: str
     origin: str
     day: str
-    key: tuple[str, ...]
     reach: Mapping[str, tuple[str, str]]
-    quotes_needed: str = "false"
+    quotes: Callable[[Closes, DataFrame, set[str]], DataFrame] | None = None
+    months: int = 1
 
 
 def _only(day: str) -> tuple[str, str]:
@@ -55,152 +59,123 @@ DISTRIBUTIONS = MergeRules(
     "fact_distributions",
     origin="stage_distributions",
     day="base_date",
-    key=("distribution_key",),
     reach={
+        **_LISTINGS,
         "stage_distributions": _only("base_date"),
-        "stage_funds": _ALL_TIME,
-        "stage_ticker_history": _ALL_TIME,
         "stage_splits": (_EARLIEST, "split_date"),
-        "closing_quotes": ("first_quote", _LATEST),
+        "stage_quotes": ("first_quote", _LATEST),
     },
-    quotes_needed="date <= last_day",
+    quotes=Closes.on_any_day,
 )
 
 MONTHLY_HISTORY = MergeRules(
     "fund_monthly_history",
     origin="stage_monthly_reports",
     day="month_start",
-    key=("cnpj", "month_start"),
     reach={
+        **_LISTINGS,
         "stage_monthly_reports": _only("month_start"),
-        "stage_funds": _ALL_TIME,
-        "stage_ticker_history": _ALL_TIME,
-        "closing_quotes": ("trunc(first_quote, 'month')", "last_quote"),
+        "stage_quotes": ("trunc(first_quote, 'month')", "last_quote"),
     },
-    quotes_needed="trunc(date, 'month') BETWEEN first_day AND last_day",
+    quotes=Closes.at_month_ends,
 )
 
 QUARTERLY_HISTORY = MergeRules(
     "fund_quarterly_history",
     origin="stage_quarterly_reports",
     day="quarter_start",
-    key=("cnpj", "quarter_start"),
     reach={
+        **_LISTINGS,
         "stage_quarterly_reports": _only("quarter_start"),
         "stage_monthly_reports": _only("trunc(month_start, 'quarter')"),
         "stage_distributions": _only("trunc(base_date, 'quarter')"),
-        "stage_funds": _ALL_TIME,
-        "stage_ticker_history": _ALL_TIME,
         "stage_splits": (_EARLIEST, "split_date"),
     },
+    months=3,
 )
 
+MERGE_RULES = {rules.model: rules for rules in (DISTRIBUTIONS, MONTHLY_HISTORY, QUARTERLY_HISTORY)}
+
 
 class ModelMerge:
     """``incremental/<model>``, partitioned by quarter.
 
-    After each batch it equals a full refresh over all batches so far. ``inserted_batch`` is the
-    batch since which a row has been in the table without a break.
+    After each batch it equals a full refresh over all batches that the warehouse has been given.
+    The merges of one warehouse share their feeds, so a batch id must mean the same load to all of
+    them. ``inserted_batch`` is the batch since which a row has been there without a break.
     """
 
-    def __init__(self, warehouse: Warehouse, rules: MergeRules):
-        self.spark = warehouse.spark
+    def __init__(self, warehouse: Warehouse, rules: MergeRules, buckets: int = DEFAULT_BUCKETS):
         self.rules = rules
         self.table = warehouse.table("incremental", rules.model)
-        self.logs = {name: warehouse.table(f"logs/{rules.model}", name) for name in rules.reach}
+        self.feeds = Feeds(warehouse, buckets)
 
-    def apply(self, batch: RawInput, batch_id: int) -> None:
+    def apply(self, batch: RawInput, batch_id: int, journal: Table | None = None) -> None:
         """Merge the new rows of all feeds. A batch id that has been applied before is ignored."""
         if self.table.has_batch(batch_id):
             return
-        in_parallel(
-            self.spark,
-            lambda name: self.logs[name].append(Models(batch)[name], batch_id),
-            list(self.logs),
-        )
-        known = {name: log.read() for name, log in self.logs.items()}
+        self.feeds.absorb(batch, batch_id, self.rules.reach)
+        sources = {name: self.feeds[name] for name in self.rules.reach}
         if self.table.last_commit() is None:
-            rows = self._build(known).selectExpr("*", f"int({batch_id}) AS inserted_batch")
-            self.table.create(rows.schema, by_period(self.rules.day, "quarter"))
-            self.table.replace_partitions((), rows, batch_id)
-            return
-        with Scratch(self.spark) as scratch:
-            scope = scratch.materialize(self.scope_of(batch_id))
-            inputs = self._narrow(known, scope, scratch)
-            quarters = self.table.partitions_of(inputs[self.rules.origin])
-            stored = self.table.read(quarters)
-            rebuilt = self._keep_insertion(self._build(inputs), stored, batch_id)
-            untouched = self._match(stored, scope, "anti")
-            self.table.replace_partitions(quarters, untouched.unionByName(rebuilt), batch_id)
-
-    def scope_of(self, batch_id: int) -> DataFrame:
-        """Per ``cnpj``, the ``first_day`` and ``last_day`` of the rows a logged batch can affect.
-
-        A day's quotes reach every fund that traded, but few of those have a row that they price.
-        Leaving the others out keeps their quote histories from being shuffled.
-        """
-        day = self.rules.day
-        reached = self._match(self.logs[self.rules.origin].read(), self._reach_of(batch_id), "semi")
-        days = reached.selectExpr("cnpj", f"{day} AS first_day", f"{day} AS last_day")
-        return _widest_span(days, "cnpj")
-
-    def _reach_of(self, batch_id: int) -> DataFrame:
+            rows = self._build({name: source.read(()) for name, source in sources.items()})
+            self.table.create(
+                rows.selectExpr("*", "0 AS inserted_batch").schema,
+                by_period(self.rules.day, "quarter"),
+                sources[self.rules.origin].state().key,
+            )
+        catch_up_with(sources, self.table, batch_id, self._build, self._rebuild, journal)
+
+    def in_scope(self, news: Mapping[str, DataFrame], scratch: Scratch) -> DataFrame:
+        """The rows of the origin that new rows of the feeds can affect."""
+        scope = scratch.materialize(self._scope(news))
+        spans = scope.groupBy(F.expr("string(trunc(first_day, 'month'))"))
+        spans = spans.agg(F.expr("string(max(last_day))")).collect()
+        origin, day = self.feeds[self.rules.origin], self.rules.day
+        periods = {
+            period
+            for period in origin.partitions()
+            if any(first <= period <= last for first, last in spans)
+        }
+        within = f"{day} BETWEEN first_day AND last_day"
+        return origin.read(
+            periods,
+            lambda rows: spread_join(rows, scope, ["cnpj"], day, "semi", within, null_safe=True),
+        )
+
+    def _scope(self, news: Mapping[str, DataFrame]) -> DataFrame:
         spans = []
-        for name, (first, last) in self.rules.reach.items():
-            arrived = self.logs[name].read({str(batch_id)})
-            if name == "closing_quotes":
-                quoted = arrived.groupBy("ticker").agg(
+        for name, rows in news.items():
+            if name == "stage_quotes":
+                quoted = rows.groupBy("ticker").agg(
                     F.expr("min(date) AS first_quote"), F.expr("max(date) AS last_quote")
                 )
-                arrived = spread_join(self._tickers_ever(), quoted, ["ticker"], spread_by="cnpj")
-            spans.append(arrived.selectExpr("cnpj", f"{first} AS first_day", f"{last} AS last_day"))
-        return _widest_span(union_all(spans), "cnpj")
-
-    def _tickers_ever(self) -> DataFrame:
-        """Every pair of fund and ticker in any record, which includes all that can price a fund."""
-        return union_all(
-            self.logs[name].read().select("cnpj", "ticker")
-            for name in ("stage_funds", "stage_ticker_history")
-        )
-
-    def _narrow(
-        self, known: Mapping[str, DataFrame], scope: DataFrame, scratch: Scratch
-    ) -> dict[str, DataFrame]:
-        """Cut the logs down to what the rows in scope are built from."""
-        inputs = {}
-        for name, log in known.items():
-            if name == self.rules.origin:
-                inputs[name] = self._match(log, scope, "semi")
-            elif name == "closing_quotes":
-                tickers = _widest_span(self._tickers_ever().join(scope, "cnpj"), "ticker")
-                # Stored, a short list is known to be short, and filters the log without a shuffle.
-                tickers = scratch.materialize(tickers)
-                needed = self.rules.quotes_needed
-                inputs[name] = spread_join(log, tickers, ["ticker"], "date", "semi", needed)
-            else:
-                inputs[name] = log.join(scope, "cnpj", "semi")
-        return inputs
-
-    def _match(self, rows: DataFrame, scope: DataFrame, how: str) -> DataFrame:
-        day = self.rules.day
-        within = f"{day} BETWEEN first_day AND last_day"
-        return spread_join(rows, scope, ["cnpj"], day, how, within, null_safe=True)
+                listed = (self.feeds[table].read().select("cnpj", "ticker") for table in _LISTINGS)
+                rows = adaptive_join(union_all(listed), quoted, ["ticker"])
+            first, last = self.rules.reach[name]
+            spans.append(rows.selectExpr("cnpj", f"{first} AS first_day", f"{last} AS last_day"))
+        widest = F.expr("min(first_day) AS first_day"), F.expr("max(last_day) AS last_day")
+        return union_all(spans).groupBy("cnpj").agg(*widest)
+
+    def _rebuild(
+        self, news: Mapping[str, DataFrame], scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
+        rules = self.rules
+        # Stored, a short list is known to be short, and filters the feeds without a shuffle.
+        rows = scratch.materialize(self.in_scope(news, scratch))
+        covered = (f"add_months(trunc({rules.day}, 'month'), {n})" for n in range(rules.months))
+        months = rows.selectExpr(f"explode(array({', '.join(covered)}))").distinct().collect()
+        months = {month.isoformat() for (month,) in months}
+
+        funds = rows.select("cnpj").distinct()
+        names = [name for name in rules.reach if name not in (rules.origin, "stage_quotes")]
+        found = in_parallel(scratch.spark, lambda n: self.feeds.of_funds(n, funds, months), names)
+        inputs = {rules.origin: rows, **dict(zip(names, found, strict=True))}
+        if rules.quotes:
+            tickers = union_all(inputs[name].select("ticker") for name in _LISTINGS).distinct()
+            tickers = scratch.materialize(tickers)
+            inputs["stage_quotes"] = rules.quotes(self.feeds.closes, tickers, months)
+        return matching(self.table, rows), self._build(inputs)
 
     def _build(self, inputs: Mapping[str, DataFrame]) -> DataFrame:
-        models = Models({}, **inputs)
-        if "closing_quotes" in models:
-            versions = models["closing_quotes"]
-            models["closing_quotes"] = bronze.newest_quotes(versions, bronze.CLOSE_VERSION)
-        return models[self.rules.model]
-
-    def _keep_insertion(self, rebuilt: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
-        earlier = stored.select(*self.rules.key, "inserted_batch")
-        return adaptive_join(rebuilt, earlier, self.rules.key, "left").selectExpr(
-            *rebuilt.columns, f"coalesce(inserted_batch, int({batch_id})) AS inserted_batch"
-        )
-
-
-def _widest_span(spans: DataFrame, key: str) -> DataFrame:
-    return spans.groupBy(key).agg(
-        F.expr("min(first_day) AS first_day"), F.expr("max(last_day) AS last_day")
-    )
+        staged = {name: rows.drop("distribution_key") for name, rows in inputs.items()}
+        return Models({}, **staged)[self.rules.model]

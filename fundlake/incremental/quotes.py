@@ -1,58 +1,87 @@
-"""Keeping the daily quote table current, load by load."""
+"""Keeping the daily quote table current load by load, and pricing from it without its history."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.incremental.upsert import by_period, merge_partitions, upsert
+from fundlake.incremental.upsert import by_period, catch_up_with, keep_best, matching, upsert
 from fundlake.models import bronze
-from fundlake.models.prices import fact_daily_quotes
-from fundlake.operators.ranking import as_struct
+from fundlake.models.prices import fact_daily_quotes, month_end_closes
 from fundlake.plans.warehouse import Warehouse
 from fundlake.sources.raw import no_rows
+from fundlake.storage.table import Table
+
+BY_MONTH = by_period("date", "month")
 
 
 class QuoteMerge:
     """``incremental/fact_daily_quotes``, partitioned by month.
 
-    A stored quote is replaced only by a strictly newer version, so late and repeated rows change
-    nothing. ``inserted_batch`` and ``changed_batch`` say when a row came and when it last changed.
+    A stored quote is replaced only by a strictly newer version, so late and repeated rows are not
+    even written. ``inserted_batch`` and ``changed_batch`` say when a row came and last changed.
     """
 
     def __init__(self, warehouse: Warehouse, area: str = "incremental"):
-        quotes = bronze.QUOTES.stage(no_rows(warehouse.spark))
-        schema = fact_daily_quotes(_of_batch(quotes, 0)).schema
+        quotes = fact_daily_quotes(bronze.QUOTES.stage(no_rows(warehouse.spark)))
+        schema = quotes.selectExpr("*", "0 AS inserted_batch", "0 AS changed_batch").schema
         self.table = warehouse.table(area, "fact_daily_quotes")
-        self.table.create(schema, by_period("date", "month"))
+        self.table.create(schema, BY_MONTH, bronze.QUOTE_KEY)
 
-    def apply(self, raw_quotes: DataFrame, batch_id: int) -> None:
+    def apply(self, raw_quotes: DataFrame, batch_id: int, journal: Table | None = None) -> None:
         """Merge a batch of raw quotes. A batch id that has been applied before is ignored."""
-        arrived = _of_batch(bronze.QUOTES.stage(raw_quotes), batch_id)
-        # The first load, by far the largest, has no partitions to look up and is read only once.
-        write = merge_partitions if self.table.is_empty() else upsert
-        write(self.table, arrived, batch_id, _merge)
-
-    def apply_staged(self, versions: DataFrame, batch_id: int) -> None:
-        """Merge quotes that are already typed and stored, with any number of versions per day."""
-        merge_partitions(self.table, _of_batch(versions, batch_id), batch_id, _merge)
-
-
-def _of_batch(quotes: DataFrame, batch_id: int) -> DataFrame:
-    return quotes.selectExpr(
-        "*", f"int({batch_id}) AS inserted_batch", f"int({batch_id}) AS changed_batch"
-    )
-
-
-def _merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    versions = stored.selectExpr(*arrived.columns, "true AS is_stored").unionByName(
-        arrived.selectExpr("*", "false AS is_stored")
-    )
-    stored_wins_ties = as_struct(*bronze.QUOTE_VERSION, "is_stored", "changed_batch")
-    merged = (
-        versions.groupBy(*bronze.QUOTE_KEY)
-        .agg(
-            F.expr(f"max({stored_wins_ties}) AS best"),
-            F.expr("max_by(inserted_batch, is_stored) AS inserted_batch"),
-        )
-        .selectExpr("*", "best.*")
-    )
-    return fact_daily_quotes(merged.selectExpr(*arrived.columns))
+        self.apply_staged(bronze.QUOTES.stage(raw_quotes), batch_id, journal)
+
+    def apply_staged(self, versions: DataFrame, batch_id: int, journal: Table | None = None) -> None:
+        """Merge quotes that are already typed, with any number of versions per day."""
+        arrived = fact_daily_quotes(bronze.newest_quotes(versions))
+        upsert(self.table, arrived, batch_id, keep_best(bronze.newest_quotes), journal)
+
+
+@dataclass(frozen=True)
+class Closes:
+    """Quotes partitioned by month, beside each ticker's last close of every month.
+
+    The last close on or before a day is in that day's month or is an earlier month's last. So a
+    lookup opens the quotes of its own months, and of the rest only this summary.
+    """
+
+    quotes: Table
+    month_ends: Table
+
+    def summarise(self, batch_id: int) -> None:
+        """Bring the summary up to date with the quotes."""
+
+        def rebuild(news, _scratch):
+            touched = news["quotes"].selectExpr("ticker", f"{BY_MONTH} AS month_start")
+            quotes = self.quotes.read(
+                self.quotes.partitions_of(news["quotes"]),
+                lambda rows: rows.withColumn("month_start", F.expr(BY_MONTH)).join(
+                    touched, touched.columns, "semi"
+                ),
+            )
+            return matching(self.month_ends, touched), month_end_closes(quotes)
+
+        def build(tables):
+            return month_end_closes(tables["quotes"])
+
+        schema = month_end_closes(self.quotes.read(())).schema
+        self.month_ends.create(schema, "month_start", ["ticker", "month_start"])
+        catch_up_with({"quotes": self.quotes}, self.month_ends, batch_id, build, rebuild)
+
+    def at_month_ends(self, tickers: DataFrame, months: Collection[str]) -> DataFrame:
+        """The quotes that can price the tickers at the end of these months."""
+        return _closes(self.month_ends, tickers, months)
+
+    def on_any_day(self, tickers: DataFrame, months: Collection[str]) -> DataFrame:
+        """The quotes that can price the tickers on any day of these months."""
+        last = max(months, default="")
+        others = {month for month in self.month_ends.partitions() if month < last} - set(months)
+        within = _closes(self.quotes, tickers, months)
+        return within.unionByName(self.at_month_ends(tickers, others))
+
+
+def _closes(table: Table, tickers: DataFrame, months: Collection[str]) -> DataFrame:
+    rows = table.read(months, lambda rows: rows.join(tickers, "ticker", "semi"))
+    return rows.select("ticker", "date", "close_price")

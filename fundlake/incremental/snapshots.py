@@ -9,9 +9,9 @@ from fundlake.models import bronze
 from fundlake.models.reports import MONTHLY_VERSION
 from fundlake.operators.frames import in_parallel, union_all
 from fundlake.operators.ranking import newest
-from fundlake.plans.lineage import Models, RawInput
+from fundlake.plans.lineage import Models
 from fundlake.plans.warehouse import Warehouse
-from fundlake.sources.raw import RawTables
+from fundlake.sources.raw import RawInput, RawTables
 from fundlake.storage.scratch import Scratch
 from fundlake.storage.table import Table
 

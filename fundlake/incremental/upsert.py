@@ -1,16 +1,30 @@
-"""Applying a batch of changes to a partitioned table, exactly once."""
+"""Applying a batch to a keyed table, exactly once and at a cost that follows the batch.
 
-from collections.abc import Callable
+Every merge and live table works the same way. It looks up the stored rows that a batch can affect,
+works out what they should now be, and appends only the difference.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from fundlake.functions.numbers import TOLERANCE
+from fundlake.operators.joins import adaptive_join
 from fundlake.storage.scratch import Scratch
-from fundlake.storage.table import Table
+from fundlake.storage.table import REMOVED, Table
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Rebuild = Callable[[Mapping[str, DataFrame], Scratch], tuple[DataFrame, DataFrame]]
 
 DEFAULT_BUCKETS = 8
 
+# The batch since which a row has been there without a break, and the last that changed it. They are
+# filled in for the tables that have such columns.
+_BATCH_COLUMNS = {
+    "inserted_batch": "coalesce(before.inserted_batch, batch)",
+    "changed_batch": "batch",
+}
+
 
 def by_period(day: str, unit: str) -> str:
     """Partitions by month or quarter, for facts of which a batch mostly brings recent ones."""
@@ -18,22 +32,113 @@ def by_period(day: str, unit: str) -> str:
 
 
 def by_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Partitions for tables with one row per key and no date."""
+    """Partitions for tables without a date. More buckets let a small batch read less."""
     return f"pmod(xxhash64({key}), {buckets})"
 
 
-def merge_partitions(table: Table, changes: DataFrame, batch_id: int, merge: Merge) -> None:
-    """Replace the partitions that ``changes`` touch with ``merge(their rows, changes)``.
+def matching(table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """The stored rows that agree with one of ``rows`` in the key, or in a part of it.
 
-    Other partitions are neither read nor written. A batch that the table already has is ignored.
+    Only the partitions of ``rows`` are opened. Null matches null.
     """
-    if not table.has_batch(batch_id):
-        touched = set() if table.is_empty() else table.partitions_of(changes)
-        table.replace_partitions(touched, merge(table.read(touched), changes), batch_id)
+    if not table.partitions():
+        return table.read()
+    on = on or table.state().key
+    return table.read(table.partitions_of(rows), lambda kept: adaptive_join(kept, rows, on, "semi"))
+
+
+def differences(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key that differs: its row ``before`` and ``after``, and the ``changed_columns``.
+
+    A missing row is null, and so are its changed columns. Doubles that differ only by rounding are
+    equal.
+    """
+
+    def whole(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(f"struct({', '.join(key)}) AS _key", f"struct(*) AS {name}")
+
+    def name_if_changed(name: str, data_type: str) -> str:
+        old, new = f"before.{name}", f"after.{name}"
+        same = f"{old} <=> {new}"
+        if data_type == "double":
+            same += f" OR abs({old} - {new}) <= {TOLERANCE} * least(abs({old}), abs({new}))"
+        return f"if({same}, NULL, '{name}')"
+
+    names = ", ".join(name_if_changed(*column) for column in sorted(rebuilt.dtypes))
+    changed = f"if(before IS NULL OR after IS NULL, NULL, concat_ws(',', {names}))"
+    return (
+        whole(stored, "before")
+        .join(whole(rebuilt, "after"), "_key", "full")
+        .selectExpr("before", "after", f"{changed} AS changed_columns")
+        .where("changed_columns IS DISTINCT FROM ''")
+    )
 
 
-def upsert(table: Table, changes: DataFrame, batch_id: int, merge: Merge) -> None:
-    """``merge_partitions`` for changes that are not stored yet, which it computes only once."""
+def revise(
+    table: Table,
+    stored: DataFrame,
+    rebuilt: DataFrame,
+    batch_id: int,
+    journal: Table | None = None,
+    **tags,
+) -> None:
+    """Insert, update and delete so that ``rebuilt`` takes the place of the ``stored`` rows.
+
+    A ``journal`` first gets the ``differences``, each with its ``batch``.
+    """
+    if table.has_batch(batch_id):
+        return
+    changes = differences(stored, rebuilt, table.state().key)
+    changes = changes.selectExpr(f"int({batch_id}) AS batch", "*")
+    if journal:
+        journal.append(changes, batch_id)
+        changes = journal.written_since(journal.state().number - 1)
+    rows = changes.selectExpr(
+        *(f"if(after IS NULL, before.{name}, after.{name}) AS {name}" for name in rebuilt.columns),
+        *(f"{value} AS {name}" for name, value in _BATCH_COLUMNS.items() if name in stored.columns),
+        f"after IS NULL AS {REMOVED}",
+    )
+    table.append(rows, batch_id, **tags)
+
+
+def upsert(
+    table: Table, arrived: DataFrame, batch_id: int, merge: Merge, journal: Table | None = None
+) -> None:
+    """Replace the rows whose keys have ``arrived`` with ``merge(those rows, arrived)``."""
     if not table.has_batch(batch_id):
         with Scratch(table.spark) as scratch:
-            merge_partitions(table, scratch.materialize(changes), batch_id, merge)
+            # The first load, by far the largest, has nothing to look up and is read only once.
+            arrived = scratch.materialize(arrived) if table.partitions() else arrived
+            stored = matching(table, arrived)
+            revise(table, stored, merge(stored.drop(*_BATCH_COLUMNS), arrived), batch_id, journal)
+
+
+def keep_best(choose: Callable[[DataFrame], DataFrame]) -> Merge:
+    """The merge that lets ``choose`` pick among the stored and the arrived versions."""
+    return lambda stored, arrived: choose(stored.unionByName(arrived))
+
+
+def catch_up_with(
+    sources: Mapping[str, Table],
+    table: Table,
+    batch_id: int,
+    build: Callable[[Mapping[str, DataFrame]], DataFrame],
+    rebuild: Rebuild,
+    journal: Table | None = None,
+) -> None:
+    """Bring a table up to date with the tables that it is derived from.
+
+    The first time, it is what ``build`` makes of all their rows. After that, ``rebuild`` is given
+    the rows written to them since, and returns the stored rows affected and their replacement.
+    """
+    if table.has_batch(batch_id):
+        return
+    earlier = table.tags().get("seen")
+    seen = {name: source.state().number for name, source in sources.items()}
+    with Scratch(table.spark) as scratch:
+        if earlier is None:
+            revision = table.read(), build({name: sources[name].read() for name in sources})
+        else:
+            news = {name: source.written_since(earlier[name]) for name, source in sources.items()}
+            revision = rebuild(news, scratch)
+        revise(table, *revision, batch_id, journal, seen=seen)

@@ -5,15 +5,16 @@ tables also take a ``target_dir``. Analyses that need no load times can be point
 instead, and then read its published models.
 """
 
-from fundlake.analytics import market, ownership, payouts, prices, returns, risk, sketches
+from fundlake.analytics import backtest, market, ownership, payouts, prices, returns, risk, sketches
 from fundlake.incremental import attribute_history, snapshots
 from fundlake.learning import anomalies, clusters, comovement, payments, segments
 from fundlake.plans import publishing
-from fundlake.quality import audits, profiling, rejects, validation
+from fundlake.quality import audits, profiling, rejects, screening, validation
 
 _ALL = (
     publishing.warehouse_refresh,
     publishing.warehouse_build,
+    screening.warehouse_screened_build,
     publishing.dim_funds,
     publishing.fact_daily_quotes,
     publishing.fact_distributions,
@@ -66,6 +67,7 @@ _ALL = (
     returns.segment_return_index,
     returns.fund_market_beta,
     returns.fund_internal_return,
+    backtest.indicator_backtest,
     payouts.daily_trailing_yield,
     payouts.like_for_like_yields,
     payouts.ex_date_price_drop,

@@ -47,13 +47,18 @@ def prices_as_of(fund_days: DataFrame, tickers: DataFrame, quotes: DataFrame) ->
     return preferred_quote(candidates, "date", "quote_date", "close_price")
 
 
-def month_end_prices(tickers: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each fund's last close within each calendar month."""
-    month_ends = (
+def month_end_closes(quotes: DataFrame) -> DataFrame:
+    """Each ticker's last close within each calendar month."""
+    return (
         closes(quotes)
         .groupBy("ticker", F.expr("trunc(date, 'month') AS month_start"))
-        .agg(F.expr("max(date) AS quote_date"), F.expr("max_by(close_price, date) AS close_price"))
+        .agg(F.expr("max(date) AS date"), F.expr("max_by(close_price, quote_date) AS close_price"))
     )
+
+
+def month_end_prices(tickers: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each fund's last close within each calendar month."""
+    month_ends = month_end_closes(quotes).withColumnRenamed("date", "quote_date")
     candidates = spread_join(month_ends, tickers, ["ticker"], spread_by="month_start")
     return preferred_quote(candidates, "month_start", "quote_date", "close_price")
 

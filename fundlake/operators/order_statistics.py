@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.storage.scratch import materialize
+
 # The values in a slice differ by about one part in this many.
 _SLICE_RESOLUTION = 4096
 _SMALLEST_RESOLVED = 1e-9
@@ -46,6 +48,31 @@ def with_rank(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``group_size`` and ``position``: how many of the group's rows come first in ``order``.
+
+    The order may run over several columns of any type. So the slices here are sampled ranges, and
+    are stored to keep them the same for both their readers.
+    """
+    ranged = frame.repartitionByRange(*keys, *order)
+    sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _range"))
+    sliced = sliced.selectExpr(*frame.columns, f"struct({', '.join(keys)}, _range) AS _slice")
+    group = "PARTITION BY " + ", ".join(f"_slice.{key}" for key in keys)
+    slices = (
+        sliced.groupBy("_slice")
+        .count()
+        .selectExpr(
+            "_slice",
+            f"sum(count) OVER ({group} ORDER BY _slice._range) - count AS _before",
+            f"sum(count) OVER ({group}) AS group_size",
+        )
+    )
+    within_slice = f"row_number() OVER (PARTITION BY _slice ORDER BY {', '.join(order)})"
+    return sliced.join(slices, "_slice").selectExpr(
+        *frame.columns, "group_size", f"_before + {within_slice} - 1 AS position"
+    )
+
+
 def percentile(value: str, percent: int) -> str:
     """An aggregate over cumulative weights: the least value that ``percent``% don't exceed."""
     return f"min({value}) FILTER (WHERE at_or_below * 100 >= group_weight * {percent})"

@@ -6,13 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from fundlake.models import bronze, distributions, funds, indicators, prices, reports
-from fundlake.sources.raw import RAW_TABLES, RawTables
+from fundlake.sources.raw import RAW_TABLES, RawInput
 from fundlake.storage.scratch import materialize_all
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
-RawInput = RawTables | Mapping[str, DataFrame]
-
 
 @dataclass(frozen=True)
 class Model:
@@ -161,6 +159,12 @@ def ancestors(name: str) -> set[str]:
     return parents.union(*map(ancestors, parents))
 
 
+def raw_sources(name: str) -> set[str]:
+    """The raw tables that ``name`` is built from, directly or not."""
+    parents = {parent for model in (name, *ancestors(name)) for parent in MODELS[model].parents}
+    return parents - MODELS.keys()
+
+
 def descendants(name: str) -> set[str]:
     """The models that are built from ``name``, directly or not."""
     return {other for other in MODELS if name in ancestors(other)}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.operators.frames import union_all
+from fundlake.operators.frames import from_rows, in_parallel, union_all
 from fundlake.plans import runs
 from fundlake.plans.lineage import GOLD, in_layer
 from fundlake.plans.warehouse import Warehouse
@@ -42,21 +42,17 @@ def warehouse_rebuild_selected(
     )
 
 
-def warehouse_resume(
-    spark: SparkSession, source_dir: str, target_dir: str, run_id: str
-) -> DataFrame:
-    """Write the tables that the refresh ``run_id`` has not finished, going only by storage.
+def warehouse_resume(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+    """Write the tables that a stopped refresh has not finished, going only by storage.
 
-    Returns each gold table's rows and the attempt that wrote it.
+    Returns each gold table's rows and the attempt that wrote it; nulls for one that no run wanted.
     """
     warehouse = Warehouse(spark, target_dir)
-    runs.refresh(RawTables(spark, source_dir), warehouse, run_id=run_id)
-    attempts = runs.finished_in(warehouse, run_id)
-    return union_all(
-        warehouse.read(model).selectExpr(
-            f"'{model}' AS model",
-            f"{attempts[model]} AS written_in_attempt",
-            "count(*) AS row_count",
-        )
-        for model in in_layer(GOLD)
-    )
+    runs.resume(RawTables(spark, source_dir), warehouse)
+
+    def describe(model: str) -> tuple:
+        table = warehouse.model_table(model)
+        return model, table.tags().get("attempt"), table.last_commit() and table.read().count()
+
+    schema = "model string, written_in_attempt int, row_count bigint"
+    return from_rows(spark, in_parallel(spark, describe, in_layer(GOLD)), schema)

@@ -40,91 +40,91 @@ def warehouse_build(
 
 def stage_funds(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish every version of the fund master records under standard names and types."""
-    return _Release(spark, source_dir, target_dir).publish("stage_funds")
+    return _Release(spark, source_dir, target_dir, "stage_funds").publish()
 
 
 def stage_quotes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish one typed quote per ticker and day, its range widened to cover open and close."""
-    return _Release(spark, source_dir, target_dir).publish("stage_quotes")
+    return _Release(spark, source_dir, target_dir, "stage_quotes").publish()
 
 
 def stage_distributions(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the payment notices that are complete, plausible and not withdrawn."""
-    return _Release(spark, source_dir, target_dir).publish("stage_distributions")
+    return _Release(spark, source_dir, target_dir, "stage_distributions").publish()
 
 
 def stage_splits(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish the split notices, with the factor worked out however it was stated."""
-    return _Release(spark, source_dir, target_dir).publish("stage_splits")
+    return _Release(spark, source_dir, target_dir, "stage_splits").publish()
 
 
 def stage_ticker_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Publish each fund's past and present tickers, with their validity dates as sent."""
-    return _Release(spark, source_dir, target_dir).publish("stage_ticker_history")
+    return _Release(spark, source_dir, target_dir, "stage_ticker_history").publish()
 
 
 def stage_monthly_reports(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the valid FII and FIAGRO monthly filings together, with book value per share."""
-    return _Release(spark, source_dir, target_dir).publish("stage_monthly_reports")
+    return _Release(spark, source_dir, target_dir, "stage_monthly_reports").publish()
 
 
 def stage_quarterly_reports(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the valid quarterly filings, taking FFO from the income statement if needed."""
-    return _Release(spark, source_dir, target_dir).publish("stage_quarterly_reports")
+    return _Release(spark, source_dir, target_dir, "stage_quarterly_reports").publish()
 
 
 def current_funds(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish the master record that now stands for each active fund."""
-    return _Release(spark, source_dir, target_dir).publish("current_funds")
+    return _Release(spark, source_dir, target_dir, "current_funds").publish()
 
 
 def dim_funds(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish the fund dimension, in which a contested ticker goes to the newest record."""
-    return _Release(spark, source_dir, target_dir).publish_checked("dim_funds")
+    return _Release(spark, source_dir, target_dir, "dim_funds").publish_checked()
 
 
 def fact_daily_quotes(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the daily quotes under a surrogate key, unadjusted and unfiltered."""
-    return _Release(spark, source_dir, target_dir).publish_checked("fact_daily_quotes")
+    return _Release(spark, source_dir, target_dir, "fact_daily_quotes").publish_checked()
 
 
 def fact_distributions(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Publish each payment in today's shares, beside its base-date price and its yield."""
-    release = _Release(spark, source_dir, target_dir)
+    release = _Release(spark, source_dir, target_dir, "fact_distributions")
     release.models.share("current_funds", "stage_ticker_history", "stage_distributions")
     release.publish("distribution_yields")
-    return release.publish_checked("fact_distributions")
+    return release.publish_checked()
 
 
 def fund_monthly_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the standing filing of each fund and month, valued at the month's last price."""
-    release = _Release(spark, source_dir, target_dir)
+    release = _Release(spark, source_dir, target_dir, "fund_monthly_history")
     release.publish("monthly_metrics")
-    return release.publish_checked("fund_monthly_history")
+    return release.publish_checked()
 
 
 def fund_quarterly_history(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the standing results of each fund and quarter, beside what it paid out."""
-    release = _Release(spark, source_dir, target_dir)
+    release = _Release(spark, source_dir, target_dir, "fund_quarterly_history")
     release.models.share("monthly_reports")
     release.publish("quarterly_ffo")
-    history = release.publish("fund_quarterly_history")
+    history = release.publish()
     filled = suite.check_net_worth_filled(history, release.models["monthly_reports"])
     suite.report_model(release.warehouse, "fund_quarterly_history", filled)
     return history
@@ -138,9 +138,9 @@ def fund_indicators(
     The dimension, facts and monthly metrics behind it are published too, so that they agree with
     it.
     """
-    release = _Release(spark, source_dir, target_dir)
-    release.publish_ancestors("fund_indicators")
-    return release.publish_checked("fund_indicators")
+    release = _Release(spark, source_dir, target_dir, "fund_indicators")
+    release.publish_ancestors()
+    return release.publish_checked()
 
 
 def fund_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,22 +154,25 @@ def resolved_distributions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 class _Release:
-    """Publishes single models. Parents that it has not published become part of the same plan."""
+    """Publishes a single model. Parents that it has not published become part of the same plan."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, target_dir: str | None):
+    def __init__(self, spark: SparkSession, source_dir: str, target_dir: str | None, model: str):
+        self.model = model
         self.warehouse = Warehouse(spark, target_dir)
         self.models = Models(RawTables(spark, source_dir))
+        self._loads = self.warehouse.begin(self.models.raw, {model, *ancestors(model)})
 
-    def publish(self, model: str) -> DataFrame:
-        self.models[model] = self.warehouse.publish(model, self.models[model])
-        return self.models[model]
+    def publish(self, ancestor: str | None = None) -> DataFrame:
+        name = ancestor or self.model
+        self.models[name] = self.warehouse.publish(name, self.models[name], loads=self._loads[name])
+        return self.models[name]
 
-    def publish_ancestors(self, model: str) -> None:
-        runs.refresh(self.models.raw, self.warehouse, ancestors(model))
-        for parent in MODELS[model].parents:
+    def publish_ancestors(self) -> None:
+        runs.refresh(self.models.raw, self.warehouse, ancestors(self.model))
+        for parent in MODELS[self.model].parents:
             self.models[parent] = self.warehouse.read(parent)
 
-    def publish_checked(self, model: str) -> DataFrame:
-        stored = self.publish(model)
-        suite.report_model(self.warehouse, model)
+    def publish_checked(self) -> DataFrame:
+        stored = self.publish()
+        suite.report_model(self.warehouse, self.model)
         return stored

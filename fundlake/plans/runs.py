@@ -1,22 +1,25 @@
 """Warehouse runs: refresh, resume, rebuild a selection, and build behind checks.
 
 Bronze and silver models are stored like gold ones, so a run parses each payload once however many
-models read it. They are still derived anew by every run that needs them; only gold tables are
-carried over from earlier runs.
+models read it. Each table records the loads that it has seen. A refresh renews the bronze and silver
+tables that a load has overtaken, and until then readers derive those from the raw rows.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators.frames import from_rows, union_all
-from fundlake.plans.lineage import GOLD, MODELS, Models, RawInput, ancestors, in_layer, select
+from fundlake.plans.lineage import GOLD, MODELS, Models, ancestors, in_layer, select
 from fundlake.plans.warehouse import Warehouse
-from fundlake.quality.suite import Outcome, report_model
+from fundlake.quality.suite import Outcome, check_across_models, report_model
+from fundlake.sources.raw import RawInput
+from fundlake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,55 +41,107 @@ def refresh(
 ) -> list[str]:
     """Build and publish the selected models; no check blocks or drops anything.
 
-    Bronze and silver models that the selection needs are rebuilt with it, while gold parents
-    outside it are read as they are stored. A run with a ``run_id`` can be resumed: called again
-    with the same id, it skips the tables that it has finished. Returns the models that were
-    written.
+    Bronze and silver models that the selection needs, or that are out of date, are rebuilt with it.
+    Gold parents outside it are read as they are stored. The run is recorded before it starts, so
+    that ``resume`` can finish it; so can another call with the same ``run_id``. Returns the models
+    that were written.
     """
-    names, stored_parents = _with_requirements(selection)
-    finished = finished_in(warehouse, run_id) if run_id else {}
+    run_id = run_id or uuid4().hex
+    loads = warehouse.begin(raw, MODELS)
+    lagging = warehouse.out_of_date(loads).difference(in_layer(GOLD))
+    names, stored_parents = _with_requirements(lagging.union(selection))
+    finished = finished_in(warehouse, run_id)
     attempt = max(finished.values(), default=0) + 1
     pending = [name for name in names if name not in finished]
     models = Models(raw, **{name: warehouse.read(name) for name in (*stored_parents, *finished)})
 
     def publish(name: str, _upstream: list[None]) -> None:
-        models[name] = warehouse.publish(name, models[name], run_id=run_id, attempt=attempt)
+        tags = {"run_id": run_id, "attempt": attempt, "loads": loads[name]}
+        models[name] = warehouse.publish(name, models[name], **tags)
 
+    record = warehouse.table("runs", "refresh")
+    others = {name: run for name, run in record.tags().get("open", {}).items() if name not in names}
+    if pending:
+        record.note(open=others | dict.fromkeys(names, run_id))
     _after_ancestors(warehouse.spark, pending, publish)
+    if record.tags().get("open") != others:
+        record.note(open=others)
     return pending
 
 
+def resume(raw: RawInput, warehouse: Warehouse) -> list[str]:
+    """Finish the refreshes that were stopped, going only by storage. Returns what was written.
+
+    Where no refresh got as far as recording itself, this is a full one.
+    """
+    still_open = warehouse.table("runs", "refresh").tags().get("open", dict.fromkeys(MODELS))
+    written = []
+    for run_id in dict.fromkeys(still_open.values()):
+        selection = [name for name, run in still_open.items() if run == run_id]
+        written += refresh(raw, warehouse, selection, run_id)
+    return written
+
+
 def rebuild_from(raw: RawInput, warehouse: Warehouse, model: str) -> list[str]:
     """Rebuild one model and everything downstream of it; other gold tables keep their rows."""
     return refresh(raw, warehouse, select([model], downstream=True))
 
 
-def build(raw: RawInput, warehouse: Warehouse, selection: Iterable[str] = MODELS) -> Outcome:
+def build(
+    raw: RawInput,
+    warehouse: Warehouse,
+    selection: Iterable[str] = MODELS,
+    staged: Callable[[], Mapping[str, DataFrame]] = dict,
+) -> Outcome:
     """Build and check model by model, saving the results in ``reports/build``.
 
     A model that fails a check stays built, but everything downstream of it is skipped and keeps its
-    former table. Independent branches go on. ``checks/<model>`` says which checks failed.
+    former table. Independent branches go on. ``checks/<model>`` says which checks failed. The checks
+    that span models run last, on those built; they hold nothing back, and go to ``checks/across``.
+    ``staged`` may supply bronze models in place of the plainly typed raw rows.
     """
     spark = warehouse.spark
     names, stored_parents = _with_requirements(selection)
-    models = Models(raw, **{name: warehouse.read(name) for name in stored_parents})
+    loads = warehouse.begin(raw, names)
+    models = Models(raw, **staged(), **{name: warehouse.read(name) for name in stored_parents})
 
     def publish_and_check(name: str, upstream: list[ModelRun]) -> ModelRun:
         if any(run.status != "passed" for run in upstream):
             return ModelRun(name, "skipped")
-        models[name] = warehouse.publish(name, models[name])
+        models[name] = warehouse.publish(name, models[name], loads=loads[name])
         failed = report_model(warehouse, name).where("failures > 0").count()
         return ModelRun(name, "failed" if failed else "passed", models[name].count(), failed)
 
     runs = _after_ancestors(spark, names, publish_and_check)
     schema = "model string, status string, row_count bigint, failed_checks bigint"
     saved = warehouse.table("reports", "build").overwrite(from_rows(spark, runs, schema))
-    failed_models = [run.model for run in runs if run.status == "failed"]
+    built = {run.model: models[run.model] for run in runs if run.status != "skipped"}
+    across = warehouse.table("checks", "across").overwrite(check_across_models(spark, built))
+    failed_models = {run.model for run in runs if run.status == "failed"}
+    failed_models |= {row.model for row in across.where("failures > 0").collect()}
     if failed_models:
-        log.warning("the build failed its checks in %s", ", ".join(failed_models))
+        log.warning("the build failed its checks in %s", ", ".join(sorted(failed_models)))
     return Outcome(saved, bool(failed_models))
 
 
+def derive(spark: SparkSession, models: Models, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The named models, computing once each, into scratch space, those that are not at hand.
+
+    Nothing is published.
+    """
+    names = select(names)
+    missing = set(names) - models.keys()
+    for name in reversed(MODELS):
+        if name in missing:
+            missing |= set(MODELS[name].parents).intersection(MODELS) - models.keys()
+
+    def compute(name: str, _upstream: list[None]) -> None:
+        models[name] = materialize(models[name])
+
+    _after_ancestors(spark, select(missing), compute)
+    return {name: models[name] for name in names}
+
+
 def finished_in(warehouse: Warehouse, run_id: str) -> dict[str, int]:
     """The models whose present table a run wrote, each with the attempt that did."""
     commits = {name: warehouse.model_table(name).last_commit() for name in MODELS}

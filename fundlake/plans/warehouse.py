@@ -1,14 +1,19 @@
 """A warehouse folder: one table per model under its layer, beside reports and quarantines."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.functions.text import identifier
-from fundlake.plans.lineage import LAYERS, MODELS, Models
-from fundlake.sources.raw import RawTables
+from fundlake.plans.lineage import GOLD, LAYERS, MODELS, Models, raw_sources
+from fundlake.sources.raw import RawInput, RawTables, load_marks
 from fundlake.storage import files
 from fundlake.storage.scratch import Scratch
 from fundlake.storage.table import Table
 
+# The facts are laid out by year, so that a filter on their date skips the files of other years.
+_PARTITIONS = {"fact_daily_quotes": "year(date)", "fact_distributions": "year(base_date)"}
+
 
 class Warehouse:
     """The tables under ``location``. Without one, a trial warehouse is made in scratch space.
@@ -39,28 +44,75 @@ class Warehouse:
 
         SQL in this session finds it as ``<layer>_<model>``.
         """
-        stored = self.model_table(model).overwrite(frame, **tags)
+        table = self.model_table(model)
+        stored = table.overwrite(frame, partition_by=_PARTITIONS.get(model), **tags)
         stored.createOrReplaceTempView(view_name(model))
         if self.database_prefix is not None:
             self._expose_in_catalog(model)
         return stored
 
+    def begin(self, raw: RawInput, models: Iterable[str]) -> dict[str, dict[str, str]]:
+        """Note where the raw tables are, and return for each model the ``loads`` to tag it with.
+
+        They are taken before the build, so that rows which land during it count as unseen.
+        """
+        folder = files.absolute(self.spark, raw.folder) if isinstance(raw, RawTables) else None
+        record = self.table("runs", "source")
+        if record.tags().get("folder") != folder:
+            record.note(folder=folder)
+        return _loads(raw, models)
+
+    def source(self) -> RawTables | None:
+        """The raw tables that the warehouse was last built from, if they lay in a folder."""
+        folder = self.table("runs", "source").tags().get("folder")
+        return RawTables(self.spark, folder) if folder else None
+
     def published(self) -> dict[str, DataFrame]:
-        """All models that have a table."""
-        present = files.matching(self.spark, f"{self.location}/{{{','.join(LAYERS)}}}/*")
-        names = {location.rpartition("/")[2] for location in present}
-        tables = {model: self.model_table(model) for model in MODELS if model in names}
-        return {model: table.read() for model, table in tables.items() if table.last_commit()}
+        """All models that have a table, as they are stored."""
+        return {model: table.read() for model, table in self._published_tables().items()}
+
+    def out_of_date(self, loads: dict[str, dict[str, str]] | None = None) -> set[str]:
+        """The published models that have not seen these loads; by default, all that have landed."""
+        tables = self._published_tables()
+        if loads is None:
+            loads = _loads(self.source() or {}, tables)
+        return {
+            model
+            for model, table in tables.items()
+            if not loads[model].items() <= table.tags().get("loads", {}).items()
+        }
+
+    def readable(self, out_of_date: set[str] | None = None) -> dict[str, DataFrame]:
+        """The tables that readers may use as they are stored.
+
+        Gold tables keep their rows until they are rebuilt. Bronze and silver ones stand for the raw
+        rows present, so they are left out, to be derived anew, once a load has overtaken them.
+        """
+        stale = self.out_of_date() if out_of_date is None else out_of_date
+        return {
+            model: frame
+            for model, frame in self.published().items()
+            if model not in stale or MODELS[model].layer == GOLD
+        }
 
     def register_views(self) -> None:
         """Make the published models queryable as ``<layer>_<model>`` in this session."""
-        for model, frame in self.published().items():
-            frame.createOrReplaceTempView(view_name(model))
+        models = open_models(self.spark, self.location)
+        for model in self._published_tables():
+            models[model].createOrReplaceTempView(view_name(model))
+
+    def _published_tables(self) -> dict[str, Table]:
+        present = files.matching(self.spark, f"{self.location}/{{{','.join(LAYERS)}}}/*")
+        names = {location.rpartition("/")[2] for location in present}
+        tables = {model: self.model_table(model) for model in MODELS if model in names}
+        return {model: table for model, table in tables.items() if table.last_commit()}
 
     def _expose_in_catalog(self, model: str) -> None:
         database = identifier(f"{self.database_prefix}{MODELS[model].layer}")
-        (folder,) = self.model_table(model).locations()
-        rows = f"SELECT * FROM parquet.{identifier(files.absolute(self.spark, folder))}"
+        rows = " UNION ALL ".join(
+            f"SELECT * FROM parquet.{identifier(files.absolute(self.spark, folder))}"
+            for folder in self.model_table(model).locations()
+        )
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{model} AS {rows}")
 
@@ -72,6 +124,16 @@ def view_name(model: str) -> str:
 def open_models(spark: SparkSession, folder: str) -> Models:
     """The models of a folder of raw tables, or of a warehouse.
 
-    Models that are published in the folder are read; the others are derived.
+    The warehouse's ``readable`` models are read; the others are derived from the raw tables.
     """
-    return Models(RawTables(spark, folder), **Warehouse(spark, folder).published())
+    warehouse = Warehouse(spark, folder)
+    return Models(warehouse.source() or RawTables(spark, folder), **warehouse.readable())
+
+
+def _loads(raw: RawInput, models: Iterable[str]) -> dict[str, dict[str, str]]:
+    sources = {model: raw_sources(model) for model in models}
+    marks = load_marks(raw, set().union(*sources.values()))
+    return {
+        model: {table: marks[table] for table in tables & marks.keys()}
+        for model, tables in sources.items()
+    }

@@ -119,9 +119,10 @@ def with_failed_checks(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def failure_records(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per failure: ``check_name``, ``subject``, and the row or repeated key as JSON."""
     _, failing = split_by_checks(frame, checks)
-    record = f"to_json(struct({', '.join(frame.columns)})) AS record"
+    as_json = "to_json(struct({}), map('ignoreNullFields', 'false')) AS record".format
+    record = as_json(", ".join(frame.columns))
     repeated = (
-        failing_rows(frame, check).selectExpr(*check.labels, "to_json(struct(*)) AS record")
+        failing_rows(frame, check).selectExpr(*check.labels, as_json("*"))
         for check in checks
         if not check.violation
     )

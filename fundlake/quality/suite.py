@@ -28,6 +28,12 @@ DENIED_WORDS = (
     "negociacao",
 )
 
+# A check on the rows of ``compare_net_worth``, and the two models that it takes.
+FILL_CHECK = Check("filled_from_month", ("net_worth",), "violated")
+FILL_CHECK_MODELS = ("fund_quarterly_history", "monthly_metrics")
+# A check on the rows of ``with_denied``.
+NAME_CHECK = Check("denied_words", ("column_name",), "denied")
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -51,22 +57,31 @@ def report_model(warehouse: Warehouse, model: str, *further: DataFrame) -> DataF
     return warehouse.table("checks", model).overwrite(results)
 
 
-def check_warehouse(warehouse: Warehouse) -> Outcome:
-    """Run every check on a built warehouse and save one row per check in ``reports/checks``.
+def check_warehouse(warehouse: Warehouse, frames: Mapping[str, DataFrame] | None = None) -> Outcome:
+    """Run every check on some models, by default the stored ones, into ``reports/checks``."""
+    frames = warehouse.published() if frames is None else frames
+    results = [check_models({model: frame}) for model, frame in frames.items()]
+    results.append(check_across_models(warehouse.spark, frames))
+    return saved_outcome(warehouse, union_all(results))
 
-    Besides the declared checks, these are the filling of quarterly net worth and, under the name
-    ``catalog``, the column names.
-    """
-    frames = {model: warehouse.read(model) for model in MODELS}
-    results = [
-        check_models(frames),
-        check_net_worth_filled(frames["fund_quarterly_history"], frames["monthly_metrics"]),
-        check_column_names(warehouse.spark, frames),
-    ]
-    saved = warehouse.table("reports", "checks").overwrite(union_all(results))
+
+def saved_outcome(warehouse: Warehouse, results: DataFrame) -> Outcome:
+    """Save one row per check in ``reports/checks``."""
+    saved = warehouse.table("reports", "checks").overwrite(results)
     return Outcome(saved, not saved.where("failures > 0").isEmpty())
 
 
+def check_across_models(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The checks that no single model declares, as far as the given models allow.
+
+    They are the filling of quarterly net worth and, under the name ``catalog``, the column names.
+    """
+    results = [check_column_names(spark, frames)]
+    if frames.keys() >= set(FILL_CHECK_MODELS):
+        results.append(check_net_worth_filled(*(frames[model] for model in FILL_CHECK_MODELS)))
+    return union_all(results)
+
+
 def summarise(results: DataFrame) -> DataFrame:
     """Roll the rows of single checks up into one row per model."""
     return results.groupBy("model").agg(
@@ -91,15 +106,13 @@ def compare_net_worth(quarters: DataFrame, months: DataFrame) -> DataFrame:
 
 def check_net_worth_filled(quarters: DataFrame, months: DataFrame) -> DataFrame:
     """Count the quarters that lack a net worth although one of their months states one."""
-    check = Check("filled_from_month", ("net_worth",), "violated")
-    counted = count_failures(compare_net_worth(quarters, months), [check])
+    counted = count_failures(compare_net_worth(quarters, months), [FILL_CHECK])
     return counted.selectExpr("'fund_quarterly_history' AS model", "*")
 
 
 def check_column_names(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Count the columns of the given models whose names contain a denied word."""
-    check = Check("denied_words", ("column_name",), "denied")
-    counted = count_failures(with_denied(model_columns(spark, frames)), [check])
+    counted = count_failures(with_denied(model_columns(spark, frames)), [NAME_CHECK])
     return counted.selectExpr("'catalog' AS model", "*")
 
 

@@ -1,15 +1,18 @@
 """Jobs that apply the declared checks to the warehouse.
 
-Those that take a ``target_dir`` examine the warehouse there as it is. Only models that it lacks are
-built first, from the raw tables in ``source_dir``.
+Those that take a ``target_dir`` examine the warehouse there, and write nothing to it but reports,
+quarantines and clean tables. Models that it lacks, or that a load has overtaken, are derived from the
+raw tables in ``source_dir`` into scratch space. So what a failed build held back stays unpublished.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.functions.payload import parse_records
 from fundlake.operators.frames import in_parallel, union_all
 from fundlake.plans import runs
-from fundlake.plans.lineage import BRONZE, GOLD, MODELS, SILVER, in_layer
+from fundlake.plans.lineage import BRONZE, GOLD, MODELS, SILVER, Models, in_layer
 from fundlake.plans.warehouse import Warehouse, open_models
 from fundlake.quality import suite
 from fundlake.quality.checks import failure_records, split_by_checks
@@ -27,14 +30,14 @@ ROW_KEYS = {
 }
 
 
-def quarantine_gold(warehouse: Warehouse) -> DataFrame:
+def quarantine_gold(warehouse: Warehouse, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Split each gold table into ``clean/<model>`` and ``quarantine/<model>``.
 
     Quarantined rows stay whole and list the checks they fail. Returns one row per such failure.
     """
 
     def split(model: str) -> DataFrame:
-        passing, failing = split_by_checks(warehouse.read(model), CHECKS[model])
+        passing, failing = split_by_checks(frames[model], CHECKS[model])
         quarantined = warehouse.table("quarantine", model).overwrite(failing)
         warehouse.table("clean", model).overwrite(passing)
         return quarantined.selectExpr(
@@ -44,11 +47,18 @@ def quarantine_gold(warehouse: Warehouse) -> DataFrame:
     return union_all(in_parallel(warehouse.spark, split, in_layer(GOLD)))
 
 
-def store_failures(warehouse: Warehouse) -> DataFrame:
-    """Save what fails each declared check of any model in ``reports/failures``."""
+def store_failures(warehouse: Warehouse, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Save what fails each check of all the models in ``reports/failures``."""
+    filling = suite.compare_net_worth(*(frames[model] for model in suite.FILL_CHECK_MODELS))
+    names = suite.with_denied(suite.model_columns(warehouse.spark, frames))
+    checked = [
+        *((model, frame, CHECKS[model]) for model, frame in frames.items()),
+        ("fund_quarterly_history", filling, [suite.FILL_CHECK]),
+        ("catalog", names, [suite.NAME_CHECK]),
+    ]
     failures = union_all(
-        failure_records(frame, CHECKS[model]).selectExpr(f"'{model}' AS model", "*")
-        for model, frame in warehouse.published().items()
+        failure_records(frame, checks).selectExpr(f"'{model}' AS model", "*")
+        for model, frame, checks in checked
     )
     return warehouse.table("reports", "failures").overwrite(failures)
 
@@ -79,8 +89,7 @@ def warehouse_test(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Put the warehouse through all 133 checks, and give a verdict per model."""
-    warehouse = _built(spark, source_dir, target_dir)
-    return suite.summarise(suite.check_warehouse(warehouse).results)
+    return suite.summarise(suite.check_warehouse(*_examined(spark, source_dir, target_dir)).results)
 
 
 def check_bronze_layer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,22 +119,22 @@ def gold_quarantine(
 
     Dashboards can then read the clean tables, without one bad row blocking a whole table.
     """
-    return quarantine_gold(_built(spark, source_dir, target_dir))
+    return quarantine_gold(*_examined(spark, source_dir, target_dir, in_layer(GOLD)))
 
 
 def check_failure_records(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Keep the rows and repeated keys behind every failed check, so that it can be traced."""
-    return store_failures(_built(spark, source_dir, target_dir))
+    return store_failures(*_examined(spark, source_dir, target_dir))
 
 
 def warehouse_catalog(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Document every published column: its type, checks, nulls and range of values."""
-    warehouse = _built(spark, source_dir, target_dir)
-    catalog = union_all(describe_model(*published) for published in warehouse.published().items())
+    warehouse, frames = _examined(spark, source_dir, target_dir)
+    catalog = union_all(describe_model(model, frame) for model, frame in frames.items())
     return warehouse.table("reports", "catalog").overwrite(catalog)
 
 
@@ -137,7 +146,8 @@ def column_name_audit(
     Raw keys may have such names; a model column that does has escaped standardising.
     """
     raw = RawTables(spark, source_dir)
-    columns = suite.model_columns(spark, _built(spark, source_dir, target_dir).published())
+    models = Models(raw, **Warehouse(spark, target_dir).published())
+    columns = suite.model_columns(spark, {name: models[name] for name in MODELS})
     keys = (
         top_level_keys(raw[table]).selectExpr("'raw' AS layer", f"'{table}' AS table_name", "*")
         for table in RAW_TABLES
@@ -145,17 +155,16 @@ def column_name_audit(
     return suite.with_denied(union_all([columns, *keys]))
 
 
-def _built(
-    spark: SparkSession, source_dir: str, target_dir: str | None, layer: str | None = None
-) -> Warehouse:
+def _examined(
+    spark: SparkSession, source_dir: str, target_dir: str | None, names: Iterable[str] = MODELS
+) -> tuple[Warehouse, dict[str, DataFrame]]:
     warehouse = Warehouse(spark, target_dir)
-    missing = set(in_layer(layer) if layer else MODELS) - warehouse.published().keys()
-    runs.refresh(RawTables(spark, source_dir), warehouse, missing)
-    return warehouse
+    models = Models(RawTables(spark, source_dir), **warehouse.readable())
+    return warehouse, runs.derive(spark, models, names)
 
 
 def _check_layer(
     spark: SparkSession, source_dir: str, target_dir: str | None, layer: str
 ) -> DataFrame:
-    warehouse = _built(spark, source_dir, target_dir, layer)
-    return suite.check_models({name: warehouse.read(name) for name in in_layer(layer)})
+    _, frames = _examined(spark, source_dir, target_dir, in_layer(layer))
+    return suite.check_models(frames)

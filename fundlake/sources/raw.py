@@ -1,11 +1,13 @@
 """The eight raw tables. Each row is one JSON payload and the time at which it landed."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.operators.frames import from_rows
+from fundlake.operators.frames import from_rows, union_all
+from fundlake.storage import files
 from fundlake.storage.table import Table
 
 RAW_SCHEMA = "payload string, loaded_at timestamp_ntz"
@@ -45,6 +47,10 @@ class RawTables:
         """The rows that landed in a half-open period. The bounds are pushed into the scan."""
         return replace(self, since=since, before=before)
 
+    def __contains__(self, table: str) -> bool:
+        plain = f"{self.folder}/{table}.parquet"
+        return bool(self.managed(table).last_commit()) or files.exists(self.spark, plain)
+
     def __getitem__(self, table: str) -> DataFrame:
         if self.managed(table).last_commit():
             rows = self.managed(table).read()
@@ -57,6 +63,16 @@ class RawTables:
         return rows
 
 
+RawInput = RawTables | Mapping[str, DataFrame]
+
+
+def load_marks(raw: RawInput, tables: Iterable[str]) -> dict[str, str]:
+    """For those of the tables that exist: a mark of size and last load, which any load changes."""
+    mark = "concat_ws(' ', count(*), max(loaded_at))"
+    marks = [raw[name].selectExpr(f"'{name}' AS name", mark) for name in tables if name in raw]
+    return dict(union_all(marks).collect()) if marks else {}
+
+
 def no_rows(spark: SparkSession) -> DataFrame:
     """An empty raw table, from which the schema of any model can be derived."""
     return from_rows(spark, [], RAW_SCHEMA)

@@ -23,12 +23,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def matching(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
-    """The paths that match a glob, in order of name, or only the ``last`` few of them."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in order of name."""
     system, path = locate(spark, pattern)
-    found = system.globStatus(path) or []
-    positions = range(len(found))[-last:] if last else range(len(found))
-    return [found[position].getPath().toString() for position in positions]
+    return [found.getPath().toString() for found in system.globStatus(path) or []]
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -7,142 +7,283 @@ and a small numbered JSON file, created last, names the folders that now make up
     <location>/data/<write>/[part=<value>/]*.parquet
     <location>/commits/0000000007.json
 
+A batch is appended as a new layer of the partitions that it touches. In a table with a key, its
+rows hide the earlier ones of their keys, so a batch writes only what it changes. Ten layers of like
+age are folded into one, which leaves a partition at most nine for each tenfold of batches.
+
 A table has one writer at a time. Nothing is ever deleted here; see ``superseded_folders``.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundlake.operators.joins import adaptive_join
+from fundlake.operators.ranking import newest
 from fundlake.storage import files
 
+# An appended row for which this column is true deletes its key.
+REMOVED = "_removed"
+
+_WRITTEN = "_written"
+_LAYERS_PER_FOLD = 10
+
+
+class Layer(NamedTuple):
+    """One folder of a partition, the commit that wrote it, and how many folds made it."""
+
+    folder: str
+    written: int
+    folds: int = 0
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: the folder of each partition, and the batches that it includes."""
+    """One state of a table: each partition's layers, and the ranges of batch ids that it includes."""
 
     schema: dict
     number: int = 0
-    partition_by: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
-    batches: list[int] = field(default_factory=list)
+    partition_by: str = "0"
+    key: list[str] = field(default_factory=list)
+    folders: dict[str, list[Layer]] = field(default_factory=dict)
+    batches: list[list[int]] = field(default_factory=list)
     tags: dict = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
 class Table:
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location
+        self._seen: Commit | None = None
 
     def last_commit(self) -> Commit | None:
-        """The table's present state, or None if no write has ever finished."""
-        for location in files.matching(self.spark, f"{self.location}/commits/*.json", last=1):
-            return Commit(**json.loads(files.read_text(self.spark, location)))
-        return None
+        """The table's present state, or None if no write has ever finished.
+
+        Commits are numbered without gaps, so the last is found by probing onward from the one seen
+        before, in growing steps. They are never listed.
+        """
+        number = seen = self._seen.number if self._seen else 0
+        step = 1
+        while step:
+            if files.exists(self.spark, self._commit_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > seen:
+            state = json.loads(files.read_text(self.spark, self._commit_file(number)))
+            for layers in state["folders"].values():
+                layers[:] = (Layer(*layer) for layer in layers)
+            self._seen = Commit(**state)
+        return self._seen
+
+    def state(self) -> Commit:
+        """The last commit of a table that must exist."""
+        commit = self.last_commit()
+        if commit is None:
+            raise FileNotFoundError(f"no table has been published at {self.location}")
+        return commit
+
+    def tags(self) -> dict:
+        """What writers have noted beside the rows."""
+        commit = self.last_commit()
+        return commit.tags if commit else {}
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch is already part of the table. It is recorded together with its rows."""
         commit = self.last_commit()
-        return commit is not None and batch_id in commit.batches
+        return bool(commit) and any(first <= batch_id <= last for first, last in commit.batches)
 
-    def is_empty(self) -> bool:
-        """Whether the table has no partitions yet."""
-        return not self._existing().folders
+    def partitions(self) -> set[str]:
+        """The partitions that have been written to."""
+        return set(self.state().folders)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as it is now, unaffected by later writes."""
-        commit = self._existing()
-        schema = StructType.fromJson(commit.schema)
-        folders = self._locations(commit, partitions)
-        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
+    def partitions_of(self, frame: DataFrame) -> set[str]:
+        """The partitions into which the rows of ``frame`` fall."""
+        values = frame.selectExpr(f"string({self.state().partition_by})").distinct()
+        return {row[0] for row in values.collect()}
+
+    def read(
+        self,
+        partitions: Collection[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table, or some of its partitions, as it is now, unaffected by later writes.
+
+        ``narrow`` filters rows before the newest of each key is chosen, so it must go by the key.
+        """
+        commit = self.state()
+        stacks = [
+            layers
+            for partition, layers in commit.folders.items()
+            if partitions is None or partition in partitions
+        ]
+        rows = narrow(self._scan(commit, [layers[0] for layers in stacks]))
+        if later := [layer for layers in stacks for layer in layers[1:]]:
+            added = narrow(self._scan(commit, later))
+            if commit.key:
+                rows = adaptive_join(rows, added, commit.key, "anti")
+            rows = rows.unionByName(_last_written(added, commit.key))
+        if commit.key:
+            rows = rows.where(f"{REMOVED} IS NOT TRUE")
+        return rows.drop(_WRITTEN, REMOVED)
+
+    def written_since(self, number: int) -> DataFrame:
+        """The rows appended after the commit of this number, those that delete a key included."""
+        commit = self.state()
+        layers = [layer for layer in _all_layers(commit) if layer.written > number]
+        return self._scan(commit, layers).where(f"{_WRITTEN} > {number}").drop(_WRITTEN, REMOVED)
 
     def locations(self) -> list[str]:
-        """The folders of plain Parquet files that now make up the table, for other readers."""
-        return self._locations(self._existing(), None)
+        """The folders of plain Parquet files that now make up a table without a key."""
+        return [f"{self.location}/{layer.folder}" for layer in _all_layers(self.state())]
 
-    def create(self, schema: StructType, partition_by: str | None = None) -> "Table":
+    def create(self, schema: StructType, partition_by: str = "0", key: Sequence[str] = ()) -> "Table":
         """Start an empty table unless there is one.
 
         ``partition_by`` is a SQL expression with a bounded number of non-null date or integer
-        values, such as a month or a hash bucket. The table remembers it.
+        values, such as a month or a hash bucket. All rows of one ``key`` must agree in it.
         """
         if self.last_commit() is None:
-            self._commit(Commit(schema.jsonValue(), partition_by=partition_by), None)
+            self._commit(Commit(schema.jsonValue(), partition_by=partition_by, key=list(key)))
         return self
 
-    def overwrite(self, frame: DataFrame, subfolders: Sequence[str] = (), **tags) -> DataFrame:
-        """Replace the content, laid out by any ``subfolders`` columns, and read it back."""
-        previous = self.last_commit()
-        folder = self._write(frame, *subfolders)
-        self._commit(Commit(frame.schema.jsonValue(), folders={"": folder}, tags=tags), previous)
-        return self.read()
+    def note(self, **tags) -> None:
+        """Change tags, and no rows."""
+        previous = self.last_commit() or Commit(StructType().jsonValue())
+        self._commit(replace(previous, tags=previous.tags | tags))
 
-    def append(self, frame: DataFrame, batch_id: int) -> None:
-        """Add a batch as a partition named after it, unless the table already has it."""
+    def overwrite(
+        self,
+        frame: DataFrame,
+        subfolders: Sequence[str] = (),
+        partition_by: str | None = None,
+        **tags,
+    ) -> DataFrame:
+        """Replace the content and read it back.
+
+        It is laid out by any ``subfolders`` columns or in partitions, without a shuffle.
+        """
         previous = self.last_commit()
-        base = previous or Commit(frame.schema.jsonValue())
-        if batch_id not in base.batches:
-            folders = {**base.folders, str(batch_id): self._write(frame)}
-            batches = [*base.batches, batch_id]
-            self._commit(replace(base, folders=folders, batches=batches), previous)
+        number = previous.number if previous else 0
+        commit = Commit(frame.schema.jsonValue(), number, partition_by or "0", tags=tags)
+        if partition_by:
+            folders = self._write_partitions(_labelled(frame, commit))
+        else:
+            folders = {"0": self._write(frame, *subfolders)}
+        # Other readers need at least one file to learn the columns from.
+        folders = folders or {"0": self._write(frame.limit(0))}
+        self._commit(replace(commit, folders=_new_layers(folders, commit)))
+        return self.read()
 
-    def partitions_of(self, frame: DataFrame) -> set[str]:
-        """The partitions into which the rows of ``frame`` fall."""
-        values = frame.selectExpr(f"string({self._existing().partition_by})").distinct()
-        return {row[0] for row in values.collect()}
+    def append(self, frame: DataFrame, batch_id: int | None = None, **tags) -> None:
+        """Add rows, unless they are a batch that the table already has."""
+        if batch_id is not None and self.has_batch(batch_id):
+            return
+        previous = self.last_commit() or Commit(frame.schema.jsonValue())
+        rows = frame.withColumn(_WRITTEN, F.lit(previous.number + 1).cast("long"))
+        grown = {
+            partition: previous.folders.get(partition, []) + layers
+            for partition, layers in self._write_balanced(rows, previous).items()
+        }
+        folders = previous.folders | grown | self._folded(grown, previous)
+        batches = previous.batches if batch_id is None else _including(previous.batches, batch_id)
+        self._commit(replace(previous, folders=folders, batches=batches, tags=previous.tags | tags))
 
-    def replace_partitions(
-        self, partitions: Collection[str], frame: DataFrame, batch_id: int | None = None
-    ) -> None:
+    def replace_partitions(self, partitions: Collection[str], frame: DataFrame) -> None:
         """Make ``frame`` the content of ``partitions``, leaving the files of all others alone.
 
         The frame may also open new partitions.
         """
-        previous = self._existing()
-        labelled = frame.selectExpr("*", f"string({previous.partition_by}) AS part")
-        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        folder = self._write(labelled.hint("rebalance", "part"), "part")
-        folders = {name: kept for name, kept in previous.folders.items() if name not in partitions}
-        for location in files.matching(self.spark, f"{self.location}/{folder}/part=*"):
-            name = location.rpartition("/part=")[2]
-            if name in folders:
-                raise ValueError(f"rows fall into partition {name}, which is not being replaced")
-            folders[name] = f"{folder}/part={name}"
-        batches = previous.batches if batch_id is None else [*previous.batches, batch_id]
-        self._commit(replace(previous, folders=folders, batches=batches), previous)
+        previous = self.state()
+        kept = {name: layers for name, layers in previous.folders.items() if name not in partitions}
+        written = self._write_balanced(frame, previous)
+        for name in written.keys() & kept.keys():
+            raise ValueError(f"rows fall into partition {name}, which is not being replaced")
+        self._commit(replace(previous, folders=kept | written))
 
     def superseded_folders(self) -> list[str]:
         """The writes that the table no longer uses, or never did because they were stopped.
 
         A retention job may remove them while no writer and no older reader is running.
         """
-        in_use = {folder.split("/")[1] for folder in self._existing().folders.values()}
+        in_use = {layer.folder.split("/")[1] for layer in _all_layers(self.state())}
         writes = files.matching(self.spark, f"{self.location}/data/*")
         return [location for location in writes if location.rpartition("/")[2] not in in_use]
 
-    def _existing(self) -> Commit:
-        commit = self.last_commit()
-        if commit is None:
-            raise FileNotFoundError(f"no table has been published at {self.location}")
-        return commit
+    def _scan(self, commit: Commit, layers: Iterable[Layer]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add(_WRITTEN, "long").add(REMOVED, "boolean")
+        folders = [f"{self.location}/{layer.folder}" for layer in layers]
+        rows = self.spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
+        # The limit tells Catalyst that there is nothing to join.
+        return rows if folders else rows.limit(0)
 
-    def _locations(self, commit: Commit, partitions: Collection[str] | None) -> list[str]:
-        return [
-            f"{self.location}/{folder}"
-            for partition, folder in commit.folders.items()
-            if partitions is None or partition in partitions
-        ]
+    def _folded(self, stacks: dict[str, list[Layer]], commit: Commit) -> dict[str, list[Layer]]:
+        """The partitions whose newest layers are due to be folded, after folding them."""
+        kept, folds = {}, {}
+        for partition, layers in stacks.items():
+            start, times = len(layers) - _LAYERS_PER_FOLD, 0
+            while start >= 0 and layers[start].folds == times:
+                times += 1
+                kept[partition], folds[partition] = layers[:start], times
+                start -= _LAYERS_PER_FOLD - 1
+        if due := [layer for name in kept for layer in stacks[name][len(kept[name]) :]]:
+            rows = _last_written(self._scan(commit, due), commit.key)
+            for partition, (layer,) in self._write_balanced(rows, commit).items():
+                kept[partition].append(layer._replace(folds=folds[partition]))
+        return kept
+
+    def _write_balanced(self, frame: DataFrame, commit: Commit) -> dict[str, list[Layer]]:
+        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
+        balanced = _labelled(frame, commit).hint("rebalance", "part")
+        return _new_layers(self._write_partitions(balanced), commit)
+
+    def _write_partitions(self, labelled: DataFrame) -> dict[str, str]:
+        folder = self._write(labelled, "part")
+        found = files.matching(self.spark, f"{self.location}/{folder}/part=*")
+        names = (location.rpartition("/part=")[2] for location in found)
+        return {name: f"{folder}/part={name}" for name in names}
 
     def _write(self, frame: DataFrame, *subfolders: str) -> str:
         folder = f"data/{uuid4().hex}"
         frame.write.parquet(f"{self.location}/{folder}", partitionBy=list(subfolders) or None)
         return folder
 
-    def _commit(self, commit: Commit, previous: Commit | None) -> None:
-        commit = replace(commit, number=previous.number + 1 if previous else 1)
-        location = f"{self.location}/commits/{commit.number:010d}.json"
-        files.create_text(self.spark, location, json.dumps(asdict(commit)))
+    def _commit(self, commit: Commit) -> None:
+        commit = replace(commit, number=commit.number + 1)
+        files.create_text(self.spark, self._commit_file(commit.number), json.dumps(asdict(commit)))
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.location}/commits/{number:010d}.json"
+
+
+def _all_layers(commit: Commit) -> list[Layer]:
+    return [layer for layers in commit.folders.values() for layer in layers]
+
+
+def _new_layers(folders: dict[str, str], previous: Commit) -> dict[str, list[Layer]]:
+    return {name: [Layer(folder, previous.number + 1)] for name, folder in folders.items()}
+
+
+def _labelled(frame: DataFrame, commit: Commit) -> DataFrame:
+    return frame.selectExpr("*", f"string({commit.partition_by}) AS part")
+
+
+def _last_written(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return newest(rows, key, [_WRITTEN]) if key else rows
+
+
+def _including(ranges: list[list[int]], number: int) -> list[list[int]]:
+    """The fewest ranges that hold ``number`` too."""
+    joined = []
+    for first, last in sorted([*ranges, [number, number]]):
+        if joined and first == joined[-1][1] + 1:
+            joined[-1][1] = last
+        else:
+            joined.append([first, last])
+    return joined

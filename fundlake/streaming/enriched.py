@@ -1,19 +1,32 @@
 """Live tables that join one streamed feed with static data from all the others.
 
-The static data is computed once, when the table is opened, and kept in scratch space.
+The static data is computed once, when the table is opened. It is kept in scratch space, partitioned
+so that a micro-batch opens only the months and buckets that it needs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.incremental.upsert import DEFAULT_BUCKETS, by_hash, by_period, upsert
+from fundlake.incremental.quotes import BY_MONTH, Closes
+from fundlake.incremental.upsert import (
+    DEFAULT_BUCKETS,
+    by_hash,
+    by_period,
+    matching,
+    revise,
+    upsert,
+)
 from fundlake.models import bronze, distributions
 from fundlake.models.indicators import fund_indicators
+from fundlake.operators.frames import in_parallel
 from fundlake.operators.ranking import as_struct, newest
 from fundlake.plans.lineage import Models
 from fundlake.plans.warehouse import Warehouse
 from fundlake.sources.raw import no_rows
-from fundlake.storage.scratch import Scratch, materialize_all
+from fundlake.storage.scratch import Scratch, materialize
+from fundlake.storage.table import Table
 
 
 class LiveDistributions:
@@ -22,43 +35,39 @@ class LiveDistributions:
     Notices that no current fund owns are stored too, without a ``current_ticker``, but not shown.
     """
 
-    def __init__(self, warehouse: Warehouse, static: Models):
-        needed = [
-            static["listings"],
-            static["closing_quotes"].select("ticker", "date", "close_price"),
-            static["stage_splits"],
-        ]
-        self._listings, self._quotes, self._splits = materialize_all(needed)
-        schema = self._priced(self._notices(no_rows(warehouse.spark)), self._listings).schema
+    def __init__(self, warehouse: Warehouse, static: Models, buckets: int = DEFAULT_BUCKETS):
+        by_fund = by_hash("cnpj", buckets)
+        self._listings, self._splits, quotes = _laid_out(
+            (static["listings"], by_fund),
+            (static["stage_splits"], by_fund),
+            (static["closing_quotes"].select("ticker", "date", "close_price"), BY_MONTH),
+        )
+        self._closes = Closes(quotes, Table(warehouse.spark, Scratch(warehouse.spark).folder))
+        self._closes.summarise(batch_id=0)
+        nothing = (table.read(()) for table in (self._listings, self._splits, quotes))
+        schema = _priced(_notices(no_rows(warehouse.spark)), *nothing).schema
         self.table = warehouse.table("live", "distribution_yields")
-        self.table.create(schema, by_period("base_date", "quarter"))
+        self.table.create(schema, by_period("base_date", "month"), ["distribution_key"])
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
-        def newest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            # Stored, a short list is known to be short, and filters the quotes without a shuffle.
-            payers = arrived.select("cnpj").distinct()
-            listings = scratch.materialize(self._listings.join(payers, "cnpj", "semi"))
-            versions = stored.unionByName(self._priced(arrived, listings))
-            return newest(versions, ["distribution_key"], distributions.NOTICE_VERSION)
-
+        if self.table.has_batch(batch_id):
+            return
         with Scratch(self.table.spark) as scratch:
-            upsert(self.table, self._notices(raw), batch_id, newest_versions)
+            arrived = scratch.materialize(_notices(raw))
+            stored = matching(self.table, arrived)
+            versions = stored.select(*arrived.columns).unionByName(arrived)
+            winners = newest(versions, ["distribution_key"], distributions.NOTICE_VERSION)
+            payers = arrived.select("cnpj").distinct()
+            listings, splits = _looked_up([self._listings, self._splits], payers, "cnpj")
+            # Stored, a short list is known to be short, and filters the quotes without a shuffle.
+            listings = scratch.materialize(listings)
+            quotes = self._closes.on_any_day(listings, self.table.partitions_of(arrived))
+            revise(self.table, stored, _priced(winners, listings, splits, quotes), batch_id)
 
     def read(self) -> DataFrame:
         owned = self.table.read().where("current_ticker IS NOT NULL")
         return distributions.fact_distributions(owned)
 
-    def _notices(self, raw: DataFrame) -> DataFrame:
-        notices = distributions.newest_notices(bronze.DISTRIBUTIONS.stage(raw))
-        return distributions.with_owner(notices, self._listings, "left")
-
-    def _priced(self, notices: DataFrame, listings: DataFrame) -> DataFrame:
-        quotes = self._quotes.join(listings.select("ticker").distinct(), "ticker", "semi")
-        return distributions.with_yield(
-            distributions.with_adjusted_amount(notices, self._splits),
-            distributions.base_prices(notices, listings, quotes),
-        )
-
 
 class LiveIndicators:
     """``live/fund_indicators``: the dashboard, repriced whenever a fund's last quote changes.
@@ -68,37 +77,71 @@ class LiveIndicators:
     """
 
     def __init__(self, warehouse: Warehouse, static: Models, buckets: int = DEFAULT_BUCKETS):
-        payments = static["adjusted_distributions"]
-        needed = [
-            static["dim_funds"],
-            payments.select("current_ticker", "base_date", "adjusted_amount"),
-            newest(static["monthly_reports"], ["cnpj"], ["month_start"]),
-        ]
-        self._funds, self._payments, self._reports = materialize_all(needed)
-        unpriced = self._dashboard(self._funds, self._last_quotes(no_rows(warehouse.spark)))
+        funds = materialize(static["dim_funds"])
+        payments = static["adjusted_distributions"].selectExpr(
+            "current_ticker AS ticker", "current_ticker", "base_date", "adjusted_amount"
+        )
+        reports = newest(static["monthly_reports"], ["cnpj"], ["month_start"]).drop("ticker")
+        reports = reports.join(funds.select("cnpj", "ticker"), "cnpj")
+        by_ticker = by_hash("ticker", buckets)
+        self._static = _laid_out(*((rows, by_ticker) for rows in (funds, payments, reports)))
+        no_quotes = _last_quotes(no_rows(warehouse.spark))
+        unpriced = _dashboard(no_quotes, *(table.read() for table in self._static))
         self.table = warehouse.table("live", "fund_indicators")
-        if self.table.create(unpriced.schema, by_hash("ticker", buckets)).is_empty():
-            self.table.replace_partitions((), unpriced)
+        if not self.table.create(unpriced.schema, by_ticker, ["ticker"]).partitions():
+            self.table.append(unpriced)
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         def reprice(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            shown = stored.selectExpr("ticker", "last_quote AS shown_quote")
-            is_newer = "shown_quote IS NULL OR last_quote > shown_quote"
-            moved = arrived.join(shown, "ticker").where(is_newer).drop("shown_quote")
-            repriced = self._dashboard(self._funds.join(moved, "ticker", "semi"), moved)
-            return stored.join(moved, "ticker", "anti").unionByName(repriced)
+            versions = stored.select(*arrived.columns).unionByName(arrived)
+            quotes = versions.groupBy("ticker").agg(F.expr("max(last_quote) AS last_quote"))
+            return _dashboard(quotes, *_looked_up(self._static, arrived, "ticker"))
 
-        upsert(self.table, self._last_quotes(raw), batch_id, reprice)
+        upsert(self.table, _last_quotes(raw), batch_id, reprice)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("last_quote")
 
-    def _last_quotes(self, raw: DataFrame) -> DataFrame:
-        last_quote = f"max({as_struct('date', *bronze.CLOSE_VERSION)}) AS last_quote"
-        return bronze.CLOSES.stage(raw).groupBy("ticker").agg(F.expr(last_quote))
 
-    def _dashboard(self, funds: DataFrame, last_quotes: DataFrame) -> DataFrame:
-        quotes = last_quotes.selectExpr("ticker", "last_quote.*")
-        indicators = fund_indicators(funds, quotes, self._payments, self._reports)
-        with_quote = indicators.join(last_quotes, "ticker", "left")
-        return with_quote.select(*indicators.columns, "last_quote")
+def _laid_out(*layouts: tuple[DataFrame, str]) -> list[Table]:
+    """Each frame as a table in scratch space, partitioned by the expression beside it."""
+    spark = layouts[0][0].sparkSession
+
+    def store(layout: tuple[DataFrame, str]) -> Table:
+        rows, partition_by = layout
+        table = Table(spark, Scratch(spark).folder).create(rows.schema, partition_by)
+        table.append(rows)
+        return table
+
+    return in_parallel(spark, store, layouts)
+
+
+def _looked_up(tables: Sequence[Table], rows: DataFrame, key: str) -> list[DataFrame]:
+    return in_parallel(rows.sparkSession, lambda table: matching(table, rows, [key]), tables)
+
+
+def _notices(raw: DataFrame) -> DataFrame:
+    return distributions.newest_notices(bronze.DISTRIBUTIONS.stage(raw))
+
+
+def _priced(
+    notices: DataFrame, listings: DataFrame, splits: DataFrame, quotes: DataFrame
+) -> DataFrame:
+    owned = distributions.with_owner(notices, listings, "left")
+    return distributions.with_yield(
+        distributions.with_adjusted_amount(owned, splits),
+        distributions.base_prices(notices, listings, quotes),
+    )
+
+
+def _last_quotes(raw: DataFrame) -> DataFrame:
+    last_quote = f"max({as_struct('date', *bronze.CLOSE_VERSION)}) AS last_quote"
+    return bronze.CLOSES.stage(raw).groupBy("ticker").agg(F.expr(last_quote))
+
+
+def _dashboard(
+    last_quotes: DataFrame, funds: DataFrame, payments: DataFrame, reports: DataFrame
+) -> DataFrame:
+    quotes = last_quotes.selectExpr("ticker", "last_quote.*")
+    indicators = fund_indicators(funds, quotes, payments, reports)
+    return indicators.join(last_quotes, "ticker", "left").select(*indicators.columns, "last_quote")

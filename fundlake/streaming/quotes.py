@@ -48,7 +48,7 @@ class PriceBoard:
     def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS):
         schema = board(bronze.closing_quotes(no_rows(warehouse.spark))).schema
         self.table = warehouse.table("live", "price_board")
-        self.table.create(schema, by_hash("ticker", buckets))
+        self.table.create(schema, by_hash("ticker", buckets), ["ticker"])
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ class FeedHealth:
 
     def __init__(self, warehouse: Warehouse):
         schema = hourly_health(no_rows(warehouse.spark)).schema
-        self.table = warehouse.table("live", "feed_health").create(schema, "year(hour_start)")
+        self.table = warehouse.table("live", "feed_health")
+        self.table.create(schema, "year(hour_start)", ["hour_start"])
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def board(quotes: DataFrame) -> DataFrame:
     return (
         _last_two_days(quotes)
         .groupBy("ticker")
-        .agg(*shown, F.collect_list(F.struct(*quotes.columns)).alias("recent_quotes"))
+        .agg(*shown, F.sort_array(F.collect_list(F.struct(*quotes.columns))).alias("recent_quotes"))
         .selectExpr("*", f"{positive_ratio('latest_close', 'previous_close')} AS price_ratio")
     )
 

@@ -41,6 +41,9 @@ def test_from_extracts_to_a_checked_warehouse_and_a_report(spark, run, tmp_path)
 
 def test_a_failed_check_sets_the_exit_status(run, messy_dir, tmp_path):
     assert run("build", "--source", messy_dir, "--target", tmp_path, "--select", "dim_funds") == 1
+    assert run("test", "--target", tmp_path) == 1
+    assert run("test", "--target", tmp_path, "--select", "fund_indicators") == 0
+    assert not (tmp_path / "gold").exists()
 
 
 def test_merging_and_streaming_quotes(spark, run, tmp_path):

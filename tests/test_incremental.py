@@ -1,15 +1,20 @@
 """After every batch, a merged table must equal a full build over all rows so far."""
 
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from fundlake.incremental import merges
+from fundlake.incremental.change_feed import WarehouseMerge
 from fundlake.incremental.quotes import QuoteMerge
 from fundlake.incremental.snapshots import backfill
+from fundlake.models import bronze
+from fundlake.plans.lineage import GOLD, in_layer
 from fundlake.plans.warehouse import Warehouse
 from fundlake.sources.raw import RawTables
-from fundlake.storage.table import Table
+from fundlake.storage.scratch import Scratch
 from tests.small_market import ALPHA, BETA, SMALL_MARKET, filing, fund, notice, quote
 from tests.support import assert_same_rows, defined_rows, raw_frame, raw_frames, values_of
 
@@ -58,9 +63,65 @@ def test_other_feeds_restate_remove_and_readmit_a_distribution(spark):
 def test_a_quote_puts_only_the_distributions_from_its_date_on_in_scope(spark):
     merge = merges.ModelMerge(Warehouse(spark), merges.DISTRIBUTIONS)
     merge.apply(raw_frames(spark, **SMALL_MARKET), 1)
-    quotes = [quote("AAAA11", "2024-04-20", 105), quote("BBBC11", "2024-04-20", 9)]
-    merge.apply(raw_frames(spark, raw_quotes=quotes), 2)
-    assert values_of(merge.scope_of(2)) == [(ALPHA, date(2024, 5, 2), date(2024, 5, 2))]
+    quotes = raw_frame(spark, quote("AAAA11", "2024-04-20", 105), quote("BBBC11", "2024-04-20", 9))
+    in_scope = merge.in_scope({"stage_quotes": bronze.stage_quotes(quotes)}, Scratch(spark))
+    assert values_of(in_scope, "cnpj", "base_date") == [(ALPHA, date(2024, 5, 2))]
+
+
+def test_a_days_batch_opens_only_its_own_month_and_the_month_ends(spark, monkeypatch):
+    merge = merges.ModelMerge(Warehouse(spark), merges.DISTRIBUTIONS)
+    merge.apply(raw_frames(spark, **SMALL_MARKET), 1)
+    opened, read = set(), DataFrameReader.parquet
+
+    def recorded(reader, *folders):
+        opened.update(re.findall(r"(\w+)/data/\w+/part=(\d+-\d+)", " ".join(folders)))
+        return read(reader, *folders)
+
+    day = {
+        "raw_quotes": [quote("AAAA11", "2024-06-20", None)],
+        "raw_distributions": [notice("new", "2024-06-20", 1)],
+    }
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", recorded)
+        merge.apply(raw_frames(spark, **day), 2)
+
+    assert {(table, period) for table, period in opened if table != "month_end_closes"} == {
+        ("fact_daily_quotes", "2024-06"),
+        ("stage_distributions", "2024-06"),
+        ("fact_distributions", "2024-04"),
+    }
+    added = merge.table.read().where("inserted_batch = 2")
+    assert values_of(added, "quote_date", "base_close_price") == [(date(2024, 3, 10), 100)]
+
+
+def test_one_load_after_another_keeps_all_gold_tables_and_their_journals_right(spark, messy_dir):
+    merge, raw = WarehouseMerge(Warehouse(spark)), RawTables(spark, messy_dir)
+    first, second = date(2024, 7, 1), date(2024, 10, 2)
+    for batch_id, period in enumerate([(second, None), (None, first), (first, second)]):
+        merge.apply(raw.loaded(*period), batch_id)
+    for model in in_layer(GOLD):
+        expected = defined_rows(messy_dir, model)
+        stored = merge.table(model).read().drop("inserted_batch", "changed_batch")
+        assert_same_rows(stored, expected)
+        balance = "count(after) - count(before)"
+        assert values_of(merge.journal(model).read(), balance) == [(len(expected),)]
+
+
+def test_a_batch_of_repeats_writes_no_rows_and_a_rename_is_journalled(spark, tmp_path):
+    merge = WarehouseMerge(Warehouse(spark, str(tmp_path)))
+    merge.apply(raw_frames(spark, **SMALL_MARKET), 1)
+    written = set(tmp_path.rglob("*.parquet"))
+    merge.apply(raw_frames(spark, **SMALL_MARKET | {"raw_splits": []}), 2)
+    assert set(tmp_path.rglob("*.parquet")) == written
+
+    merge.apply(raw_frames(spark, raw_funds=[fund(BETA, "AAAA11", "2024-06-01")]), 3)
+    changes = merge.changes().where("batch > 1 AND model = 'dim_funds'")
+    assert values_of(changes, "batch", "row_key", "change_type", "changed_columns") == [
+        (3, "AAAA11", "update", "cnpj,updated_at"),
+        (3, "BBBC11", "delete", None),
+    ]
+    dashboard = merge.journal("fund_indicators").read().where("batch = 3")
+    assert values_of(dashboard, "before.cnpj AS old", "after.cnpj") == [(ALPHA, BETA), (BETA, None)]
 
 
 def test_a_stopped_batch_is_redelivered_and_rewrites_only_its_own_quarter(spark, monkeypatch):
@@ -73,11 +134,11 @@ def test_a_stopped_batch_is_redelivered_and_rewrites_only_its_own_quarter(spark,
         raw_fiagro_monthly_reports=[filing("2024-05-01", cnpj=None)],
     )
 
-    def die(*_arguments):
+    def die(*_arguments, **_tags):
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "replace_partitions", die)
+        patch.setattr(merge.table, "append", die)
         merge.apply(batch, 2)
     merge.apply(batch, 2)
 

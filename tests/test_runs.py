@@ -1,37 +1,56 @@
 """Publishing, gating, resuming and rebuilding a warehouse."""
 
+import json
 from datetime import date
 
 import pytest
 
 from fundlake.analytics.returns import monthly_total_return
+from fundlake.jobs import JOBS
+from fundlake.operators.frames import in_parallel
 from fundlake.plans import maintenance, runs
-from fundlake.plans.lineage import GOLD, MODELS, descendants, in_layer
-from fundlake.plans.publishing import dim_funds
-from fundlake.plans.warehouse import Warehouse
-from fundlake.quality import suite, validation
+from fundlake.plans.lineage import BRONZE, GOLD, LAYERS, MODELS, descendants, in_layer
+from fundlake.plans.publishing import dim_funds, warehouse_refresh
+from fundlake.plans.warehouse import Warehouse, open_models
+from fundlake.quality import inspection, screening, suite, validation
 from fundlake.sources.raw import RawTables
 from fundlake.storage import files
+from tests.messy_market import messy_market
 from tests.small_market import ALPHA, BETA, SMALL_MARKET, fund, notice, quote
 from tests.support import (
     assert_same_rows,
     defined_rows,
     raw_frames,
+    raw_rows,
     rows_of,
     values_of,
     write_raw_tables,
 )
 
+SHORT_CNPJ_SPLIT = {"cnpj": "123", "split_date": "2024-01-01", "factor": 2}
+
+
+def rows_with(**more):
+    return {name: rows + more.get(name, []) for name, rows in SMALL_MARKET.items()}
+
 
 def market_with(spark, **more):
-    tables = {name: rows + more.get(name, []) for name, rows in SMALL_MARKET.items()}
-    return raw_frames(spark, **tables)
+    return raw_frames(spark, **rows_with(**more))
 
 
 def commit_numbers(warehouse):
     return {name: warehouse.model_table(name).last_commit().number for name in MODELS}
 
 
+def dying_at(model, create_text=files.create_text):
+    def die_before_committing(session, location, content):
+        if f"/{model}/" in location:
+            raise ConnectionError
+        create_text(session, location, content)
+
+    return die_before_committing
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path))
@@ -50,8 +69,7 @@ def test_a_failed_check_holds_back_its_descendants_and_nothing_else(spark, wareh
     assert values_of(first.results, "status") == [("passed",)] * len(MODELS)
     assert not suite.check_warehouse(warehouse).failed
 
-    short_cnpj = {"cnpj": "123", "split_date": "2024-01-01", "factor": 2}
-    second = runs.build(market_with(spark, raw_splits=[short_cnpj]), warehouse)
+    second = runs.build(market_with(spark, raw_splits=[SHORT_CNPJ_SPLIT]), warehouse)
 
     results = {model: rest for model, *rest in values_of(second.results)}
     held_back = descendants("stage_splits")
@@ -63,15 +81,9 @@ def test_a_failed_check_holds_back_its_descendants_and_nothing_else(spark, wareh
 
 
 def test_a_stopped_refresh_is_finished_without_redoing_tables(spark, warehouse, monkeypatch):
-    raw, create_text = market_with(spark), files.create_text
-
-    def die_before_committing(session, location, content):
-        if "/fact_distributions/" in location:
-            raise ConnectionError
-        create_text(session, location, content)
-
+    raw = market_with(spark)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(files, "create_text", die_before_committing)
+        patch.setattr(files, "create_text", dying_at("fact_distributions"))
         runs.refresh(raw, warehouse, run_id="monday")
     unfinished = ["fact_distributions", "fund_indicators"]
     assert warehouse.published().keys() == MODELS.keys() - unfinished
@@ -110,12 +122,21 @@ def test_a_rebuild_combines_fresh_models_with_the_gold_tables_it_leaves_alone(sp
     ]
 
 
-def test_resume_and_rebuild_report_on_the_gold_tables(spark, tmp_path):
+def test_resume_and_rebuild_report_on_the_gold_tables(spark, tmp_path, monkeypatch):
     source, target = write_raw_tables(tmp_path / "raw", **SMALL_MARKET), str(tmp_path / "lake")
-    runs.refresh(RawTables(spark, source), Warehouse(spark, target), ["dim_funds"], "monday")
-
-    resumed = maintenance.warehouse_resume(spark, source, target, "monday")
-    assert values_of(resumed.where("written_in_attempt != 2")) == [("dim_funds", 1, 2)]
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "create_text", dying_at("fact_distributions"))
+        warehouse_refresh(spark, source, target)
+    runs.refresh(RawTables(spark, source), Warehouse(spark, target), ["stage_splits"])
+
+    resumed = maintenance.warehouse_resume(spark, source, target)
+    assert values_of(resumed.where("written_in_attempt != 1")) == [
+        ("fact_distributions", 2, 5),
+        ("fund_indicators", 2, 2),
+    ]
+    stored = set(tmp_path.rglob("*"))
+    assert_same_rows(maintenance.warehouse_resume(spark, source, target), resumed)
+    assert set(tmp_path.rglob("*")) == stored
 
     resent = write_raw_tables(tmp_path / "resent", raw_quotes=[quote("AAAA11", "2024-07-31", 120)])
     report = maintenance.warehouse_rebuild_selected(spark, resent, target, "fact_daily_quotes")
@@ -160,7 +181,7 @@ def test_checking_a_warehouse_saves_every_result_and_changes_no_model(
 
 
 def test_every_gold_row_is_either_clean_or_quarantined(messy_warehouse):
-    validation.quarantine_gold(messy_warehouse)
+    validation.quarantine_gold(messy_warehouse, messy_warehouse.published())
     for model in in_layer(GOLD):
         clean = messy_warehouse.table("clean", model).read()
         set_aside = messy_warehouse.table("quarantine", model).read().drop("failed_checks")
@@ -201,3 +222,89 @@ def test_an_analysis_can_read_a_warehouse_instead_of_raw_tables(spark, messy_war
         monthly_total_return(spark, messy_warehouse.location),
         defined_rows(messy_dir, "monthly_total_return"),
     )
+
+
+def test_no_examination_publishes_what_a_failed_build_held_back(spark, tmp_path):
+    source = write_raw_tables(tmp_path / "raw", **rows_with(raw_splits=[SHORT_CNPJ_SPLIT]))
+    warehouse = Warehouse(spark, str(tmp_path / "lake"))
+    assert runs.build(RawTables(spark, source), warehouse).failed
+
+    def model_files():
+        return {file for layer in LAYERS for file in (tmp_path / "lake" / layer).rglob("*")}
+
+    before = model_files()
+    jobs = [job for job in JOBS.values() if job.__module__ == validation.__name__]
+    jobs.remove(validation.check_bronze_layer)
+    in_parallel(spark, lambda job: job(spark, source, warehouse.location).collect(), jobs)
+    outcome = inspection.inspect(warehouse)
+
+    absent = values_of(outcome.results.where("status = 'absent'"), "model")
+    assert outcome.failed and {model for (model,) in absent} == descendants("stage_splits")
+    assert len(jobs) == 7 and model_files() == before
+    assert not inspection.inspect(warehouse, ["dim_funds", "fund_indicators"]).failed
+
+
+def test_new_raw_rows_show_in_bronze_and_silver_at_once_and_make_gold_stale(spark, tmp_path):
+    source = write_raw_tables(tmp_path / "raw", **SMALL_MARKET)
+    warehouse = Warehouse(spark, str(tmp_path / "lake"))
+    warehouse_refresh(spark, source, warehouse.location)
+    write_raw_tables(tmp_path / "raw", **rows_with(raw_distributions=[notice("x", "2024-06-02", 1)]))
+
+    def sizes(read):
+        models = ("stage_distributions", "distribution_yields", "fact_distributions")
+        return [read(model).count() for model in models]
+
+    stale_gold = ["fact_distributions", "fund_indicators", "fund_quarterly_history"]
+    assert sizes(open_models(spark, warehouse.location).__getitem__) == [9, 6, 5]
+    report = inspection.warehouse_inspect(spark, warehouse.location)
+    assert [model for (model,) in values_of(report.where("is_stale"), "model")] == stale_gold
+    assert values_of(report.where("model = 'distribution_yields'"), "row_count") == [(6,)]
+
+    rebuilt = runs.rebuild_from(RawTables(spark, source), warehouse, "dim_funds")
+    assert sizes(warehouse.read) == [9, 6, 5]
+    assert warehouse.out_of_date() == set(stale_gold) - set(rebuilt)
+
+
+def test_screening_sets_bad_rows_aside_and_lets_older_versions_stand_in(spark, warehouse):
+    bad_revision = quote("AAAA11", "2024-03-10", -1, updated_at="2024-03-11")
+    raw = market_with(spark, raw_splits=[SHORT_CNPJ_SPLIT], raw_quotes=[bad_revision, "{"] * 2)
+    outcome = screening.screened_build(raw, warehouse)
+
+    assert not outcome.failed and warehouse.published().keys() == MODELS.keys()
+    counts = values_of(outcome.results.where("quarantined_rows > 0"), "model", "quarantined_rows")
+    assert counts == [("stage_quotes", 2), ("stage_splits", 1)]
+    standing = warehouse.read("fact_daily_quotes").where("date = '2024-03-10'")
+    assert values_of(standing, "close_price") == [(100,)]
+    (held,) = rows_of(warehouse.table("quarantine", "stage_splits").read())
+    assert (held["source"], json.loads(held["payload"])) == ("raw_splits", SHORT_CNPJ_SPLIT)
+    assert [check["check_name"] for check in held["failed_checks"]] == ["length", "pattern"]
+    across = warehouse.table("checks", "across").read()
+    assert values_of(across, "check_name") == [("denied_words",), ("filled_from_month",)]
+
+
+def test_a_screened_build_equals_a_build_on_the_rows_not_quarantined(spark, tmp_path, messy_dir):
+    warehouse, remaining = Warehouse(spark), messy_market(seed=1)
+    report = screening.warehouse_screened_build(spark, messy_dir, warehouse.location)
+    remaining = {table: raw_rows(rows) for table, rows in remaining.items()}
+    for model in in_layer(BRONZE):
+        for row in rows_of(warehouse.table("quarantine", model).read()):
+            remaining[row["source"]].remove((row["payload"], row["loaded_at"]))
+    expected = defined_rows(write_raw_tables(tmp_path, **remaining), "build_statuses")
+    assert_same_rows(report.drop("quarantined_rows"), expected)
+    assert values_of(report.where("quarantined_rows IS NOT NULL"), "status") == [("passed",)] * 7
+
+
+def test_failure_records_keep_null_columns_and_cover_the_fill_check(spark, messy_warehouse):
+    frames = messy_warehouse.published()
+    emptied = frames["fund_quarterly_history"].selectExpr(
+        "* EXCEPT (net_worth)", "nullif(net_worth, net_worth) AS net_worth"
+    )
+    failures = validation.store_failures(Warehouse(spark), frames | {"fund_quarterly_history": emptied})
+    records = values_of(failures.where("check_name = 'filled_from_month'"), "record")
+    assert records and all(json.loads(text)["quarterly_net_worth"] is None for (text,) in records)
+
+
+def test_the_quote_facts_are_stored_by_year(messy_warehouse):
+    table = messy_warehouse.model_table("fact_daily_quotes")
+    assert len(table.partitions()) > 1
+    assert_same_rows(table.read({"2024"}), table.read().where("year(date) = 2024"))

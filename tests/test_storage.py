@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from fundlake.operators.frames import from_rows
 from fundlake.storage import files
 from fundlake.storage.scratch import Scratch
-from fundlake.storage.table import Table
+from fundlake.storage.table import REMOVED, Table
 from tests.support import values_of
 
 
@@ -50,7 +50,34 @@ def test_a_batch_is_appended_once(spark, table):
     for batch_id, value in [(2, 20), (1, 10), (2, 99)]:
         table.append(numbers(spark, value), batch_id)
     assert content(table.read()) == [10, 20]
-    assert content(table.read({"1"})) == [10]
+    assert content(table.written_since(1)) == [10]
+
+
+def test_appended_rows_replace_and_remove_their_keys_through_any_folding(spark, table, monkeypatch):
+    monkeypatch.setattr("fundlake.storage.table._LAYERS_PER_FOLD", 2)
+    schema = f"key int, batch int, {REMOVED} boolean"
+    table.create(from_rows(spark, [], schema).drop(REMOVED).schema, "nvl(key % 2, 0)", ["key"])
+    expected = {}
+    for batch in range(11):
+        rows = [(batch % 5, batch, False), (None, batch, False), ((batch + 3) % 5, batch, True)]
+        table.append(from_rows(spark, rows, schema), batch)
+        expected |= {key: None if removed else batch for key, _, removed in rows}
+        assert dict(values_of(table.read())) == {k: v for k, v in expected.items() if v is not None}
+    assert [layer.folds for layer in table.state().folders["0"]] == [3, 1, 0]
+    assert table.state().batches == [[0, 10]]
+    assert values_of(table.written_since(11)) == [(None, 10), (0, 10), (3, 10)]
+
+
+def test_finding_the_last_commit_lists_nothing_and_probes_little(spark, table, monkeypatch):
+    for count in range(200):
+        table.note(count=count)
+    exists = Mock(wraps=files.exists)
+    monkeypatch.setattr(files, "exists", exists)
+    monkeypatch.delattr(files, "matching")
+    reopened = Table(spark, table.location)
+    assert reopened.tags() == {"count": 199} and exists.call_count < 40
+    exists.reset_mock()
+    assert reopened.tags() == {"count": 199} and exists.call_count == 1
 
 
 def test_replacing_partitions_can_empty_and_open_some_and_leaves_the_rest_in_place(spark, table):
@@ -59,11 +86,10 @@ def test_replacing_partitions_can_empty_and_open_some_and_leaves_the_rest_in_pla
     table.replace_partitions((), numbers(spark, 1, 11, 21))
     untouched = table.last_commit().folders["0"]
 
-    table.replace_partitions({"1", "2"}, numbers(spark, 12, 31), batch_id=7)
+    table.replace_partitions({"1", "2"}, numbers(spark, 12, 31))
 
     assert content(table.read()) == [1, 12, 31]
     assert table.last_commit().folders["0"] == untouched
-    assert table.has_batch(7)
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(spark, table):

@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fundlake.incremental.funds import LiveFunds
 from fundlake.plans.lineage import Models
 from fundlake.plans.warehouse import Warehouse, open_models
 from fundlake.streaming.enriched import LiveDistributions, LiveIndicators
 from fundlake.streaming.follow import catch_up
-from fundlake.streaming.funds import LiveFunds
 from fundlake.streaming.quotes import FeedHealth, LiveQuotes, PriceBoard
 from tests.messy_market import messy_market
 from tests.small_market import ALPHA, BETA, SMALL_MARKET, fund, quote
@@ -42,7 +42,7 @@ def stream_with_a_crash(folder: Path, source: str, open_table):
         catch_up(str(folder), DiesAfterWriting(open_table()), files_per_batch=1)
     live = open_table()
     catch_up(str(folder), live, files_per_batch=1)
-    assert live.table.last_commit().batches == [0, 1, 2]
+    assert live.table.last_commit().batches == [[0, 2]]
     return live
 
 
@@ -110,3 +110,20 @@ def test_the_dashboard_starts_unpriced_and_its_window_moves_with_the_quotes(spar
     assert shown() == [("AAAA11", 0.2), ("BBBC11", None)]
     live.apply(raw_frame(spark, *SMALL_MARKET["raw_quotes"]), 1)
     assert shown() == [("AAAA11", 150.4), ("BBBC11", None)]
+
+
+@pytest.mark.parametrize("kind", [PriceBoard, LiveQuotes, LiveFunds, LiveIndicators])
+def test_forty_changed_tickers_of_thousands_write_forty_rows(spark, kind):
+    def rows(count, version):
+        sent = f"2024-03-0{version}"
+        listed = (fund(f"{n:014d}", f"T{n:05d}", sent) for n in range(count))
+        return [quote(record["ticker"], "2024-03-01", version) | record for record in listed]
+
+    static = [Models(raw_frames(spark, raw_funds=rows(5000, 1)))] if kind is LiveIndicators else []
+    live = kind(Warehouse(spark), *static)
+    live.apply(raw_frame(spark, *rows(5000, 1)), 0)
+    before = set(live.table.locations())
+    live.apply(raw_frame(spark, *rows(40, 2), *rows(500, 1)), 1)
+
+    assert spark.read.parquet(*set(live.table.locations()) - before).count() == 40
+    assert live.read().count() == 5000
