@@ -1,8 +1,9 @@
 """Forecasting next quarter's payment, and the risk that it is cut.
 
 Funds pay out a fairly steady share of the previous quarter's recurring result. So the signals here
-say how far the latest reported results would move the payment if that share held. All of them come
-from quarters before the one that is predicted.
+say how far the latest reported results would move the payment if that share held. Without a filing,
+what is left is that an unusually high payment tends to fall back. All signals come from quarters
+before the one that is predicted.
 """
 
 from datetime import date
@@ -12,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.analytics.payouts import is_cut
 from fundlake.functions.dates import month_number
@@ -22,7 +24,17 @@ from fundlake.storage.scratch import materialize
 
 DEFAULT_CUTOFF = date(2024, 7, 1)
 
-SIGNALS = ("ffo_change", "ffo_headroom", "income_headroom", "payment_change", "lacks_ffo")
+SIGNALS = (
+    "ffo_change",
+    "ffo_headroom",
+    "income_headroom",
+    "payment_change",
+    "late_change",
+    "jump",
+    "above_usual",
+    "unreported_change",
+    "lacks_ffo",
+)
 
 # A signal beyond this logarithmic change, about a doubling or halving, points to a unit or split
 # error. It is treated as missing; the example itself stays.
@@ -39,24 +51,29 @@ def payment_examples(distributions: DataFrame, quarters: DataFrame) -> DataFrame
     filings.
     """
     amounts = distributions.where("adjusted_amount > 0").selectExpr(
-        "cnpj", "trunc(base_date, 'quarter') AS quarter_start", "adjusted_amount"
+        "cnpj", "trunc(base_date, 'quarter') AS quarter_start", "base_date", "adjusted_amount"
+    )
+    amounts = materialize(amounts)
+    last = F.expr("max(struct(base_date, adjusted_amount)).adjusted_amount AS last_amount")
+    typical = medians(amounts, QUARTER_KEY, "adjusted_amount").join(
+        amounts.groupBy(*QUARTER_KEY).agg(last), QUARTER_KEY
     )
-    typical = medians(materialize(amounts), QUARTER_KEY, "adjusted_amount")
     timeline = typical.join(quarters.where("cnpj IS NOT NULL"), QUARTER_KEY, "full").selectExpr(
         *QUARTER_KEY,
         f"{month_number('quarter_start')} AS month",
         "median AS amount",
         "ln(median) AS paid",
+        "ln(last_amount) - ln(median) AS late_change",
         "ln(ffo) AS ffo",
         "ln(net_income) AS income",
     )
     in_order = "PARTITION BY cnpj ORDER BY month"
     quarter_before = f"OVER ({in_order} RANGE BETWEEN 3 PRECEDING AND 3 PRECEDING)"
     quarter_after = f"OVER ({in_order} RANGE BETWEEN 3 FOLLOWING AND 3 FOLLOWING)"
-    past_year = f"OVER ({in_order} RANGE 9 PRECEDING)"
+    so_far = f"OVER ({in_order})"
 
     def headroom(result: str) -> str:
-        usual_cover = f"percentile(earlier_{result} - paid, 0.5) {past_year}"
+        usual_cover = f"percentile(earlier_{result} - paid, 0.5) {so_far}"
         return _if_plausible(f"{result} - paid - {usual_cover}")
 
     # Each row is the last known quarter; the only thing it takes from the next one is the outcome.
@@ -68,6 +85,7 @@ def payment_examples(distributions: DataFrame, quarters: DataFrame) -> DataFrame
         "*",
         f"{_if_plausible('ffo - earlier_ffo')} AS ffo_change",
         f"{_if_plausible('paid - earlier_paid')} AS payment_change",
+        f"{_if_plausible(f'paid - percentile(paid, 0.5) {so_far}')} AS above_usual",
         f"{headroom('ffo')} AS ffo_headroom",
         f"{headroom('income')} AS income_headroom",
     )
@@ -81,6 +99,10 @@ def payment_examples(distributions: DataFrame, quarters: DataFrame) -> DataFrame
         "coalesce(ffo_headroom, ffo_change, 0) AS ffo_headroom",
         f"if({without_ffo}, coalesce(income_headroom, 0), 0) AS income_headroom",
         "coalesce(payment_change, 0) AS payment_change",
+        f"signum(late_change) * least(abs(late_change), {_PLAUSIBLE_CHANGE}) AS late_change",
+        "nvl2(payment_change, 0, coalesce(signum(paid - earlier_paid), 0)) AS jump",
+        f"if({without_ffo}, coalesce(above_usual, 0), 0) AS above_usual",
+        f"if({without_ffo}, coalesce(payment_change, 0), 0) AS unreported_change",
         f"double({without_ffo}) AS lacks_ffo",
     )
 

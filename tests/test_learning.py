@@ -13,6 +13,7 @@ from fundlake.learning import anomalies, clusters, comovement, payments, segment
 from fundlake.models import bronze
 from fundlake.operators.frames import from_rows, in_parallel
 from fundlake.plans import runs
+from fundlake.plans.lineage import Models
 from fundlake.plans.warehouse import Warehouse, open_models
 from fundlake.sources.raw import RawTables
 from tests.support import assert_same_rows, defined_rows, raw_frame, rows_of, values_of
@@ -24,6 +25,11 @@ def table_of(frame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
 
 
+def area_under_curve(risks: pd.DataFrame) -> float:
+    cut, kept = (risks.cut_probability[risks.was_cut == outcome] for outcome in (True, False))
+    return (np.sign(np.subtract.outer(cut.values, kept.values)).mean() + 1) / 2
+
+
 @pytest.fixture(scope="module")
 def market_dir(spark, large_sample_dir):
     warehouse = Warehouse(spark)
@@ -50,12 +56,26 @@ def test_the_forecast_beats_repeating_the_last_payment(spark, market_dir):
 
 def test_cut_risk_ranks_cuts_first_and_is_calibrated(spark, market_dir):
     result = table_of(payments.distribution_cut_risk(spark, market_dir))
-    cut, kept = (result.cut_probability[result.was_cut == outcome] for outcome in (True, False))
-    area_under_curve = (np.sign(np.subtract.outer(cut.values, kept.values)).mean() + 1) / 2
-    assert area_under_curve > 0.78
+    assert area_under_curve(result) > 0.78
     assert abs(result.cut_probability.mean() - result.was_cut.mean()) < 0.04
 
 
+def test_cut_risk_holds_when_one_fund_has_taken_a_third_of_all_rows(spark, market_dir):
+    stored = open_models(spark, market_dir)
+    hot = stored["current_funds"].selectExpr("max(cnpj)").first()[0]
+
+    def skewed(rows):
+        moved = f"pmod(xxhash64({', '.join(rows.columns)}), 3) = 0"
+        return rows.selectExpr("* EXCEPT (cnpj)", f"if({moved}, '{hot}', cnpj) AS cnpj")
+
+    feeds = ("stage_distributions", "stage_splits", "stage_quarterly_reports")
+    models = Models({}, listings=stored["listings"], **{name: skewed(stored[name]) for name in feeds})
+    examples = payments.payment_examples(
+        models["adjusted_distributions"], models["quarterly_reports"]
+    )
+    assert area_under_curve(table_of(payments.cut_probabilities(examples, CUTOFF))) >= 0.7
+
+
 def test_examples_pair_the_median_payments_of_neighbouring_quarters(spark, messy_dir):
     models = open_models(spark, messy_dir)
     examples = payments.payment_examples(
