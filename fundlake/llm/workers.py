@@ -6,6 +6,8 @@ from functools import cache
 from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from fundlake.storage.scratch import Scratch
 
 SLICE_SIZE = 1 << 20
 
+_SHIPPING = Lock()
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -118,7 +122,8 @@ class Memo:
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package even where it is not installed."""
-    _ship(spark.sparkContext)
+    with _SHIPPING:
+        _ship(spark.sparkContext)
 
 
 @cache
@@ -132,7 +137,7 @@ def _ship(context: SparkContext) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
     spark = SparkSession.active()
-    location = f"{Scratch(spark).folder}/{package.name}-modules.zip"
+    location = f"{Scratch(spark).folder}/{package.name}-{uuid4().hex}.zip"
     files.create(spark, location, content.getvalue())
     context.addPyFile(location)
 
