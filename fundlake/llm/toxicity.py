@@ -34,7 +34,7 @@ from fundlake.llm.arrays import (
     tuple_hashes,
 )
 from fundlake.llm.string_kernel import Landmarks, SubsequenceKernel
-from fundlake.llm.workers import Memo, column, with_results
+from fundlake.llm.workers import Memo, column, map_batches, with_results
 from fundlake.operators.frames import union_all
 
 # Longer runs without a full stop or a space are cut, so that they neither add up nor hide anything.
@@ -59,7 +59,7 @@ class ToxicityModel:
     _memo: Memo = field(default_factory=lambda: Memo(_REMEMBERED_WORDS), repr=False)
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """The margin of each text's worst sentence, allowing for its length; -1 if it has no word."""
+        """The margin of each text's worst sentence, allowing for its length; -1 without words."""
         sentences = Sentences.of(texts)
         words = sentences.vocabulary
 
@@ -137,8 +137,18 @@ def train(
     texts = documents.select(column(id).alias("id"), column(text).cast("string").alias("text"))
     marks = labels.select(column(id).alias("id"), (column(label).cast("int") > 0).alias("toxic"))
     sample = _sample(texts.dropna(), marks.dropna(), max_texts // 2, max_bytes // 2)
-    toxic = sample["toxic"].to_numpy().astype(bool)
-    return fit(sample["text"].combine_chunks(), toxic, kernel, landmarks, cost)
+
+    def fitted(batches):
+        if batches := list(batches):
+            rows = pa.concat_batches(batches).sort_by("draw")
+            toxic = rows["toxic"].to_numpy(zero_copy_only=False)
+            model = fit(rows["text"], toxic, kernel, landmarks, cost)
+            yield model.landmarks.words, model.coefficients
+
+    # The sample is bounded, so one executor can fit it. Only the landmarks come back.
+    rows = map_batches(sample.repartition(1), fitted, "word string, coefficient double").collect()
+    basis = Landmarks(kernel, [row.word for row in rows])
+    return ToxicityModel(basis, np.array([row.coefficient for row in rows]))
 
 
 def fit(
@@ -196,7 +206,7 @@ def score(documents: DataFrame, model: ToxicityModel, *, text: str = "text") ->
     return with_results(documents, inputs, scores, "score double, predicted int", _SLICE_SIZE)
 
 
-def _sample(texts: DataFrame, marks: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
+def _sample(texts: DataFrame, marks: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
     """Up to so much of each label. It is chosen on ids and sizes, so that no text is shuffled."""
     sizes = texts.groupBy("id").agg(F.max(F.octet_length("text")).alias("size"))
     labelled = marks.groupBy("id").agg(F.max("toxic").alias("toxic")).join(sizes, "id")
@@ -207,7 +217,7 @@ def _sample(texts: DataFrame, marks: DataFrame, max_texts: int, max_bytes: int)
     spent = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
     drawn = drawn.withColumn("spent", spent).where(F.col("spent") <= max_bytes)
     sample = texts.join(F.broadcast(drawn), "id").groupBy("draw", "toxic")
-    return sample.agg(F.min("text").alias("text")).toArrow().sort_by("draw")
+    return sample.agg(F.min("text").alias("text"))
 
 
 def _closed_up(texts: pa.Array) -> pa.Array:
