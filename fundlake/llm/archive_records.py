@@ -52,7 +52,8 @@ class Capture:
     @cached_property
     def url(self) -> str:
         """The URL, with blanks, control codes and bytes beyond ASCII percent-encoded."""
-        return _UNSAFE_IN_URI.sub(lambda byte: b"%%%02X" % ord(byte[0]), self.fields["url"]).decode()
+        escaped = _UNSAFE_IN_URI.sub(lambda byte: b"%%%02X" % ord(byte[0]), self.fields["url"])
+        return escaped.decode()
 
     @cached_property
     def record_type(self) -> str:
@@ -163,7 +164,8 @@ def hex_digest(labelled: str | None) -> str | None:
     if labelled is None:
         return None
     algorithm, _, value = labelled.lower().partition(":")
-    return base64.b32decode(value.upper()).hex() if (algorithm, len(value)) == ("sha1", 32) else value
+    is_base32 = algorithm == "sha1" and len(value) == 32
+    return base64.b32decode(value.upper()).hex() if is_base32 else value
 
 
 def _labelled(digest: bytes) -> str:

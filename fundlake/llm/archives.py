@@ -127,7 +127,7 @@ def _revisits(responses: DataFrame, rank: Column) -> DataFrame:
     return (
         adaptive_join(responses, originals, ["payload_digest"])
         .where("record_id != first.record_id OR file != first.file")
-        .selectExpr("file", "position", "struct(first.record_id, first.url, first.date) AS original")
+        .selectExpr("file", "position", "(first.record_id, first.url, first.date) AS original")
     )
 
 

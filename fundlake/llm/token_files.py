@@ -128,7 +128,7 @@ def read(spark: SparkSession, folder: str, *, packed: bool = False) -> DataFrame
 
 
 def open_shard(folder: str, shard: int, dtype: str) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's mapped tokens and offsets: document ``i`` is ``tokens[offsets[i]:offsets[i+1]]``."""
+    """A shard's mapped tokens, and the offsets between which each document lies in them."""
     tokens, offsets = (
         task_files.mapped(f"{folder}/{shard:06d}.{kind}") for kind in ("tokens", "offsets")
     )

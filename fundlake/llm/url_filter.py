@@ -27,7 +27,9 @@ ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched too, so that the tags inside them are not.
-_LINKING_TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta|base)\s[^<>]*>))"
+_LINKING_TAGS = (
+    r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta|base)\s[^<>]*>))"
+)
 _REFRESH = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)""", re.IGNORECASE)
 _RESULTS = ("host", "path", "rule", "verdict", "blocked_alias")
 
@@ -64,7 +66,8 @@ def judge(pages: DataFrame, rules: DataFrame, links: DataFrame, *, url: str = "u
     urls = rows.select("url").union(links.selectExpr("explode(array(source, target))")).distinct()
     ruled = materialize(_with_rule(urls, rules))
     by_alias = F.when(F.col("blocked_alias").isNull(), ALLOW).otherwise(BLOCK)
-    verdicts = _with_blocked_alias(ruled, links).withColumn("verdict", F.coalesce("action", by_alias))
+    verdicts = _with_blocked_alias(ruled, links)
+    verdicts = verdicts.withColumn("verdict", F.coalesce("action", by_alias))
     return adaptive_join(rows, verdicts, ["url"], "left").select("row.*", *_RESULTS)
 
 
@@ -109,12 +112,13 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _with_blocked_alias(ruled: DataFrame, links: DataFrame) -> DataFrame:
-    edges = links.select(_address(links.source).alias("node"), _address(links.target).alias("other"))
+    edges = links.select(_address(links.source), _address(links.target)).toDF("node", "other")
     grouped = adaptive_join(
         ruled.withColumn("node", _address(ruled.url)), component_roots(edges), ["node"], "left"
     ).withColumn("root", F.coalesce("root", "node"))
     blocked = grouped.where(F.col("action") == BLOCK).groupBy("root")
-    return adaptive_join(grouped, blocked.agg(F.min("url").alias("blocked_alias")), ["root"], "left")
+    causes = blocked.agg(F.min("url").alias("blocked_alias"))
+    return adaptive_join(grouped, causes, ["root"], "left")
 
 
 class _LinkReader(HTMLParser):

@@ -83,7 +83,7 @@ def crawl(tmp_path):
     large, small, huge = b"L" * 1000, b"s" * 999, bytes(range(256)) * 20_000
     files = {
         "one/old.arc": (1, [("late", large, 2003), ("small", small, 2001), ("huge", huge, 2001)]),
-        "two words/old.arc": (2, [("early", large, 2001), ("small", small, 2002), ("no", b"", 2001)]),
+        "a b/old.arc": (2, [("early", large, 2001), ("small", small, 2002), ("no", b"", 2001)]),
         "more.arc.gz": (2, [("twice", large, 2002)] * 2),
     }
     for name, (version, captures) in files.items():
@@ -107,7 +107,8 @@ def test_repeated_payloads_become_revisits_from_which_all_can_be_restored(
     rows = archives.read(spark, folder).where("record_type != 'warcinfo'").collect()
     by_id = {row.record_id: row for row in rows}
     restored = [(row, by_id[row.refers_to or row.record_id].payload) for row in rows]
-    assert sorted((row.url[13:], payload, int(row.date[:4])) for row, payload in restored) == sorted(captures)
+    pages = [(row.url.split("/")[-1], payload, int(row.date[:4])) for row, payload in restored]
+    assert sorted(pages) == sorted(captures)
     assert all(row.payload_digest == hashlib.sha1(payload).hexdigest() for row, payload in restored)
     revisits = [row for row in rows if row.record_type == "revisit"]
     assert [(by_id[row.refers_to].url, row.payload, row.http_headers) for row in revisits] == [

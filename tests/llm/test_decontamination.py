@@ -51,12 +51,14 @@ def test_overlapping_matches_agree_with_brute_force_in_any_number_of_scans(spark
 
 
 def test_spans_point_into_the_original_text(spark):
-    items = from_rows(spark, [("q1", "What is 2+2?", "it is four")], "id string, q string, a string")
+    rows = [("q1", "What is 2+2?", "it is four")]
+    items = from_rows(spark, rows, "id string, q string, a string")
     text = "😀 Été: WHAT...is\n2 + 2 — well, (It is  four). It is fourteen; 2 it is."
     (row,) = mark_contamination(
         documents(spark, [(1, text)]), items, item_id="id", fields=["q", "a"]
     ).collect()
-    assert [text[span.start : span.end] for span in row.spans] == ["WHAT...is\n2 + 2", "It is  four"]
+    quoted = [text[span.start : span.end] for span in row.spans]
+    assert quoted == ["WHAT...is\n2 + 2", "It is  four"]
     assert (row.item_ids, row.n_hit) == (["q1"], 7)
 
 

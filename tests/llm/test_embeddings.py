@@ -36,7 +36,8 @@ def test_links_match_brute_force_however_they_are_tiled(spark, block_vectors):
 
 def test_the_query_matches_its_sql(spark, tmp_path):
     rows = [*clustered(120, 16).tolist(), None, [0.0] * 16, [math.nan] * 16, [1.0, None], [2.0]]
-    table = pa.table({"vec_id": range(len(rows)), "embedding": pa.array(rows, pa.list_(pa.float32()))})
+    floats = pa.array(rows, pa.list_(pa.float32()))
+    table = pa.table({"vec_id": range(len(rows)), "embedding": floats})
     pq.write_table(table, tmp_path / "embeddings.parquet")
     expected = by_sql(EMBEDDING_DUPLICATES_SQL, str(tmp_path), "embeddings")
     assert bag(queries.embedding_duplicates(spark, str(tmp_path)).collect()) == expected

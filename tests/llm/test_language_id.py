@@ -51,7 +51,11 @@ def test_cross_entropies_match_the_textbook(spark, models):
 
 
 def test_new_texts_of_known_languages_stay_and_foreign_ones_are_rejected(spark, models):
-    known = [(prose(seed, seed % 90 + 10, SYLLABLES[name]), name) for seed in range(200, 300) for name in SYLLABLES]
+    known = [
+        (prose(seed, seed % 90 + 10, syllables), name)
+        for seed in range(200, 300)
+        for name, syllables in SYLLABLES.items()
+    ]
     rows = identified(spark, models, [text for text, _ in known])
     assert [(row.lang_pred, row.rejected) for row in rows] == [(name, False) for _, name in known]
     foreign = [prose(1, 40, "qu zy wh fj ob"), "汉字没有空格", "The quick brown fox jumps over it."]

@@ -24,7 +24,8 @@ def plain_scores(training_texts, order):
     def scores(text):
         seen = [counts[token] for token in tokens(text)]
         base = sum(math.log10((count + 1) / outcomes) for count in seen)
-        return pytest.approx((len(seen), sum(map(bool, seen)), base, model.log10(tokens(text))), 1e-9)
+        expected = len(seen), sum(map(bool, seen)), base, model.log10(tokens(text))
+        return pytest.approx(expected, rel=1e-9)
 
     return scores
 

@@ -29,7 +29,8 @@ def encoders(tokenizer_dir):
 @example("a<|endoftext|>b <|startoftext|>")
 def test_encoding_word_by_word_changes_no_id(encoders, text):
     encoder, plain = encoders
-    assert encoder.encode(pa.array([text, None, text]))[0].tolist() == plain(text) + [2] + plain(text)
+    ids, _ = encoder.encode(pa.array([text, None, text]))
+    assert ids.tolist() == plain(text) + [2] + plain(text)
 
 
 def test_the_sample_corpus_reads_back_as_written(spark, sample_dir, sample_documents, encoders):
