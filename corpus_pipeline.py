@@ -1,16 +1,18 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder, from
-whose tables it learns its model or reads the benchmark. All stages but the last return the rows they
-keep with their columns unchanged, whatever those are called. An empty table stays empty.
+whose tables it learns its model or reads the benchmark. All stages but the last return the rows
+they keep with their columns unchanged, whatever those are called. An empty table stays empty.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm import decontamination, jaccard, language_id, pieces, queries, toxicity
+from fundlake.session import build_session
 from fundlake.storage.scratch import Scratch
 
 
@@ -61,6 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder with documents, labels and benchmark")
+    parser.add_argument("target", help="a new folder for the encoded documents")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.source).write.parquet(options.target)
+
+
 def _keep(docs: DataFrame, passing: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Filter on the text with each row packed away, where an operator's columns can't touch it."""
     return passing(docs.select("text", F.struct("*").alias("row"))).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
