@@ -34,7 +34,7 @@ def month_end_indicators(
 
 
 def memberships(indicators: DataFrame, portfolios: int = PORTFOLIOS) -> DataFrame:
-    """Deal each month's funds, by rising positive value, into equal portfolios for the next month."""
+    """Deal each month's funds, by rising positive value, into the next month's portfolios."""
     values = indicators.where("value > 0").selectExpr(
         "indicator",
         "cnpj",

@@ -1,4 +1,4 @@
-"""What the feeds have delivered so far: typed, reduced to winning versions, and shared by all merges.
+"""What the feeds have delivered: typed, reduced to winning versions, and shared by all merges.
 
 A payload is parsed once, whichever tables it affects. Dated rows are partitioned by their period
 and the others by fund, so that a merge can open just what it needs.

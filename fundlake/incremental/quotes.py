@@ -33,7 +33,9 @@ class QuoteMerge:
         """Merge a batch of raw quotes. A batch id that has been applied before is ignored."""
         self.apply_staged(bronze.QUOTES.stage(raw_quotes), batch_id, journal)
 
-    def apply_staged(self, versions: DataFrame, batch_id: int, journal: Table | None = None) -> None:
+    def apply_staged(
+        self, versions: DataFrame, batch_id: int, journal: Table | None = None
+    ) -> None:
         """Merge quotes that are already typed, with any number of versions per day."""
         arrived = fact_daily_quotes(bronze.newest_quotes(versions))
         upsert(self.table, arrived, batch_id, keep_best(bronze.newest_quotes), journal)

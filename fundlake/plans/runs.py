@@ -1,8 +1,8 @@
 """Warehouse runs: refresh, resume, rebuild a selection, and build behind checks.
 
 Bronze and silver models are stored like gold ones, so a run parses each payload once however many
-models read it. Each table records the loads that it has seen. A refresh renews the bronze and silver
-tables that a load has overtaken, and until then readers derive those from the raw rows.
+models read it. Each table records the loads that it has seen. A refresh renews the bronze and
+silver tables that a load has overtaken, and until then readers derive those from the raw rows.
 """
 
 import logging
@@ -96,9 +96,9 @@ def build(
     """Build and check model by model, saving the results in ``reports/build``.
 
     A model that fails a check stays built, but everything downstream of it is skipped and keeps its
-    former table. Independent branches go on. ``checks/<model>`` says which checks failed. The checks
-    that span models run last, on those built; they hold nothing back, and go to ``checks/across``.
-    ``staged`` may supply bronze models in place of the plainly typed raw rows.
+    former table. Independent branches go on. ``checks/<model>`` says which checks failed. The
+    checks that span models run last, on those built. They hold nothing back, and are saved in
+    ``checks/across``. ``staged`` may supply bronze models in place of the plainly typed raw rows.
     """
     spark = warehouse.spark
     names, stored_parents = _with_requirements(selection)

@@ -1,8 +1,8 @@
 """Jobs that apply the declared checks to the warehouse.
 
 Those that take a ``target_dir`` examine the warehouse there, and write nothing to it but reports,
-quarantines and clean tables. Models that it lacks, or that a load has overtaken, are derived from the
-raw tables in ``source_dir`` into scratch space. So what a failed build held back stays unpublished.
+quarantines and clean tables. Models that it lacks, or that a load has overtaken, are derived from
+the raw tables in ``source_dir`` into scratch space. What a failed build held back stays held back.
 """
 
 from collections.abc import Iterable, Mapping

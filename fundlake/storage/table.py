@@ -45,7 +45,7 @@ class Layer(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: each partition's layers, and the ranges of batch ids that it includes."""
+    """One state of a table: each partition's layers, and the ranges of its batch ids."""
 
     schema: dict
     number: int = 0
@@ -143,7 +143,9 @@ class Table:
         """The folders of plain Parquet files that now make up a table without a key."""
         return [f"{self.location}/{layer.folder}" for layer in _all_layers(self.state())]
 
-    def create(self, schema: StructType, partition_by: str = "0", key: Sequence[str] = ()) -> "Table":
+    def create(
+        self, schema: StructType, partition_by: str = "0", key: Sequence[str] = ()
+    ) -> "Table":
         """Start an empty table unless there is one.
 
         ``partition_by`` is a SQL expression with a bounded number of non-null date or integer

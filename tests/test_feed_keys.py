@@ -1,4 +1,4 @@
-"""Every key that the senders use, written out apart from ``sources.fields``, with its precedence."""
+"""Every key that senders use and its precedence, written out apart from ``sources.fields``."""
 
 from datetime import date, datetime
 

@@ -69,7 +69,8 @@ def test_cut_risk_holds_when_one_fund_has_taken_a_third_of_all_rows(spark, marke
         return rows.selectExpr("* EXCEPT (cnpj)", f"if({moved}, '{hot}', cnpj) AS cnpj")
 
     feeds = ("stage_distributions", "stage_splits", "stage_quarterly_reports")
-    models = Models({}, listings=stored["listings"], **{name: skewed(stored[name]) for name in feeds})
+    models = Models({}, **{name: skewed(stored[name]) for name in feeds})
+    models["listings"] = stored["listings"]
     examples = payments.payment_examples(
         models["adjusted_distributions"], models["quarterly_reports"]
     )

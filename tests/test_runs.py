@@ -248,7 +248,8 @@ def test_new_raw_rows_show_in_bronze_and_silver_at_once_and_make_gold_stale(spar
     source = write_raw_tables(tmp_path / "raw", **SMALL_MARKET)
     warehouse = Warehouse(spark, str(tmp_path / "lake"))
     warehouse_refresh(spark, source, warehouse.location)
-    write_raw_tables(tmp_path / "raw", **rows_with(raw_distributions=[notice("x", "2024-06-02", 1)]))
+    late_notice = notice("late", "2024-06-02", 1)
+    write_raw_tables(tmp_path / "raw", **rows_with(raw_distributions=[late_notice]))
 
     def sizes(read):
         models = ("stage_distributions", "distribution_yields", "fact_distributions")
@@ -296,10 +297,10 @@ def test_a_screened_build_equals_a_build_on_the_rows_not_quarantined(spark, tmp_
 
 def test_failure_records_keep_null_columns_and_cover_the_fill_check(spark, messy_warehouse):
     frames = messy_warehouse.published()
-    emptied = frames["fund_quarterly_history"].selectExpr(
+    frames["fund_quarterly_history"] = frames["fund_quarterly_history"].selectExpr(
         "* EXCEPT (net_worth)", "nullif(net_worth, net_worth) AS net_worth"
     )
-    failures = validation.store_failures(Warehouse(spark), frames | {"fund_quarterly_history": emptied})
+    failures = validation.store_failures(Warehouse(spark), frames)
     records = values_of(failures.where("check_name = 'filled_from_month'"), "record")
     assert records and all(json.loads(text)["quarterly_net_worth"] is None for (text,) in records)
 
