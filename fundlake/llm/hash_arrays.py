@@ -1,6 +1,8 @@
 """Sorted arrays of hashes that answer many lookups at once, in memory or mapped from files."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -134,6 +136,30 @@ class HashTable:
         return f"{self.folder}/{shard:06d}.arrow"
 
 
+@dataclass(frozen=True)
+class HashCache:
+    """Remembers rows of ``width`` costly floats by hash, in ``size`` bytes.
+
+    Each hash has one slot, which belongs to the hash that was last computed for it.
+    """
+
+    width: int
+    size: int = 32 << 20
+
+    def get(self, hashes: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The row of each distinct hash. ``compute`` is given the positions of the unknown ones."""
+        slots = _buckets(hashes, len(self._slots))
+        entries = self._slots.take(slots, axis=0)
+        if len(missing := np.flatnonzero(entries[:, 0] != hashes)):
+            entries[missing] = np.column_stack([hashes[missing], compute(missing).view(np.uint64)])
+            self._slots[slots[missing]] = entries[missing]
+        return entries[:, 1:].view(np.float64)
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        return np.zeros((self.size // (8 * (self.width + 1)) + 1, self.width + 1), np.uint64)
+
+
 def by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, list[int]]:
     """A stable order that groups hashes by shard, and the bounds of the shards in that order."""
     numbers = _buckets(mix(hashes), shards)

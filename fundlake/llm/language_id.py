@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from fundlake.llm import kneser_ney, task_files
 from fundlake.llm.arrays import bounds_of, distinct, reduce_runs, tuple_hashes, windows
+from fundlake.llm.hash_arrays import HashCache
 from fundlake.llm.kneser_ney import KneserNey
-from fundlake.llm.workers import Memo, column, slices, with_results
+from fundlake.llm.workers import column, slices, with_results
 from fundlake.operators.frames import in_parallel
 from fundlake.storage.scratch import Scratch
 
@@ -31,7 +32,7 @@ _BITS_PER_DIGIT = math.log2(10)
 _CALIBRATION_FOLDS = 5
 # Beyond this many characters, cross-entropy varies more by topic than by chance.
 _STEADY_LENGTH = 400
-_REMEMBERED_COSTS = 1 << 20
+_SLICE_SIZE = 1 << 19
 _RESULTS = "lang_pred string, score double, cross_entropy double, n_symbols long, rejected boolean"
 
 
@@ -100,16 +101,15 @@ def identify(documents: DataFrame, models: LanguageModels, *, text: str = "text"
     that is null or has no letter is ``und`` with score 0, and rejected; so is every text if no
     language was learned.
     """
-    memo = Memo(_REMEMBERED_COSTS // max(len(models.languages), 1))
-    inputs = [column(text).cast("string")]
-    return with_results(documents, inputs, partial(_identify, models, memo), _RESULTS)
+    compute = partial(_identify, models, HashCache(len(models.languages)))
+    return with_results(documents, [column(text).cast("string")], compute, _RESULTS, _SLICE_SIZE)
 
 
 def _count(labelled: DataFrame, folder: str, languages: list[str], order: int) -> LanguageModels:
     numbers = {language: number for number, language in enumerate(languages)}
 
     def sequences(batch):
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], _SLICE_SIZE):
             letters, bounds, _ = _letters(batch["text"][part])
             models = [numbers[language] for language in batch["lang"][part].to_pylist()]
             symbols, _ = kneser_ney.padded(letters, bounds, order)
@@ -136,13 +136,13 @@ def _luck(length):
     return (1 + _STEADY_LENGTH / length) ** 0.5
 
 
-def _identify(models: LanguageModels, memo: Memo, texts: pa.Array) -> list:
+def _identify(models: LanguageModels, known: HashCache, texts: pa.Array) -> list:
     letters, bounds, has_letter = _letters(texts)
     lengths = np.diff(bounds)
     if not models.languages:
         count = len(texts)
         return [[UNDETERMINED] * count, [0.0] * count, [None] * count, lengths, [True] * count]
-    bits = _bits(models, memo, letters, bounds)
+    bits = _bits(models, known, letters, bounds)
     best, least = bits.argmin(axis=0), bits.min(axis=0)
     entropy = least / lengths
     excess = entropy - np.array(models.usual)[best]
@@ -156,7 +156,7 @@ def _identify(models: LanguageModels, memo: Memo, texts: pa.Array) -> list:
     ]
 
 
-def _bits(models: LanguageModels, memo: Memo, letters: np.ndarray, bounds: np.ndarray):
+def _bits(models: LanguageModels, known: HashCache, letters: np.ndarray, bounds: np.ndarray):
     """The cost of each text in each language. Each distinct n-gram is looked up once."""
     order, count = models.grams.order, len(models.languages)
     symbols, places = kneser_ney.padded(letters, bounds, order)
@@ -166,10 +166,9 @@ def _bits(models: LanguageModels, memo: Memo, letters: np.ndarray, bounds: np.nd
     def look_up(missing):
         grams = symbols[places[examples[missing], None] + np.arange(order)].ravel().astype(np.int64)
         log10 = [models.grams.log10(grams * count + model)[::order] for model in range(count)]
-        return map(bytes, np.stack(log10, axis=1) * -_BITS_PER_DIGIT)
+        return np.stack(log10, axis=1) * -_BITS_PER_DIGIT
 
-    costs = np.frombuffer(b"".join(memo.get(hashes[examples].tolist(), look_up)))
-    by_language = costs.reshape(-1, count).T.copy()
+    by_language = known.get(hashes[examples], look_up).T.copy()
     bits = np.stack([reduce_runs(cost[numbers], bounds) for cost in by_language])
     # A model of no texts would take anything for its one unknown symbol.
     bits[[total == 0 for total, *_ in models.grams.figures[0]]] = np.finfo(float).max

@@ -27,11 +27,11 @@ from tokenizers import Tokenizer
 
 from fundlake.llm import task_files
 from fundlake.llm.arrays import binary_runs, byte_runs, list_runs
-from fundlake.llm.workers import Memo, column, map_batches, slices
+from fundlake.llm.workers import column, map_batches, slices
 from fundlake.storage import files
 
 _SLICE_SIZE = 1 << 23
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1 << 20, 32
 _PROBE = "It's 12  o'clock,\tisn't it?\n\n Ünïcode (too). "
 
 
@@ -52,7 +52,7 @@ class Encoder:
         largest = max(end_id, *tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self._definition, self._end_id, self._by_word = tokenizer.to_str(), end_id, by_word
-        self._memo = Memo(_REMEMBERED_WORDS)
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their bounds."""
@@ -68,8 +68,14 @@ class Encoder:
         return ids, bounds + np.arange(len(bounds))
 
     def _encode_words(self, words: pa.DictionaryArray) -> pa.Array:
-        known = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = self._memo.get(known.tolist(), lambda new: self._packed(known[new].tolist()))
+        spellings = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._known.get, spellings))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(new, self._packed([spellings[place] for place in new]), strict=True):
+            packed[place] = ids
+            # Words are so unevenly used that the frequent ones are among the first to be seen.
+            if len(self._known) < _REMEMBERED_WORDS and len(spellings[place]) <= _REMEMBERED_LENGTH:
+                self._known[spellings[place]] = ids
         return pa.array(packed, pa.large_binary()).take(words.indices)
 
     def _packed(self, texts: list[str]) -> Iterator[bytes]:

@@ -11,6 +11,7 @@ previous fit found worst. See Andrews et al., "Support Vector Machines for Multi
 Learning" (NIPS 2002).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import batched, compress
 from random import Random
@@ -33,14 +34,14 @@ from fundlake.llm.arrays import (
     run_numbers,
     tuple_hashes,
 )
+from fundlake.llm.hash_arrays import HashCache
 from fundlake.llm.string_kernel import Landmarks, SubsequenceKernel
-from fundlake.llm.workers import Memo, column, map_batches, with_results
+from fundlake.llm.words import Words
+from fundlake.llm.workers import column, map_batches, slices, with_results
 from fundlake.operators.frames import union_all
 
 # Longer runs without a full stop or a space are cut, so that they neither add up nor hide anything.
 _SENTENCE_WORDS, _WORD_LETTERS = 24, 40
-_REMEMBERED_WORDS = 1 << 20
-_SLICE_SIZE = 1 << 22
 _PASSES = 3
 # The log odds ratio from which a word marks its sentence as toxic before any fit.
 _TELLING_ENOUGH = 4.0
@@ -56,7 +57,7 @@ _STEEPNESS = 3.0
 class ToxicityModel:
     landmarks: Landmarks
     coefficients: np.ndarray
-    _memo: Memo = field(default_factory=lambda: Memo(_REMEMBERED_WORDS), repr=False)
+    _weights: HashCache = field(default_factory=lambda: HashCache(1), repr=False)
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The margin of each text's worst sentence, allowing for its length; -1 without words."""
@@ -64,9 +65,9 @@ class ToxicityModel:
         words = sentences.vocabulary
 
         def weigh(missing):
-            return self.landmarks.project([words[at] for at in missing], self.coefficients).tolist()
+            return self.landmarks.project(words.take(missing).to_pylist(), self.coefficients)
 
-        sums = sentences.sums(np.array(self._memo.get(words, weigh)))
+        sums = sentences.sums(self._weights.get(Words.of(words).hashes(), weigh)[:, 0])
         by_chance = 1 + _LENGTH_ALLOWANCE * np.log10(np.maximum(np.diff(sentences.texts), 1))
         return reduce_runs(sums, sentences.texts, np.maximum) / by_chance + _BIAS
 
@@ -78,7 +79,7 @@ class Sentences:
     A word is the lower-cased letters between white space, whatever else stands among them.
     """
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     words: np.ndarray
     bounds: np.ndarray
     texts: np.ndarray
@@ -100,10 +101,19 @@ class Sentences:
         cuts = np.flatnonzero(cuts)
         return cls(vocabulary, words, cuts, np.searchsorted(cuts, places[bounds]))
 
+    @classmethod
+    def joined(cls, parts: Sequence["Sentences"]) -> "Sentences":
+        """The texts of all parts, in one vocabulary."""
+        words = (pa.DictionaryArray.from_arrays(part.words, part.vocabulary) for part in parts)
+        words = pa.chunked_array(words).unify_dictionaries().combine_chunks()
+        bounds = bounds_of(np.concatenate([np.diff(part.bounds) for part in parts]))
+        texts = bounds_of(np.concatenate([np.diff(part.texts) for part in parts]))
+        return cls(words.dictionary, words.indices.to_numpy(), bounds, texts)
+
     def spelled(self, numbers: np.ndarray) -> list[list[str]]:
         """The words of these sentences."""
         runs = (self.words[self.bounds[number] : self.bounds[number + 1]] for number in numbers)
-        return [[self.vocabulary[word] for word in run] for run in runs]
+        return [self.vocabulary.take(run).to_pylist() for run in runs]
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """The sum of its words' weights for each sentence."""
@@ -159,7 +169,7 @@ def fit(
     Half of the ``landmarks`` are the words that best tell the labels apart. The others are added
     pass by pass, from the words of clean texts that the last fit took for toxic.
     """
-    sentences = Sentences.of(texts)
+    sentences = Sentences.joined([Sentences.of(texts[part]) for part in slices(texts)])
     usable = _unlike_earlier(sentences)
     if not (toxic & usable).any() or not (~toxic & usable).any():
         return ToxicityModel(Landmarks(kernel, []), np.empty(0))
@@ -177,10 +187,10 @@ def fit(
         worst = worst[usable[owner[worst]]]
         clean = np.union1d(clean, worst[~toxic[owner[worst]]])
         examples = np.concatenate([worst[toxic[owner[worst]]], clean])
-        basis = Landmarks(kernel, [sentences.vocabulary[word] for word in chosen])
+        basis = Landmarks(kernel, sentences.vocabulary.take(chosen).to_pylist())
         model = _fit_sentences(basis, sentences.spelled(examples), toxic[owner[examples]], cost)
         if remaining:
-            weights = basis.project(sentences.vocabulary, model.coefficients)
+            weights = basis.project(sentences.vocabulary.to_pylist(), model.coefficients)
             suspicion = sentences.sums(weights) + _BIAS
             # Any toxic sentence may stand for its text, or milder insults would never be learned.
             np.minimum(suspicion, 0, out=suspicion, where=toxic[owner])
@@ -203,7 +213,7 @@ def score(documents: DataFrame, model: ToxicityModel, *, text: str = "text") ->
         return [values, (values >= 0.5).astype(np.int32)]
 
     inputs = [column(text).cast("string")]
-    return with_results(documents, inputs, scores, "score double, predicted int", _SLICE_SIZE)
+    return with_results(documents, inputs, scores, "score double, predicted int")
 
 
 def _sample(texts: DataFrame, marks: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
@@ -232,7 +242,7 @@ def _closed_up(texts: pa.Array) -> pa.Array:
     return binary_runs(data, bounds + np.arange(len(bounds))).view(pa.large_string())
 
 
-def _words(tokens: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def _words(tokens: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, the numbers of the words in each token, and the bounds of the tokens."""
     letters = pc.replace_substring_regex(pc.utf8_lower(tokens), r"\PL+", "")
     is_long = pc.greater(pc.utf8_length(letters), _WORD_LETTERS)
@@ -241,7 +251,7 @@ def _words(tokens: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     letters = pc.if_else(pc.equal(letters, ""), None, letters)
     words, bounds = list_runs(pc.ascii_split_whitespace(letters))
     words = words.dictionary_encode()
-    return words.dictionary.to_pylist(), words.indices.to_numpy(), bounds
+    return words.dictionary, words.indices.to_numpy(), bounds
 
 
 def _unlike_earlier(sentences: Sentences) -> np.ndarray:
@@ -282,9 +292,11 @@ def _fit_sentences(
     features = []
     for group in batched(examples + garbled + parts, 16):
         by_word = basis.similarities([word for words in group for word in words])
-        features.append(np.add.reduceat(by_word, bounds_of(list(map(len, group)))[:-1]) @ whitening)
+        by_sentence = np.add.reduceat(by_word, bounds_of(list(map(len, group)))[:-1])
+        features.append((by_sentence @ whitening).astype(np.float32))
+    features = np.concatenate(features)
     labels = np.concatenate([toxic, toxic, np.zeros(len(parts), bool)])
-    weights = _support_vector_machine(np.concatenate(features), labels, cost)
+    weights = _support_vector_machine(features, labels, cost)
     return ToxicityModel(basis, whitening @ weights)
 
 
@@ -298,10 +310,10 @@ def _support_vector_machine(features: np.ndarray, toxic: np.ndarray, cost: float
 
     See Chapelle, "Training a Support Vector Machine in the Primal" (Neural Computation 2007).
     """
-    signs = np.where(toxic, 1, -1)
+    signs = np.where(toxic, 1, -1).astype(features.dtype)
 
     def shortfalls(weights):
-        return 1 - signs * (features @ weights + _BIAS)
+        return 1 - signs * (features @ weights.astype(features.dtype) + _BIAS)
 
     def loss(weights):
         return weights @ weights / cost + (np.maximum(shortfalls(weights), 0) ** 2).sum()

@@ -62,15 +62,15 @@ def with_results(
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
-    def results(*arrays):
-        parts = [
-            _typed(compute(*(array[part] for array in arrays)), fields)
-            for part in slices(arrays[0], slice_size)
-        ]
-        structs = [pa.StructArray.from_arrays(part, fields=fields) for part in parts]
-        return pa.chunked_array(structs, pa.struct(fields)).combine_chunks()
-
-    result = F.arrow_udf(results, struct)(*inputs)
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch.field(0), slice_size):
+                columns = compute(*batch[part].flatten())
+                yield pa.StructArray.from_arrays(_typed(columns, fields), fields=fields)
+        _release_memory()
+
+    arguments = F.struct(*(value.alias(f"_{place}") for place, value in enumerate(inputs)))
+    result = F.arrow_udf(results, struct)(arguments)
     # A generator keeps later filters on the results from being pushed into a second evaluation.
     return frame.select(*other_columns(frame, struct.names), F.inline(F.array(result)))
 
@@ -88,6 +88,7 @@ def map_batches(
     def results(batches):
         for columns in compute(batches):
             yield pa.record_batch(_typed(columns, fields), schema=fields)
+        _release_memory()
 
     return frame.mapInArrow(results, struct)
 
@@ -98,28 +99,6 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(tasks, *keys)
 
 
-class Memo:
-    """Remembers the first ``capacity`` results of a costly batch function.
-
-    Words and character n-grams are so unevenly used that the frequent ones are among the first.
-    """
-
-    def __init__(self, capacity: int):
-        self._capacity = capacity
-        self._known = {}
-
-    def get(self, keys: list, compute: Callable[[list[int]], Iterable]) -> list:
-        """The result of each key. ``compute`` is given the positions of the unknown ones."""
-        results = list(map(self._known.get, keys))
-        missing = [position for position, result in enumerate(results) if result is None]
-        if missing:
-            for position, result in zip(missing, compute(missing), strict=True):
-                results[position] = result
-            room = self._capacity - len(self._known)
-            self._known.update((keys[position], results[position]) for position in missing[:room])
-        return results
-
-
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package even where it is not installed."""
     with _SHIPPING:
@@ -142,6 +121,11 @@ def _ship(context: SparkContext) -> None:
     context.addPyFile(location)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep each one's high-water mark reserved."""
+    pa.default_memory_pool().release_unused()
+
+
 def _typed(columns: Sequence, fields: Iterable[pa.Field]) -> list[pa.Array]:
     return [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)

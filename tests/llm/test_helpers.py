@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 
 from fundlake.llm import tallies, task_files
 from fundlake.llm.arrays import mix
-from fundlake.llm.hash_arrays import HashIndex, HashTable, by_shard
+from fundlake.llm.hash_arrays import HashCache, HashIndex, HashTable, by_shard
 from fundlake.llm.words import Words
-from fundlake.llm.workers import Memo, column, slices, with_results
+from fundlake.llm.workers import column, slices, with_results
 from tests.llm.corpora import documents, with_clashes
 
 
@@ -76,14 +76,16 @@ def test_slices_cover_all_rows_and_part_at_large_ones():
     assert list(slices(texts[:0])) == []
 
 
-def test_a_full_memo_still_answers():
-    memo, asked = Memo(2), []
+def test_a_cache_answers_rightly_even_when_hashes_fight_over_its_slots():
+    cache, hashes, asked = HashCache(2, size=24 * 100), mix(np.arange(1, 301)), []
+    rows = np.arange(600.0).reshape(300, 2)
 
-    def squares(keys):
-        return memo.get(keys, lambda new: [asked.append(keys[at]) or keys[at] ** 2 for at in new])
+    def compute(missing):
+        asked.append(len(missing))
+        return rows[missing]
 
-    assert (squares([0, 2, 3]), squares([3, 2, 0])) == ([0, 4, 9], [9, 4, 0])
-    assert asked == [0, 2, 3, 3]
+    assert all((cache.get(hashes, compute) == rows).all() for _ in range(3))
+    assert asked[0] == 300 and 199 <= asked[1] < 220
 
 
 def test_results_replace_their_namesakes_and_are_computed_once(spark, capsys):
