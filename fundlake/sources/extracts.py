@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.functions.payload import read_fields
 from fundlake.operators.frames import from_rows, in_parallel
 from fundlake.sources.raw import RAW_TABLES, RawTables
-from fundlake.storage.scratch import Scratch
 from fundlake.storage.table import Table
 
 _SUMMARY = "source string, blank_lines bigint, quarantined_rows bigint, loaded_rows bigint"
+_BY_VERDICT = "CASE verdict WHEN 'readable' THEN 0 WHEN 'unreadable' THEN 1 ELSE 2 END"
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -42,16 +42,13 @@ def load_extracts(
         lines = spark.read.text(f"{extract_dir}/{source}", recursiveFileLookup=True).selectExpr(
             "value AS payload", f"TIMESTAMP_NTZ '{landed}' AS loaded_at"
         )
-        with Scratch(spark) as scratch:
-            judged = scratch.materialize(judge_lines(lines))
-            quarantined = Table(spark, f"{raw_dir}/quarantine/{source}").overwrite(
-                judged.where("verdict = 'unreadable'").selectExpr(
-                    f"'{source}' AS source", *lines.columns
-                )
-            )
-            readable = judged.where("verdict = 'readable'").drop("verdict")
-            loaded = RawTables(spark, raw_dir).managed(source).overwrite(readable)
-            blank = judged.where("verdict = 'blank'")
-            return source, blank.count(), quarantined.count(), loaded.count()
+        # One write sorts the lines into partitions, of which ``RawTables`` reads only the first.
+        table = RawTables(spark, raw_dir).managed(source)
+        table.overwrite(judge_lines(lines), partition_by=_BY_VERDICT)
+        loaded, unreadable, blank = (table.read({str(number)}) for number in range(3))
+        quarantined = Table(spark, f"{raw_dir}/quarantine/{source}").overwrite(
+            unreadable.selectExpr(f"'{source}' AS source", *lines.columns)
+        )
+        return source, blank.count(), quarantined.count(), loaded.count()
 
     return from_rows(spark, in_parallel(spark, load, sources), _SUMMARY)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators.frames import from_rows, union_all
 from fundlake.storage import files
-from fundlake.storage.table import Table
+from fundlake.storage.table import WHOLE, Table
 
 RAW_SCHEMA = "payload string, loaded_at timestamp_ntz"
 
@@ -53,7 +53,7 @@ class RawTables:
 
     def __getitem__(self, table: str) -> DataFrame:
         if self.managed(table).last_commit():
-            rows = self.managed(table).read()
+            rows = self.managed(table).read({WHOLE}).select("payload", "loaded_at")
         else:
             rows = self.spark.read.schema(RAW_SCHEMA).parquet(f"{self.folder}/{table}.parquet")
         if self.since:

@@ -30,6 +30,8 @@ from fundlake.storage import files
 
 # An appended row for which this column is true deletes its key.
 REMOVED = "_removed"
+# The only partition of a table that is not partitioned, and the expression that gives it.
+WHOLE = "0"
 
 _WRITTEN = "_written"
 _LAYERS_PER_FOLD = 10
@@ -49,7 +51,7 @@ class Commit:
 
     schema: dict
     number: int = 0
-    partition_by: str = "0"
+    partition_by: str = WHOLE
     key: list[str] = field(default_factory=list)
     folders: dict[str, list[Layer]] = field(default_factory=dict)
     batches: list[list[int]] = field(default_factory=list)
@@ -144,7 +146,7 @@ class Table:
         return [f"{self.location}/{layer.folder}" for layer in _all_layers(self.state())]
 
     def create(
-        self, schema: StructType, partition_by: str = "0", key: Sequence[str] = ()
+        self, schema: StructType, partition_by: str = WHOLE, key: Sequence[str] = ()
     ) -> "Table":
         """Start an empty table unless there is one.
 
@@ -173,13 +175,13 @@ class Table:
         """
         previous = self.last_commit()
         number = previous.number if previous else 0
-        commit = Commit(frame.schema.jsonValue(), number, partition_by or "0", tags=tags)
+        commit = Commit(frame.schema.jsonValue(), number, partition_by or WHOLE, tags=tags)
         if partition_by:
             folders = self._write_partitions(_labelled(frame, commit))
         else:
-            folders = {"0": self._write(frame, *subfolders)}
+            folders = {WHOLE: self._write(frame, *subfolders)}
         # Other readers need at least one file to learn the columns from.
-        folders = folders or {"0": self._write(frame.limit(0))}
+        folders = folders or {WHOLE: self._write(frame.limit(0))}
         self._commit(replace(commit, folders=_new_layers(folders, commit)))
         return self.read()
 
@@ -241,9 +243,11 @@ class Table:
         return kept
 
     def _write_balanced(self, frame: DataFrame, commit: Commit) -> dict[str, list[Layer]]:
-        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        balanced = _labelled(frame, commit).hint("rebalance", "part")
-        return _new_layers(self._write_partitions(balanced), commit)
+        labelled = _labelled(frame, commit)
+        if commit.partition_by != WHOLE:
+            # Rebalancing gives each partition few files, yet splits a large one over many tasks.
+            labelled = labelled.hint("rebalance", "part")
+        return _new_layers(self._write_partitions(labelled), commit)
 
     def _write_partitions(self, labelled: DataFrame) -> dict[str, str]:
         folder = self._write(labelled, "part")
