@@ -13,6 +13,8 @@ from fundlake.llm.arrays import bounds_of, distinct, mix, tuple_hashes
 
 _STORED_PER_BUCKET = 8
 _RARE = 255
+# A task keeps so many mapped files, or fetched bytes, of a table. The rest it opens as needed.
+_MAX_MAPPED, _MAX_FETCHED = 8192, 128 << 20
 
 
 @dataclass(frozen=True)
@@ -126,9 +128,10 @@ class HashTable:
     def _open(self, shard: int) -> list[np.ndarray]:
         if shard in self._mapped:
             return self._mapped[shard]
-        record = pa.ipc.open_file(task_files.mapped(self._location(shard))).get_batch(0)
-        arrays = [data.values.to_numpy() for data in record.columns]
-        if task_files.is_mounted(self.folder):
+        content = task_files.mapped(self._location(shard))
+        arrays = [data.values.to_numpy() for data in pa.ipc.open_file(content).get_batch(0).columns]
+        room = _MAX_MAPPED if task_files.is_mounted(self.folder) else _MAX_FETCHED // content.size
+        if len(self._mapped) < room:
             self._mapped[shard] = arrays
         return arrays
 
