@@ -25,6 +25,7 @@ from fundlake.operators.joins import adaptive_join
 from fundlake.storage.scratch import Scratch, materialize
 
 _TILE = ("bucket", "low", "high")
+_BITMAP_WORDS = 1 << 21
 
 
 class Measure(Protocol):
@@ -59,7 +60,7 @@ def classes(frame: DataFrame, identifier: Column, content: Column, measure: Meas
     """For each row: its ``key``, ``n_links`` to other rows, ``class_id`` and whether it ``leads``.
 
     A class holds all rows that links connect. It is led by, and named after, the row of least id;
-    null ids come last.
+    null ids come last. A row is ``alone`` if it was compared and has no link.
     """
     rows = frame.select(row_key(identifier, content).alias("key"), content.alias("content"))
     with Scratch(frame.sparkSession) as scratch:
@@ -75,11 +76,27 @@ def leading_rows(
     frame: DataFrame, identifier: Column, content: Column, measure: Measure
 ) -> DataFrame:
     """The one row that leads each class, with all its columns."""
-    leaders = classes(frame, identifier, content, measure).where("leads").select("key").distinct()
+    contested = classes(frame, identifier, content, measure).where("NOT alone")
     keyed = frame.select(row_key(identifier, content).alias("key"), F.struct("*").alias("row"))
+    suspects, others = _split_by_keys(keyed, contested)
     among_repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    once = keyed.withColumn("place", F.row_number().over(among_repeats)).where("place = 1")
-    return once.join(leaders, "key", "semi").select("row.*")
+    once = suspects.withColumn("place", F.row_number().over(among_repeats)).where("place = 1")
+    leaders = once.join(contested.where("NOT leads").select("key").distinct(), "key", "anti")
+    return others.select("row.*").union(leaders.select("row.*"))
+
+
+def _split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be listed, and those whose key surely is not, without a shuffle.
+
+    The keys set bits in a broadcast bitmap of fixed size. The more keys there are, the fewer rows
+    it spares the exact join that follows.
+    """
+    word = F.expr(f"xxhash64(key) >> 6 & {_BITMAP_WORDS - 1} AS word")
+    bit = "shiftleft(1L, int(xxhash64(key) & 63))"
+    bitmap = listed.groupBy(word).agg(F.expr(f"bit_or({bit}) AS bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_set = F.expr(f"coalesce(bits, 0) & {bit} != 0")
+    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
 
 
 def _nodes(sketched: DataFrame) -> DataFrame:
@@ -133,7 +150,8 @@ def _with_contents(suspects: DataFrame, nodes: DataFrame, rows: DataFrame) -> Da
     wanted = nodes.join(suspects, "node", "semi").selectExpr(
         "struct(id, fingerprint) AS key", "node", "copies", "sketch"
     )
-    contents = rows.join(wanted, "key").drop("key").dropDuplicates(["node"])
+    likely, _ = _split_by_keys(rows, wanted)
+    contents = likely.join(wanted, "key").drop("key").dropDuplicates(["node"])
     return suspects.join(contents, "node")
 
 
@@ -176,6 +194,7 @@ def _label_rows(sketched: DataFrame, labels: DataFrame) -> DataFrame:
         "coalesce(n_links, 0) AS n_links",
         "coalesce(leader.id, id) AS class_id",
         "NOT comparable OR (leader.id <=> id AND leader.fingerprint = fingerprint) AS leads",
+        "n_links <=> 0 AS alone",
     )
 
 
