@@ -45,16 +45,17 @@ class Jaccard:
     to nothing.
 
     No pair below the threshold is linked. With the defaults, a pair exactly at it is missed about
-    five times in a million, and closer pairs far less often. A lower threshold needs more ``bands``
-    or a smaller ``band_size``. A task compares two blocks at a time, each of about ``block_texts``
-    texts or ``block_shingles`` shingles; these bound its memory and don't affect the result.
+    once in a hundred million, and closer pairs far less often. A lower threshold needs more
+    ``bands`` or a smaller ``band_size``. A task compares two blocks at a time, each of about
+    ``block_texts`` texts or ``block_shingles`` shingles; these bound its memory and don't affect
+    the result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
+    bands: int = 48
     band_size: int = 5
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
     block_texts: int = 1024
     block_shingles: int = 1 << 20
 
