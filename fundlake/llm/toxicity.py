@@ -5,9 +5,9 @@ approximated through Nyström landmarks. The machine's margin for a sentence is
 a weight for each word, and a word's weight is worked out once, whether or not it was ever seen. An
 insult stays close to its plain form when characters are inserted into it or its letters are spaced.
 
-A text is as toxic as its worst sentence. Labels may be on single sentences or on longer texts: all
-sentences of a clean text are clean, and a toxic text is represented by the sentence that the
-previous fit found worst. See Andrews et al., "Support Vector Machines for Multiple-Instance
+A text is judged by its two worst sentences. Labels may be on single sentences or on longer texts:
+all sentences of a clean text are clean, and a toxic text is represented by a sentence that the
+previous fit found toxic. See Andrews et al., "Support Vector Machines for Multiple-Instance
 Learning" (NIPS 2002).
 """
 
@@ -47,6 +47,8 @@ _PASSES = 3
 _TELLING_ENOUGH = 4.0
 # A sentence without words lies on the clean margin.
 _BIAS = -1.0
+# The share of its weight that a text's second worst sentence adds to the worst.
+_RUNNER_UP = 0.3
 # The worst of ten times as many clean sentences weighs about this share more.
 _LENGTH_ALLOWANCE = 0.1
 # On the margin, a sentence gets a score of 0.05 or 0.95.
@@ -60,7 +62,7 @@ class ToxicityModel:
     _weights: HashCache = field(default_factory=lambda: HashCache(1), repr=False)
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """The margin of each text's worst sentence, allowing for its length; -1 without words."""
+        """The margin of each text's worst sentences, allowing for its length; -1 without words."""
         sentences = Sentences.of(texts)
         words = sentences.vocabulary
 
@@ -68,15 +70,19 @@ class ToxicityModel:
             return self.landmarks.project(words.take(missing).to_pylist(), self.coefficients)
 
         sums = sentences.sums(self._weights.get(Words.of(words).hashes(), weigh)[:, 0])
+        worst = reduce_runs(sums, sentences.texts, np.maximum)
+        sums[sentences.worst(sums)] = 0
+        worst += _RUNNER_UP * reduce_runs(sums, sentences.texts, np.maximum)
         by_chance = 1 + _LENGTH_ALLOWANCE * np.log10(np.maximum(np.diff(sentences.texts), 1))
-        return reduce_runs(sums, sentences.texts, np.maximum) / by_chance + _BIAS
+        return worst / by_chance + _BIAS
 
 
 @dataclass(frozen=True)
 class Sentences:
     """Texts as runs of sentences, and those as runs of ``words`` numbered in a ``vocabulary``.
 
-    A word is the lower-cased letters between white space, whatever else stands among them.
+    A word is the lower-cased letters between white space, whatever else stands among them. It counts
+    once in a sentence, so that repeating a harmless word adds up to nothing.
     """
 
     vocabulary: pa.Array
@@ -99,7 +105,10 @@ class Sentences:
         cuts[places[bounds]] = True
         cuts[:-1] = ranges(0, np.diff(np.flatnonzero(cuts))) % _SENTENCE_WORDS == 0
         cuts = np.flatnonzero(cuts)
-        return cls(vocabulary, words, cuts, np.searchsorted(cuts, places[bounds]))
+        texts = np.searchsorted(cuts, places[bounds])
+
+        once = np.sort(np.unique(run_numbers(cuts) << 32 | words, return_index=True)[1])
+        return cls(vocabulary, words[once], np.searchsorted(once, cuts), texts)
 
     @classmethod
     def joined(cls, parts: Sequence["Sentences"]) -> "Sentences":
@@ -116,8 +125,12 @@ class Sentences:
         return [self.vocabulary.take(run).to_pylist() for run in runs]
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
-        """The sum of its words' weights for each sentence."""
-        return reduce_runs(weights[self.words], self.bounds)
+        """The sum of its words' weights for each sentence, but no less than the greatest of them.
+
+        So friendly words can't cancel one that would be toxic as a sentence by itself.
+        """
+        weights = weights[self.words]
+        return np.maximum(*(reduce_runs(weights, self.bounds, by) for by in (np.add, np.maximum)))
 
     def worst(self, values: np.ndarray) -> np.ndarray:
         """The first sentence of highest value in each text that has any."""
