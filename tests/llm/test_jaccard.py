@@ -94,9 +94,12 @@ def test_pruning_drops_most_distant_candidates_and_no_similar_one():
     assert passes(measure, distant).sum() < 3
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("bitmap_words", [1 << 21, 1])
+def test_one_row_of_each_class_stays_with_all_its_columns(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr("fundlake.llm.similarity._BITMAP_WORDS", bitmap_words)
     text = prose(1, 200)
     rows = [*ODD_ROWS, (None, text), (21, text), (20, edited(text, 1, 1)), (20, edited(text, 2, 1))]
+    rows += [(key, text) for key in range(100, 600)]
     frame = with_clashes(documents(spark, rows), "class_id", "n_links", "place", "leads")
     kept = drop_near_copies(frame)
     assert kept.dtypes == frame.dtypes

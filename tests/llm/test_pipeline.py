@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,8 +14,11 @@ def rows_of(folder, table):
 
 
 @pytest.fixture(scope="module")
-def survivors(spark, sample_dir):
-    encoded = corpus_pipeline.run(spark, sample_dir)
+def survivors(spark, sample_dir, tmp_path_factory):
+    target = f"{tmp_path_factory.mktemp('pipeline')}/encoded"
+    with patch.object(corpus_pipeline, "build_session", return_value=spark):
+        corpus_pipeline.main([sample_dir, target])
+    encoded = spark.read.parquet(target)
     decoded = pieces.decode(encoded, queries.piece_model()).sort("doc_id").collect()
     return {row.doc_id: row.decoded for row in decoded}
 
