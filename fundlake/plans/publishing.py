@@ -8,7 +8,7 @@ checks in ``checks/<model>``, and drops no row for them.
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.plans import runs
-from fundlake.plans.lineage import MODELS, Models, ancestors
+from fundlake.plans.lineage import Models, ancestors, select
 from fundlake.plans.warehouse import Warehouse, open_models
 from fundlake.quality import suite
 from fundlake.sources.raw import RawTables
@@ -138,9 +138,11 @@ def fund_indicators(
     The dimension, facts and monthly metrics behind it are published too, so that they agree with
     it.
     """
-    release = _Release(spark, source_dir, target_dir, "fund_indicators")
-    release.publish_ancestors()
-    return release.publish_checked()
+    warehouse = Warehouse(spark, target_dir)
+    with_ancestors = select(["fund_indicators"], upstream=True)
+    runs.refresh(RawTables(spark, source_dir), warehouse, with_ancestors)
+    suite.report_model(warehouse, "fund_indicators")
+    return warehouse.read("fund_indicators")
 
 
 def fund_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,11 +169,6 @@ class _Release:
         self.models[name] = self.warehouse.publish(name, self.models[name], loads=self._loads[name])
         return self.models[name]
 
-    def publish_ancestors(self) -> None:
-        runs.refresh(self.models.raw, self.warehouse, ancestors(self.model))
-        for parent in MODELS[self.model].parents:
-            self.models[parent] = self.warehouse.read(parent)
-
     def publish_checked(self) -> DataFrame:
         stored = self.publish()
         suite.report_model(self.warehouse, self.model)

@@ -32,6 +32,7 @@ def test_from_extracts_to_a_checked_warehouse_and_a_report(spark, run, tmp_path)
 
     assert run("load", "--source", extracts, "--target", lake) == 0
     assert run("refresh", "--source", lake, "--target", lake) == 0
+    assert run("resume", "--source", lake, "--target", lake) == 0
     assert run("test", "--target", lake) == 0
     assert run("run", "payout_streaks", "--source", lake, "--target", lake) == 0
 
@@ -46,15 +47,23 @@ def test_a_failed_check_sets_the_exit_status(run, messy_dir, tmp_path):
     assert not (tmp_path / "gold").exists()
 
 
+def test_a_screened_build_gets_past_bad_raw_rows(run, messy_dir, tmp_path):
+    folders = "--source", messy_dir, "--target", tmp_path
+    assert run("build", *folders, "--select", "dim_funds", "--screen") == 0
+    assert (tmp_path / "gold" / "dim_funds").exists()
+
+
 def test_merging_and_streaming_quotes(spark, run, tmp_path):
     source, target = write_raw_tables(tmp_path / "raw", **SMALL_MARKET), tmp_path / "lake"
     write_raw_file(tmp_path / "landing" / "1.parquet", SMALL_MARKET["raw_quotes"])
 
-    run("merge", "fact_daily_quotes", "--source", source, "--target", target, "--batch-id", 1)
+    for table in ("all", "fact_daily_quotes", "fact_distributions"):
+        run("merge", table, "--source", source, "--target", target, "--batch-id", 1, "--buckets", 3)
     run("stream", "price_board", "--source", tmp_path / "landing", "--target", target)
 
     warehouse = Warehouse(spark, str(target))
     assert warehouse.table("incremental", "fact_daily_quotes").read().count() == 4
+    assert warehouse.table("incremental", "fund_indicators").read().count() == 2
     assert values_of(warehouse.table("live", "price_board").read(), "ticker", "latest_close") == [
         ("AAAA11", 110),
         ("OLDA11", 50),

@@ -15,7 +15,7 @@ from fundlake.operators.frames import from_rows
 from fundlake.operators.joins import last_on_or_before, spread_join, tiled_join
 from fundlake.operators.moments import mean_and_covariance
 from fundlake.operators.neighbours import nearest_neighbours
-from fundlake.operators.order_statistics import medians, with_rank
+from fundlake.operators.order_statistics import medians, with_position, with_rank
 from fundlake.operators.ranking import newest
 from fundlake.operators.versions import versions
 from tests.support import assert_same_rows, values_of
@@ -182,3 +182,15 @@ def test_few_vectors_get_all_the_others_as_neighbours(spark, count):
 def test_equally_similar_neighbours_come_by_smallest_id(spark):
     _, found = neighbours_of(spark, np.ones((10, 12)))
     assert found[found.id == 3].sort_values("place").neighbour.tolist() == [0, 1, 2, 4, 5]
+
+
+def test_positions_run_through_ties_and_across_many_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(300).selectExpr("id", "if(id < 200, 0, id % 5) AS key", "id % 3 AS value")
+    expected = rows.selectExpr(
+        "*",
+        "count(*) OVER (PARTITION BY key) AS group_size",
+        "row_number() OVER (PARTITION BY key ORDER BY value, id) - 1 AS position",
+    )
+    assert_same_rows(with_position(rows, ["key"], ["value", "id"]), expected)
