@@ -1,5 +1,7 @@
 """Running batch functions in Spark's Python workers, within bounded memory."""
 
+import ctypes
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -23,6 +25,7 @@ from fundlake.storage.scratch import Scratch
 
 SLICE_SIZE = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPING = Lock()
 
 
@@ -58,7 +61,7 @@ def with_results(
     Only the inputs travel to Python. The first is a string or list, by whose size the rows are
     sliced, so that working memory follows ``slice_size`` or the largest row.
     """
-    ship_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -81,7 +84,7 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields each batch as a sequence of plain columns."""
-    ship_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(struct)
 
@@ -99,8 +102,14 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(tasks, *keys)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package even where it is not installed."""
+def _prepare(spark: SparkSession) -> None:
+    """Let the executors import this package even where it is not installed.
+
+    Unless the session has chosen a size for Arrow batches, it also gets a small one. Several copies
+    of a batch live outside the JVM's heap, and Spark's default suits short rows rather than texts.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * SLICE_SIZE)
     with _SHIPPING:
         _ship(spark.sparkContext)
 
@@ -122,8 +131,10 @@ def _ship(context: SparkContext) -> None:
 
 
 def _release_memory() -> None:
-    """Workers outlive their tasks, and Arrow would keep each one's high-water mark reserved."""
+    """Workers outlive their tasks, and their allocators would keep the high-water mark."""
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def _typed(columns: Sequence, fields: Iterable[pa.Field]) -> list[pa.Array]:
