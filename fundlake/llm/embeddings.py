@@ -7,11 +7,12 @@ By the Cauchy-Schwarz inequality, the cosine of two vectors is at most::
 
 Tiles of codes are multiplied, and only pairs whose bound reaches the threshold are recomputed in
 double precision. So no link is lost, and only vectors with a likely partner travel at full size.
-Every two blocks meet in a tile: memory is bounded, but the work grows with the square of the number
-of distinct vectors.
+The codes are stored once, in blocks, and every two blocks meet in a tile. Memory is bounded, but the
+products and the reading of blocks grow with the square of the number of distinct vectors.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm import similarity
+from fundlake.llm import similarity, stored_blocks
 from fundlake.llm.arrays import binary_runs, list_runs, reduce_runs, run_numbers
 from fundlake.llm.workers import column
 
@@ -29,6 +30,7 @@ _LARGEST_CODE = 127
 _HEADER = 8
 # Far more than the few single-precision roundings in the bound can add up to.
 _ROUNDING = 1e-5
+_ORDERING_SIGNS = 32
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,8 @@ def near_duplicates(
     least id that links lead to, its own included, and the rows of that id are kept. Null ids come
     last.
     """
-    found = similarity.classes(embeddings, column(id), column(vector), measure)
+    search = partial(stored_blocks.search, order=_signs(), block_nodes=measure.block_vectors)
+    found = similarity.classes(embeddings, column(id), column(vector), measure, search)
     return found.select(
         F.col("key.id").alias(id),
         "n_links",
@@ -112,6 +115,13 @@ def near_duplicates(
     )
 
 
+def _signs() -> Column:
+    """The signs of a sketch's first codes as one number, in which near copies mostly agree."""
+    codes = (F.substring("sketch", _HEADER + 1 + place, 1) for place in range(_ORDERING_SIGNS))
+    signs = [(code >= F.lit(b"\x80")).cast("long") for code in codes]
+    return sum(F.shiftleft(sign, place) for place, sign in enumerate(reversed(signs)))
+
+
 def _components(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All components as doubles, their bounds, and which vectors are usable; the others are zero.
 

@@ -9,7 +9,7 @@
 5. The connected components of those forests are the classes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import Protocol
@@ -24,6 +24,8 @@ from fundlake.operators.components import component_roots
 from fundlake.operators.joins import adaptive_join
 from fundlake.storage.scratch import Scratch, materialize
 
+SUSPECTS = "bucket long, low int, high int, block int, node long"
+
 _TILE = ("bucket", "low", "high")
 _BITMAP_WORDS = 1 << 21
 
@@ -56,7 +58,18 @@ def row_key(identifier: Column, content: Column) -> Column:
     return F.struct(identifier.alias("id"), fingerprint.alias("fingerprint"))
 
 
-def classes(frame: DataFrame, identifier: Column, content: Column, measure: Measure) -> DataFrame:
+def search_by_shuffle(nodes: DataFrame, measure: Measure, scratch: Scratch) -> DataFrame:
+    """A row for each node and each tile in which it may have a partner, for many small buckets."""
+    return _screened(_tiled(nodes, measure), measure)
+
+
+def classes(
+    frame: DataFrame,
+    identifier: Column,
+    content: Column,
+    measure: Measure,
+    search: Callable[[DataFrame, Measure, Scratch], DataFrame] = search_by_shuffle,
+) -> DataFrame:
     """For each row: its ``key``, ``n_links`` to other rows, ``class_id`` and whether it ``leads``.
 
     A class holds all rows that links connect. It is led by, and named after, the row of least id;
@@ -67,7 +80,7 @@ def classes(frame: DataFrame, identifier: Column, content: Column, measure: Meas
         sketched = with_results(rows, [rows.content], measure.sketch, "sketch binary, load float")
         sketched = scratch.materialize(sketched.select("key.*", "sketch", "load"))
         nodes = scratch.materialize(_nodes(sketched))
-        suspects = scratch.materialize(_screened(_tiled(nodes, measure), measure))
+        suspects = scratch.materialize(search(nodes, measure, scratch))
         links = scratch.materialize(_verified(_with_contents(suspects, nodes, rows), measure))
         return materialize(_label_rows(sketched, _label_nodes(nodes, links)))
 
@@ -143,7 +156,7 @@ def _screened(members: DataFrame, measure: Measure) -> DataFrame:
             return [tile[name][involved] for name in (*_TILE, "block", "node")]
         return None
 
-    return _map_tiles(members, suspects, "bucket long, low int, high int, block int, node long")
+    return _map_tiles(members, suspects, SUSPECTS)
 
 
 def _with_contents(suspects: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:

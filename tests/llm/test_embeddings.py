@@ -1,15 +1,16 @@
 import math
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fundlake.llm import queries
+from fundlake.llm import queries, stored_blocks
 from fundlake.llm.definitions import EMBEDDING_DUPLICATES_SQL
 from fundlake.llm.embeddings import Cosine, near_duplicates, upper_bounds
 from fundlake.operators.frames import from_rows
-from tests.llm.corpora import bag, by_sql, least_reachable, with_clashes
+from tests.llm.corpora import bag, by_sql, least_reachable, setting, with_clashes
 
 
 def clustered(count, dimensions):
@@ -34,6 +35,21 @@ def test_links_match_brute_force_however_they_are_tiled(spark, block_vectors):
     assert bag(near_duplicates(frame, Cosine(0.9, block_vectors)).collect()) == bag(expected)
 
 
+def test_blocks_may_span_partitions_and_vector_lengths(spark):
+    rows = [(at, [1.0] * (2 + at % 3) + [at / 1000]) for at in range(90)]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = near_duplicates(vectors(spark, rows), Cosine(block_vectors=17)).collect()
+    assert bag(found) == bag((at, 29, at % 3, at < 3) for at in range(90))
+
+
+@pytest.mark.parametrize("count", [1, 2, 7, 8])
+def test_every_two_blocks_meet_once_and_the_work_is_even(count):
+    met = [list(stored_blocks.partners(block, count)) for block in range(count)]
+    tiles = sorted(tuple(sorted([block, other])) for block in range(count) for other in met[block])
+    assert tiles == list(combinations_with_replacement(range(count), 2))
+    assert max(map(len, met)) - min(map(len, met)) <= 1
+
+
 def test_the_query_matches_its_sql(spark, tmp_path):
     rows = [*clustered(120, 16).tolist(), None, [0.0] * 16, [math.nan] * 16, [1.0, None], [2.0]]
     floats = pa.array(rows, pa.list_(pa.float32()))
