@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from fundlake.functions.text import literal, matches
 from fundlake.operators.frames import union_all
+from fundlake.operators.repeats import possibly_repeated
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,7 @@ class Check:
     columns: tuple[str, ...]
     violation: str | None = None
     scope: str = "true"
+    by_hash: bool = False
 
     @property
     def subject(self) -> str:
@@ -42,9 +44,12 @@ def not_null(column: str) -> Check:
     return Check("not_null", (column,), f"{column} IS NULL")
 
 
-def unique(*columns: str) -> Check:
-    """No value twice. A single column may repeat null; in a combination nulls equal each other."""
-    check = Check("unique", columns)
+def unique(*columns: str, by_hash: bool = False) -> Check:
+    """No value twice. A single column may repeat null; in a combination nulls equal each other.
+
+    ``by_hash`` gives the same result with a far smaller shuffle where keys are long and many.
+    """
+    check = Check("unique", columns, by_hash=by_hash)
     return check.where(f"{columns[0]} IS NOT NULL") if len(columns) == 1 else check
 
 
@@ -81,7 +86,9 @@ def failing_rows(frame: DataFrame, check: Check) -> DataFrame:
     """The rows that fail a check; for uniqueness, the repeated values with their ``count``."""
     if check.violation:
         return frame.where(check.fails)
-    return frame.where(check.scope).groupBy(*check.columns).count().where("count > 1")
+    keys = frame.where(check.scope).select(*check.columns)
+    suspects = possibly_repeated(keys) if check.by_hash else keys
+    return suspects.groupBy(*check.columns).count().where("count > 1")
 
 
 def count_failures(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -22,8 +22,8 @@ def _ticker(column: str = "ticker") -> list[Check]:
     return [not_null(column), pattern(column, IDENTIFIER_FORMATS["ticker"])]
 
 
-def _key(column: str) -> list[Check]:
-    return [not_null(column), unique(column)]
+def _key(column: str, by_hash: bool = False) -> list[Check]:
+    return [not_null(column), unique(column, by_hash=by_hash)]
 
 
 def _from_zero(*columns: str) -> list[Check]:
@@ -105,7 +105,7 @@ CHECKS: dict[str, list[Check]] = {
     "monthly_metrics": _MONTHLY,
     "quarterly_ffo": _quarterly(),
     "dim_funds": [*_CNPJ, *_ticker(), unique("ticker"), _FUND_TYPE],
-    "fact_daily_quotes": [*_key("quote_key"), *_QUOTES],
+    "fact_daily_quotes": [*_key("quote_key", by_hash=True), *_QUOTES],
     "fact_distributions": [*_YIELDS, *_ticker("current_ticker")],
     "fund_monthly_history": [*_key("monthly_history_key"), *_MONTHLY],
     "fund_quarterly_history": [*_key("quarterly_history_key"), *_quarterly(max_payout=2)],

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from fundlake.operators.frames import from_rows
+from fundlake.operators.repeats import possibly_repeated
 from fundlake.plans.lineage import LAYERS, Models, in_layer
 from fundlake.quality import checks, suite
 from fundlake.quality.declared import CHECKS
@@ -50,6 +51,24 @@ def test_nulls_repeat_freely_in_one_column_but_collide_in_a_combination(frame):
     assert found == [[("AB", 2)], [], [(None, None, 2)]]
 
 
+@pytest.mark.parametrize("plain", UNIQUENESS)
+def test_uniqueness_by_hash_finds_the_same_repeats(frame, plain):
+    hashed = checks.failing_rows(frame, checks.unique(*plain.columns, by_hash=True))
+    assert values_of(hashed) == values_of(checks.failing_rows(frame, plain))
+
+
+def test_keys_with_one_hash_are_still_told_apart(spark):
+    keys = from_rows(spark, [(7, None), (None, 7)], "low int, high int")
+    assert possibly_repeated(keys).count() == 2
+    assert checks.failing_rows(keys, checks.unique("low", "high", by_hash=True)).isEmpty()
+
+
+@pytest.mark.parametrize(("bitmap_words", "passing"), [(1 << 20, 2000), (1, 5000)])
+def test_a_full_bitmap_lets_more_rows_pass_and_loses_none(spark, bitmap_words, passing):
+    suspects = possibly_repeated(spark.range(4000).union(spark.range(1000)), bitmap_words)
+    assert values_of(suspects, "count_if(id < 1000)", "count(*)") == [(2000, passing)]
+
+
 def test_counts_and_records_agree_with_the_failing_rows(frame):
     failures = [len(ids) for _, ids in FAILING_IDS] + [1, 0, 1]
     expected = sorted(
