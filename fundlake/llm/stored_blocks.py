@@ -47,10 +47,10 @@ def search(
     members = nodes.select(bucket, "node", "sketch")
     ranked = _ranked(members.withColumn("area", order), ["bucket", "area", "node"], scratch)
     blocks = ranked.selectExpr(f"int(rank DIV {block_nodes}) AS block", *members.columns)
-    written = blocks.groupBy("block").applyInArrow(lambda rows: _write(folder, rows), "size long")
-    count = written.count()
-    tasks = max(min(count, int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
-    numbers = spark.range(count, numPartitions=tasks)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = blocks.repartitionById(tasks, "block").groupBy("block")
+    count = dealt.applyInArrow(lambda rows: _write(folder, rows), "size long").count()
+    numbers = spark.range(count, numPartitions=max(min(count, tasks), 1))
     return map_batches(numbers, partial(_screen_blocks, folder, count, measure), SUSPECTS)
 
 
