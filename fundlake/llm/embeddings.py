@@ -31,6 +31,8 @@ _HEADER = 8
 # Far more than the few single-precision roundings in the bound can add up to.
 _ROUNDING = 1e-5
 _ORDERING_SIGNS = 32
+# So many rows of a tile fit in a processor's cache.
+_STRIP_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,11 @@ class Cosine:
         return F.array(F.octet_length(sketch).cast("long"))
 
     def screen(self, bucket: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return upper_bounds(left, right) >= self.threshold - _ROUNDING
+        least = self.threshold - _ROUNDING
+        hopeful = np.flatnonzero(row_bounds(left, right) >= least)
+        possible = np.zeros((len(left), len(right)), bool)
+        possible[hopeful] = upper_bounds(left[hopeful], right) >= least
+        return possible
 
     def verify(self, contents: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         vectors = _components(contents)[0].reshape(len(contents), -1)
@@ -77,14 +83,9 @@ class Cosine:
 
 def upper_bounds(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The most that the cosine can be, for every pair of rows from two matrices of sketch bytes."""
-    # NumPy multiplies floats far faster than integers, and exactly while the sums are small enough.
-    largest_sum = (left.shape[1] - _HEADER) * _LARGEST_CODE**2
-    exact = np.float32 if largest_sum <= 1 << 24 else np.float64
-    codes = [side[:, _HEADER:].view(np.int8).astype(exact) for side in (left, right)]
-    (left_scale, left_error), (right_scale, right_error) = (
-        side[:, :_HEADER].copy().view(np.float32).T.copy() for side in (left, right)
-    )
-    bounds = codes[0] @ codes[1].T
+    left_codes, left_scale, left_error = _unpacked(left)
+    right_codes, right_scale, right_error = _unpacked(right)
+    bounds = left_codes @ right_codes.T
     bounds *= left_scale[:, None]
     bounds *= right_scale
     bounds += left_error[:, None]
@@ -92,6 +93,19 @@ def upper_bounds(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return bounds
 
 
+def row_bounds(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The most that each left row's cosine with any right row can be. It rules out most rows."""
+    left_codes, left_scale, left_error = _unpacked(left)
+    right_codes, right_scale, right_error = _unpacked(right)
+    best = np.empty(len(left))
+    for start in range(0, len(left), _STRIP_ROWS):
+        strip = slice(start, start + _STRIP_ROWS)
+        products = left_codes[strip] @ right_codes.T
+        products *= right_scale
+        best[strip] = products.max(axis=1)
+    return best * left_scale + left_error + right_error.max() * (1 + left_error)
+
+
 def near_duplicates(
     embeddings: DataFrame,
     measure: Cosine = Cosine(),
@@ -115,6 +129,15 @@ def near_duplicates(
     )
 
 
+def _unpacked(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes, scales and errors in a matrix of sketch bytes."""
+    # NumPy multiplies floats far faster than integers, and exactly while the sums are small enough.
+    largest_sum = (sketches.shape[1] - _HEADER) * _LARGEST_CODE**2
+    exact = np.float32 if largest_sum <= 1 << 24 else np.float64
+    scales, errors = sketches[:, :_HEADER].copy().view(np.float32).T.copy()
+    return sketches[:, _HEADER:].view(np.int8).astype(exact), scales, errors
+
+
 def _signs() -> Column:
     """The signs of a sketch's first codes as one number, in which near copies mostly agree."""
     codes = (F.substring("sketch", _HEADER + 1 + place, 1) for place in range(_ORDERING_SIGNS))

@@ -8,7 +8,7 @@ import pytest
 
 from fundlake.llm import queries, stored_blocks
 from fundlake.llm.definitions import EMBEDDING_DUPLICATES_SQL
-from fundlake.llm.embeddings import Cosine, near_duplicates, upper_bounds
+from fundlake.llm.embeddings import Cosine, near_duplicates, row_bounds, upper_bounds
 from fundlake.operators.frames import from_rows
 from tests.llm.corpora import bag, by_sql, least_reachable, setting, with_clashes
 
@@ -69,6 +69,8 @@ def test_the_bound_is_never_below_the_cosine_and_seldom_far_above(dimensions):
     slack = upper_bounds(codes, codes) - units @ units.T
     assert slack.min() > -1e-6
     assert np.median(slack) < 0.02
+    row_slack = row_bounds(codes[:150], codes[150:]) - (units[:150] @ units[150:].T).max(axis=1)
+    assert -1e-6 < row_slack.min() and np.median(row_slack) < 0.1
 
 
 def test_odd_vectors_and_ids(spark):
