@@ -9,8 +9,11 @@ DECIMAL = f"decimal({PRECISION},{SCALE})"
 # Differences between doubles that are smaller than this are taken for rounding noise.
 TOLERANCE = 1e-9
 
-_PLAIN_NUMERAL = literal(r"^ *+([+-]?[\d.]++) *\z")
-_WITH_EXPONENT = literal(r"^ *+([+-]?[\d.,]++)[eE]([+-]?\d++) *\z")
+_MANTISSA = r"^ *+[+-]?(?:\d++[.,]?\d*+|[.,]\d++)"
+_PLAIN_NUMERAL = literal(rf"{_MANTISSA} *\z")
+_WITH_EXPONENT = literal(rf"{_MANTISSA}[eE]([+-]?\d++) *\z")
+_WITH_SHORT_EXPONENT = literal(rf"{_MANTISSA}[eE][+-]?(?=\d)0*+\d{{0,9}} *\z")
+_ZERO_WITH_EXPONENT = literal(r"^ *+[+-]?(?:0++[.,]?0*+|[.,]0++)[eE][+-]?\d++ *\z")
 
 
 def to_decimal(value: str, precision: int = PRECISION, scale: int = SCALE) -> str:
@@ -19,14 +22,13 @@ def to_decimal(value: str, precision: int = PRECISION, scale: int = SCALE) -> st
     A comma is always the decimal mark: ``1,234`` is 1.234 and ``1.234,56`` is null. So is a value
     that is too large; one that is too small is 0.
     """
-    mantissa, exponent = (f"regexp_extract({value}, {_WITH_EXPONENT}, {part})" for part in (1, 2))
-    # Moving the point further than this changes no result, but would stall a task on 1e-999999999.
-    reach = f"if({mantissa} RLIKE '[1-9]', length({value}) + {precision}, 0)"
-    shift = f"int(greatest(-{reach}, least({reach}, try_cast({exponent} AS double))))"
-    plain = f"regexp_extract(replace({value}, ',', '.'), {_PLAIN_NUMERAL})"
-    shifted = f"concat(replace({mantissa}, ',', '.'), 'e', {shift})"
-    numeral = f"if(contains({value}, 'e') OR contains({value}, 'E'), {shifted}, {plain})"
-    return f"try_cast({numeral} AS decimal({precision},{scale}))"
+    exponent = f"try_cast(regexp_extract({value}, {_WITH_EXPONENT}) AS double)"
+    # Casting so small a value would give 0 too, but would stall a task on 1e-999999999.
+    vanishes = f"{exponent} < -{precision} - length({value})"
+    numeral = f"""CASE WHEN {value} RLIKE {_PLAIN_NUMERAL} THEN {value}
+                       WHEN {value} RLIKE {_ZERO_WITH_EXPONENT} OR {vanishes} THEN '0'
+                       WHEN {value} RLIKE {_WITH_SHORT_EXPONENT} THEN {value} END"""
+    return f"try_cast(replace({numeral}, ',', '.') AS decimal({precision},{scale}))"
 
 
 def quotient(dividend: str, divisor: str) -> str:

@@ -14,7 +14,8 @@ first_number   next key     next key   next key
 =============  ===========  =========  ==============
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -37,78 +38,103 @@ _END_MARK = f"end_{uuid4().hex}"
 
 # Spark's parser reads a bare number as a double if it has an exponent or over 38 digits. The first
 # pattern is a quick test for one; the second finds each, stepping over strings and other numbers.
-_MAY_LOSE_DIGITS = literal(r"(?<![\w.])[\d.]++(?:(?<=[\d.]{39})|[eE][+-]?\d++)\s*+[,}]")
+_MAY_LOSE_DIGITS = literal(r"[:,\[]\s*+-?[\d.]++(?:[eE]|(?<=[\d.]{39}))")
 _INEXACT = r"-?(?=[\d.]{39}|[\d.]++[eE])(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
 _NEXT_INEXACT = literal(
     rf"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_INEXACT})[-\d.]++)*+)({_INEXACT})"""
 )
 
+# Values that need no parser, because they mean just what they spell. Text takes fewer bare values
+# than numbers do, as the parser would respell the others.
+_PLAIN_STRING = r'[^"\\\x00-\x1f]+'
+_PLAIN_BARE = {
+    "string": r"0|[1-9]\d*|true|false",
+    "variant": r"-?(?:0|[1-9]\d*)(?:\.\d+)?",
+}
+# Longer payloads are left to the parser, whose own size limits decide whether they are readable.
+_PLAIN_BYTES = 100_000
+
 
 @dataclass(frozen=True)
 class Field:
-    """How to read one value: its keys, and an expression over the parsed ``record``."""
+    """How to read one value.
+
+    ``texts`` are expressions over the parsed ``record``. The value is the first thing other than
+    null that ``convert`` makes of one of them.
+    """
 
     kind: str
     keys: tuple[str, ...]
-    sql: str
+    texts: tuple[str, ...]
+    convert: Callable[[str], str]
     key_type: str = "string"
 
 
 def text(*keys: str) -> Field:
     """The first value that is not JSON null; other JSON types give their compact text."""
-    return Field("text", keys, _first_present(keys))
+    return Field("text", keys, _first_text(keys), str)
 
 
 def upper_text(*keys: str) -> Field:
     """Text in upper case, for tickers."""
-    return Field("upper_text", keys, f"upper({_first_present(keys)})")
+    return Field("upper_text", keys, _first_text(keys), "upper({})".format)
 
 
 def digits(*keys: str) -> Field:
     """Text without anything but 0-9, for punctuated registry numbers. It can end up empty."""
-    return Field("digits", keys, f"regexp_replace({_first_present(keys)}, '[^0-9]', '')")
+    return Field("digits", keys, _first_text(keys), "regexp_replace({}, '[^0-9]', '')".format)
 
 
 def flag(*keys: str) -> Field:
     """True unless the text spells false."""
     words = ", ".join(map(literal, FALSE_WORDS))
-    return Field("flag", keys, f"coalesce(lower({_first_present(keys)}) NOT IN ({words}), true)")
+
+    def convert(value: str) -> str:
+        return f"coalesce(lower({value}) NOT IN ({words}), true)"
+
+    return Field("flag", keys, _first_text(keys), convert)
 
 
 def time(*keys: str) -> Field:
     """An ISO timestamp as the sender's clock showed it; a zone is dropped, not applied."""
-    local = f"regexp_extract({_first_present(keys)}, {_TIME_PATTERN})"
-    return Field("time", keys, f"try_cast({local} AS timestamp_ntz)")
+
+    def convert(value: str) -> str:
+        return f"try_cast(nullif(regexp_extract({value}, {_TIME_PATTERN}), '') AS timestamp_ntz)"
+
+    return Field("time", keys, _first_text(keys), convert)
 
 
 def date(*keys: str) -> Field:
     """The first value that starts with a real ISO date. Partial and day-first dates are skipped."""
-    attempts = (
-        f"CASE WHEN {value} RLIKE {_DATE_PATTERN} THEN try_cast(left({value}, 10) AS date) END"
-        for value in map(_value, keys)
-    )
-    return Field("date", keys, _coalesce(attempts))
+
+    def convert(value: str) -> str:
+        return f"if({value} RLIKE {_DATE_PATTERN}, try_cast(left({value}, 10) AS date), NULL)"
+
+    return Field("date", keys, _each_text(keys), convert)
 
 
 def number(*keys: str) -> Field:
     """The number under the first key that is present, even if that key holds JSON null."""
-    return Field("number", keys, _as_number(_first_present(keys)), "variant")
+    return Field("number", keys, _first_text(keys), to_decimal, "variant")
 
 
 def first_number(*keys: str) -> Field:
     """The first valid number under any of the keys."""
-    attempts = (_as_number(_value(key)) for key in keys)
-    return Field("first_number", keys, _coalesce(attempts), "variant")
+    return Field("first_number", keys, _each_text(keys), to_decimal, "variant")
 
 
 def number_outcome(*keys: str) -> Field:
     """What ``number`` meets under these keys: absent, json_null, invalid or parsed."""
-    value = _first_present(keys)
-    outcome = f"""CASE WHEN {value} IS NULL THEN 'absent'
-                       WHEN is_variant_null({value}) THEN 'json_null'
-                       WHEN {_as_number(value)} IS NULL THEN 'invalid'
-                       ELSE 'parsed' END"""
-    return Field("number_outcome", keys, outcome, "variant")
+    present = _first_present(keys)
+    marked = f"if(is_variant_null({present}), '{_END_MARK}', string({present}))"
+
+    def convert(value: str) -> str:
+        return f"""CASE WHEN {value} IS NULL THEN 'absent'
+                        WHEN {value} = '{_END_MARK}' THEN 'json_null'
+                        WHEN {to_decimal(value)} IS NULL THEN 'invalid'
+                        ELSE 'parsed' END"""
+
+    return Field("number_outcome", keys, (marked,), convert, "variant")
 
 
 def parse_records(
@@ -127,25 +153,49 @@ def parse_records(
     return raw.selectExpr(*keep, wrapped).selectExpr(*keep, record)
 
 
-def read_fields(raw: DataFrame, fields: Mapping[str, Field], keep: Sequence[str] = ()) -> DataFrame:
+def read_fields(
+    raw: DataFrame,
+    fields: Mapping[str, Field],
+    keep: Sequence[str] = (),
+    skipped: Sequence[Field] = (),
+) -> DataFrame:
     """One row per raw row: the ``keep`` columns, ``readable`` and one column per field.
 
-    Each payload is parsed once and walked once, however many keys the fields have. Bare numbers
-    that would pass through a double are first put in quotes, which keeps all their digits.
+    A plain payload gives up its values to one pattern, which can step over ``skipped`` fields. Any
+    other is parsed once and walked once, however many keys the fields have. Bare numbers that would
+    pass through a double are first put in quotes, which keeps all their digits.
     """
-    exact = f"""if(payload RLIKE {_MAY_LOSE_DIGITS},
-                   regexp_replace(payload, {_NEXT_INEXACT}, '$1"$2"'), payload)"""
-    typed = parse_records(raw, _record_type(fields.values()), keep, exact).selectExpr(
-        *keep,
-        "record IS NOT NULL AS readable",
-        *(f"{field.sql} AS {name}" for name, field in fields.items()),
+    plain = f"""if(startswith(picked, '{_END_MARK}'), split(picked, '"'), NULL) AS plain"""
+    tried = raw.selectExpr("*", f"{_plain_values([*fields.values()], skipped)} AS picked")
+    exact = f"""CASE WHEN plain IS NOT NULL THEN NULL
+                     WHEN payload RLIKE {_MAY_LOSE_DIGITS}
+                     THEN regexp_replace(payload, {_NEXT_INEXACT}, '$1"$2"') ELSE payload END"""
+    parsed = parse_records(
+        tried.selectExpr("*", plain), _record_type(fields.values()), [*keep, "plain"], exact
     )
+    texts, values = [], []
+    for place, (name, field) in enumerate(fields.items(), start=1):
+        first, *others = field.texts
+        sources = [f"if(plain[{place}] != '', plain[{place}], {first})", *others]
+        named = {f"_text_{place}_{turn}": source for turn, source in enumerate(sources)}
+        texts += (f"{_apart(source)} AS {column}" for column, source in named.items())
+        values.append(f"{_apart(_coalesce(map(field.convert, named)))} AS {name}")
+    readable = "plain IS NOT NULL OR record IS NOT NULL AS readable"
+    typed = parsed.selectExpr(*keep, readable, *texts).selectExpr(*keep, "readable", *values)
     # Catalyst pushes filters below projections, which would repeat the parse for every key that a
     # filter mentions. It cannot push them below a generator, even one that yields a single row.
     columns = ", ".join(["readable", *fields])
     return typed.selectExpr(*keep, f"inline(array(struct({columns})))")
 
 
+def _apart(expression: str) -> str:
+    """The same value, computed once in a method of its own, as Spark does with what occurs twice.
+
+    All fields together make a method too long for the JVM to compile, which runs far slower.
+    """
+    return f"greatest({expression}, {expression})"
+
+
 def _value(key: str) -> str:
     return ".".join(["record", *(f"`{step}`" for step in key.split("."))])
 
@@ -158,8 +208,38 @@ def _first_present(keys: Iterable[str]) -> str:
     return _coalesce(map(_value, keys))
 
 
-def _as_number(variant: str) -> str:
-    return to_decimal(f"cast({variant} AS string)")
+def _first_text(keys: Iterable[str]) -> tuple[str]:
+    return (f"string({_first_present(keys)})",)
+
+
+def _each_text(keys: Iterable[str]) -> tuple[str, ...]:
+    return tuple(f"string({_value(key)})" for key in keys)
+
+
+def _plain_values(fields: Sequence[Field], skipped: Sequence[Field]) -> str:
+    """The end mark and each field's text, joined by quotes; or the payload, if it is not plain.
+
+    A plain payload is a flat object of plain values, in which each key belongs to exactly one field
+    and no field has two. So it is readable, and there is no choice among keys to make.
+    """
+    known = [*fields, *skipped]
+    uses = Counter(key for field in known for key in field.keys)
+    members, values = [], []
+    for position, field in enumerate(known):
+        seen = 3 * position + 1
+        keys = _any_of(key for key in field.keys if uses[key] == 1 and key.isidentifier())
+        value = f'(?:"({_PLAIN_STRING})"|({_PLAIN_BARE[field.key_type]}))'
+        # The group before the value is empty and refuses itself, so it can match only once.
+        members.append(rf'{keys}": ?((?!\{seen})){value}')
+        values.append(f"${seen + 1}${seen + 2}")
+    pattern = rf'^\{{(?:"{_any_of(members)}(?:, ?(?=")|\}}\z))++\z'
+    joined = '"'.join([_END_MARK, *values[: len(fields)]])
+    picked = f"regexp_replace(payload, {literal(pattern)}, {literal(joined)})"
+    return f"if(octet_length(payload) <= {_PLAIN_BYTES}, {picked}, payload)"
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    return f"(?:{'|'.join(patterns) or '(?!)'})"
 
 
 def _record_type(fields: Iterable[Field]) -> str:

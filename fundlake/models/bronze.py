@@ -24,13 +24,14 @@ class Feed:
     rejects: Mapping[str, str]
     columns: Sequence[str]
     derived: Mapping[str, str] = field(default_factory=dict)
+    skipped: Sequence[Field] = ()
 
     def screen(self, raw: DataFrame) -> DataFrame:
         """Every raw row with its fields and ``reject_reason``: the first that applies, or null."""
         rules = {"unreadable": "NOT readable", **self.rejects}
         cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in rules.items())
         return (
-            read_fields(raw, self.fields, keep=raw.columns)
+            read_fields(raw, self.fields, keep=raw.columns, skipped=self.skipped)
             .withColumns({name: F.expr(sql) for name, sql in self.derived.items()})
             .selectExpr("*", f"CASE {cases} END AS reject_reason")
         )
@@ -45,7 +46,9 @@ class Feed:
 
     def only(self, *names: str) -> "Feed":
         """The same feed typing just some fields, which must include those it rejects by."""
-        return Feed({name: self.fields[name] for name in names}, self.rejects, names)
+        typed = {name: self.fields[name] for name in names}
+        others = [self.fields[name] for name in self.fields if name not in names]
+        return Feed(typed, self.rejects, names, skipped=(*self.skipped, *others))
 
 
 _SENDER_TIMES = ("created_at", "updated_at")

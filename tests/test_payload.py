@@ -152,3 +152,16 @@ def test_flag_is_true_unless_it_spells_false(spark):
 def test_a_key_cannot_be_both_text_and_number(spark):
     with pytest.raises(ValueError, match="two incompatible ways"):
         payload.read_fields(raw_frame(spark), {"x": payload.text("a"), "y": payload.number("a")})
+
+
+def test_a_plain_payload_reads_as_it_does_through_the_parser(spark):
+    values = ["1", "-0", "01", "1.50", "1.", "1e2", "9" * 40, "true", "null", '""', '"1,5"']
+    values += ['"2024-05-01"', '"a\\"b"', '"a\tb"', '"$1 ação"', '"x","c":2', "1,", '1}{"b":2']
+    members = [f'"{key}":{value}' for key in "abcx" for value in values]
+    plain = [f"{{{one}{rest}}}" for one in members for rest in ("", ',"a":7', ', "c": "8"')]
+    # A leading blank changes nothing for the parser, but makes a payload no longer plain.
+    raw = raw_frame(spark, *plain, *(f" {case}" for case in plain))
+    for kind in (payload.text, payload.date, payload.first_number, payload.number_outcome):
+        typed = payload.read_fields(raw, {"v": kind("a", "b")}, ["payload"], [payload.number("c")])
+        found = {row.pop("payload"): row for row in rows_of(typed)}
+        assert [case for case in plain if found[case] != found[f" {case}"]] == []
