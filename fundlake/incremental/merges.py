@@ -167,13 +167,20 @@ class ModelMerge:
         months = {month.isoformat() for (month,) in months}
 
         funds = rows.select("cnpj").distinct()
+
+        def look_up(name: str) -> DataFrame:
+            # The models read a feed several times, and would repeat its lookup each time.
+            return scratch.materialize(self.feeds.of_funds(name, funds, months))
+
         names = [name for name in rules.reach if name not in (rules.origin, "stage_quotes")]
-        found = in_parallel(scratch.spark, lambda n: self.feeds.of_funds(n, funds, months), names)
+        found = in_parallel(scratch.spark, look_up, names)
         inputs = {rules.origin: rows, **dict(zip(names, found, strict=True))}
         if rules.quotes:
-            tickers = union_all(inputs[name].select("ticker") for name in _LISTINGS).distinct()
-            tickers = scratch.materialize(tickers)
-            inputs["stage_quotes"] = rules.quotes(self.feeds.closes, tickers, months)
+            listed = union_all(inputs[name].select("cnpj", "ticker") for name in _LISTINGS)
+            priced = rows.selectExpr("cnpj", f"trunc({rules.day}, 'month') AS month_start")
+            wanted = adaptive_join(listed, priced.distinct(), ["cnpj"]).drop("cnpj").distinct()
+            wanted = scratch.materialize(wanted)
+            inputs["stage_quotes"] = rules.quotes(self.feeds.closes, wanted, months)
         return matching(self.table, rows), self._build(inputs)
 
     def _build(self, inputs: Mapping[str, DataFrame]) -> DataFrame:

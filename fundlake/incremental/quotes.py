@@ -57,12 +57,7 @@ class Closes:
 
         def rebuild(news, _scratch):
             touched = news["quotes"].selectExpr("ticker", f"{BY_MONTH} AS month_start")
-            quotes = self.quotes.read(
-                self.quotes.partitions_of(news["quotes"]),
-                lambda rows: rows.withColumn("month_start", F.expr(BY_MONTH)).join(
-                    touched, touched.columns, "semi"
-                ),
-            )
+            quotes = _closes(self.quotes, touched, self.quotes.partitions_of(news["quotes"]))
             return matching(self.month_ends, touched), month_end_closes(quotes)
 
         def build(tables):
@@ -72,18 +67,34 @@ class Closes:
         self.month_ends.create(schema, "month_start", ["ticker", "month_start"])
         catch_up_with({"quotes": self.quotes}, self.month_ends, batch_id, build, rebuild)
 
-    def at_month_ends(self, tickers: DataFrame, months: Collection[str]) -> DataFrame:
-        """The quotes that can price the tickers at the end of these months."""
-        return _closes(self.month_ends, tickers, months)
+    def at_month_ends(self, wanted: DataFrame, months: Collection[str]) -> DataFrame:
+        """The quotes that can price each wanted ``ticker`` at the end of its ``month_start``.
 
-    def on_any_day(self, tickers: DataFrame, months: Collection[str]) -> DataFrame:
-        """The quotes that can price the tickers on any day of these months."""
-        last = max(months, default="")
-        others = {month for month in self.month_ends.partitions() if month < last} - set(months)
-        within = _closes(self.quotes, tickers, months)
-        return within.unionByName(self.at_month_ends(tickers, others))
+        ``months`` are all the months that are wanted for any ticker.
+        """
+        return _closes(self.month_ends, wanted, months)
 
+    def on_any_day(self, wanted: DataFrame, months: Collection[str]) -> DataFrame:
+        """The quotes that can price each wanted ``ticker`` on any day of its ``month_start``.
 
-def _closes(table: Table, tickers: DataFrame, months: Collection[str]) -> DataFrame:
-    rows = table.read(months, lambda rows: rows.join(tickers, "ticker", "semi"))
-    return rows.select("ticker", "date", "close_price")
+        A month's last close comes twice if both that month and a later one are wanted.
+        """
+        last = max(months, default="")
+        reach = wanted.groupBy(F.expr("ticker AS symbol")).agg(
+            F.expr("max(month_start) AS last_month")
+        )
+        in_reach = F.expr("ticker = symbol AND month_start < last_month")
+        earlier = self.month_ends.read(
+            {month for month in self.month_ends.partitions() if month < last},
+            lambda rows: rows.join(reach, in_reach, "semi"),
+        )
+        within = _closes(self.quotes, wanted, months)
+        return within.unionByName(earlier.select(*within.columns))
+
+
+def _closes(table: Table, wanted: DataFrame, months: Collection[str]) -> DataFrame:
+    def narrow(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("month_start", F.expr(BY_MONTH))
+        return dated.join(wanted, ["ticker", "month_start"], "semi")
+
+    return table.read(months, narrow).select("ticker", "date", "close_price")

@@ -21,6 +21,7 @@ from fundlake.incremental.upsert import (
 from fundlake.models import bronze, distributions
 from fundlake.models.indicators import fund_indicators
 from fundlake.operators.frames import in_parallel
+from fundlake.operators.joins import adaptive_join
 from fundlake.operators.ranking import as_struct, newest
 from fundlake.plans.lineage import Models
 from fundlake.plans.warehouse import Warehouse
@@ -61,7 +62,10 @@ class LiveDistributions:
             listings, splits = _looked_up([self._listings, self._splits], payers, "cnpj")
             # Stored, a short list is known to be short, and filters the quotes without a shuffle.
             listings = scratch.materialize(listings)
-            quotes = self._closes.on_any_day(listings, self.table.partitions_of(arrived))
+            priced = arrived.selectExpr("cnpj", "trunc(base_date, 'month') AS month_start")
+            wanted = adaptive_join(listings, priced.distinct(), ["cnpj"])
+            wanted = scratch.materialize(wanted.select("ticker", "month_start").distinct())
+            quotes = self._closes.on_any_day(wanted, self.table.partitions_of(arrived))
             revise(self.table, stored, _priced(winners, listings, splits, quotes), batch_id)
 
     def read(self) -> DataFrame:

@@ -1,11 +1,16 @@
 """The steps that set the pace on large tables must do no needless work for every row."""
 
+from datetime import date
+from unittest.mock import Mock
+
 import pytest
 
 from fundlake.functions import payload
+from fundlake.incremental import merges
 from fundlake.models import bronze
-from tests.small_market import quote
-from tests.support import raw_frame, values_of
+from fundlake.plans.warehouse import Warehouse
+from tests.small_market import ALPHA, BETA, fund, notice, quote
+from tests.support import raw_frame, raw_frames, values_of
 
 
 @pytest.fixture
@@ -19,3 +24,27 @@ def without_parser(monkeypatch):
 def test_plain_quotes_are_typed_without_the_parser(spark, without_parser, feed):
     raw = raw_frame(spark, quote("aaaa11", "2024-03-01", "10,5", open=9.25))
     assert values_of(feed.stage(raw), "ticker", "close_price") == [("AAAA11", 10.5)]
+
+
+def spy_on(monkeypatch, owner, name):
+    monkeypatch.setattr(owner, name, spy := Mock(wraps=getattr(owner, name)))
+    return spy
+
+
+def test_a_notice_is_priced_without_the_months_that_only_other_funds_need(spark, monkeypatch):
+    merge = merges.ModelMerge(Warehouse(spark), merges.DISTRIBUTIONS)
+    funds = [fund(ALPHA, "AAAA11"), fund(BETA, "BBBB11")]
+    quotes = [quote("AAAA11", f"2024-01-{day}", day) for day in (10, 11, 12)]
+    merge.apply(raw_frames(spark, raw_funds=funds, raw_quotes=quotes), 1)
+    fetched, build = [], merge._build
+
+    def recorded(inputs):
+        fetched.extend(values_of(inputs["stage_quotes"], "date"))
+        return build(inputs)
+
+    monkeypatch.setattr(merge, "_build", recorded)
+    other = notice("b", "2024-01-15", 1) | {"cnpj": BETA, "ticker": "BBBB11"}
+    merge.apply(raw_frames(spark, raw_distributions=[notice("a", "2024-03-15", 1), other]), 2)
+
+    assert fetched == [(date(2024, 1, 12),)]
+    assert values_of(merge.table.read(), "cnpj", "base_close_price") == [(ALPHA, 12), (BETA, None)]
