@@ -18,6 +18,7 @@ from fundlake.incremental.upsert import (
     keep_best,
     matching,
     upsert,
+    upsert_newest,
 )
 from fundlake.models import distributions, funds, reports
 from fundlake.operators.frames import in_parallel
@@ -30,11 +31,15 @@ from fundlake.storage.table import Table
 
 @dataclass(frozen=True)
 class _Versions:
-    """How the rows of a bronze model are reduced to one per key; by fund if they have no period."""
+    """How the rows of a bronze model are reduced to one per key; by fund if they have no period.
+
+    ``version`` is given where ``choose`` takes the row that is greatest by it.
+    """
 
     choose: Callable[[DataFrame], DataFrame]
     key: list[str]
     period: str | None = None
+    version: tuple[str, ...] = ()
 
 
 _VERSIONED = {
@@ -46,14 +51,19 @@ _VERSIONED = {
         lambda rows: distributions.newest_notices(rows.drop("distribution_key")),
         ["distribution_key"],
         by_period("base_date", "month"),
+        distributions.NOTICE_VERSION,
     ),
     "stage_monthly_reports": _Versions(
         lambda rows: newest(rows, reports.MONTH_KEY, reports.MONTHLY_VERSION),
         reports.MONTH_KEY,
         "month_start",
+        reports.MONTHLY_VERSION,
     ),
     "stage_quarterly_reports": _Versions(
-        reports.latest_quarterly_reports, reports.QUARTER_KEY, "quarter_start"
+        reports.latest_quarterly_reports,
+        reports.QUARTER_KEY,
+        "quarter_start",
+        reports.QUARTERLY_VERSION,
     ),
 }
 
@@ -105,7 +115,10 @@ class Feeds:
             versions = _VERSIONED[name]
             arrived = versions.choose(Models(batch)[name])
             table.create(arrived.schema, versions.period or self._by_fund, versions.key)
-            upsert(table, arrived, batch_id, keep_best(versions.choose))
+            if versions.version:
+                upsert_newest(table, arrived, batch_id, versions.version)
+            else:
+                upsert(table, arrived, batch_id, keep_best(versions.choose))
 
     def _relist_funds(self, table: Table, batch_id: int) -> None:
         def build(tables):

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.incremental.upsert import by_period, catch_up_with, keep_best, matching, upsert
+from fundlake.incremental.upsert import by_period, catch_up_with, matching, upsert_newest
 from fundlake.models import bronze
 from fundlake.models.prices import fact_daily_quotes, month_end_closes
 from fundlake.plans.warehouse import Warehouse
@@ -38,7 +38,7 @@ class QuoteMerge:
     ) -> None:
         """Merge quotes that are already typed, with any number of versions per day."""
         arrived = fact_daily_quotes(bronze.newest_quotes(versions))
-        upsert(self.table, arrived, batch_id, keep_best(bronze.newest_quotes), journal)
+        upsert_newest(self.table, arrived, batch_id, bronze.QUOTE_VERSION, journal)
 
 
 @dataclass(frozen=True)

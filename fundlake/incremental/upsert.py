@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from fundlake.functions.numbers import TOLERANCE
 from fundlake.operators.joins import adaptive_join
+from fundlake.operators.ranking import as_struct
 from fundlake.storage.scratch import Scratch
 from fundlake.storage.table import REMOVED, Table
 
@@ -53,25 +54,18 @@ def differences(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> Da
     A missing row is null, and so are its changed columns. Doubles that differ only by rounding are
     equal.
     """
+    pairs = _whole(stored, key, "before").join(_whole(rebuilt, key, "after"), "_key", "full")
+    return _differing(pairs, rebuilt.dtypes)
 
-    def whole(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(f"struct({', '.join(key)}) AS _key", f"struct(*) AS {name}")
 
-    def name_if_changed(name: str, data_type: str) -> str:
-        old, new = f"before.{name}", f"after.{name}"
-        same = f"{old} <=> {new}"
-        if data_type == "double":
-            same += f" OR abs({old} - {new}) <= {TOLERANCE} * least(abs({old}), abs({new}))"
-        return f"if({same}, NULL, '{name}')"
-
-    names = ", ".join(name_if_changed(*column) for column in sorted(rebuilt.dtypes))
-    changed = f"if(before IS NULL OR after IS NULL, NULL, concat_ws(',', {names}))"
-    return (
-        whole(stored, "before")
-        .join(whole(rebuilt, "after"), "_key", "full")
-        .selectExpr("before", "after", f"{changed} AS changed_columns")
-        .where("changed_columns IS DISTINCT FROM ''")
-    )
+def newer_versions(
+    stored: DataFrame, arrived: DataFrame, key: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """The ``differences`` made by the arrived rows that are new or have a greater ``version``."""
+    old = _whole(stored, key, "before", f"{as_struct(*version)} AS _old")
+    new = _whole(arrived, key, "after", f"{as_struct(*version)} AS _new")
+    pairs = new.join(old, "_key", "left").where("before IS NULL OR _new > _old")
+    return _differing(pairs, arrived.dtypes)
 
 
 def revise(
@@ -86,19 +80,9 @@ def revise(
 
     A ``journal`` first gets the ``differences``, each with its ``batch``.
     """
-    if table.has_batch(batch_id):
-        return
-    changes = differences(stored, rebuilt, table.state().key)
-    changes = changes.selectExpr(f"int({batch_id}) AS batch", "*")
-    if journal:
-        journal.append(changes, batch_id)
-        changes = journal.written_since(journal.state().number - 1)
-    rows = changes.selectExpr(
-        *(f"if(after IS NULL, before.{name}, after.{name}) AS {name}" for name in rebuilt.columns),
-        *(f"{value} AS {name}" for name, value in _BATCH_COLUMNS.items() if name in stored.columns),
-        f"after IS NULL AS {REMOVED}",
-    )
-    table.append(rows, batch_id, **tags)
+    if not table.has_batch(batch_id):
+        changes = differences(stored, rebuilt, table.state().key)
+        _write_changes(table, changes, batch_id, journal, **tags)
 
 
 def upsert(
@@ -107,12 +91,28 @@ def upsert(
     """Replace the rows whose keys have ``arrived`` with ``merge(those rows, arrived)``."""
     if not table.has_batch(batch_id):
         with Scratch(table.spark) as scratch:
-            # The first load, by far the largest, has nothing to look up and is read only once.
-            arrived = scratch.materialize(arrived) if table.partitions() else arrived
-            stored = matching(table, arrived)
+            stored, arrived = _looked_up(table, arrived, scratch)
             revise(table, stored, merge(stored.drop(*_BATCH_COLUMNS), arrived), batch_id, journal)
 
 
+def upsert_newest(
+    table: Table,
+    arrived: DataFrame,
+    batch_id: int,
+    version: Sequence[str],
+    journal: Table | None = None,
+) -> None:
+    """Write those ``arrived`` rows, one per key, that are new or beat the stored ``version``.
+
+    One join decides that, where ``upsert`` would rank both sides together and then compare them.
+    """
+    if not table.has_batch(batch_id):
+        with Scratch(table.spark) as scratch:
+            stored, arrived = _looked_up(table, arrived, scratch)
+            changes = newer_versions(stored, arrived, table.state().key, version)
+            _write_changes(table, changes, batch_id, journal)
+
+
 def keep_best(choose: Callable[[DataFrame], DataFrame]) -> Merge:
     """The merge that lets ``choose`` pick among the stored and the arrived versions."""
     return lambda stored, arrived: choose(stored.unionByName(arrived))
@@ -142,3 +142,45 @@ def catch_up_with(
             news = {name: source.written_since(earlier[name]) for name, source in sources.items()}
             revision = rebuild(news, scratch)
         revise(table, *revision, batch_id, journal, seen=seen)
+
+
+def _looked_up(table: Table, arrived: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose keys have arrived, and the arrived rows."""
+    # The first load, by far the largest, has nothing to look up and is read only once.
+    arrived = scratch.materialize(arrived) if table.partitions() else arrived
+    return matching(table, arrived), arrived
+
+
+def _whole(rows: DataFrame, key: Sequence[str], name: str, *further: str) -> DataFrame:
+    return rows.selectExpr(f"struct({', '.join(key)}) AS _key", f"struct(*) AS {name}", *further)
+
+
+def _differing(pairs: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    def name_if_changed(name: str, data_type: str) -> str:
+        old, new = f"before.{name}", f"after.{name}"
+        same = f"{old} <=> {new}"
+        if data_type == "double":
+            same += f" OR abs({old} - {new}) <= {TOLERANCE} * least(abs({old}), abs({new}))"
+        return f"if({same}, NULL, '{name}')"
+
+    names = ", ".join(name_if_changed(*column) for column in sorted(columns))
+    changed = f"if(before IS NULL OR after IS NULL, NULL, concat_ws(',', {names}))"
+    return pairs.selectExpr("before", "after", f"{changed} AS changed_columns").where(
+        "changed_columns IS DISTINCT FROM ''"
+    )
+
+
+def _write_changes(
+    table: Table, changes: DataFrame, batch_id: int, journal: Table | None, **tags
+) -> None:
+    stored, rebuilt = (changes.schema[side].dataType.names for side in ("before", "after"))
+    changes = changes.selectExpr(f"int({batch_id}) AS batch", "*")
+    if journal:
+        journal.append(changes, batch_id)
+        changes = journal.written_since(journal.state().number - 1)
+    rows = changes.selectExpr(
+        *(f"if(after IS NULL, before.{name}, after.{name}) AS {name}" for name in rebuilt),
+        *(f"{value} AS {name}" for name, value in _BATCH_COLUMNS.items() if name in stored),
+        f"after IS NULL AS {REMOVED}",
+    )
+    table.append(rows, batch_id, **tags)

@@ -7,6 +7,7 @@ import pytest
 
 from fundlake.functions import payload
 from fundlake.incremental import merges
+from fundlake.incremental.quotes import QuoteMerge
 from fundlake.models import bronze
 from fundlake.plans.warehouse import Warehouse
 from tests.small_market import ALPHA, BETA, fund, notice, quote
@@ -48,3 +49,12 @@ def test_a_notice_is_priced_without_the_months_that_only_other_funds_need(spark,
 
     assert fetched == [(date(2024, 1, 12),)]
     assert values_of(merge.table.read(), "cnpj", "base_close_price") == [(ALPHA, 12), (BETA, None)]
+
+
+def test_arrived_versions_are_not_ranked_again_with_the_stored_ones(spark, monkeypatch, capsys):
+    merge = QuoteMerge(Warehouse(spark))
+    merge.apply(raw_frame(spark, quote("AAAA11", "2024-03-01", 10)), 1)
+    monkeypatch.setattr(merge.table, "append", lambda rows, _batch_id: rows.explain())
+    merge.apply(raw_frame(spark, quote("AAAA11", "2024-03-01", 11)), 2)
+    plan = capsys.readouterr().out
+    assert "LeftOuter" in plan and "FullOuter" not in plan and "Window" not in plan
