@@ -113,7 +113,7 @@ class Table:
     def read(
         self,
         partitions: Collection[str] | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """The table, or some of its partitions, as it is now, unaffected by later writes.
 
@@ -125,12 +125,18 @@ class Table:
             for partition, layers in commit.folders.items()
             if partitions is None or partition in partitions
         ]
-        rows = narrow(self._scan(commit, [layers[0] for layers in stacks]))
-        if later := [layer for layers in stacks for layer in layers[1:]]:
-            added = narrow(self._scan(commit, later))
-            if commit.key:
-                rows = adaptive_join(rows, added, commit.key, "anti")
-            rows = rows.unionByName(_last_written(added, commit.key))
+        later = [layer for layers in stacks for layer in layers[1:]]
+        if commit.key and later and not narrow:
+            # A key stays in its partition, so nothing hides a row of a partition with one layer.
+            settled = self._scan(commit, [layers[0] for layers in stacks if len(layers) == 1])
+            first = self._scan(commit, [layers[0] for layers in stacks if len(layers) > 1])
+            added = self._scan(commit, later)
+            standing = adaptive_join(first, added, commit.key, "anti")
+            rows = settled.unionByName(standing).unionByName(_last_written(added, commit.key))
+        else:
+            rows = self._scan(commit, [layer for layers in stacks for layer in layers])
+            rows = narrow(rows) if narrow else rows
+            rows = _last_written(rows, commit.key) if later else rows
         if commit.key:
             rows = rows.where(f"{REMOVED} IS NOT TRUE")
         return rows.drop(_WRITTEN, REMOVED)

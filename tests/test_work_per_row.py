@@ -9,7 +9,9 @@ from fundlake.functions import payload
 from fundlake.incremental import merges
 from fundlake.incremental.quotes import QuoteMerge
 from fundlake.models import bronze
+from fundlake.operators.frames import from_rows
 from fundlake.plans.warehouse import Warehouse
+from fundlake.storage import table
 from tests.small_market import ALPHA, BETA, fund, notice, quote
 from tests.support import raw_frame, raw_frames, values_of
 
@@ -58,3 +60,14 @@ def test_arrived_versions_are_not_ranked_again_with_the_stored_ones(spark, monke
     merge.apply(raw_frame(spark, quote("AAAA11", "2024-03-01", 11)), 2)
     plan = capsys.readouterr().out
     assert "LeftOuter" in plan and "FullOuter" not in plan and "Window" not in plan
+
+
+def test_only_partitions_with_later_layers_are_searched_for_hidden_rows(spark, monkeypatch):
+    rows = from_rows(spark, [(1, "old"), (11, "old"), (12, "old")], "key int, value string")
+    stored = Warehouse(spark).table("live", "values").create(rows.schema, "key div 10", ["key"])
+    stored.append(rows)
+    stored.append(from_rows(spark, [(12, "new")], "key int, value string"))
+    join = spy_on(monkeypatch, table, "adaptive_join")
+
+    assert values_of(stored.read()) == [(1, "old"), (11, "old"), (12, "new")]
+    assert values_of(join.call_args.args[0], "key") == [(11,), (12,)]
