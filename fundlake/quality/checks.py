@@ -136,8 +136,13 @@ def failure_records(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return union_all([failing.selectExpr("inline(failed_checks)", record), *repeated])
 
 
+def fails_any(checks: Sequence[Check]) -> str:
+    """A condition, never null, that is true on a row which fails any of the row-level checks."""
+    violations = ["false", *(f"({check.fails})" for check in checks if check.violation)]
+    return f"({' OR '.join(violations)}) IS TRUE"
+
+
 def split_by_checks(frame: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, DataFrame]:
     """The rows that pass all row-level checks, and the others with their ``failed_checks``."""
-    violations = ["false", *(f"({check.fails})" for check in checks if check.violation)]
-    fails_any = f"({' OR '.join(violations)}) IS TRUE"
-    return frame.where(f"NOT ({fails_any})"), with_failed_checks(frame.where(fails_any), checks)
+    failing = fails_any(checks)
+    return frame.where(f"NOT ({failing})"), with_failed_checks(frame.where(failing), checks)

@@ -1,7 +1,7 @@
 """The steps that set the pace on large tables must do no needless work for every row."""
 
 from datetime import date
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 
@@ -11,6 +11,7 @@ from fundlake.incremental.quotes import QuoteMerge
 from fundlake.models import bronze
 from fundlake.operators.frames import from_rows
 from fundlake.plans.warehouse import Warehouse
+from fundlake.quality import screening
 from fundlake.storage import table
 from tests.small_market import ALPHA, BETA, fund, notice, quote
 from tests.support import raw_frame, raw_frames, values_of
@@ -71,3 +72,20 @@ def test_only_partitions_with_later_layers_are_searched_for_hidden_rows(spark, m
 
     assert values_of(stored.read()) == [(1, "old"), (11, "old"), (12, "new")]
     assert values_of(join.call_args.args[0], "key") == [(11,), (12,)]
+
+
+def test_screening_lists_the_failed_checks_of_failing_rows_only(spark, monkeypatch):
+    quotes = [quote("AAAA11", "2024-03-01", 10), quote("A!", "2024-03-01", 10)]
+    warehouse, listing = Warehouse(spark), spy_on(monkeypatch, screening, "with_failed_checks")
+    listed = []
+
+    def recorded(rows, _checks):
+        listed.extend(values_of(rows, "ticker"))
+        return DEFAULT
+
+    listing.side_effect = recorded
+    screening.screened_build(raw_frames(spark, raw_quotes=quotes), warehouse, ["stage_quotes"])
+
+    assert listed == [("A!",)]
+    quarantined = warehouse.table("quarantine", "stage_quotes").read()
+    assert values_of(quarantined, "inline(failed_checks)") == [("pattern", "ticker")]
