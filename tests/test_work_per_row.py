@@ -10,6 +10,7 @@ from fundlake.incremental import merges
 from fundlake.incremental.quotes import QuoteMerge
 from fundlake.models import bronze
 from fundlake.operators.frames import from_rows
+from fundlake.plans import runs
 from fundlake.plans.warehouse import Warehouse
 from fundlake.quality import screening
 from fundlake.storage import table
@@ -89,3 +90,11 @@ def test_screening_lists_the_failed_checks_of_failing_rows_only(spark, monkeypat
     assert listed == [("A!",)]
     quarantined = warehouse.table("quarantine", "stage_quotes").read()
     assert values_of(quarantined, "inline(failed_checks)") == [("pattern", "ticker")]
+
+
+def test_a_refresh_renews_overtaken_quotes_without_the_parser(spark, without_parser):
+    warehouse = Warehouse(spark)
+    quotes = [quote("AAAA11", "2024-03-01", 10), quote("AAAA11", "2024-03-04", 11)]
+    runs.refresh(raw_frames(spark, raw_quotes=quotes[:1]), warehouse, ["stage_quotes"])
+    runs.refresh(raw_frames(spark, raw_quotes=quotes), warehouse, [])
+    assert values_of(warehouse.read("stage_quotes"), "close_price") == [(10,), (11,)]
