@@ -14,6 +14,22 @@ from fundlake.storage.scratch import materialize
 PORTFOLIOS = 5
 
 
+def last_trades(quotes: DataFrame) -> DataFrame:
+    """Each ticker's last quote with a positive close in each month.
+
+    A fund's last trading day of a month is also the last of every ticker that could price it on
+    that day, so these quotes give the same month-end prices as all quotes do.
+    """
+    figures = ("close_price", "financial_volume")
+    last = (F.expr(f"max_by({figure}, date) AS {figure}") for figure in figures)
+    return (
+        quotes.where("close_price > 0")
+        .groupBy("ticker", F.expr("trunc(date, 'month')"))
+        .agg(F.expr("max(date) AS last_date"), *last)
+        .selectExpr("ticker", "last_date AS date", *figures)
+    )
+
+
 def month_end_indicators(
     prices: DataFrame, distributions: DataFrame, filings: DataFrame
 ) -> DataFrame:
@@ -78,6 +94,7 @@ def indicator_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     A month's portfolios are fixed at the end of the month before, from what was known then.
     """
     models = open_models(spark, source_dir)
+    models["closing_quotes"] = last_trades(models["closing_quotes"])
     models.share("daily_prices", "adjusted_distributions")
     indicators = month_end_indicators(
         models["daily_prices"], models["adjusted_distributions"], models["monthly_arrivals"]

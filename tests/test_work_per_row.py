@@ -5,6 +5,7 @@ from unittest.mock import DEFAULT, Mock
 
 import pytest
 
+from fundlake.analytics import backtest
 from fundlake.functions import payload
 from fundlake.incremental import merges
 from fundlake.incremental.quotes import QuoteMerge
@@ -98,3 +99,10 @@ def test_a_refresh_renews_overtaken_quotes_without_the_parser(spark, without_par
     runs.refresh(raw_frames(spark, raw_quotes=quotes[:1]), warehouse, ["stage_quotes"])
     runs.refresh(raw_frames(spark, raw_quotes=quotes), warehouse, [])
     assert values_of(warehouse.read("stage_quotes"), "close_price") == [(10,), (11,)]
+
+
+def test_the_backtest_prices_one_day_per_ticker_and_month(spark, messy_dir, monkeypatch):
+    indicators = spy_on(monkeypatch, backtest, "month_end_indicators")
+    backtest.indicator_backtest(spark, messy_dir)
+    months = values_of(indicators.call_args.args[0], "cnpj", "ticker", "trunc(date, 'month')")
+    assert len(months) == len(set(months)) > 0
