@@ -31,6 +31,9 @@ class QuoteMerge:
 
     def apply(self, raw_quotes: DataFrame, batch_id: int, journal: Table | None = None) -> None:
         """Merge a batch of raw quotes. A batch id that has been applied before is ignored."""
+        if self.table.partitions():
+            # A later load lies in a few files, whose tasks would otherwise do all the typing.
+            raw_quotes = raw_quotes.select("payload").hint("rebalance")
         self.apply_staged(bronze.QUOTES.stage(raw_quotes), batch_id, journal)
 
     def apply_staged(

@@ -106,3 +106,12 @@ def test_the_backtest_prices_one_day_per_ticker_and_month(spark, messy_dir, monk
     backtest.indicator_backtest(spark, messy_dir)
     months = values_of(indicators.call_args.args[0], "cnpj", "ticker", "trunc(date, 'month')")
     assert len(months) == len(set(months)) > 0
+
+
+def test_a_later_load_is_spread_over_tasks_before_it_is_typed(spark, monkeypatch, capsys):
+    merge = QuoteMerge(Warehouse(spark))
+    merge.apply(raw_frame(spark, quote("AAAA11", "2024-03-01", 10)), 1)
+    monkeypatch.setattr(merge, "apply_staged", lambda versions, *_: versions.explain())
+    merge.apply(raw_frame(spark, quote("AAAA11", "2024-03-04", 11)), 2)
+    plan = capsys.readouterr().out
+    assert "REBALANCE" in plan.partition("parseJson")[2]
