@@ -13,10 +13,11 @@ from fundlake.models import bronze
 from fundlake.operators.frames import from_rows
 from fundlake.plans import runs
 from fundlake.plans.warehouse import Warehouse
-from fundlake.quality import screening
+from fundlake.quality import inspection, screening
+from fundlake.sources.raw import RawTables
 from fundlake.storage import table
 from tests.small_market import ALPHA, BETA, fund, notice, quote
-from tests.support import raw_frame, raw_frames, values_of
+from tests.support import raw_frame, raw_frames, values_of, write_raw_tables
 
 
 @pytest.fixture
@@ -115,3 +116,13 @@ def test_a_later_load_is_spread_over_tasks_before_it_is_typed(spark, monkeypatch
     merge.apply(raw_frame(spark, quote("AAAA11", "2024-03-04", 11)), 2)
     plan = capsys.readouterr().out
     assert "REBALANCE" in plan.partition("parseJson")[2]
+
+
+def test_an_inspection_derives_overtaken_quotes_without_the_parser(spark, without_parser, tmp_path):
+    warehouse = Warehouse(spark)
+    quotes = [quote("AAAA11", "2024-03-01", 10), quote("AAAA11", "2024-03-04", 11)]
+    folder = write_raw_tables(tmp_path, raw_quotes=quotes[:1])
+    runs.refresh(RawTables(spark, folder), warehouse, ["stage_quotes"])
+    write_raw_tables(tmp_path, raw_quotes=quotes)
+    report = inspection.inspect(warehouse, ["stage_quotes"]).results
+    assert values_of(report, "status", "row_count") == [("passed", 2)]
