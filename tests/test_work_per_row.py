@@ -1,5 +1,6 @@
 """The steps that set the pace on large tables must do no needless work for every row."""
 
+import re
 from datetime import date
 from unittest.mock import DEFAULT, Mock
 
@@ -12,7 +13,8 @@ from fundlake.incremental.quotes import QuoteMerge
 from fundlake.models import bronze
 from fundlake.operators.frames import from_rows
 from fundlake.plans import runs
-from fundlake.plans.warehouse import Warehouse
+from fundlake.plans.lineage import BRONZE, in_layer
+from fundlake.plans.warehouse import Warehouse, open_models
 from fundlake.quality import inspection, screening
 from fundlake.sources.raw import RawTables
 from fundlake.storage import table
@@ -126,3 +128,12 @@ def test_an_inspection_derives_overtaken_quotes_without_the_parser(spark, withou
     write_raw_tables(tmp_path, raw_quotes=quotes)
     report = inspection.inspect(warehouse, ["stage_quotes"]).results
     assert values_of(report, "status", "row_count") == [("passed", 2)]
+
+
+def test_the_code_that_types_each_feed_is_short_enough_to_be_compiled(spark, messy_dir, capsys):
+    session, longest_compiled = spark.newSession(), 8000
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    for model in in_layer(BRONZE):
+        open_models(session, messy_dir)[model].explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert max(map(int, sizes)) <= longest_compiled, model
