@@ -15,7 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators.frames import from_rows, union_all
-from fundlake.plans.lineage import GOLD, MODELS, Models, ancestors, in_layer, select
+from fundlake.plans import staging
+from fundlake.plans.lineage import BRONZE, GOLD, MODELS, Models, ancestors, in_layer, select
 from fundlake.plans.warehouse import Warehouse
 from fundlake.quality.suite import Outcome, check_across_models, report_model
 from fundlake.sources.raw import RawInput
@@ -42,11 +43,12 @@ def refresh(
     """Build and publish the selected models; no check blocks or drops anything.
 
     Bronze and silver models that the selection needs, or that are out of date, are rebuilt with it.
+    A selected bronze model types all its raw rows anew, the others only those they have not seen.
     Gold parents outside it are read as they are stored. The run is recorded before it starts, so
     that ``resume`` can finish it; so can another call with the same ``run_id``. Returns the models
     that were written.
     """
-    run_id = run_id or uuid4().hex
+    run_id, selection = run_id or uuid4().hex, set(selection)
     loads = warehouse.begin(raw, MODELS)
     lagging = warehouse.out_of_date(loads).difference(in_layer(GOLD))
     names, stored_parents = _with_requirements(lagging.union(selection))
@@ -57,6 +59,10 @@ def refresh(
 
     def publish(name: str, _upstream: list[None]) -> None:
         tags = {"run_id": run_id, "attempt": attempt, "loads": loads[name]}
+        if MODELS[name].layer == BRONZE:
+            tags["typed"] = staging.fingerprints(models, name)
+            if name not in selection:
+                models[name] = staging.caught_up(models, name, warehouse.model_table(name))
         models[name] = warehouse.publish(name, models[name], **tags)
 
     record = warehouse.table("runs", "refresh")
@@ -103,12 +109,16 @@ def build(
     spark = warehouse.spark
     names, stored_parents = _with_requirements(selection)
     loads = warehouse.begin(raw, names)
-    models = Models(raw, **staged(), **{name: warehouse.read(name) for name in stored_parents})
+    supplied = staged()
+    models = Models(raw, **supplied, **{name: warehouse.read(name) for name in stored_parents})
 
     def publish_and_check(name: str, upstream: list[ModelRun]) -> ModelRun:
         if any(run.status != "passed" for run in upstream):
             return ModelRun(name, "skipped")
-        models[name] = warehouse.publish(name, models[name], loads=loads[name])
+        tags = {"loads": loads[name]}
+        if MODELS[name].layer == BRONZE and name not in supplied:
+            tags["typed"] = staging.fingerprints(models, name)
+        models[name] = warehouse.publish(name, models[name], **tags)
         failed = report_model(warehouse, name).where("failures > 0").count()
         return ModelRun(name, "failed" if failed else "passed", models[name].count(), failed)
 

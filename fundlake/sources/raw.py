@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +74,26 @@ def load_marks(raw: RawInput, tables: Iterable[str]) -> dict[str, str]:
     return dict(union_all(marks).collect()) if marks else {}
 
 
+class Fingerprint(NamedTuple):
+    """When the last of some raw rows landed, and a digest of their payloads in any order."""
+
+    last_load: str | None
+    digest: str
+
+
+def fingerprint(rows: DataFrame) -> Fingerprint:
+    """Count and hash the payloads. The halves of the hashes are summed apart, to fit in a long."""
+    digest = "concat_ws(' ', count(*), sum(hashed >> 32), sum((hashed << 32) >> 32))"
+    hashes = rows.selectExpr("loaded_at", "xxhash64(payload) AS hashed")
+    return Fingerprint(*hashes.selectExpr("string(max(loaded_at))", digest).first())
+
+
+def landed_after(rows: DataFrame, seen: Fingerprint) -> DataFrame | None:
+    """The rows that landed after those ``seen``; None if the others are not just the ones seen."""
+    later = f"loaded_at > '{seen.last_load}'" if seen.last_load else "loaded_at IS NOT NULL"
+    return rows.where(later) if fingerprint(rows.where(f"({later}) IS NOT TRUE")) == seen else None
+
+
 def no_rows(spark: SparkSession) -> DataFrame:
     """An empty raw table, from which the schema of any model can be derived."""
     return from_rows(spark, [], RAW_SCHEMA)
