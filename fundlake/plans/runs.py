@@ -134,10 +134,10 @@ def build(
     return Outcome(saved, bool(failed_models))
 
 
-def derive(spark: SparkSession, models: Models, names: Iterable[str]) -> dict[str, DataFrame]:
+def derive(warehouse: Warehouse, models: Models, names: Iterable[str]) -> dict[str, DataFrame]:
     """The named models, computing once each, into scratch space, those that are not at hand.
 
-    Nothing is published.
+    Bronze models go on from the warehouse's tables where they can. Nothing is published.
     """
     names = select(names)
     missing = set(names) - models.keys()
@@ -146,9 +146,12 @@ def derive(spark: SparkSession, models: Models, names: Iterable[str]) -> dict[st
             missing |= set(MODELS[name].parents).intersection(MODELS) - models.keys()
 
     def compute(name: str, _upstream: list[None]) -> None:
-        models[name] = materialize(models[name])
+        if MODELS[name].layer == BRONZE:
+            models[name] = staging.caught_up(models, name, warehouse.model_table(name), materialize)
+        else:
+            models[name] = materialize(models[name])
 
-    _after_ancestors(spark, select(missing), compute)
+    _after_ancestors(warehouse.spark, select(missing), compute)
     return {name: models[name] for name in names}
 
 

@@ -24,7 +24,7 @@ def inspect(warehouse: Warehouse, selection: Iterable[str] = MODELS) -> suite.Ou
     spark, names = warehouse.spark, select(selection)
     present, stale = warehouse.published().keys(), warehouse.out_of_date()
     models = Models(warehouse.source() or {}, **warehouse.readable(stale))
-    frames = runs.derive(spark, models, present & names)
+    frames = runs.derive(warehouse, models, present & names)
     results = [suite.check_models({model: frame}) for model, frame in frames.items()]
     results.append(suite.check_column_names(spark, frames))
     quarters, months = suite.FILL_CHECK_MODELS

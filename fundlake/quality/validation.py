@@ -160,7 +160,7 @@ def _examined(
 ) -> tuple[Warehouse, dict[str, DataFrame]]:
     warehouse = Warehouse(spark, target_dir)
     models = Models(RawTables(spark, source_dir), **warehouse.readable())
-    return warehouse, runs.derive(spark, models, names)
+    return warehouse, runs.derive(warehouse, models, names)
 
 
 def _check_layer(

@@ -8,7 +8,7 @@ from fundlake.models import bronze
 from fundlake.plans import runs, staging
 from fundlake.plans.lineage import BRONZE, Models, in_layer
 from fundlake.plans.warehouse import Warehouse
-from fundlake.quality import screening
+from fundlake.quality import inspection, screening
 from fundlake.sources.raw import RawTables
 from tests.messy_market import messy_market
 from tests.small_market import ALPHA, fund, quote
@@ -97,3 +97,19 @@ def test_a_file_that_lands_during_a_refresh_is_staged_once(spark, tmp_path, monk
         runs.refresh(raw, warehouse, ["stage_funds"])
     runs.refresh(raw, warehouse, [])
     assert values_of(warehouse.read("stage_funds"), "ticker") == [("AAAA11",), ("BBBB11",)]
+
+
+def test_an_inspection_types_only_the_rows_loaded_since_the_build(spark, tmp_path, typed_rows):
+    warehouse, folder = Warehouse(spark), tmp_path / "raw_quotes.parquet"
+    sound = [(quote("BBBB11", f"2024-02-0{day}", 10), EARLY) for day in (1, 2, 5)]
+    write_raw_file(folder / "1.parquet", sound)
+    runs.build(RawTables(spark, str(tmp_path)), warehouse, ["stage_quotes"])
+    built = warehouse.model_table("stage_quotes").state()
+    bad_revision = quote("BBBB11", "2024-02-01", 10, volume=-1, updated_at="2024-03-11")
+    write_raw_file(folder / "2.parquet", [(bad_revision, LATE), QUOTES[1]])
+
+    report = inspection.inspect(warehouse, ["stage_quotes"]).results
+
+    assert values_of(report, "status", "row_count", "failures") == [("failed", 4, 1)]
+    assert typed_rows == [3, 2]
+    assert warehouse.model_table("stage_quotes").state() == built
