@@ -28,6 +28,11 @@ def to_decimal(value: str, precision: int = PRECISION, scale: int = SCALE) -> st
     numeral = f"""CASE WHEN {value} RLIKE {_PLAIN_NUMERAL} THEN {value}
                        WHEN {value} RLIKE {_ZERO_WITH_EXPONENT} OR {vanishes} THEN '0'
                        WHEN {value} RLIKE {_WITH_SHORT_EXPONENT} THEN {value} END"""
+    return numeral_to_decimal(numeral, precision, scale)
+
+
+def numeral_to_decimal(numeral: str, precision: int = PRECISION, scale: int = SCALE) -> str:
+    """``to_decimal`` for text that is known to be a numeral, without an extreme exponent."""
     return f"try_cast(replace({numeral}, ',', '.') AS decimal({precision},{scale}))"
 
 

@@ -14,6 +14,7 @@ first_number   next key     next key   next key
 =============  ===========  =========  ==============
 """
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from fundlake.functions.numbers import to_decimal
+from fundlake.functions.numbers import numeral_to_decimal, to_decimal
 from fundlake.functions.text import literal
 
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -44,13 +45,15 @@ _NEXT_INEXACT = literal(
     rf"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_INEXACT})[-\d.]++)*+)({_INEXACT})"""
 )
 
-# Values that need no parser, because they mean just what they spell. Text takes fewer bare values
-# than numbers do, as the parser would respell the others.
-_PLAIN_STRING = r'[^"\\\x00-\x1f]+'
-_PLAIN_BARE = {
-    "string": r"0|[1-9]\d*|true|false",
-    "variant": r"-?(?:0|[1-9]\d*)(?:\.\d+)?",
-}
+# Values that need no parser, because they mean just what they spell; the groups hold their text.
+# Text takes fewer bare values than numbers do, as the parser would respell the others. Numbers,
+# dates and times are plain only if they are well formed, so they can be cast without a second look.
+_PLAIN_CHARACTER = r'[^"\\\x00-\x1f]'
+_PLAIN_TEXT = rf'"({_PLAIN_CHARACTER}++)"|(0|[1-9]\d*+|true|false)|null'
+_PLAIN_NUMERAL = r'"(-?\d++(?:[.,]\d++)?)"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?)'
+_PLAIN_NUMBER = f"{_PLAIN_NUMERAL}|null"
+_PLAIN_DATE = rf'"({_ISO_DAY})(?:"|[T ]{_PLAIN_CHARACTER}*+")|null'
+_PLAIN_TIME = rf'"({_ISO_DAY}(?:[T ]{_ISO_CLOCK}|(?=")))(?:"|{_ZONE}")|null'
 # Longer payloads are left to the parser, whose own size limits decide whether they are readable.
 _PLAIN_BYTES = 100_000
 
@@ -60,7 +63,8 @@ class Field:
     """How to read one value.
 
     ``texts`` are expressions over the parsed ``record``. The value is the first thing other than
-    null that ``convert`` makes of one of them.
+    null that ``convert`` makes of one of them. ``plain`` matches the JSON values that can be read
+    without the parser; ``cast``, if given, is all that their text needs of ``convert``.
     """
 
     kind: str
@@ -68,6 +72,8 @@ class Field:
     texts: tuple[str, ...]
     convert: Callable[[str], str]
     key_type: str = "string"
+    plain: str = _PLAIN_TEXT
+    cast: Callable[[str], str] | None = None
 
 
 def text(*keys: str) -> Field:
@@ -97,30 +103,32 @@ def flag(*keys: str) -> Field:
 
 def time(*keys: str) -> Field:
     """An ISO timestamp as the sender's clock showed it; a zone is dropped, not applied."""
+    cast = "try_cast({} AS timestamp_ntz)".format
 
     def convert(value: str) -> str:
-        return f"try_cast(nullif(regexp_extract({value}, {_TIME_PATTERN}), '') AS timestamp_ntz)"
+        return cast(f"nullif(regexp_extract({value}, {_TIME_PATTERN}), '')")
 
-    return Field("time", keys, _first_text(keys), convert)
+    return Field("time", keys, _first_text(keys), convert, plain=_PLAIN_TIME, cast=cast)
 
 
 def date(*keys: str) -> Field:
     """The first value that starts with a real ISO date. Partial and day-first dates are skipped."""
+    cast = "try_cast({} AS date)".format
 
     def convert(value: str) -> str:
-        return f"if({value} RLIKE {_DATE_PATTERN}, try_cast(left({value}, 10) AS date), NULL)"
+        return cast(f"if({value} RLIKE {_DATE_PATTERN}, left({value}, 10), NULL)")
 
-    return Field("date", keys, _each_text(keys), convert)
+    return Field("date", keys, _each_text(keys), convert, plain=_PLAIN_DATE, cast=cast)
 
 
 def number(*keys: str) -> Field:
     """The number under the first key that is present, even if that key holds JSON null."""
-    return Field("number", keys, _first_text(keys), to_decimal, "variant")
+    return _decimal_field("number", keys, _first_text(keys))
 
 
 def first_number(*keys: str) -> Field:
     """The first valid number under any of the keys."""
-    return Field("first_number", keys, _each_text(keys), to_decimal, "variant")
+    return _decimal_field("first_number", keys, _each_text(keys))
 
 
 def number_outcome(*keys: str) -> Field:
@@ -134,7 +142,7 @@ def number_outcome(*keys: str) -> Field:
                         WHEN {to_decimal(value)} IS NULL THEN 'invalid'
                         ELSE 'parsed' END"""
 
-    return Field("number_outcome", keys, (marked,), convert, "variant")
+    return Field("number_outcome", keys, (marked,), convert, "variant", _PLAIN_NUMERAL)
 
 
 def parse_records(
@@ -166,7 +174,8 @@ def read_fields(
     pass through a double are first put in quotes, which keeps all their digits.
     """
     plain = f"""if(startswith(picked, '{_END_MARK}'), split(picked, '"'), NULL) AS plain"""
-    tried = raw.selectExpr("*", f"{_plain_values([*fields.values()], skipped)} AS picked")
+    picked, plain_texts = _plain_values(fields, skipped)
+    tried = raw.selectExpr("*", f"{picked} AS picked")
     exact = f"""CASE WHEN plain IS NOT NULL THEN NULL
                      WHEN payload RLIKE {_MAY_LOSE_DIGITS}
                      THEN regexp_replace(payload, {_NEXT_INEXACT}, '$1"$2"') ELSE payload END"""
@@ -175,19 +184,24 @@ def read_fields(
     )
     texts, values = [], []
     for place, (name, field) in enumerate(fields.items(), start=1):
-        first, *others = field.texts
-        sources = [f"if(plain[{place}] != '', plain[{place}], {first})", *others]
-        named = {f"_text_{place}_{turn}": source for turn, source in enumerate(sources)}
+        named = {f"_text_{place}_{turn}": source for turn, source in enumerate(field.texts)}
         texts += (f"{_apart(source)} AS {column}" for column, source in named.items())
-        values.append(f"{_apart(_coalesce(map(field.convert, named)))} AS {name}")
+        from_record = _coalesce(map(field.convert, named))
+        from_plain = (field.cast or field.convert)(plain_texts[name])
+        values.append(f"{_apart(f'if(plain IS NULL, {from_record}, {from_plain})')} AS {name}")
     readable = "plain IS NOT NULL OR record IS NOT NULL AS readable"
-    typed = parsed.selectExpr(*keep, readable, *texts).selectExpr(*keep, "readable", *values)
+    found = parsed.selectExpr(*keep, "plain", readable, *texts)
+    typed = found.selectExpr(*keep, "readable", *values)
     # Catalyst pushes filters below projections, which would repeat the parse for every key that a
     # filter mentions. It cannot push them below a generator, even one that yields a single row.
     columns = ", ".join(["readable", *fields])
     return typed.selectExpr(*keep, f"inline(array(struct({columns})))")
 
 
+def _decimal_field(kind: str, keys: tuple[str, ...], texts: tuple[str, ...]) -> Field:
+    return Field(kind, keys, texts, to_decimal, "variant", _PLAIN_NUMBER, numeral_to_decimal)
+
+
 def _apart(expression: str) -> str:
     """The same value, computed once in a method of its own, as Spark does with what occurs twice.
 
@@ -216,30 +230,50 @@ def _each_text(keys: Iterable[str]) -> tuple[str, ...]:
     return tuple(f"string({_value(key)})" for key in keys)
 
 
-def _plain_values(fields: Sequence[Field], skipped: Sequence[Field]) -> str:
-    """The end mark and each field's text, joined by quotes; or the payload, if it is not plain.
+def _plain_values(
+    fields: Mapping[str, Field], skipped: Sequence[Field]
+) -> tuple[str, dict[str, str]]:
+    """The end mark and each slot's text, joined by quotes; or the payload, if it is not plain.
 
-    A plain payload is a flat object of plain values, in which each key belongs to exactly one field
-    and no field has two. So it is readable, and there is no choice among keys to make.
+    A plain payload is a flat object of plain values, in which each key belongs to a slot and no
+    slot has two. So it is readable. Also returns each field's text, given the pieces in ``plain``.
     """
-    known = [*fields, *skipped]
-    uses = Counter(key for field in known for key in field.keys)
-    members, values = [], []
-    for position, field in enumerate(known):
-        seen = 3 * position + 1
-        keys = _any_of(key for key in field.keys if uses[key] == 1 and key.isidentifier())
-        value = f'(?:"({_PLAIN_STRING})"|({_PLAIN_BARE[field.key_type]}))'
+    slots = _slots([*fields.values(), *skipped])
+    spellings = {slot: field.plain for field, own in slots.items() for slot in own}
+    members, values, seen = [], {}, 1
+    for slot, value in spellings.items():
         # The group before the value is empty and refuses itself, so it can match only once.
-        members.append(rf'{keys}": ?((?!\{seen})){value}')
-        values.append(f"${seen + 1}${seen + 2}")
-    pattern = rf'^\{{(?:"{_any_of(members)}(?:, ?(?=")|\}}\z))++\z'
-    joined = '"'.join([_END_MARK, *values[: len(fields)]])
+        member = rf'"(?:{"|".join(slot)})": ?((?!\{seen}))(?:{value})'
+        members.append(rf'(?:{member}(?:, ?(?=")|\}}\z))?+')
+        following = seen + 1 + re.compile(value).groups
+        values[slot], seen = "".join(f"${group}" for group in range(seen + 1, following)), following
+    # One pass takes all members that come in the order of the fields; other orders take several.
+    pattern = rf'^\{{(?:(?="){"".join(members)})++\z'
+    wanted = [*dict.fromkeys(slot for field in fields.values() for slot in slots[field])]
+    joined = '"'.join([_END_MARK, *map(values.get, wanted)])
     picked = f"regexp_replace(payload, {literal(pattern)}, {literal(joined)})"
-    return f"if(octet_length(payload) <= {_PLAIN_BYTES}, {picked}, payload)"
+    pieces = {slot: f"nullif(plain[{place}], '')" for place, slot in enumerate(wanted, start=1)}
+    texts = {
+        name: _coalesce([*map(pieces.get, slots[field]), "string(NULL)"])
+        for name, field in fields.items()
+    }
+    return f"if(octet_length(payload) <= {_PLAIN_BYTES}, {picked}, payload)", texts
+
 
+def _slots(fields: Sequence[Field]) -> dict[Field, list[tuple[str, ...]]]:
+    """For each field, in order of preference, the groups of keys that can give it a plain value.
 
-def _any_of(patterns: Iterable[str]) -> str:
-    return f"(?:{'|'.join(patterns) or '(?!)'})"
+    The keys that a field has to itself form one slot. Text fields that share a key have a slot for
+    each of theirs. Nested keys, and keys that other kinds share, are left to the parser.
+    """
+    uses = Counter(key for field in fields for key in field.keys)
+    typed = {key for field in fields if field.plain != _PLAIN_TEXT for key in field.keys}
+    shared = {key for key, count in uses.items() if count > 1}
+    slots = {}
+    for field in fields:
+        keys = tuple(key for key in field.keys if key.isidentifier() and key not in shared & typed)
+        slots[field] = [keys] if keys and shared.isdisjoint(keys) else [(key,) for key in keys]
+    return slots
 
 
 def _record_type(fields: Iterable[Field]) -> str:

@@ -85,6 +85,14 @@ MODELS = {
     ),
 }
 
+# Models that only key or rename the rows of one parent, which costs less than storing them again.
+PROJECTIONS = (
+    "fact_daily_quotes",
+    "fact_distributions",
+    "fund_monthly_history",
+    "fund_quarterly_history",
+)
+
 # Steps that analyses share but the warehouse doesn't publish. With them, a job that needs amounts
 # or filings but no prices never opens the quotes.
 STEPS = {

@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators.frames import from_rows, union_all
 from fundlake.plans import staging
-from fundlake.plans.lineage import BRONZE, GOLD, MODELS, Models, ancestors, in_layer, select
+from fundlake.plans.lineage import (
+    BRONZE,
+    GOLD,
+    MODELS,
+    PROJECTIONS,
+    Models,
+    ancestors,
+    in_layer,
+    select,
+)
 from fundlake.plans.warehouse import Warehouse
 from fundlake.quality.suite import Outcome, check_across_models, report_model
 from fundlake.sources.raw import RawInput
@@ -137,7 +146,8 @@ def build(
 def derive(warehouse: Warehouse, models: Models, names: Iterable[str]) -> dict[str, DataFrame]:
     """The named models, computing once each, into scratch space, those that are not at hand.
 
-    Bronze models go on from the warehouse's tables where they can. Nothing is published.
+    Bronze models go on from the warehouse's tables where they can, and ``PROJECTIONS`` read their
+    parent's files. Nothing is published.
     """
     names = select(names)
     missing = set(names) - models.keys()
@@ -148,6 +158,8 @@ def derive(warehouse: Warehouse, models: Models, names: Iterable[str]) -> dict[s
     def compute(name: str, _upstream: list[None]) -> None:
         if MODELS[name].layer == BRONZE:
             models[name] = staging.caught_up(models, name, warehouse.model_table(name), materialize)
+        elif name in PROJECTIONS:
+            models[name] = MODELS[name].build(*(models[parent] for parent in MODELS[name].parents))
         else:
             models[name] = materialize(models[name])
 

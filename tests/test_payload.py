@@ -165,3 +165,22 @@ def test_a_plain_payload_reads_as_it_does_through_the_parser(spark):
         typed = payload.read_fields(raw, {"v": kind("a", "b")}, ["payload"], [payload.number("c")])
         found = {row.pop("payload"): row for row in rows_of(typed)}
         assert [case for case in plain if found[case] != found[f" {case}"]] == []
+
+
+def test_plain_nulls_times_and_shared_keys_read_as_they_do_through_the_parser(spark):
+    ends = ["", "Z", " ", "T10", " 10:15Z", "T10:15:30.1234567 -03:00", "T25:00", "T10:1", "+01"]
+    values = [f'"2024-05-01{end}"' for end in ends] + ['"2024-02-30"', '"0000-01-01"', '"no"']
+    values += ["null", "0", "-1.5", '"-007,50"', '"1,"', '"1,2,3"', f'"{"9" * 29}"', "nul"]
+    members = [f'"{key}":{value}' for key in "abc" for value in values]
+    others = ("", ',"a":"7"', ',"b":null', ', "c": "2020-01-01"')
+    plain = ["{", '{"', *(f"{{{one}{rest}}}" for one in members for rest in others)]
+    raw = raw_frame(spark, *plain, *(f" {case}" for case in plain))
+    kinds = (payload.time, payload.date, payload.number, payload.number_outcome)
+    for fields in (
+        *({"v": kind("a", "b"), "w": payload.flag("c")} for kind in kinds),
+        {"v": payload.text("a", "b"), "w": payload.upper_text("c", "b", "a")},
+        {"v": payload.text("a", "b"), "w": payload.date("b", "c")},
+    ):
+        typed = payload.read_fields(raw, fields, ["payload"])
+        found = {row.pop("payload"): row for row in rows_of(typed)}
+        assert [case for case in plain if found[case] != found[f" {case}"]] == []

@@ -13,7 +13,7 @@ from fundlake.incremental.quotes import QuoteMerge
 from fundlake.models import bronze
 from fundlake.operators.frames import from_rows
 from fundlake.plans import runs
-from fundlake.plans.lineage import BRONZE, in_layer
+from fundlake.plans.lineage import BRONZE, Models, in_layer
 from fundlake.plans.warehouse import Warehouse, open_models
 from fundlake.quality import inspection, screening
 from fundlake.sources.raw import RawTables
@@ -137,3 +137,17 @@ def test_the_code_that_types_each_feed_is_short_enough_to_be_compiled(spark, mes
         open_models(session, messy_dir)[model].explain("codegen")
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
         assert max(map(int, sizes)) <= longest_compiled, model
+
+
+def test_notices_with_nulls_and_shared_keys_are_typed_without_the_parser(spark, without_parser):
+    sent = {"symbol": "cccc11", "cod_negociacao": None, "codigo_negociacao": "bbbb11"}
+    raw = raw_frame(spark, {"valor": 1, "data_base": "2024-03-15", **sent, "ticker": "aaaa11"})
+    staged = bronze.DISTRIBUTIONS.stage(raw)
+    assert values_of(staged, "ticker", "trading_code", "amount") == [("AAAA11", "BBBB11", 1)]
+
+
+def test_quotes_that_are_only_examined_are_stored_once(spark):
+    models = Models(raw_frames(spark, raw_quotes=[quote("AAAA11", "2024-03-01", 10)]))
+    frames = runs.derive(Warehouse(spark), models, ["stage_quotes", "fact_daily_quotes"])
+    assert frames["fact_daily_quotes"].inputFiles() == frames["stage_quotes"].inputFiles() != []
+    assert values_of(frames["fact_daily_quotes"], "length(quote_key)", "close_price") == [(32, 10)]
